@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlens.operators.joins import join_lookup, union_all
-from meterlens.sources.scratch import checkpoint, checkpoint_and_sum
+from meterlens.sources.scratch import checkpoint
 
 
 def with_holder(days: DataFrame, timer_links: DataFrame) -> DataFrame:
@@ -86,6 +86,6 @@ def connected_components(pairs: DataFrame) -> DataFrame:
             .groupBy(high, low)
             .agg(F.max("moved").alias("moved"))
         )
-        edges, n_moved = checkpoint_and_sum(regrouped, F.col("moved").cast("int"))
-        if not n_moved:
+        edges = checkpoint(regrouped)
+        if edges.where("moved").isEmpty():
             return edges.select(high.alias("node"), low.alias("root"))

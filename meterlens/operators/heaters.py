@@ -160,6 +160,12 @@ def both_measures(
     )
 
 
+def household_load(households: DataFrame, cut: float = HOUSEHOLD_CUT_KWH) -> DataFrame:
+    """``(id, datetime, household_w)`` per quarter-hour with a plausible value."""
+    slots = step_values(cap_filter(households, "value", cut), ["value"], QUARTER_HOUR)
+    return slots.select("id", "datetime", kwh_to_watts("value").alias("household_w"))
+
+
 def household_and_heater_load(households: DataFrame, heaters: DataFrame) -> DataFrame:
     """``(id, datetime, household_w, heater_w)`` per quarter-hour with a household value.
 

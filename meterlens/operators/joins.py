@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from meterlens.session import broadcast_bytes
-from meterlens.sources.scratch import checkpoint, checkpoint_and_sum
+from meterlens.sources.scratch import checkpoint
 
 # No key outside this many most frequent ones holds more than one in as many rows.
 HOT_KEYS = 10_000
@@ -25,7 +25,8 @@ class Lookup:
 
     @classmethod
     def of(cls, table: DataFrame, on: str | Sequence[str]) -> "Lookup":
-        saved, n_bytes = checkpoint_and_sum(table, _row_bytes(table))
+        saved = checkpoint(table)
+        n_bytes = saved.agg(F.sum(_row_bytes(saved))).first()[0] or 0
         return cls(saved, [on] if isinstance(on, str) else list(on), n_bytes)
 
     def join(self, rows: DataFrame, how: str = "inner", hot_keys: int = HOT_KEYS) -> DataFrame:

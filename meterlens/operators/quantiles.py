@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlens.session import group_rows
-from meterlens.sources.scratch import checkpoint, checkpoint_and_count
+from meterlens.sources.scratch import checkpoint
 
 # At this size a KLL sketch misplaces a quantile by under 0.02% of the values, 99 times in 100.
 _SKETCH_SIZE = 16384
@@ -29,9 +29,8 @@ class Distribution:
 
     @classmethod
     def of(cls, readings: DataFrame, measure: str, by: Sequence[str] = ()) -> "Distribution":
-        counts = readings.groupBy(*by, measure).agg(F.count("*").alias("n"))
-        saved, n_rows = checkpoint_and_count(counts)
-        return cls(saved, measure, tuple(by), n_rows)
+        counts = checkpoint(readings.groupBy(*by, measure).agg(F.count("*").alias("n")))
+        return cls(counts, measure, tuple(by), counts.count())
 
     def positive(self) -> "Distribution":
         """The distribution of the values above zero."""

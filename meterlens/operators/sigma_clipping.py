@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from meterlens.operators.joins import Lookup, join_lookup
 from meterlens.operators.quantiles import Distribution
 from meterlens.session import group_rows
-from meterlens.sources.scratch import checkpoint, checkpoint_and_sum
+from meterlens.sources.scratch import checkpoint
 
 _RESULT = ("n_values", "n_passes", "n_kept", "mean", "largest")
 
@@ -101,9 +101,6 @@ def _clip_pass_by_pass(counts: DataFrame, by: list[str], deviations: float) -> D
             .groupBy(*by, "n_values", "origin", (F.col("n_passes") + 1).alias("n_passes"))
             .agg(*_kept_values(deviations))
         )
-        series, n_unsettled = checkpoint_and_sum(
-            trimmed.unionByName(series.where(~unsettled), allowMissingColumns=True),
-            unsettled.cast("int"),
-        )
-        if not n_unsettled:
+        series = checkpoint(trimmed.unionByName(series.where(~unsettled), allowMissingColumns=True))
+        if series.where(unsettled).isEmpty():
             return series.select(*by, *_RESULT)
