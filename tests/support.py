@@ -2,7 +2,9 @@
 
 import re
 from collections import Counter
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
@@ -56,6 +58,22 @@ def files_in(folder: Path) -> Counter:
     return Counter((str(part), part.stat().st_mtime_ns) for part in folder.rglob("part-*"))
 
 
+class Stopped(Exception):
+    """Stands for a lost machine."""
+
+
+def stopped_at(owner: object, name: str, call: int = 1):
+    """A context in which the given call of a function stops the job instead."""
+    original, calls = getattr(owner, name), count(1)
+
+    def stop_or_run(*args, **kwargs):
+        if next(calls) == call:
+            raise Stopped
+        return original(*args, **kwargs)
+
+    return patch.object(owner, name, stop_or_run)
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data set."""
     with duckdb.connect() as connection:

@@ -117,9 +117,12 @@ def test_every_due_row_gets_a_finite_estimate(spark, request, data, run):
     data_dir = request.getfixturevalue(data)
     result = run(spark, data_dir)
     assert_matches_sql(result.drop(result.columns[-1]), FIXED_COLUMNS[run], data_dir)
-    estimates = result.select(result.columns[-1]).toPandas().iloc[:, 0]
-    assert estimates.notna().all()
-    assert estimates.dtype == object or (np.isfinite(estimates) & (estimates >= 0)).all()
+    found = result.toPandas()
+    if "known_type" in found:
+        others_with_type = found.known_type.count() - found.known_type.notna()
+        assert (found.predicted_type.notna() == (others_with_type > 0)).all()
+    else:
+        assert found.iloc[:, -1].between(0, np.inf, inclusive="left").all()
 
 
 def test_ridge_recovers_a_line_and_ignores_a_constant_feature(spark):
