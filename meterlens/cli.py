@@ -73,7 +73,9 @@ def build_parser() -> argparse.ArgumentParser:
     analyses = commands_of("analysis", "compute one table from a data set")
     for name, analysis in _session_functions(ANALYSES):
         command = _add_command(analyses, name, analysis, analysis.__doc__)
-        command.add_argument("--save", metavar="PATH", help="write the table to a new Parquet folder")
+        command.add_argument(
+            "--save", metavar="PATH", help="write the table to a new Parquet folder"
+        )
 
     streams = commands_of("stream", "keep a stored table current as files arrive")
     for name, stream in STREAMS.items():

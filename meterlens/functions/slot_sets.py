@@ -1,8 +1,8 @@
 """The quarter-hours of one day as a set of 128 bits, held in two ``BIGINT`` columns.
 
 Unlike a distinct count, the set is built in a single aggregation, and sets from different batches
-merge with ``bit_or``. A quarter-hour's bit is its number since the epoch modulo 128, which is unique
-within any local day, also one of 25 hours.
+merge with ``bit_or``. A quarter-hour's bit is its number since the epoch modulo 128, which is
+unique within any local day, also one of 25 hours.
 """
 
 from pyspark.sql import Column
@@ -15,14 +15,19 @@ from meterlens.functions.clock import whole_steps
 SLOT_SET_COLUMNS = ("slots_low", "slots_high")
 
 
-def collect_slots(epoch: ColumnOrName) -> list[Column]:
-    """The aggregates that build the set of a group's quarter-hours."""
+def single_slot(epoch: ColumnOrName) -> dict[str, Column]:
+    """The columns of the set that holds just this instant's quarter-hour."""
     position = F.pmod(whole_steps(epoch, QUARTER_HOUR), 128).cast("int")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), position % 64)
-    return [
-        F.bit_or(F.when(whole_steps(position, 64) == word, bit).otherwise(0)).alias(name)
+    return {
+        name: F.when(whole_steps(position, 64) == word, bit).otherwise(0)
         for word, name in enumerate(SLOT_SET_COLUMNS)
-    ]
+    }
+
+
+def collect_slots(epoch: ColumnOrName) -> list[Column]:
+    """The aggregates that build the set of a group's quarter-hours."""
+    return [F.bit_or(bits).alias(name) for name, bits in single_slot(epoch).items()]
 
 
 def count_slots() -> Column:

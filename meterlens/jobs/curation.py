@@ -27,6 +27,7 @@ from meterlens.operators.selection import sample_entities
 from meterlens.session import run_together
 from meterlens.sources.csv_files import write_csv
 from meterlens.sources.dataset import find_table
+from meterlens.sources.filesystem import require_apart
 from meterlens.sources.scratch import checkpoint
 from meterlens.sources.tables import table_path, write_parquet
 
@@ -39,6 +40,7 @@ def clean_customer_file(spark: SparkSession, data_set: str, output: str) -> Data
 
 def curate_meter_links(spark: SparkSession, data_set: str, output: str) -> DataFrame:
     """Split the customer-meter links into usable ones and rejects; return all with their status."""
+    require_apart(spark, data_set, output)
     table = partial(find_table, spark, data_set)
     links = classify_links(
         rename_meter_links(table("meter_links")),
@@ -51,6 +53,7 @@ def curate_meter_links(spark: SparkSession, data_set: str, output: str) -> DataF
 
 def curate_timer_links(spark: SparkSession, data_set: str, output: str) -> DataFrame:
     """Split the customer-timer links into usable ones and rejects; return all with their status."""
+    require_apart(spark, data_set, output)
     table = partial(find_table, spark, data_set)
     customers = clean_customers(table("customer_export"))
     links = classify_links(table("timer_links"), "id", customers, table("heater_readings"))
@@ -87,7 +90,9 @@ def list_consumers(spark: SparkSession, data_set: str, output: str) -> DataFrame
         spark,
         lambda: write_csv(customers_with_readings(customers, consumers), f"{output}/customers.csv"),
         *(
-            partial(write_csv, consumers.where(f"in_{name}").select("id"), f"{output}/{name}_ids.csv")
+            partial(
+                write_csv, consumers.where(f"in_{name}").select("id"), f"{output}/{name}_ids.csv"
+            )
             for name in subsets
         ),
     )
@@ -116,6 +121,7 @@ def sample_dataset(
     spark: SparkSession, data_set: str, output: str, size: int = 1000, seed: int = 42
 ) -> DataFrame:
     """Write the ids of randomly picked customers and all their readings, by monthly file."""
+    require_apart(spark, data_set, output)
     readings = find_table(spark, data_set, "household_readings")
     picked = write_csv(sample_entities(readings, size, seed), f"{output}/sampled_ids.csv")
     sample = keep_members(readings, picked)
@@ -125,7 +131,8 @@ def sample_dataset(
 def remove_short_series(
     spark: SparkSession, data_set: str, output: str, min_records: int = MINUTES_PER_DAY
 ) -> dict[str, DataFrame]:
-    """Write the record counts of heaters and timers, and their readings without the short series."""
+    """Write the heaters' and timers' record counts, and their readings without the short series."""
+    require_apart(spark, data_set, output)
 
     def remove(source: str) -> DataFrame:
         readings = find_table(spark, data_set, f"{source}_readings")

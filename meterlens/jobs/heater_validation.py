@@ -13,7 +13,7 @@ from meterlens.operators.heaters import (
     trim_heaters,
     trim_households,
 )
-from meterlens.operators.joins import overlap_counts, side_by_side
+from meterlens.operators.joins import labelled_union, overlap_counts, side_by_side
 from meterlens.operators.outliers import cleaning_audit
 from meterlens.operators.resample import expand_grid
 from meterlens.operators.statistics import table_extent
@@ -81,6 +81,6 @@ def _heater_minutes(grid: DataFrame) -> DataFrame:
 
 def _overview(subsets: dict[str, DataFrame]) -> DataFrame:
     """Each subset's size and time range, and how many of its ids the other has too."""
-    extents = [table_extent(rows).withColumn("subset", F.lit(name)) for name, rows in subsets.items()]
+    extents = labelled_union({name: table_extent(rows) for name, rows in subsets.items()}, "subset")
     common = overlap_counts(subsets).select("subset", F.col("n_in").alias("n_common_ids"))
-    return side_by_side([*extents, common], ["subset"])
+    return side_by_side([extents, common], ["subset"])

@@ -19,11 +19,11 @@ from meterlens.operators.deliveries import (
 )
 from meterlens.operators.outliers import cap_filter
 from meterlens.session import run_together
-from meterlens.sources.filesystem import is_complete
+from meterlens.sources.filesystem import Location, is_complete
 from meterlens.sources.schemas import HOUSEHOLD_FILE
 from meterlens.sources.scratch import checkpoint
 from meterlens.sources.store import PartitionedStore
-from meterlens.sources.tables import read_parquet, scratch_table, table_path, write_parquet
+from meterlens.sources.tables import read_parquet, table_path, write_parquet
 from meterlens.sources.text_lines import read_lines
 
 CONVERTED_READINGS = (
@@ -45,9 +45,9 @@ def convert_csv(
 ) -> DataFrame:
     """Convert a folder of monthly CSV files into a typed Parquet store, setting bad lines aside.
 
-    Writes ``household_readings`` and ``rejected_lines`` below ``destination``, unless both are there
-    and complete. The store is partitioned by the YYYYMM in each file's name, or else by the month of
-    the reading, and keeps energy in single precision.
+    Writes ``household_readings`` and ``rejected_lines`` below ``destination``, unless both are
+    there and complete. The store is partitioned by the YYYYMM in each file's name, or else by the
+    month of the reading, and keeps energy in single precision.
     """
     store, quarantine = (
         table_path(destination, name) for name in ("household_readings", "rejected_lines")
@@ -88,23 +88,22 @@ def start_corrected_store(spark: SparkSession, source: str, store: str) -> None:
     """Lay out readings by their own local month, ready for deliveries. An existing store stays."""
     corrected = PartitionedStore(spark, store, CORRECTED_READINGS)
     if not corrected.partitions():
-        readings = read_parquet(spark, source, "household_readings").select("datetime", "id", "value")
-        corrected.replace(_with_month(readings.withColumn("file_name", F.lit(None).cast("string"))))
+        readings = read_parquet(spark, source, "household_readings")
+        no_delivery = F.lit(None).cast("string").alias("file_name")
+        corrected.replace(_with_month(readings.select("datetime", "id", "value", no_delivery)))
 
 
 def merge_delivery(lines: DataFrame, store: str, quarantine: str) -> DataFrame:
     """Merge delivered lines into the corrected store and return the store.
 
-    The latest valid line for a customer and instant replaces all stored rows for it. Only months
-    with delivered readings are rewritten, and rejects replace those of files of the same name, so
-    merging a delivery twice changes nothing.
+    The latest valid line for a customer and instant replaces all stored rows for it, so merging a
+    delivery twice changes nothing. Only months with delivered readings are rewritten.
     """
     corrected = PartitionedStore(lines.sparkSession, store, CORRECTED_READINGS)
-    rejects = rejected_lines(lines).write.option("partitionOverwriteMode", "dynamic")
     latest, _ = run_together(
         lines.sparkSession,
-        lambda: scratch_table(_with_month(latest_readings(parse_lines(lines))), "delivery"),
-        lambda: rejects.parquet(quarantine, mode="overwrite", partitionBy="file_name"),
+        lambda: checkpoint(_with_month(latest_readings(parse_lines(lines)))),
+        lambda: _quarantine(rejected_lines(lines), quarantine),
     )
     corrected.replace(replace_readings(corrected.read(corrected.touched_by(latest)), latest))
     return corrected.read()
@@ -141,9 +140,9 @@ def update_daily_counts(
     per_file = (
         cap_filter(new, "value", cap)
         .groupBy("id", local_date("datetime").alias("local_date"), "file_month")
-        .agg(F.count("*").alias("n_records"), F.sum("value").alias("kwh"), F.lit(1).alias("n_files"))
+        .agg(F.count("*").alias("n_records"), F.sum("value").alias("kwh"))
         .withColumnRenamed("file_month", "last_file_month")
-        .withColumn("month", month_number("local_date"))
+        .withColumns({"n_files": F.lit(1), "month": month_number("local_date")})
     )
     files, added = run_together(
         readings.sparkSession,
@@ -171,5 +170,12 @@ def count_new_files(
     return update_daily_counts(spark.read.parquet(source), table, cap)
 
 
+def _quarantine(rejects: DataFrame, path: str) -> None:
+    """Append the rejected lines that are not in quarantine yet."""
+    if Location(rejects.sparkSession, path).exists():
+        rejects = rejects.subtract(read_parquet(rejects.sparkSession, path, "household_csv_lines"))
+    rejects.write.parquet(path, mode="append", compression="snappy")
+
+
 def _with_month(readings: DataFrame) -> DataFrame:
     return readings.withColumn("month", local_month("datetime"))

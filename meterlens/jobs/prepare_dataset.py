@@ -19,6 +19,7 @@ from meterlens.operators.joins import membership, union_all
 from meterlens.session import run_together
 from meterlens.sources.csv_files import write_csv
 from meterlens.sources.dataset import find_table
+from meterlens.sources.filesystem import require_apart
 from meterlens.sources.scratch import checkpoint
 from meterlens.sources.tables import scratch_table, table_path, write_parquet
 
@@ -41,6 +42,7 @@ def prepare_dataset(spark: SparkSession, raw: str, output: str) -> DataFrame:
     and links are cut down to those with curated readings and written as CSV, rejected links apart.
     Returns the table ``row_account``: rows in, rows kept and keys kept of every export.
     """
+    require_apart(spark, raw, output)
     exports = {name: find_table(spark, raw, name) for name in KEYS}
     curated = _write_readings(exports, output)
     curated |= _write_customers_and_links(exports, curated, output)

@@ -1,6 +1,6 @@
 """Models that are learned from the readings.
 
 A module's ``train`` returns estimates for data that the model behind them never saw, and writes a
-``report`` on those estimates and the final ``model`` below an output folder. Its ``apply`` uses that
-saved model on new readings.
+``report`` on those estimates and the final ``model`` below an output folder. Its ``apply`` uses
+that saved model on new readings.
 """

@@ -1,7 +1,7 @@
 """A house's hourly load per appliance type, estimated from its main meter.
 
-Each type runs at its own power, so an hour is described by the minutes that it spent in each band of
-watts above the day's base load. Every type has its own model on those shares.
+Each type runs at its own power, so an hour is described by the minutes that it spent in each band
+of watts above the day's base load. Every type has its own model on those shares.
 """
 
 from itertools import pairwise
@@ -48,7 +48,7 @@ def train(totals: DataFrame, readings: DataFrame, appliances: DataFrame, output:
 
 
 def apply(totals: DataFrame, house_types: DataFrame, trained: str) -> DataFrame:
-    """Hourly ``predicted_w`` for each ``(customer_id, appl_type)`` of houses without plug meters."""
+    """Hourly ``predicted_w`` per ``(customer_id, appl_type)``, for houses without plug meters."""
     saved = totals.sparkSession.read.parquet(table_path(trained, "model"))
     types = _listings(house_types.select("customer_id", "appl_type"))
     examples = describe_hours(totals).join(types, "customer_id").withColumn("fold", F.lit(NO_FOLD))

@@ -38,7 +38,7 @@ def train(readings: DataFrame, output: str, start: date = BACKTEST_START) -> Dat
     examples = _with_history(hours).withColumn("month", month_number("local_date"))
     examples = scratch_table(examples, "forecast")
 
-    monthly = _RIDGE.products(examples, ["month"])
+    monthly = _RIDGE.products(examples.where(F.col("level_usually").isNotNull()), ["month"])
     in_time = Window.partitionBy("i", "j").orderBy("month")
     next_month = F.lead("month", 1, _FUTURE).over(in_time).alias("month")
     so_far = monthly.select(next_month, "i", "j", F.sum("total").over(in_time).alias("total"))
@@ -58,7 +58,7 @@ def train(readings: DataFrame, output: str, start: date = BACKTEST_START) -> Dat
 
 
 def apply(readings: DataFrame, trained: str, day: date) -> DataFrame:
-    """``(id, hour_start, forecast_w)`` for a day, for the customers heard in the weeks before it."""
+    """``(id, hour_start, forecast_w)`` of a day, for the customers heard in the weeks before."""
     first, midnight, end = (day_start(F.lit(day) + days) for days in (-_HISTORY_DAYS, 0, 1))
     recent = readings.where((F.col("datetime") >= first) & (F.col("datetime") < midnight))
     history = _hourly_load(recent)
@@ -84,12 +84,16 @@ def _with_history(hours: DataFrame) -> DataFrame:
         by_date = Window.partitionBy("id", *same).orderBy("day_number")
         return F.avg("actual_w").over(by_date.rangeBetween(-days, -1))
 
-    dated = hours.withColumns({"local_date": local_date("hour_start"), "hour": local_hour("hour_start")})
+    dated = hours.withColumns(
+        {"local_date": local_date("hour_start"), "hour": local_hour("hour_start")}
+    )
     return (
         dated.withColumn("day_number", F.unix_date("local_date"))
         .withColumn("level_usually", mean_of_last(_HISTORY_DAYS))
         .withColumn("level_yesterday", F.coalesce(mean_of_last(1), "level_usually"))
-        .withColumn("hour_usually", F.coalesce(mean_of_last(_HISTORY_DAYS, "hour"), "level_usually"))
+        .withColumn(
+            "hour_usually", F.coalesce(mean_of_last(_HISTORY_DAYS, "hour"), "level_usually")
+        )
         .withColumn("hour_yesterday", F.coalesce(mean_of_last(1, "hour"), "hour_usually"))
     )
 

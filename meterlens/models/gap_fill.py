@@ -1,16 +1,17 @@
 """Missing household quarter-hours, estimated from those around them and from the home's habits.
 
 Every known quarter-hour is an example for a model that sees only the others. Some are hidden from
-features and training alike, to measure the error.
+features and training alike, to measure the error. A day is held as one array, in which the
+neighbours of a quarter-hour are found by position rather than by sorting rows.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlens.constants import HOUSEHOLD_CUT_KWH, QUARTER_HOUR, SLOTS_PER_DAY
-from meterlens.functions.clock import day_start, local_date, local_hour, month_number
+from meterlens.constants import HOUR, HOUSEHOLD_CUT_KWH, QUARTER_HOUR, SLOTS_PER_DAY
+from meterlens.functions.clock import day_start, local_date, whole_steps
 from meterlens.models.ridge import Ridge, rmse
-from meterlens.operators.joins import join_lookup
+from meterlens.operators.joins import Lookup, join_lookup
 from meterlens.operators.outliers import cap_filter
 from meterlens.operators.resample import step_values
 from meterlens.sources.tables import scratch_table, write_tables
@@ -18,94 +19,108 @@ from meterlens.sources.tables import scratch_table, write_tables
 # Every 19th quarter-hour is hidden, which visits all times of day in turn.
 HIDDEN_EVERY = 19 * QUARTER_HOUR
 
-_RIDGE = Ridge(("before", "after", "lower", "nearby", "habit", "level"), "seen")
+# The quarter-hours that count as nearby, by their distance.
+_NEARBY = (-4, -3, -2, -1, 1, 2, 3, 4)
+
+_RIDGE = Ridge(("before", "after", "lower", "nearby", "habit"), "seen")
 
 
 def train(readings: DataFrame, output: str, min_known: int = SLOTS_PER_DAY // 2) -> DataFrame:
     """``(id, slot_start, actual_kwh, estimate_kwh)`` for hidden and for missing quarter-hours.
 
-    Only days with at least ``min_known`` known quarter-hours are refilled. They are written whole as
-    ``refilled_days``, with the estimates marked as ``reconstructed``.
+    Only days with at least ``min_known`` known quarter-hours are refilled. They are written whole
+    as ``refilled_days``, with the estimates marked as ``reconstructed``.
     """
-    known = step_values(cap_filter(readings, "value", HOUSEHOLD_CUT_KWH), ["value"], QUARTER_HOUR)
-    examples = scratch_table(_with_features(_whole_days(known, min_known)), "gap-fill")
-    refillable = examples.where("refillable")
+    days = scratch_table(_days(readings), "gap-fill")
+    habits = Lookup.of(_habits(_slots(days)), "id")
+    examples = _with_features(_slots(habits.join(days.where(F.col("n_known") >= min_known))))
 
     # Quarter-hours with two, one and no seen neighbours lean on different features.
-    models = _RIDGE.solve(_RIDGE.products(refillable, ["n_neighbours"]), ["n_neighbours"])
+    models = _RIDGE.solve(_RIDGE.products(examples, ["n_neighbours"]), ["n_neighbours"])
     estimate = F.greatest(F.coalesce(_RIDGE.estimate(), "nearby"), F.lit(0.0))
-    estimated = join_lookup(refillable, models, "n_neighbours", "left").select(
-        "id", "slot_start", "actual_kwh", estimate.alias("estimate_kwh"), "seen"
-    )
-    unseen = estimated.where(F.col("seen").isNull()).drop("seen")
-    refilled = estimated.select(
-        "id",
-        "slot_start",
-        F.coalesce("actual_kwh", "estimate_kwh").alias("kwh"),
-        F.col("actual_kwh").isNull().alias("reconstructed"),
+    estimated = join_lookup(examples, models, "n_neighbours", "left")
+    unseen = estimated.where(F.col("seen").isNull()).withColumn("estimate_kwh", estimate)
+    tables = {
+        "refilled_days": estimated.select(
+            "id",
+            "slot_start",
+            F.coalesce("actual_kwh", estimate).alias("kwh"),
+            F.col("actual_kwh").isNull().alias("reconstructed"),
+        ),
+        "report": unseen.agg(
+            F.count("actual_kwh").alias("n_hidden"),
+            rmse("estimate_kwh", "actual_kwh").alias("rmse_kwh"),
+            rmse("mean_kwh", "actual_kwh").alias("mean_fill_rmse_kwh"),
+        ),
+    }
+    write_tables(tables, output)
+    return unseen.select("id", "slot_start", "actual_kwh", "estimate_kwh")
+
+
+def _days(readings: DataFrame) -> DataFrame:
+    """``(id, midnight, n_known, kwh)``, with an entry of ``kwh`` per quarter-hour of the day."""
+    known = step_values(cap_filter(readings, "value", HOUSEHOLD_CUT_KWH), ["value"], QUARTER_HOUR)
+    by_start = F.map_from_entries(F.collect_list(F.struct("datetime", "value")))
+    midnight, end = day_start("date"), day_start(F.date_add("date", 1))
+    starts = F.sequence(midnight, end - QUARTER_HOUR, F.lit(QUARTER_HOUR))
+    return (
+        known.groupBy("id", local_date("datetime").alias("date"))
+        .agg(by_start.alias("known"))
+        .select(
+            "id",
+            midnight.alias("midnight"),
+            F.size("known").alias("n_known"),
+            F.transform(starts, lambda start: F.col("known")[start]).alias("kwh"),
+        )
     )
-    means = examples.groupBy("id").agg(F.avg("seen").alias("mean_kwh"))
-    report = unseen.join(means, "id").agg(
-        F.count("actual_kwh").alias("n_hidden"),
-        rmse("estimate_kwh", "actual_kwh").alias("rmse_kwh"),
-        rmse("mean_kwh", "actual_kwh").alias("mean_fill_rmse_kwh"),
+
+
+def _slots(days: DataFrame) -> DataFrame:
+    """One row per quarter-hour, which keeps its day's array. ``seen`` is null if it is hidden."""
+    position = F.col("position")
+    return (
+        days.select("*", F.posexplode("kwh").alias("position", "actual_kwh"))
+        .withColumn("slot_start", F.col("midnight") + position * QUARTER_HOUR)
+        .withColumn("hour", whole_steps(position * QUARTER_HOUR, HOUR).cast("int"))
+        .withColumn("seen", _seen(0))
     )
-    write_tables({"report": report, "refilled_days": refilled}, output)
-    return unseen
 
 
-def _whole_days(known: DataFrame, min_known: int) -> DataFrame:
-    """The known quarter-hours and, on days with enough of them, the missing ones as well.
+def _seen(distance: int) -> Column:
+    """The value so many quarter-hours away on the same day, unless it is unknown or hidden."""
+    is_hidden = (F.col("slot_start") + distance * QUARTER_HOUR) % HIDDEN_EVERY == 0
+    return F.when(~is_hidden, F.get("kwh", F.col("position") + distance))
 
-    One shuffle by customer and month serves all windows from here on.
-    """
-    dated = known.withColumn("local_date", local_date("datetime"))
-    dated = dated.withColumn("month", month_number("local_date")).repartition("id", "month")
-    day, own = _in_month("local_date").orderBy("datetime"), F.col("datetime")
-    whole_day = day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    reach = dated.withColumns(
-        {
-            "refillable": F.count("*").over(whole_day) >= min_known,
-            "first": F.when(F.lag(own).over(day).isNull(), day_start("local_date")).otherwise(own),
-            "end": F.coalesce(F.lead(own).over(day), day_start(F.date_add("local_date", 1))),
-        }
-    )
-    slots = F.sequence("first", F.col("end") - QUARTER_HOUR, F.lit(QUARTER_HOUR))
+
+def _habits(slots: DataFrame) -> DataFrame:
+    """Per customer, the mean of the seen values, and their sum and number in each hour."""
     return (
-        reach.withColumn("slot_start", F.explode(F.when(reach.refillable, slots).otherwise(F.array(own))))
-        .withColumn("actual_kwh", F.when(F.col("slot_start") == own, F.col("value")))
-        .withColumn("seen", F.when(F.col("slot_start") % HIDDEN_EVERY != 0, F.col("actual_kwh")))
+        slots.groupBy("id", "hour")
+        .agg(F.sum("seen").alias("total"), F.count("seen").alias("n"))
+        .groupBy("id")
+        .agg(
+            F.try_divide(F.sum("total"), F.sum("n")).alias("mean_kwh"),
+            F.sort_array(F.collect_list(F.struct("hour", "total", "n"))).alias("hours"),
+        )
     )
 
 
 def _with_features(slots: DataFrame) -> DataFrame:
-    """Describe each quarter-hour by the seen values around it, never by its own."""
-    seen, day = F.col("seen"), _in_month("local_date").orderBy("slot_start")
-
-    def mean_of_others(frame: WindowSpec) -> Column:
-        total = F.sum(seen).over(frame) - F.coalesce(seen, F.lit(0.0))
-        return F.try_divide(total, F.count(seen).over(frame) - seen.isNotNull().cast("int"))
-
-    around = slots.withColumns(
-        {
-            "before": F.lag(seen).over(day),
-            "after": F.lead(seen).over(day),
-            "nearby": mean_of_others(day.rowsBetween(-4, 4)),
-            "level": mean_of_others(day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-            "hour": local_hour("slot_start"),
-        }
-    ).withColumn("habit", F.coalesce(mean_of_others(_in_month("hour")), "level"))
-    nearby = F.coalesce("nearby", "habit")
-    before, after = F.coalesce("before", "after", nearby), F.coalesce("after", "before", nearby)
-    return around.select(
-        "id", "slot_start", "actual_kwh", "seen", "refillable", "habit", "level",
-        sum(F.col(side).isNotNull().cast("int") for side in ("before", "after")).alias("n_neighbours"),
-        before.alias("before"),
-        after.alias("after"),
-        F.least(before, after).alias("lower"),
-        nearby.alias("nearby"),
-    )
+    """Describe each quarter-hour by seen values, never by its own."""
 
+    def total(distances: tuple[int, ...]) -> Column:
+        return sum(F.coalesce(_seen(distance), F.lit(0.0)) for distance in distances)
 
-def _in_month(part: str) -> WindowSpec:
-    return Window.partitionBy("id", "month", part)
+    def count(distances: tuple[int, ...]) -> Column:
+        return sum(_seen(distance).isNotNull().cast("int") for distance in distances)
+
+    same_hour = F.get("hours", "hour")
+    habit = F.try_divide(same_hour.total - total((0,)), same_hour.n - count((0,)))
+    return (
+        slots.withColumn("habit", F.coalesce(habit, "mean_kwh"))
+        .withColumn("nearby", F.coalesce(F.try_divide(total(_NEARBY), count(_NEARBY)), "habit"))
+        .withColumn("before", F.coalesce(_seen(-1), _seen(1), "nearby"))
+        .withColumn("after", F.coalesce(_seen(1), _seen(-1), "nearby"))
+        .withColumn("lower", F.least("before", "after"))
+        .withColumn("n_neighbours", count((-1, 1)))
+    )

@@ -27,7 +27,8 @@ _BANDS_W = tuple(pairwise((100, 200, 400, 800, 1200, 2000, 9000)))
 def train(households: DataFrame, heaters: DataFrame, output: str) -> DataFrame:
     """``(id, n_readings, has_heater, score)`` for every home with a day's worth of values."""
     owners = distinct_keys(heaters).withColumn("label", F.lit(1.0))
-    examples = checkpoint(describe_homes(households).join(owners, "id", "left").fillna(0, ["label"]))
+    homes = describe_homes(households)
+    examples = checkpoint(homes.join(owners, "id", "left").fillna(0, ["label"]))
     estimator = LogisticRegression(family="binomial", regParam=0.01, maxIter=20)
     folds, final = cross_fit(estimator, examples, "id", "label")
     scored = checkpoint(union_all(_score(rows, model) for rows, model in folds))

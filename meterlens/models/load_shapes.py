@@ -26,7 +26,9 @@ _DECIMALS = 13
 _ATTEMPTS = 10
 
 
-def load_shapes(readings: DataFrame, cap: float = HOUSEHOLD_CAP_KWH, tz: str = TIME_ZONE) -> DataFrame:
+def load_shapes(
+    readings: DataFrame, cap: float = HOUSEHOLD_CAP_KWH, tz: str = TIME_ZONE
+) -> DataFrame:
     """``(id, shape)`` of the customers who have all hours and use any energy; checkpointed."""
     in_order = F.sort_array(F.collect_list(F.struct("hour", "mean")))["mean"]
     shape = F.transform("means", lambda mean: F.round(mean / F.col("total"), _DECIMALS))
@@ -68,7 +70,9 @@ def shape_components(shapes: DataFrame, k: int = 3) -> DataFrame:
         components = zip(model.pc.toArray().T, model.explainedVariance.toArray().tolist())
         for number, (loadings, share) in enumerate(components, start=1):
             sign = np.sign(loadings[np.abs(loadings).round(10).argmax()])
-            rows += [(number, hour, float(sign * entry), share) for hour, entry in enumerate(loadings)]
+            rows += [
+                (number, hour, float(sign * entry), share) for hour, entry in enumerate(loadings)
+            ]
     schema = "component INT, hour INT, loading DOUBLE, variance_share DOUBLE"
     return shapes.sparkSession.createDataFrame(rows, schema)
 

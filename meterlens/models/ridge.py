@@ -29,10 +29,13 @@ class Ridge:
     penalty: float = 10.0
 
     def products(self, examples: DataFrame, by: Sequence[str]) -> DataFrame:
-        """``(*by, i, j, total)``: the sums of products of the terms 1, features and label."""
+        """``(*by, i, j, total)``: the sums of products of the terms 1, features and label.
+
+        Examples without a label are skipped. No feature of the others may be null.
+        """
         terms = [F.lit(1.0), *map(F.col, (*self.features, self.label))]
         return (
-            examples.dropna(subset=[*self.features, self.label])
+            examples.where(F.col(self.label).isNotNull())
             .select("*", F.posexplode(F.array(*terms)).alias("i", "term"))
             .groupBy(*by, "i")
             .agg(F.array(*(F.sum(F.col("term") * other) for other in terms)).alias("totals"))
@@ -51,7 +54,8 @@ class Ridge:
             covariance = products[1:, 1:] / n - np.outer(means, means)
             variance = np.diag(covariance)[:-1]
             varying = np.flatnonzero(variance > 1e-9 * means[:-1] ** 2)
-            penalised = covariance[np.ix_(varying, varying)] + np.diag(variance[varying] * penalty / n)
+            penalised = covariance[np.ix_(varying, varying)]
+            penalised += np.diag(variance[varying] * penalty / n)
             weights = np.zeros(len(variance))
             weights[varying] = np.linalg.solve(penalised, covariance[varying, -1])
             fitted = [means[-1] - weights @ means[:-1], *weights]
@@ -63,7 +67,7 @@ class Ridge:
         return summed.groupBy(*by).applyInArrow(fit, schema.toNullable())
 
     def cross_fit(self, examples: DataFrame, by: Sequence[str] = ()) -> Lookup:
-        """Per group, the model trained without each ``fold``, and under ``NO_FOLD`` the final one."""
+        """Per group and ``fold``, the model trained without it; the final one has ``NO_FOLD``."""
         trained_without = F.array_remove(F.lit(list(range(NO_FOLD, N_FOLDS))), F.col("fold"))
         keys = [*by, "fold"]
         products = self.products(examples, keys).withColumn("fold", F.explode(trained_without))

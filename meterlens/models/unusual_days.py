@@ -33,19 +33,23 @@ def unusual_days(
     min_slots: int = SLOTS_PER_DAY // 2,
     tz: str = TIME_ZONE,
 ) -> DataFrame:
-    """Score and rank every day with ``min_slots`` quarter-hours, of customers with ``min_days`` such.
+    """Score, rank and name each customer's days.
+
+    A day needs ``min_slots`` quarter-hours, and a customer ``min_days`` such days. Weekends and
+    working days get habits of their own where there are as many of them.
 
     ``score`` is the root mean square of the parts' distances from habit, in robust deviations, and
-    ``place`` its rank among the customer's days. ``finding`` is null for an ordinary day, else one of
-    ``negative_readings``, ``no_consumption``, ``stuck_meter``, ``far_below_habit``,
-    ``far_above_habit`` and ``unusual_hours``. Weekends and working days get habits of their own
-    where there are enough of them.
+    ``place`` its rank among the customer's days. ``finding`` is null for an ordinary day, and else
+    one of ``negative_readings``, ``no_consumption``, ``stuck_meter``, ``far_below_habit``,
+    ``far_above_habit`` and ``unusual_hours``.
     """
-    customer, same_kind = Window.partitionBy("id"), Window.partitionBy("id", "part", "weekend")
+    customer = Window.partitionBy("id")
     same_part = Window.partitionBy("id", "part")
-    level = F.col("level")
+    same_kind = Window.partitionBy("id", "part", is_weekend("local_date"))
+    level = F.asinh(F.col("watts") / _NOISE_W)
     usual = F.when(F.count(level).over(same_kind) >= min_days, F.median(level).over(same_kind))
-    spread = F.hypot(_MAD_TO_SIGMA * F.median(F.abs(level - F.col("usual"))).over(same_part), _MIN_SPREAD)
+    deviation = level - F.col("usual")
+    spread = F.hypot(_MAD_TO_SIGMA * F.median(F.abs(deviation)).over(same_part), _MIN_SPREAD)
 
     days = _day_parts(readings, tz).where(F.col("n_slots") >= min_slots)
     scored = (
@@ -53,9 +57,8 @@ def unusual_days(
         .where(F.col("n_days") >= min_days)
         .select("*", F.posexplode("parts").alias("part", "watts"))
         .where(F.col("watts").isNotNull())
-        .withColumns({"level": F.asinh(F.col("watts") / _NOISE_W), "weekend": is_weekend("local_date")})
         .withColumn("usual", usual.otherwise(F.median(level).over(same_part)))
-        .withColumn("distance", (level - F.col("usual")) / spread)
+        .withColumn("distance", deviation / spread)
         .groupBy("id", "local_date", "n_slots", "lowest", "highest")
         .agg(
             F.avg("watts").alias("mean_w"),

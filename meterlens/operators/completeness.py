@@ -90,7 +90,7 @@ def reporting_availability(
 ) -> DataFrame:
     """Per area and day: the series expected, those that were silent, and the quarter-hours heard.
 
-    A series is expected from its first to its last day. ``areas`` gives each key its ``by`` columns.
+    A series is expected from its first to its last day. ``areas`` maps each key to ``by``.
     """
     heard = readings.groupBy(key, local_date("datetime", tz).alias("local_date"))
     heard = heard.agg(*collect_slots("datetime")).join(areas, key)

@@ -8,7 +8,14 @@ from meterlens.functions.parsing import normalize_id
 from meterlens.operators.joins import join_lookup, keep_members, membership
 
 PUBLISHED_CUSTOMER_COLUMNS = (
-    "customer_id", "tension", "tariff", "power", "department", "section", "segment", "zone",
+    "customer_id",
+    "tension",
+    "tariff",
+    "power",
+    "department",
+    "section",
+    "segment",
+    "zone",
 )
 
 # What becomes of a link between a customer and a device.

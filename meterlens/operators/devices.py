@@ -37,7 +37,9 @@ def device_groups(meter_links: DataFrame, timer_links: DataFrame) -> DataFrame:
     Each holder of a device is tied to its smallest holder, not to all the others, so a device with
     many holders gives as many edges and no more. A group is named after its smallest customer.
     """
-    meters = meter_links.select("customer_id", F.concat(F.lit("meter "), "meter_id").alias("device"))
+    meters = meter_links.select(
+        "customer_id", F.concat(F.lit("meter "), "meter_id").alias("device")
+    )
     timers = timer_links.select(
         F.col("id").alias("customer_id"), F.concat(F.lit("timer "), "id_nodo").alias("device")
     )

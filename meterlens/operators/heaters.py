@@ -9,20 +9,28 @@ from meterlens.constants import HOUSEHOLD_CUT_KWH, MINUTE, QUARTER_HOUR, TIME_ZO
 from meterlens.functions.clock import local_date, whole_steps
 from meterlens.functions.units import kwh_to_watts, watts_to_wh
 from meterlens.operators.intervals import merge_intervals
-from meterlens.operators.joins import side_by_side, union_all
+from meterlens.operators.joins import join_lookup, labelled_union, union_all
 from meterlens.operators.outliers import cap_filter, on_readings, trim_entity_quantile
-from meterlens.operators.profiles import compare_profiles, period_totals, slot_profile, with_shares
+from meterlens.operators.profiles import (
+    compare_profiles,
+    hourly_profile,
+    period_totals,
+    slot_profile,
+    with_shares,
+)
 from meterlens.operators.refill import flag_and_zero_fill
 from meterlens.operators.resample import (
     TimeRange,
     clip_to_range,
     common_range,
+    expand_grid,
     resample_entities,
     step_values,
     zero_filled_totals,
 )
 from meterlens.operators.selection import top_rows
 from meterlens.session import run_together
+from meterlens.sources.scratch import checkpoint
 
 # A well-recorded day has less than a tenth of its minutes reconstructed.
 MAX_RECONSTRUCTED = 144
@@ -100,6 +108,15 @@ def always_on_days(
     return days.where(F.col("on_intervals") > min_intervals)
 
 
+def pattern_profiles(grid: DataFrame, tz: str = TIME_ZONE) -> DataFrame:
+    """``(pattern, hour, n, mean)``: the mean power over ``single_use`` and ``always_on`` days."""
+    daily = checkpoint(daily_usage(grid))
+    patterns = {"single_use": single_use_days(daily), "always_on": always_on_days(daily)}
+    days = labelled_union(patterns, "pattern").select("id", "local_date", "pattern")
+    minutes = expand_grid(join_lookup(grid, days, ["id", "local_date"]), MINUTE)
+    return hourly_profile(period_totals(minutes, "power", by=["pattern"]), ["pattern"], tz)
+
+
 def most_complete_days(daily: DataFrame, month: int, k: int = 5) -> DataFrame:
     """The ``k`` days of a month, in any year, with the most minutes and the fewest refilled."""
     days = daily.where(F.month("local_date") == month)

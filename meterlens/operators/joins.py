@@ -14,6 +14,9 @@ from meterlens.sources.scratch import checkpoint
 # No key outside this many most frequent ones holds more than one in as many rows.
 HOT_KEYS = 10_000
 
+# The share of rows from which hot keys are recognised. It decides a row's route, never the result.
+_PROBE_FRACTION = 0.01
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -33,14 +36,15 @@ class Lookup:
         """Join ``rows`` to the table without sending all rows of a key to one task.
 
         ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A table that was measured to
-        be small is broadcast. Of a larger one, only the entries of the most frequent keys are: their
-        rows stay where they are, and the evenly spread rest is shuffled.
+        be small is broadcast. Of a larger one, only the entries of the most frequent keys are:
+        their rows stay where they are, and the evenly spread rest is shuffled.
         """
         if self.n_bytes <= broadcast_bytes(rows.sparkSession):
             return rows.join(F.broadcast(self.table), self.on, how)
 
         key = F.struct(*self.on)
-        frequent = rows.groupBy(*self.on).count().orderBy(F.desc("count")).limit(hot_keys)
+        probe = rows.select(*self.on).sample(_PROBE_FRACTION, seed=0)
+        frequent = probe.groupBy(*self.on).count().orderBy(F.desc("count")).limit(hot_keys)
         hot = F.broadcast(checkpoint(frequent.select(key.alias("hot_key"))))
         is_hot = key == F.col("hot_key")
         hot_entries = F.broadcast(self.table.join(hot, is_hot, "left_semi"))

@@ -77,9 +77,30 @@ def zero_entity_outliers(
     No row is lost, and a series that is never on stays as it is.
     """
     bounds = Distribution.of(on_readings(readings, measure), measure, [key]).bounds(q)
-    zeroed = F.when(F.col(measure) > F.col("bound"), 0.0).otherwise(F.col(measure))
     bounded = join_lookup(readings, bounds, key, "left")
-    return bounded.withColumn(measure, zeroed).select(*readings.columns)
+    return bounded.withColumn(measure, _zeroed(measure)).select(*readings.columns)
+
+
+def zeroing_effect(
+    readings: DataFrame, measure: str, q: float = OUTLIER_QUANTILE, key: str = "id"
+) -> DataFrame:
+    """Per series, what :func:`zero_entity_outliers` does to its values, its peak and its mean."""
+    values = Distribution.of(readings.where(F.col(measure).isNotNull()), measure, [key])
+    before, n = F.col(measure), F.col("n")
+    after = _zeroed(measure)
+    return (
+        join_lookup(values.counts, values.positive().bounds(q), key, "left")
+        .groupBy(key)
+        .agg(
+            F.max("bound").alias("bound"),
+            F.sum(n).alias("n_values"),
+            F.sum(F.when(before != after, n).otherwise(0)).alias("n_zeroed"),
+            F.max(before).alias("max_before"),
+            F.max(after).alias("max_after"),
+            (F.sum(before * n) / F.sum(n)).alias("mean_before"),
+            (F.sum(after * n) / F.sum(n)).alias("mean_after"),
+        )
+    )
 
 
 def top_outliers(
@@ -141,3 +162,7 @@ def cleaning_audit(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
         F.count_if(~F.col("kept")).alias("rows_before"),
         F.count_if("kept").alias("rows_after"),
     )
+
+
+def _zeroed(measure: str) -> Column:
+    return F.when(F.col(measure) > F.col("bound"), 0.0).otherwise(F.col(measure))

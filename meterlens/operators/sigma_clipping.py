@@ -59,7 +59,7 @@ def _kept_values(deviations: float, over: WindowSpec | None = None) -> list[Colu
 
 
 def _clip_in_one_go(counts: DataFrame, by: list[str], deviations: float) -> DataFrame:
-    """Describe every prefix with running sums, then step down from one pass's prefix to the next."""
+    """Describe every prefix with running sums, then step down through those that passes leave."""
     prefix = Window.partitionBy(*by).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
     prefixes = (
         counts.withColumn("origin", F.first("value").over(prefix))

@@ -60,9 +60,9 @@ def describe_values(distribution: Distribution) -> DataFrame:
         *by, *(F.col("quantiles")[position].alias(name) for position, name in enumerate(quartiles))
     )
     positive = distribution.positive().bounds(0.5).withColumnRenamed("bound", "positive_median")
+    ascending = ("min_value", *quartiles, "max_value")
     return side_by_side([moments(distribution), middle, positive], by).select(
-        *by, "n", "mean", "std", "min_value", *quartiles, "max_value",
-        "positive_mean", "positive_median",
+        *by, "n", "mean", "std", *ascending, "positive_mean", "positive_median"
     )
 
 

@@ -7,8 +7,9 @@ from meterlens.constants import WATER_HEATER_TYPE
 from meterlens.operators import appliances
 from meterlens.operators.gaps import gap_stats
 from meterlens.operators.joins import keep_members
+from meterlens.operators.outliers import zeroing_effect
 from meterlens.operators.profiles import hourly_profile, period_totals
-from meterlens.sources.tables import load_table
+from meterlens.sources.tables import load_table, scratch_table
 
 
 def appliance_gap_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,22 +23,26 @@ def appliance_gaps_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return appliances.gap_stats_by_type(meters, _catalogue(spark, data_dir))
 
 
+def appliance_cleaning_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each plug meter's outlier bound, and its peak and mean watts before and after zeroing."""
+    return zeroing_effect(_readings(spark, data_dir), "apower", key="meter_id")
+
+
 def appliance_minute_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every plug meter with its outliers zeroed and exactly one value per minute."""
-    return appliances.plug_minutes(appliances.zero_plug_outliers(_readings(spark, data_dir)))
+    return appliances.plug_minutes(_cleaned(_raw(spark, data_dir)))
 
 
 def water_heater_meter_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly demand profile of each plug-metered water heater."""
     listed = _catalogue(spark, data_dir).where(F.col("appl_type") == WATER_HEATER_TYPE)
-    raw = keep_members(load_table(spark, data_dir, "appliance_readings"), listed, key="meter_id")
-    return appliances.meter_hourly_profile(appliances.zero_plug_outliers(appliances.readable(raw)))
+    raw = keep_members(_raw(spark, data_dir), listed, key="meter_id")
+    return appliances.meter_hourly_profile(_cleaned(raw))
 
 
 def appliance_type_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean demand of each appliance type per hour of the day."""
-    cleaned = appliances.zero_plug_outliers(_readings(spark, data_dir))
-    meters = appliances.meter_hourly_profile(cleaned)
+    meters = appliances.meter_hourly_profile(_cleaned(_raw(spark, data_dir)))
     return appliances.type_hourly_profile(meters, _catalogue(spark, data_dir))
 
 
@@ -54,8 +59,17 @@ def house_energy_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return appliances.energy_balance(totals, readings, _catalogue(spark, data_dir))
 
 
+def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_table(spark, data_dir, "appliance_readings")
+
+
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return appliances.readable(load_table(spark, data_dir, "appliance_readings"))
+    return appliances.readable(_raw(spark, data_dir))
+
+
+def _cleaned(raw: DataFrame) -> DataFrame:
+    """Zero the outliers. Bounds, spans and minutes each take a scan, so times are parsed before."""
+    return appliances.zero_plug_outliers(scratch_table(appliances.readable(raw), "plugs"))
 
 
 def _catalogue(spark: SparkSession, data_dir: str) -> DataFrame:

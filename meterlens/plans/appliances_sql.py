@@ -16,6 +16,17 @@ APPLIANCE_GAPS_BY_TYPE = f"""
     JOIN (SELECT DISTINCT meter_id, appl_type FROM appliances WHERE appl_type IS NOT NULL)
     USING (meter_id) GROUP BY 1"""
 
+APPLIANCE_CLEANING_EFFECT = f"""
+    WITH {PLUGS},
+    bounded AS (
+        SELECT *, quantile_cont(if(apower > 0, apower, NULL), 0.99::DOUBLE)
+                  OVER (PARTITION BY meter_id) AS bound
+        FROM plugs WHERE apower IS NOT NULL)
+    SELECT meter_id, bound, count(*) AS n_values, count(*) FILTER (apower > bound) AS n_zeroed,
+           max(apower) AS max_before, max(if(apower > bound, 0, apower)) AS max_after,
+           avg(apower) AS mean_before, avg(if(apower > bound, 0, apower)) AS mean_after
+    FROM bounded GROUP BY 1, 2"""
+
 APPLIANCE_MINUTE_GRID = f"""
     WITH {METER_HOURS} SELECT meter_id, datetime AS minute_start, apower FROM plug_grid"""
 

@@ -6,13 +6,16 @@ PREPARE_DATASET_JOB = f"""
     WITH {PLUGS}, {CUSTOMERS},
     households AS (SELECT DISTINCT * FROM household_readings),
     heaters AS (
-        FROM (SELECT DISTINCT * FROM heater_readings) QUALIFY count(*) OVER (PARTITION BY id) >= 1440),
+        FROM (SELECT DISTINCT * FROM heater_readings)
+        QUALIFY count(*) OVER (PARTITION BY id) >= 1440),
     timers AS (
-        FROM (SELECT DISTINCT * FROM timer_readings) QUALIFY count(*) OVER (PARTITION BY id) >= 1440),
+        FROM (SELECT DISTINCT * FROM timer_readings)
+        QUALIFY count(*) OVER (PARTITION BY id) >= 1440),
     with_households AS (FROM customers WHERE customer_id IN (SELECT id FROM households)),
     with_heaters AS (FROM customers WHERE customer_id IN (SELECT id FROM heaters)),
     consumers AS (
-        FROM customers WHERE customer_id IN (SELECT id FROM households UNION SELECT id FROM heaters)),
+        FROM customers
+        WHERE customer_id IN (SELECT id FROM households UNION SELECT id FROM heaters)),
     kept_meters AS (
         FROM meter_links WHERE {as_id("cliente")} IN (SELECT customer_id FROM with_households)),
     kept_timers AS (FROM timer_links WHERE id IN (SELECT customer_id FROM with_heaters))

@@ -60,7 +60,7 @@ def department_peak_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def department_reporting_availability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per department and day, how many expected readings arrived and how many meters were silent."""
+    """Per department and day, the share of readings that arrived and the silent meters."""
     reported = _readings(spark, data_dir).where(F.col("value").isNotNull())
     departments = customers.home_departments(_export(spark, data_dir))
     return reporting_availability(reported, departments, ["department"])

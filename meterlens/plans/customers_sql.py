@@ -25,7 +25,8 @@ CUSTOMER_MONTHLY_CONSUMPTION = f"""
 
 MONTHLY_MEAN_BY_AREA = f"""
     WITH {TRIMMED}, {CUSTOMERS},
-    totals AS (SELECT id, sum(value) AS kwh FROM trimmed GROUP BY id, date_trunc('month', {local()})),
+    totals AS (
+        SELECT id, sum(value) AS kwh FROM trimmed GROUP BY id, date_trunc('month', {local()})),
     placed AS (
         SELECT kwh, if(EXISTS (FROM customers WHERE customer_id = id AND department = 1),
                        'capital', 'rest') AS area FROM totals
@@ -41,8 +42,8 @@ OVER_CONTRACTED_POWER = f"""
 CONTRACT_POWER_UTILISATION = f"""
     WITH {CONTRACTED}
     SELECT *, if(contract_w > 0, 100 * p99_w / contract_w, NULL) AS utilisation_pct
-    FROM (SELECT id, count(*) AS n_readings, avg(4000 * value) AS mean_w, max(4000 * value) AS max_w,
-                 quantile_cont(4000 * value, 0.99::DOUBLE) AS p99_w
+    FROM (SELECT id, count(*) AS n_readings, avg(4000 * value) AS mean_w,
+                 max(4000 * value) AS max_w, quantile_cont(4000 * value, 0.99::DOUBLE) AS p99_w
           FROM household_readings WHERE value IS NOT NULL GROUP BY id)
     LEFT JOIN contracted USING (id)"""
 

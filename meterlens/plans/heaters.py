@@ -14,7 +14,7 @@ from meterlens.operators.gaps import gap_summary
 from meterlens.operators.joins import keep_members
 from meterlens.operators.resample import expand_grid, zero_filled_totals
 from meterlens.sources.scratch import checkpoint
-from meterlens.sources.tables import load_table
+from meterlens.sources.tables import load_table, scratch_table
 
 # The year whose days are searched for patterns of use.
 USAGE_YEAR = 2019
@@ -50,6 +50,12 @@ def heater_always_on_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.select("id", "local_date", "on_intervals", "total_w", "n_reconstructed", mean)
 
 
+def heater_pattern_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean power per hour on days with a single use, and on days of constant reheating."""
+    patterns = heaters.pattern_profiles(scratch_table(_grid(spark, data_dir), "heater-grid"))
+    return patterns.withColumnsRenamed({"n": "n_minutes", "mean": "mean_w"})
+
+
 def heater_most_complete_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best-recorded heater days in August."""
     days = heaters.most_complete_days(heaters.daily_usage(_grid(spark, data_dir)), month=8)
@@ -91,11 +97,19 @@ def heater_raw_vs_refilled_profile(spark: SparkSession, data_dir: str) -> DataFr
     )
 
 
+def heater_raw_share_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The heaters' share of household load per quarter-hour if their readings stay uncleaned."""
+    loads = _comparison(spark, data_dir)
+    return heaters.heater_share(loads.household_totals(), loads.raw_heater_totals())
+
+
 def heater_vs_household_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean household and heater power per hour of the day, over their common period."""
     loads = _comparison(spark, data_dir)
     return profiles.compare_profiles(
-        profiles.hourly_profile, household_w=loads.household_totals(), heater_w=loads.heater_totals()
+        profiles.hourly_profile,
+        household_w=loads.household_totals(),
+        heater_w=loads.heater_totals(),
     )
 
 

@@ -9,6 +9,7 @@ from meterlens.plans.shared_sql import (
     MATCHED_SLOTS,
     TRIMMED_HEATERS,
     gaps,
+    heater_shares,
     local,
     slot_means,
     start_of,
@@ -56,6 +57,15 @@ HEATER_ALWAYS_ON_DAYS = f"""
            (SELECT avg(total_w) FROM usage WHERE total_w > 0) AS mean_active_total_w
     FROM usage WHERE on_intervals > 10 AND total_w > 159052 AND n_reconstructed < 144"""
 
+HEATER_PATTERN_PROFILES = f"""
+    WITH {_USAGE}
+    SELECT CASE WHEN on_intervals = 1 AND total_w > 100000 THEN 'single_use'
+                WHEN on_intervals > 10 AND total_w > 159052 THEN 'always_on' END AS pattern,
+           {LOCAL_HOUR} AS hour, count(*) AS n_minutes, avg(power) AS mean_w
+    FROM (SELECT *, {LOCAL_DATE} AS local_date FROM heater_grid)
+    JOIN all_days USING (id, local_date)
+    WHERE n_reconstructed < 144 AND pattern IS NOT NULL GROUP BY 1, 2"""
+
 HEATER_MOST_COMPLETE_DAYS = f"""
     WITH {_USAGE}
     SELECT (row_number() OVER (ORDER BY n_minutes DESC, n_reconstructed, id, local_date))::INT
@@ -82,6 +92,8 @@ HEATER_RAW_VS_REFILLED_PROFILE = f"""
     FROM {slot_means("raw_heaters", "power")} raw
     FULL JOIN {slot_means("heaters", "power")} refilled USING (slot)"""
 
+HEATER_RAW_SHARE_PROFILE = heater_shares("raw_heaters")
+
 HEATER_VS_HOUSEHOLD_HOURLY = f"""
     WITH {COMPARED_LOADS}
     SELECT * FROM (SELECT {LOCAL_HOUR} AS hour, 4000 * avg(value) AS household_w

@@ -56,7 +56,9 @@ def describe_measures(spark: SparkSession, data_dir: str) -> DataFrame:
         "days_per_customer": days.select("n_days"),
         "complete_days_per_customer": days.select("n_complete_days"),
     }
-    values = labelled_union({name: rows.toDF("value") for name, rows in measures.items()}, "measure")
+    values = labelled_union(
+        {name: rows.toDF("value") for name, rows in measures.items()}, "measure"
+    )
     described = describe_values(Distribution.of(values, "value", ["measure"]))
     listed = spark.tvf.explode(F.lit(list(measures))).toDF("measure")
     return listed.join(described, "measure", "left").fillna(0, ["n"])
@@ -86,7 +88,9 @@ def quantile_curves(spark: SparkSession, data_dir: str) -> DataFrame:
         return quantiles.quantile_curve(values, range(500, 1001))
 
     households, heaters = run_together(
-        spark, partial(curve, "household_readings", "value"), partial(curve, "heater_readings", "power")
+        spark,
+        partial(curve, "household_readings", "value"),
+        partial(curve, "heater_readings", "power"),
     )
     return labelled_union({"household_value": households, "heater_power": heaters}, "measure")
 
@@ -137,7 +141,9 @@ def iterative_outlier_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heater_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of every heater's and timer's outlier bound, and what it would keep."""
-    sources = {name: load_table(spark, data_dir, f"{name}_readings") for name in ("heater", "timer")}
+    sources = {
+        name: load_table(spark, data_dir, f"{name}_readings") for name in ("heater", "timer")
+    }
     bounds = outliers.estimated_bounds(labelled_union(sources, "source"), "power", ["source", "id"])
     return bounds.withColumnRenamed("bound", "bound_w")
 

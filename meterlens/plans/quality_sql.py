@@ -101,7 +101,7 @@ SLICE_SERIES = f"""
     WHERE month({local()}) = 9 AND id IN (SELECT id FROM household_readings WHERE value > 2.186)"""
 
 SERIES_EXCERPT = """
-    SELECT id, (row_number() OVER (
-               PARTITION BY id ORDER BY datetime, power NULLS LAST, voltage NULLS LAST))::INT AS place,
-           datetime, power, voltage
-    FROM heater_readings QUALIFY place <= 1440"""
+    SELECT id, (row_number() OVER series)::INT AS place, datetime, power, voltage
+    FROM heater_readings
+    WINDOW series AS (PARTITION BY id ORDER BY datetime, power NULLS LAST, voltage NULLS LAST)
+    QUALIFY place <= 1440"""

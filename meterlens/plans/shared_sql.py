@@ -55,7 +55,8 @@ TRIMMED = f"trimmed AS (SELECT * FROM household_readings WHERE value <= {BOUND})
 CAPPED = "capped AS (SELECT * FROM household_readings WHERE value <= 1.13)"
 
 CAPPED_DAYS = f"""{CAPPED},
-    daily AS (SELECT id, {LOCAL_DATE} AS local_date, count(*) AS n_records FROM capped GROUP BY ALL),
+    daily AS (
+        SELECT id, {LOCAL_DATE} AS local_date, count(*) AS n_records FROM capped GROUP BY ALL),
     coverage AS (
         SELECT id, count(*) AS n_days,
                nullif(count(*) FILTER (n_records > 91), 0) AS n_complete_days
@@ -134,3 +135,14 @@ CENTROIDS = """
                sum(x * weight) / nullif(3 * sum(weight), 0) AS centroid_x,
                sum(y * weight) / nullif(3 * sum(weight), 0) AS centroid_y
         FROM edges GROUP BY 1)"""
+
+
+def heater_shares(source: str) -> str:
+    """The statement for the share of ``heaters`` or ``raw_heaters`` in the households' load."""
+    return f"""
+        WITH {COMPARED_LOADS}
+        SELECT *, avg(share_pct) OVER () AS mean_share_pct
+        FROM (SELECT slot, 4000 * whole.mean AS household_w, part.mean AS heater_w,
+                     100 * heater_w / nullif(household_w, 0) AS share_pct
+              FROM {slot_means("households", "value")} whole
+              FULL JOIN {slot_means(source, "power")} part USING (slot))"""

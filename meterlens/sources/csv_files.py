@@ -1,6 +1,6 @@
 """CSV files. A path may name one file, a glob, or a folder of parts as Spark writes it."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,5 +54,20 @@ def write_csv(
     return read_csv(df.sparkSession, path, schema, header, has_text).select(*df.columns)
 
 
+def rewrite_shards(
+    spark: SparkSession,
+    source: str,
+    destination: str,
+    schema: str,
+    transform: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Filter or deduplicate CSV files as one table, and write one folder per input file.
+
+    ``transform`` sees, and must keep, each row's file name as the column ``shard``.
+    """
+    shards = read_csv(spark, source, schema).withColumn("shard", F.col("_metadata.file_name"))
+    return write_csv(transform(shards), destination, partition_by=["shard"])
+
+
 def _fractions(df: DataFrame) -> list[tuple[str, str]]:
     return [(name, kind) for name, kind in df.dtypes if kind in ("double", "float")]

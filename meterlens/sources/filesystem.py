@@ -15,6 +15,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The absolute path with its scheme, in which two spellings of a place are equal."""
+        return self.filesystem.makeQualified(self.hadoop_path).toString()
+
     def exists(self) -> bool:
         return self.filesystem.exists(self.hadoop_path)
 
@@ -50,6 +54,12 @@ class Location:
             raise OSError(f"could not create {self.path}")
 
 
+def require_apart(spark: SparkSession, source: str, output: str) -> None:
+    """Refuse an output folder in which a job's tables would take the place of its input."""
+    if Location(spark, source).uri() == Location(spark, output).uri():
+        raise ValueError(f"the output folder must not be the input folder {source}")
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to ``path`` ran to its end."""
     return Location(spark, f"{path}/_SUCCESS").exists()

@@ -19,13 +19,16 @@ def shared_folder(spark: SparkSession) -> str:
     A temporary folder stands in for an unset one in local mode only, since executors on other
     machines could not see it.
     """
-    context = spark.sparkContext
+    context, named = spark.sparkContext, spark.conf.get(CHECKPOINT_DIR, None)
     with _choosing_folder:
-        if context.getCheckpointDir() is None:
-            folder = spark.conf.get(CHECKPOINT_DIR, None)
-            if folder is None and not context.master.startswith("local"):
+        current = context.getCheckpointDir()
+        if named:
+            if not (current and current.startswith(Location(spark, named).uri())):
+                context.setCheckpointDir(named)
+        elif not current:
+            if not context.master.startswith("local"):
                 raise ValueError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="meterlens-"))
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="meterlens-"))
         return context.getCheckpointDir()
 
 

@@ -74,7 +74,7 @@ class PartitionedStore:
         replaced = on_disk if self._state.get("loading") else on_disk & set(partitions)
         name = f"_staged/{uuid.uuid4().hex}"
         staged = self._root / name
-        write_parquet(rows.hint("rebalance", self.partition), staged.path, [self.partition])
+        write_parquet(rows, staged.path, [self.partition])
         emptied = sorted(replaced - self._partitions_in(staged))
         self._note(progress=progress, staged=name, emptied=emptied)
         self._publish()
@@ -82,11 +82,11 @@ class PartitionedStore:
 
     def refresh(self, rows: DataFrame) -> None:
         """Overwrite the partitions of ``rows`` directly; for rows that can be derived again."""
-        self._write(rows.hint("rebalance", self.partition), "overwrite")
+        self._write(rows, "overwrite")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to their partitions. After a stop, some of them may be stored and some not."""
-        self._write(rows.hint("rebalance", self.partition), "append")
+        self._write(rows, "append")
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")

@@ -109,7 +109,8 @@ def follow_dataset(
 
     Without an interval such as ``'5 minutes'`` it ends once it has caught up.
     """
-    stream = kind(spark, output, *(load_table(spark, data_set, name) for name in kind.static_inputs))
+    static = (load_table(spark, data_set, name) for name in kind.static_inputs)
+    stream = kind(spark, output, *static)
     arrivals = (
         read_arrivals(spark, table_path(data_set, name), name, max_files) for name in kind.inputs
     )

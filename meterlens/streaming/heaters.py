@@ -39,7 +39,7 @@ class QuarterHourStream(MergingStream):
 
     @abstractmethod
     def figures(self) -> dict[str, Column]:
-        """The sums and counts that are kept of a series' readings in a quarter-hour."""
+        """What one reading adds to each of the figures of its quarter-hour."""
 
     @abstractmethod
     def report(self, slots: DataFrame) -> DataFrame:
@@ -47,9 +47,8 @@ class QuarterHourStream(MergingStream):
 
     def merge(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
         figures = self.figures()
-        slots = batch.groupBy("id", floor_to("datetime", QUARTER_HOUR).alias("slot_start"))
-        added = slots.agg(*(figure.alias(name) for name, figure in figures.items()))
-        merged = stored.unionByName(added).groupBy("id", "slot_start")
+        added = batch.withColumns({"slot_start": floor_to("datetime", QUARTER_HOUR), **figures})
+        merged = stored.union(added.select(*stored.columns)).groupBy("id", "slot_start")
         return _with_month(merged.agg(*(F.sum(name).alias(name) for name in figures)))
 
     def publish(self, months: list[int] | None) -> None:
@@ -72,8 +71,7 @@ class FleetLoad(QuarterHourStream):
         return readings.select("id", "datetime", "power").where(F.col("power").isNotNull())
 
     def figures(self) -> dict[str, Column]:
-        power = F.col("power")
-        return {"total": F.sum(power), "n": F.count(power), "n_on": F.count_if(power > 0)}
+        return {"total": F.col("power"), "n": F.lit(1), "n_on": (F.col("power") > 0).cast("int")}
 
     def report(self, slots: DataFrame) -> DataFrame:
         return slots.groupBy("slot_start").agg(
@@ -99,10 +97,10 @@ class HeaterHouseholdMatch(QuarterHourStream):
 
     def figures(self) -> dict[str, Column]:
         return {
-            "kwh": F.sum("value"),
-            "n_kwh": F.count("value"),
-            "watts": F.sum("power"),
-            "n_watts": F.count("power"),
+            "kwh": F.col("value"),
+            "n_kwh": F.col("value").isNotNull().cast("int"),
+            "watts": F.col("power"),
+            "n_watts": F.col("power").isNotNull().cast("int"),
         }
 
     def report(self, slots: DataFrame) -> DataFrame:
@@ -157,7 +155,7 @@ class TimerGaps(MergingStream):
         return [ACROSS_MONTHS, SERIES_ENDS, *months]
 
     def merge(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
-        silences = stored.select("id", F.col("gap_start").alias("first"), F.col("gap_end").alias("last"))
+        silences = stored.withColumnsRenamed({"gap_start": "first", "gap_end": "last"})
         recorded = (
             with_previous_end(silences)
             .select("id", F.col("previous_end").alias("first"), F.col("first").alias("last"))

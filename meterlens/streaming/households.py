@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from meterlens.constants import COMPLETE_DAY_RECORDS, HOUSEHOLD_CAP_KWH
 from meterlens.functions.clock import local_date, local_month, month_number
-from meterlens.functions.slot_sets import SLOT_SET_COLUMNS, collect_slots, count_slots
+from meterlens.functions.slot_sets import SLOT_SET_COLUMNS, count_slots, single_slot
 from meterlens.functions.units import kwh_to_kw
-from meterlens.operators.completeness import daily_record_counts
 from meterlens.operators.customers import contracted_power, exceeds_contract
 from meterlens.operators.deliveries import parse_lines, rejected_lines
 from meterlens.operators.joins import Lookup
@@ -60,9 +59,11 @@ class DailyCompleteness(MergingStream):
         return cap_filter(readings, "value", HOUSEHOLD_CAP_KWH).select("id", "datetime")
 
     def merge(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
-        days = daily_record_counts(batch, "datetime", *collect_slots("datetime"))
+        added = batch.withColumns(
+            {"local_date": local_date("datetime"), "n_records": F.lit(1), **single_slot("datetime")}
+        )
         return (
-            stored.unionByName(days)
+            stored.unionByName(added.drop("datetime"))
             .groupBy("id", "local_date")
             .agg(
                 F.sum("n_records").alias("n_records"),

@@ -53,7 +53,10 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         ],
         "customer_export": _customers(pick),
         "meter_links": [
-            (pick.choice([None, "", "x", "1 1", "-2", "1" * 19, " 002 ", *map(str, range(30))]), meter)
+            (
+                pick.choice([None, "", "x", "1 1", "-2", "1" * 19, " 002 ", *map(str, range(30))]),
+                meter,
+            )
             for meter in pick.choices([None, "", " M", "m", "3", *"ABCDEFGHIJKLMNOPQRSTUV"], k=45)
         ],
         "timer_links": [
@@ -74,7 +77,12 @@ def _instants(pick: random.Random, around: int, steps: tuple[int, ...], n: int)
 def _households(pick: random.Random) -> list[tuple]:
     months = (201906, 201907, 201911, 201912)
     records = [
-        (instant, key, pick.choice([*KWH, *(pick.randint(1, 400) / 1000 for _ in range(30))]), month)
+        (
+            instant,
+            key,
+            pick.choice([*KWH, *(pick.randint(1, 400) / 1000 for _ in range(30))]),
+            month,
+        )
         for key, moments in MOMENTS.items()
         for moment in moments
         for instant in _instants(pick, moment, (0, 899, 900, 900, 900, 901, 1800), 230)
@@ -91,7 +99,9 @@ def _heaters(pick: random.Random) -> list[tuple]:
         for moment in moments
         for instant in _instants(pick, moment, (0, 1, 30, 60, 60, 60, 61, 120, 121, 500), 80)
     ]
-    whole_day = [(T0 + 60 * minute, 9, 1500.0 * (minute // 60 % 2), 230.0) for minute in range(1440)]
+    whole_day = [
+        (T0 + 60 * minute, 9, 1500.0 * (minute // 60 % 2), 230.0) for minute in range(1440)
+    ]
     one_run = [(T0 + 60 * minute, 10, 1500.0 * (minute > 20), 230.0) for minute in range(100)]
     spikes = [(T0, key, 9000.0, 230.0) for key in (9, 10) for _ in range(20)]
     constant = [(T0 + 60 * minute, 7, 0.0, 230.0) for minute in range(3)] + [(T0, 8, 500.0, None)]

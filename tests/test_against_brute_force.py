@@ -59,7 +59,9 @@ def test_exact_quantiles(lopsided, either_size):
     groups, table = lopsided
     wanted = [0, 0.001, 0.5, 0.99, 1]
     found = dict(rows(Distribution.of(table, "v", ["name"]).quantiles(wanted)))
-    assert found == {name: pytest.approx(np.quantile(v, wanted), rel=1e-12) for name, v in groups.items()}
+    assert found == {
+        name: pytest.approx(np.quantile(v, wanted), rel=1e-12) for name, v in groups.items()
+    }
     overall = Distribution.of(table, "v").bounds(0.75).first().bound
     assert overall == pytest.approx(np.quantile(np.concatenate(list(groups.values())), 0.75))
 
@@ -82,9 +84,11 @@ def test_sigma_clipping(lopsided, either_size):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_split_join_equals_a_plain_one(spark, as_if_large, how):
-    keys = [1] * 50 + [None] * 30 + [77] * 20 + list(range(20))
+    keys = [1] * 3000 + [None] * 2000 + [77] * 1000 + list(range(20))
     facts = spark.createDataFrame([(key, "k", 1) for key in keys], "a INT, b STRING, v INT")
-    table = spark.createDataFrame([(k, "k", 2) for k in [None, *range(10)]], "a INT, b STRING, w INT")
+    table = spark.createDataFrame(
+        [(k, "k", 2) for k in [None, *range(10)]], "a INT, b STRING, w INT"
+    )
     split = Lookup.of(table, ["a", "b"]).join(facts, how, hot_keys=3)
     assert rows(split) == rows(facts.join(table, ["a", "b"], how))
 
@@ -161,8 +165,9 @@ def test_estimated_bounds_are_close_in_rank_and_counted_exactly(spark, data_dir)
 def test_estimated_customers_are_within_five_percent(spark, data_dir):
     statement = f"""
         SELECT period, count(*) AS n_readings, count(DISTINCT id) AS n_customers
-        FROM (SELECT id, unnest([strftime({local()}, '%Y-%m-%d'), strftime({local()}, '%Y-%m'), 'all'])
-                     AS period FROM household_readings WHERE value IS NOT NULL)
+        FROM (SELECT id, unnest([day, day[:7], 'all']) AS period
+              FROM (SELECT id, strftime({local()}, '%Y-%m-%d') AS day
+                    FROM household_readings WHERE value IS NOT NULL))
         GROUP BY 1 ORDER BY 1"""
     exact = run_sql(statement, data_dir).to_pylist()
     found = rows(households.approx_active_customers(spark, data_dir))

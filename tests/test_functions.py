@@ -67,7 +67,10 @@ def test_ids_are_compared_as_numbers(spark):
 
 def test_labels_are_recoded_once_and_normalized(spark):
     swapped = evaluate(
-        spark, lambda v: parsing.recode_labels(v, {"a": "b", "b": "a"}), ["a", "b", "c", None], "STRING"
+        spark,
+        lambda v: parsing.recode_labels(v, {"a": "b", "b": "a"}),
+        ["a", "b", "c", None],
+        "STRING",
     )
     assert swapped == ["b", "a", "c", None]
     assert evaluate(spark, parsing.normalize_label, [" Flat ", " "], "STRING") == ["flat", None]

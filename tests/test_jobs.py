@@ -50,7 +50,9 @@ def deliver(folder: Path, **files: str) -> str:
 
 def test_conversion_accounts_for_every_line_and_runs_once(spark, tmp_path):
     text = f"{T0},9,9.9\n{T0}, 007 ,0.5\n\n{T0};7;0.5\n{T0},7,NaN\n"
-    source, store = deliver(tmp_path / "csv", data_201909=text, extra=f"\n{T0},8,1"), tmp_path / "out"
+    source, store = deliver(
+        tmp_path / "csv", data_201909=text, extra=f"\n{T0},8,1"
+    ), tmp_path / "out"
     with stopped_at(household_store, "write_parquet", 2), pytest.raises(Stopped):
         household_store.convert_csv(spark, source, str(store))
 
@@ -113,12 +115,19 @@ def test_deduplication_in_place_survives_a_stop(spark, tmp_path):
 
 
 def test_a_delivery_corrects_its_months_only_and_only_once(spark, tmp_path):
-    stored = [(T0, 1, 0.1, 201908), (T0, 1, 0.2, 201909), (T0, 2, 0.3, 201908), (SEPTEMBER, 1, 0.4, 201909)]
+    stored = [
+        (T0, 1, 0.1, 201908),
+        (T0, 1, 0.2, 201909),
+        (T0, 2, 0.3, 201908),
+        (SEPTEMBER, 1, 0.4, 201909),
+    ]
     write_table(tmp_path / "source.parquet", "household_readings", stored)
     store, quarantine = tmp_path / "store", str(tmp_path / "quarantine")
     household_store.start_corrected_store(spark, str(tmp_path / "source.parquet"), str(store))
     september = files_in(store / "month=201909")
-    delivery = deliver(tmp_path / "new", a=f"h\nbad\n{T0},3,1\n{T0},3,2\n{T0},1,5\n", b=f"h\n{T0},1,\n")
+    delivery = deliver(
+        tmp_path / "new", a=f"h\nbad\n{T0},3,1\n{T0},3,2\n{T0},1,5\n", b=f"h\n{T0},1,\n"
+    )
     with stopped_at(PartitionedStore, "_note", 2), pytest.raises(Stopped):
         household_store.merge_delivered_files(spark, delivery, str(store), quarantine)
 
@@ -161,7 +170,9 @@ def test_plausibility_outputs(spark, awkward_data, csv_exports, tmp_path):
     tables = household_validation.check_plausibility(spark, csv_exports, str(tmp_path), store)
     over = customers_sql.OVER_CONTRACTED_POWER
     assert_matches_sql(tables["over_contract_raw"], over, awkward_data)
-    assert_matches_sql(tables["over_contract_trimmed"], f"FROM ({over}) WHERE survives_trim", awkward_data)
+    assert_matches_sql(
+        tables["over_contract_trimmed"], f"FROM ({over}) WHERE survives_trim", awkward_data
+    )
     hourly = tables["hourly_profile"].toDF("hour", "n_readings", "mean_kwh")
     assert_matches_sql(hourly, households_sql.HOUSEHOLD_HOURLY_PROFILE, awkward_data)
     assert tables["slot_profile"].count() == 96
@@ -185,7 +196,7 @@ def test_heater_outputs(spark, awkward_data, csv_exports, tmp_path):
     ]
 
     alone = clean_and_refill(spark, f"{csv_exports}/heater_readings.csv", str(tmp_path / "refill"))
-    minutes = f"SELECT id, minute_start, power, reconstructed FROM ({heaters_sql.HEATER_NOMINAL_FILL})"
+    minutes = f"SELECT * EXCLUDE (filled_power, near_gap) FROM ({heaters_sql.HEATER_NOMINAL_FILL})"
     audit = f"""SELECT 'heater_readings' AS table_name, count(*) AS rows_before,
                        (SELECT sum(n_records)::BIGINT FROM ({heaters_sql.HEATER_YEARLY_COVERAGE}))
                        AS rows_after FROM heater_readings"""
@@ -206,7 +217,9 @@ def test_appliance_outputs(spark, awkward_data, csv_exports, tmp_path):
     for name, statement in statements.items():
         assert_matches_sql(tables[name], statement, awkward_data)
     assert ("2019-02-30 00:00:00Z",) in rows(tables["unreadable_rows"], "datetime")
-    places, energies, totals = zip(*rows(tables["type_daily_energy"], "place", "daily_wh", "total_wh"))
+    places, energies, totals = zip(
+        *rows(tables["type_daily_energy"], "place", "daily_wh", "total_wh")
+    )
     assert places == tuple(range(1, len(places) + 1))
     assert list(energies) == sorted(energies, reverse=True)
     assert totals == pytest.approx([sum(energies)] * len(places))
@@ -216,13 +229,21 @@ def test_map_outputs(spark, awkward_data, csv_exports, tmp_path):
     paths = (f"{csv_exports}/customers.csv", f"{csv_exports}/heater_readings.csv")
     sections = table_path(awkward_data, "census_sections")
     tables = maps.map_heater_customers(spark, *paths, sections, str(tmp_path))
-    statement = f"SELECT {', '.join(tables['area_counts'].columns)} FROM ({customers_sql.CUSTOMERS_BY_AREA})"
+    columns = ", ".join(tables["area_counts"].columns)
+    statement = f"SELECT {columns} FROM ({customers_sql.CUSTOMERS_BY_AREA})"
     assert_matches_sql(tables["area_counts"], statement, awkward_data)
     drawn = rows(tables["section_map"], "feature_id", "n_customers", F.array_size("rings"))
-    assert [(feature, n_rings) for feature, _, n_rings in drawn] == [(1, 2), (2, 2), (3, None), (4, 0), (5, 1)]
+    assert [(feature, n_rings) for feature, _, n_rings in drawn] == [
+        (1, 2), (2, 2), (3, None), (4, 0), (5, 1)
+    ]
     assert drawn[0][1] == drawn[1][1] > 0 == drawn[3][1]
 
 
+def test_a_job_does_not_write_over_its_input(spark, awkward_data):
+    with pytest.raises(ValueError, match="must not be the input"):
+        prepare_dataset(spark, awkward_data, f"file://{awkward_data}/")
+
+
 def test_a_prepared_data_set_is_published_the_same_after_a_stop(spark, data_root, tmp_path):
     raw = str(data_root / "sf0.001")
     with stopped_at(curation, "write_csv"), pytest.raises(Stopped):
@@ -237,7 +258,9 @@ def test_a_prepared_data_set_is_published_the_same_after_a_stop(spark, data_root
     assert {name: csv_lines(tmp_path / f"{name}.csv")[0] for name in headers} == headers
     for name in ("meter_links", "timer_links"):
         files = (f"{name}{kind}.csv" for kind in ("", "_unknown_customer", "_no_consumption"))
-        sizes = [sum(line != headers[name] for line in csv_lines(tmp_path / file)) for file in files]
+        sizes = [
+            sum(line != headers[name] for line in csv_lines(tmp_path / file)) for file in files
+        ]
         assert account[name][:2] == [sum(sizes), sizes[0]]
         assert csv_lines(tmp_path / f"{name}_report.csv")[1] == ",".join(map(str, sizes))
     households = load_table(spark, str(tmp_path), "household_readings")

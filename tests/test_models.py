@@ -20,7 +20,14 @@ from meterlens.models.ridge import Ridge
 from meterlens.models.unusual_days import unusual_days
 from meterlens.operators.appliances import readable
 from meterlens.plans import learning
-from meterlens.plans.shared_sql import CAPPED, LOCAL_DATE, LOCAL_HOUR, MATCHED_SLOTS, PLUGS, start_of
+from meterlens.plans.shared_sql import (
+    CAPPED,
+    LOCAL_DATE,
+    LOCAL_HOUR,
+    MATCHED_SLOTS,
+    PLUGS,
+    start_of,
+)
 from meterlens.sources.schemas import HOUSEHOLD_FILE, TABLES
 from meterlens.sources.tables import load_table
 from tests.support import T0, assert_matches_sql, rows, run_sql
@@ -70,8 +77,8 @@ FIXED_COLUMNS = {
             SELECT id, {start_of(900)} AS datetime, avg(value) AS actual_kwh
             FROM household_readings WHERE value <= 2.186 GROUP BY 1, 2),
         around AS (
-            SELECT id, {LOCAL_DATE} AS day,
-                   unnest(generate_series(min(datetime) - 90000, max(datetime) + 90000, 900)) AS slot
+            SELECT id, {LOCAL_DATE} AS day, unnest(
+                       generate_series(min(datetime) - 90000, max(datetime) + 90000, 900)) AS slot
             FROM known GROUP BY 1, 2 HAVING count(*) >= 48)
         SELECT id, datetime AS slot_start, actual_kwh
         FROM (SELECT id, day, slot AS datetime FROM around) LEFT JOIN known USING (id, datetime)
@@ -142,7 +149,9 @@ def test_clusters_are_settled_and_explain_the_shapes(spark, sample_data, tmp_pat
     distances = np.linalg.norm(shapes.to_numpy()[:, None] - means.to_numpy(), axis=2)
     assert list(means.index) == [0, 1, 2, 3, 4]
     np.testing.assert_allclose(found.peak_share, shapes.max(axis=1))
-    np.testing.assert_allclose(found.distance, distances[range(len(found)), found.cluster], atol=1e-9)
+    np.testing.assert_allclose(
+        found.distance, distances[range(len(found)), found.cluster], atol=1e-9
+    )
     assert (distances.argmin(axis=1) == found.cluster).mean() >= 0.99
     assert (found.distance**2).sum() <= 0.7 * ((shapes - shapes.mean()) ** 2).to_numpy().sum()
     written = pd.read_parquet(tmp_path / "clusters.parquet").sort_values("cluster")
@@ -159,7 +168,9 @@ def test_equal_shapes_share_a_cluster_and_none_is_empty(spark, tmp_path, n_disti
         for hour in range(24)
     ]
     shapes = load_shapes(spark.createDataFrame(readings, HOUSEHOLD_FILE))
-    pairs = {(key // 10, c) for key, c in rows(cluster_shapes(shapes, str(tmp_path)), "id", "cluster")}
+    pairs = {
+        (key // 10, c) for key, c in rows(cluster_shapes(shapes, str(tmp_path)), "id", "cluster")
+    }
     assert len(pairs) == n_distinct
     assert {cluster for _, cluster in pairs} == set(range(min(n_distinct, 5)))
     assert shape_components(shapes).count() == (72 if n_distinct >= 4 else 0)
@@ -173,7 +184,9 @@ def test_components_equal_a_singular_value_decomposition(spark, sample_data):
         direction = directions[position]
         direction = direction * np.sign(direction[np.abs(direction).argmax()])
         np.testing.assert_allclose(component.loading, direction, atol=1e-8)
-        np.testing.assert_allclose(component.variance_share, (spreads**2 / sum(spreads**2))[position])
+        np.testing.assert_allclose(
+            component.variance_share, (spreads**2 / sum(spreads**2))[position]
+        )
     assert len(found) == 72
 
 
@@ -237,7 +250,7 @@ def test_a_type_is_predicted_whenever_another_meter_has_one(spark, tmp_path, typ
     assert rows(found) == list(zip("AB", types, predicted))
 
 
-def test_appliance_load_beats_each_types_mean_without_the_houses_own_plugs(spark, data_root, tmp_path):
+def test_appliance_load_beats_the_mean_without_the_houses_own_plugs(spark, data_root, tmp_path):
     totals, raw, listed = (
         load_table(spark, str(data_root / "sf0.1"), name)
         for name in ("house_totals", "appliance_readings", "appliances")
@@ -274,7 +287,9 @@ def test_forecast_beats_yesterday_without_the_day_itself(table, tmp_path):
     altered = readings.withColumn("value", F.when(later, 1.0).otherwise(F.col("value")))
     due = F.col("hour_start") < midnight + 86400
     again = forecast.train(altered, str(tmp_path))
-    assert_same_estimates(forecasts.where(due), again.where(due), ["id", "hour_start"], "forecast_w")
+    assert_same_estimates(
+        forecasts.where(due), again.where(due), ["id", "hour_start"], "forecast_w"
+    )
 
 
 def test_gap_fill_beats_the_mean_without_the_hidden_values(table, tmp_path):
@@ -306,13 +321,19 @@ def test_planted_unusual_days_rank_first_and_are_named(spark):
         20: ("unusual_hours", lambda slot: habit(95 - slot, 0)),
     }
     readings = [
-        (T0 + 86400 * day + 900 * slot, 1, planted[day][1](slot) if day in planted else habit(slot, day))
+        (
+            T0 + 86400 * day + 900 * slot,
+            1,
+            planted[day][1](slot) if day in planted else habit(slot, day),
+        )
         for day in range(35)
         for slot in range(96)
     ]
     odd = [(T0, 1, None), readings[0], (T0, 2, 50.0)]
     days = unusual_days(spark.createDataFrame(readings + odd, HOUSEHOLD_FILE)).collect()
-    findings = {(day.local_date - date(2019, 8, 1)).days: day.finding for day in days if day.finding}
+    findings = {
+        (day.local_date - date(2019, 8, 1)).days: day.finding for day in days if day.finding
+    }
     assert findings == {day: finding for day, (finding, _) in planted.items()}
     assert sorted(day.place for day in days if day.finding) == [1, 2, 3, 4, 5, 6]
     assert len(days) == 35

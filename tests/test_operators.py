@@ -47,7 +47,9 @@ def energy(spark):
 
 @pytest.fixture
 def one_customer(spark):
-    return spark.createDataFrame([(1, 3000.0, 1)] * 2, "customer_id BIGINT, power DOUBLE, department INT")
+    return spark.createDataFrame(
+        [(1, 3000.0, 1)] * 2, "customer_id BIGINT, power DOUBLE, department INT"
+    )
 
 
 def minutes(grid, name: str) -> list:
@@ -80,7 +82,9 @@ def test_a_step_that_lacks_any_measure_is_reconstructed(grid):
 
 
 def test_fills(grid):
-    by_mean, by_nominal = refill.fill_with_mean(grid, "power"), refill.fill_with_nominal(grid, "power")
+    by_mean, by_nominal = refill.fill_with_mean(grid, "power"), refill.fill_with_nominal(
+        grid, "power"
+    )
     assert minutes(by_mean, "filled") == [0, 1500, 600, 600, 600, 0, 1200]
     assert minutes(by_nominal, "filled") == [0, 1500, 1400, 1400, 1400, 0, 1200]
     assert minutes(refill.gap_neighbourhood(grid, 60), "near_gap") == [False] + [True] * 5 + [False]
@@ -148,7 +152,9 @@ def test_unknown_customers_never_exceed_and_live_outside_the_capital(energy, one
 
 
 def test_the_three_kinds_of_bins(spark):
-    daily = spark.createDataFrame([(n,) for n in (0, 48, 72, 73, 91, 92, 96, 97, None)], "n_records INT")
+    daily = spark.createDataFrame(
+        [(n,) for n in (0, 48, 72, 73, 91, 92, 96, 97, None)], "n_records INT"
+    )
     right = statistics.bin_shares(daily, "n_records", completeness.RECORDS_PER_DAY_EDGES)
     assert column(right, "n", "bin") == [2, 1, 0, 0, 1, 2]
     assert sum(column(right, "share_pct", "bin")) == pytest.approx(100)

@@ -8,7 +8,7 @@ import pytest
 
 from meterlens.jobs.maps import load_map_layers
 from meterlens.operators.areas import with_outline_summary
-from meterlens.sources.csv_files import read_csv, write_csv
+from meterlens.sources.csv_files import read_csv, rewrite_shards, write_csv
 from meterlens.sources.scratch import CHECKPOINT_DIR, scratch_folder, shared_folder
 from meterlens.sources.text_lines import read_lines
 from tests.support import csv_lines, rows
@@ -36,6 +36,17 @@ def test_csv_is_read_by_position_or_by_inference(spark, tmp_path):
     assert [kind for _, kind in inferred.dtypes] == ["int", "string", "double"]
 
 
+def test_shards_are_rewritten_apart(spark, tmp_path):
+    for name in ("a.csv", "b.csv"):
+        (tmp_path / name).write_text("x,y\n1,0.5\n1,0.50\n")
+    source, output = str(tmp_path / "*.csv"), tmp_path / "output"
+    rewritten = rewrite_shards(
+        spark, source, str(output), "n INT, v DOUBLE", lambda df: df.distinct()
+    )
+    assert rows(rewritten) == [(1, 0.5, "a.csv"), (1, 0.5, "b.csv")]
+    assert csv_lines(output / "shard=a.csv") == ["n,v", "1,0.5"]
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     files = {"long 50% + more.csv": ["", *map(str, range(900)), ""], "short.csv": ["a", "b"]}
     for name, lines in files.items():
@@ -74,7 +85,9 @@ def shapefile(shapes: list) -> bytes:
 
 def dbase_table(widths: dict[str, int], records: list[str]) -> bytes:
     head = struct.pack("<B3xIHH20x", 3, len(records), 33 + 32 * len(widths), len(records[0]))
-    fields = (struct.pack("<11sc4xB15x", name.encode(), b"C", width) for name, width in widths.items())
+    fields = (
+        struct.pack("<11sc4xB15x", name.encode(), b"C", width) for name, width in widths.items()
+    )
     return head + b"".join(fields) + b"\r" + "".join(records).encode("iso-8859-1") + b"\x1a"
 
 

@@ -50,7 +50,9 @@ def test_shuffled_arrivals_and_a_repeated_batch(spark, tmp_path, kind):
     tables, feed, pick = awkward_tables(seed=2), Feed(spark, kind, tmp_path), random.Random(0)
     for name in kind.static_inputs:
         feed.deliver(name, tables[name])
-    turns = {name: pick.choices(range(4), [10, 10, 0.05, 5], k=len(tables[name])) for name in kind.inputs}
+    turns = {
+        name: pick.choices(range(4), [10, 10, 0.05, 5], k=len(tables[name])) for name in kind.inputs
+    }
     for turn in range(4):
         for name in kind.inputs:
             feed.deliver(name, [row for row, at in zip(tables[name], turns[name]) if at == turn])
@@ -60,7 +62,9 @@ def test_shuffled_arrivals_and_a_repeated_batch(spark, tmp_path, kind):
         assert_matches_sql(feed.catch_up(), STREAMS[kind], str(feed.data))
 
 
-@pytest.mark.parametrize(("step", "call"), [("_note", 1), ("_write", 1), ("_note", 2), ("_write", 2)])
+@pytest.mark.parametrize(
+    ("step", "call"), [("_note", 1), ("_write", 1), ("_note", 2), ("_write", 2)]
+)
 def test_a_stop_in_the_middle_of_a_batch(spark, tmp_path, step, call):
     feed = Feed(spark, heaters.FleetLoad, tmp_path)
     feed.deliver("timer_readings", [(T0, 1, 1000.0, 230.0)])
