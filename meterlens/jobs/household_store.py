@@ -78,10 +78,13 @@ def dedupe_in_place(spark: SparkSession, working_copy: str) -> DataFrame:
     No file is replaced before the new content of all is safely written.
     """
     store = PartitionedStore(spark, working_copy, partition="file_month")
-    if not store.partitions():
-        return read_parquet(spark, working_copy, "household_readings")
-    store.replace(store.read().distinct())
-    return store.read()
+    if store.partitions():
+        store.replace(store.read().distinct())
+        return store.read()
+    unpartitioned = read_parquet(spark, working_copy, "household_readings")
+    if not unpartitioned.isEmpty():
+        raise ValueError(f"{working_copy} is not partitioned by file_month")
+    return unpartitioned
 
 
 def start_corrected_store(spark: SparkSession, source: str, store: str) -> None:

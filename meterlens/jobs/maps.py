@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from meterlens.constants import CAPITAL_DEPARTMENT
 from meterlens.operators.areas import area_customer_map, customers_by_area, with_department_names
-from meterlens.operators.curation import customers_with_readings
+from meterlens.operators.curation import clean_customers, customers_with_readings
 from meterlens.sources.dataset import read_table
 from meterlens.sources.shapefiles import layers_without_attributes, read_area_layers
 from meterlens.sources.tables import write_tables
@@ -43,7 +43,7 @@ def map_heater_customers(
     """Count heater customers per census area and put the counts on one department's polygons."""
     sections = read_table(spark, census_sections, "census_sections")
     owners = customers_with_readings(
-        read_table(spark, customers, "customers"),
+        clean_customers(read_table(spark, customers, "customers")),
         read_table(spark, heater_readings, "heater_readings"),
     )
     counts = with_department_names(customers_by_area(owners), sections)

@@ -13,9 +13,10 @@ from meterlens.operators.curation import (
     clean_customers,
     customers_with_readings,
     drop_short_series,
+    record_counts,
     rename_meter_links,
 )
-from meterlens.operators.joins import membership, union_all
+from meterlens.operators.joins import labelled_union, union_all
 from meterlens.session import run_together
 from meterlens.sources.csv_files import write_csv
 from meterlens.sources.dataset import find_table
@@ -44,12 +45,14 @@ def prepare_dataset(spark: SparkSession, raw: str, output: str) -> DataFrame:
     """
     require_apart(spark, raw, output)
     exports = {name: find_table(spark, raw, name) for name in KEYS}
-    curated = _write_readings(exports, output)
-    curated |= _write_customers_and_links(exports, curated, output)
-    return write_parquet(_row_account(exports, curated), table_path(output, "row_account"))
+    kept = _write_readings(exports, output)
+    kept |= _write_customers_and_links(exports, kept, output)
+    return write_parquet(_row_account(exports, kept), table_path(output, "row_account"))
 
 
 def _write_readings(exports: dict[str, DataFrame], output: str) -> dict[str, DataFrame]:
+    """Write the four tables of readings and return their written rows per key."""
+
     def long_series(readings: DataFrame) -> DataFrame:
         return drop_short_series(scratch_table(readings.distinct(), "distinct-readings"))
 
@@ -63,46 +66,49 @@ def _write_readings(exports: dict[str, DataFrame], output: str) -> dict[str, Dat
     def write(name: str) -> DataFrame:
         kept = curations[name](exports[name])
         files = ["file_month"] if "file_month" in kept.columns else []
-        return write_parquet(kept, table_path(output, name), files)
+        written = write_parquet(kept, table_path(output, name), files)
+        return checkpoint(record_counts(written, KEYS[name]))
 
     spark = exports["household_readings"].sparkSession
     return dict(zip(curations, run_together(spark, *(partial(write, name) for name in curations))))
 
 
 def _write_customers_and_links(
-    exports: dict[str, DataFrame], readings: dict[str, DataFrame], output: str
+    exports: dict[str, DataFrame], series: dict[str, DataFrame], output: str
 ) -> dict[str, DataFrame]:
-    subsets = {name: readings[f"{name}_readings"] for name in ("household", "heater")}
-    consumers = checkpoint(membership(subsets))
-    customers = customers_with_readings(clean_customers(exports["customer_export"]), consumers)
-    customers = write_csv(customers, f"{output}/customers.csv")
+    """Write the customers and links of the curated series and return their written rows per key."""
+    households, heaters = series["household_readings"], series["heater_readings"]
+    customers = clean_customers(exports["customer_export"])
+
+    def write_customers() -> DataFrame:
+        consumers = customers_with_readings(customers, households, heaters)
+        return write_csv(consumers, f"{output}/customers.csv")
 
-    def write(name: str, links: DataFrame, key: str, subset: str) -> DataFrame:
-        classified = classify_links(links, key, customers, consumers.where(f"in_{subset}"))
-        return write_links(classified, output, name)[KEPT]
+    def write(name: str, links: DataFrame, key: str, readings: DataFrame) -> DataFrame:
+        return write_links(classify_links(links, key, customers, readings), output, name)[KEPT]
 
     meter_links = rename_meter_links(exports["meter_links"])
-    meters, timers = run_together(
-        customers.sparkSession,
-        lambda: write("meter_links", meter_links, "customer_id", "household"),
-        lambda: write("timer_links", exports["timer_links"], "id", "heater"),
-    )
-    return {"customer_export": customers, "meter_links": meters, "timer_links": timers}
+    writes = {
+        "customer_export": write_customers,
+        "meter_links": lambda: write("meter_links", meter_links, "customer_id", households),
+        "timer_links": lambda: write("timer_links", exports["timer_links"], "id", heaters),
+    }
+    written = run_together(customers.sparkSession, *writes.values())
+    return {name: record_counts(rows, KEYS[name]) for name, rows in zip(writes, written)}
 
 
-def _row_account(exports: dict[str, DataFrame], curated: dict[str, DataFrame]) -> DataFrame:
-    counts = []
-    for name, key in KEYS.items():
-        table = F.lit(name).alias("table_name")
-        per_key = curated[name].groupBy(key).agg(F.count("*").alias("rows_kept"))
-        counts.append(per_key.select(table, "rows_kept", F.col(key).isNotNull().alias("is_key")))
-        counts.append(exports[name].agg(table, F.count("*").alias("rows_in")))
+def _row_account(exports: dict[str, DataFrame], kept: dict[str, DataFrame]) -> DataFrame:
+    came = {name: rows.agg(F.count("*").alias("rows_in")) for name, rows in exports.items()}
+    stayed = {
+        name: counts.select("n_records", F.col(KEYS[name]).isNotNull().alias("is_key"))
+        for name, counts in kept.items()
+    }
     return (
-        union_all(counts)
+        union_all(labelled_union(tables, "table_name") for tables in (came, stayed))
         .groupBy("table_name")
         .agg(
             F.sum("rows_in").alias("rows_in"),
-            F.coalesce(F.sum("rows_kept"), F.lit(0)).alias("rows_kept"),
+            F.coalesce(F.sum("n_records"), F.lit(0)).alias("rows_kept"),
             F.count_if("is_key").alias("keys_kept"),
         )
     )

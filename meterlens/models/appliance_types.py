@@ -24,8 +24,10 @@ def train(readings: DataFrame, appliances: DataFrame, output: str) -> DataFrame:
     """``(meter_id, known_type, predicted_type)`` for every meter with an hour's worth of values."""
     meters = describe_meters(readings)
     examples = checkpoint(meters.join(known_types(appliances), "meter_id", "left"))
-    # Without bootstrap samples the forest does not depend on the order of the examples.
-    forest = RandomForestClassifier(numTrees=30, maxDepth=7, bootstrap=False, seed=1)
+    # The trees differ by their random features. Bootstrap samples would depend on row order.
+    forest = RandomForestClassifier(
+        numTrees=50, maxDepth=7, featureSubsetStrategy="1", bootstrap=False, seed=1
+    )
     indexer = StringIndexer(inputCol="known_type", outputCol="label")
     folds, final = cross_fit(Pipeline(stages=[indexer, forest]), examples, "meter_id", "known_type")
     labelled = checkpoint(union_all(_label(rows, model) for rows, model in folds))

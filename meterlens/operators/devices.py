@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterlens.operators.components import connected_components
 from meterlens.operators.joins import join_lookup, union_all
 from meterlens.sources.scratch import checkpoint
 
@@ -11,8 +12,8 @@ def with_holder(days: DataFrame, timer_links: DataFrame) -> DataFrame:
     """Add to rows of ``(timer_id, local_date)`` the ``customer_id`` who held the timer, or null.
 
     Of the links that cover the day, the one that began last wins, and then the smallest customer.
-    Links are spread over the dates of their timer's recording, which turns the range match into an
-    aggregation and an equi-join.
+    The best link of each period is spread over the dates that its timer recorded, which turns the
+    range match into an aggregation and an equi-join.
     """
     days = checkpoint(days)
     recorded = days.groupBy("timer_id").agg(
@@ -20,13 +21,16 @@ def with_holder(days: DataFrame, timer_links: DataFrame) -> DataFrame:
     )
     links = timer_links.where(F.col("id").isNotNull()).withColumnRenamed("id_nodo", "timer_id")
     start, end = F.greatest("fecha_desde", "first"), F.least("fecha_hasta", "last")
-    preference = F.struct("fecha_desde", F.bitwise_not("id"))
+    # Ordered by the latest beginning, in which null comes last, and then by the smallest customer.
+    claim = F.struct("fecha_desde", F.bitwise_not("id"), "id")
     holders = (
         join_lookup(links, recorded, "timer_id")
         .where(start <= end)
-        .withColumn("local_date", F.explode(F.sequence(start, end)))
+        .groupBy("timer_id", start.alias("start"), end.alias("end"))
+        .agg(F.max(claim).alias("claim"))
+        .withColumn("local_date", F.explode(F.sequence("start", "end")))
         .groupBy("timer_id", "local_date")
-        .agg(F.max_by("id", preference).alias("customer_id"))
+        .agg(F.max("claim")["id"].alias("customer_id"))
     )
     return days.join(holders, ["timer_id", "local_date"], "left")
 
@@ -59,35 +63,3 @@ def device_groups(meter_links: DataFrame, timer_links: DataFrame) -> DataFrame:
     )
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
     return join_lookup(members, sizes, "group_id").select("customer_id", "group_id", "group_size")
-
-
-def connected_components(pairs: DataFrame) -> DataFrame:
-    """``(node, root)`` for every node of a two-column edge list but the smallest of its component.
-
-    Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014). Neither adds edges, and chains shrink geometrically.
-    """
-    high, low, lowest = F.col("high"), F.col("low"), F.col("lowest")
-    ordered = pairs.select(
-        F.greatest(*pairs.columns).alias("high"), F.least(*pairs.columns).alias("low")
-    )
-    edges = checkpoint(ordered.where(high != low).distinct())
-    while True:
-        beyond_low = edges.groupBy(high.alias("node")).agg(F.min(low).alias("lowest"))
-        shortened = join_lookup(edges.withColumn("node", low), beyond_low, "node", "left").select(
-            high, F.coalesce(lowest, low).alias("low"), lowest.isNotNull().alias("moved")
-        )
-        below_high = shortened.groupBy(high).agg(F.min(low).alias("lowest"))
-        regrouped = (
-            join_lookup(shortened, below_high, "high")
-            .select(
-                F.when(low == lowest, high).otherwise(low).alias("high"),
-                lowest.alias("low"),
-                (F.col("moved") | (low != lowest)).alias("moved"),
-            )
-            .groupBy(high, low)
-            .agg(F.max("moved").alias("moved"))
-        )
-        edges = checkpoint(regrouped)
-        if edges.where("moved").isEmpty():
-            return edges.select(high.alias("node"), low.alias("root"))

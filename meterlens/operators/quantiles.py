@@ -46,7 +46,7 @@ class Distribution:
         limit = group_rows(counts.sparkSession)
         if self.max_rows > limit:
             before = inf
-            while limit < (largest := self._largest_group(counts)) < before:
+            while limit < (largest := self._largest_group(counts)) < before / 2:
                 counts, before = self._narrow(counts, probabilities, largest), largest
         wanted = _literal_array(probabilities, "double")
         exact = F.percentile(self.measure, wanted, F.col("n"))

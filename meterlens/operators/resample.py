@@ -43,7 +43,7 @@ def resample_entities(
 ) -> DataFrame:
     """The grid of every series, with null measures in empty steps.
 
-    Empty readings are added on both sides of every midnight within a series. Each day then holds
+    Empty steps are added on both sides of every midnight within a series. Each day then holds
     its own first and last step and can be completed without looking at any other.
     """
     dates = F.sequence(local_date("first", tz), local_date("last", tz))
@@ -55,16 +55,18 @@ def resample_entities(
         .where(midnight > F.col("first"))
         .select(key, F.explode(F.array(midnight - step, midnight)).alias("datetime"))
     )
-    rows = union_all([readings.select(key, "datetime", *measures), day_edges])
-    steps = step_values(rows, measures, step, combine, key)
+    read = step_values(readings, measures, step, combine, key).withColumn("read", F.lit(True))
+    steps = union_all([read, day_edges])
 
-    day = Window.partitionBy(key, "local_date").orderBy("datetime")
+    # An edge sorts before a step that was read at the same time, and gives way to it.
+    day = Window.partitionBy(key, "local_date").orderBy("datetime", "read")
     n_empty = whole_steps(F.lead("datetime").over(day) - F.col("datetime"), step) - 1
     kinds = F.when(F.col("n_empty") > 0, F.lit([False, True])).otherwise(F.lit([False]))
     empty = F.col("empty")
     return (
         steps.withColumn("local_date", local_date("datetime", tz))
-        .withColumn("n_empty", n_empty)
+        .withColumn("n_empty", F.coalesce(n_empty, F.lit(0)))
+        .where(F.col("n_empty") >= 0)
         .withColumn("empty", F.explode(kinds))
         .select(
             key,

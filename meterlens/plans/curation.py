@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlens.jobs import curation
+from meterlens.jobs import curation, household_store
 from meterlens.jobs.prepare_dataset import prepare_dataset
 from meterlens.operators.joins import labelled_union, overlap_counts
 from meterlens.operators.statistics import series_extents
 from meterlens.sources.scratch import scratch_folder
-from meterlens.sources.tables import load_table
+from meterlens.sources.tables import load_table, table_path, write_parquet
 
 
 def prepare_dataset_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +48,24 @@ def sample_reduced_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return series_extents(sample, F.count_distinct("file_month").alias("n_files"))
 
 
+def dedupe_monthly_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly household files of a working copy, rewritten without their repeated rows."""
+    working_copy = f"{scratch_folder(spark, 'working-copy')}/readings"
+    write_parquet(load_table(spark, data_dir, "household_readings"), working_copy, ["file_month"])
+    rewritten = household_store.dedupe_in_place(spark, working_copy)
+    return rewritten.select("file_month", "datetime", "id", "value")
+
+
+def household_delivery_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and energy per customer and month, once the delivered corrections are merged in."""
+    folder = scratch_folder(spark, "corrected")
+    store = f"{folder}/store"
+    household_store.start_corrected_store(spark, table_path(data_dir, "household_readings"), store)
+    lines = load_table(spark, data_dir, "household_csv_lines")
+    merged = household_store.merge_delivery(lines, store, f"{folder}/quarantine")
+    return household_store.monthly_account(merged)
+
+
 def drop_short_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings of the heaters and timers that have at least a day's worth of records."""
     kept = curation.remove_short_series(spark, data_dir, scratch_folder(spark, "long-series"))

@@ -1,6 +1,6 @@
 """The results of the curation jobs as plain SQL."""
 
-from meterlens.plans.shared_sql import COHORT, CUSTOMERS, PLUGS, as_id
+from meterlens.plans.shared_sql import COHORT, CUSTOMERS, DELIVERED, PLUGS, as_id, local
 
 PREPARE_DATASET_JOB = f"""
     WITH {PLUGS}, {CUSTOMERS},
@@ -66,6 +66,21 @@ SUBSET_OVERLAP_COUNTS = " UNION ALL ".join(
 
 EXTRACT_HEATER_COHORT = f"WITH {COHORT} SELECT datetime, id, value FROM cohort"
 
+DEDUPE_MONTHLY_FILES = "SELECT DISTINCT file_month, datetime, id, value FROM household_readings"
+
+HOUSEHOLD_DELIVERY_UPSERT = f"""
+    WITH {DELIVERED},
+    winners AS (
+        FROM delivered QUALIFY row_number() OVER (
+            PARTITION BY id, datetime ORDER BY file_name DESC, line_no DESC) = 1),
+    merged AS (
+        SELECT id, datetime, value, false AS is_delivered
+        FROM household_readings ANTI JOIN winners USING (id, datetime)
+        UNION ALL SELECT id, datetime, value, true FROM winners)
+    SELECT id, strftime({local()}, '%Y-%m') AS month, count(*) AS n_rows,
+           count(*) FILTER (is_delivered) AS n_delivered, coalesce(sum(value), 0) AS kwh
+    FROM merged GROUP BY 1, 2"""
+
 DROP_SHORT_SERIES = " UNION ALL ".join(
     f"""SELECT '{name}' AS source, datetime, id, power, voltage FROM {name}_readings
         QUALIFY count(*) OVER (PARTITION BY id) >= 1440"""

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlens.constants import HOUSEHOLD_CAP_KWH, HOUSEHOLD_CUT_KWH
+from meterlens.jobs.curation import clean_customer_file
+from meterlens.jobs.maps import map_heater_customers
 from meterlens.operators import areas, customers
 from meterlens.operators.completeness import reporting_availability
 from meterlens.operators.curation import (
@@ -14,7 +16,8 @@ from meterlens.operators.curation import (
 from meterlens.operators.devices import device_groups
 from meterlens.operators.outliers import cap_filter, positive_bound
 from meterlens.session import run_together
-from meterlens.sources.tables import load_table
+from meterlens.sources.scratch import scratch_folder
+from meterlens.sources.tables import load_table, table_path
 
 
 def customer_monthly_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +78,20 @@ def customers_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("area_level", *areas.AREA_LEVELS, "department_name", "n_customers")
 
 
+def heater_customer_map_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The capital's section polygons with their water heater customers and a label point."""
+    folder = scratch_folder(spark, "heater-map")
+    clean_customer_file(spark, data_dir, folder)
+    tables = map_heater_customers(
+        spark,
+        f"{folder}/customers.csv",
+        table_path(data_dir, "heater_readings"),
+        table_path(data_dir, "census_sections"),
+        folder,
+    )
+    return tables["section_map"].drop("rings")
+
+
 def section_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Area and centroid of every census section polygon."""
     sections = load_table(spark, data_dir, "census_sections")

@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlens.constants import HOUSEHOLD_CAP_KWH, SLOTS_PER_DAY
-from meterlens.jobs.household_validation import report_completeness, validate_households
+from meterlens.jobs.curation import clean_customer_file
+from meterlens.jobs.household_validation import (
+    check_plausibility,
+    report_completeness,
+    validate_households,
+)
 from meterlens.operators import completeness, profiles
 from meterlens.operators.joins import labelled_union, union_all
 from meterlens.operators.outliers import cap_filter, trim_global_quantile
@@ -44,6 +49,14 @@ def completeness_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled_union(reports, "report").drop("bin")
 
 
+def household_plausibility_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, largest value, monthly energy and share over contracted power, raw and trimmed."""
+    folder = scratch_folder(spark, "plausibility")
+    clean_customer_file(spark, data_dir, folder)
+    store = table_path(data_dir, "household_readings")
+    return check_plausibility(spark, folder, f"{folder}/results", store)["plausibility"]
+
+
 def trimmed_slot_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean household load and its spread in each quarter-hour of the day, without outliers."""
     return _slot_profile(_trimmed(spark, data_dir))

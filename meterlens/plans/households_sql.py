@@ -1,7 +1,9 @@
 """The household analyses as plain SQL."""
 
 from meterlens.plans.shared_sql import (
+    BOUND,
     CAPPED_DAYS,
+    CONTRACTED,
     LOCAL_DATE,
     LOCAL_HOUR,
     TRIMMED,
@@ -39,6 +41,19 @@ COMPLETENESS_REPORT_JOB = f"""
         FROM bins LEFT JOIN figures USING (report) GROUP BY 1, 2, 3)
     SELECT *, 100 * n / nullif(sum(n) OVER (PARTITION BY report), 0) AS share_pct FROM counted"""
 
+HOUSEHOLD_PLAUSIBILITY_JOB = f"WITH {TRIMMED}, {CONTRACTED} " + " UNION ALL ".join(
+    f"""SELECT '{variant}' AS variant, {BOUND} AS bound, count(*) AS n_rows, max(value) AS max_kwh,
+               (SELECT avg(kwh) FROM (SELECT coalesce(sum(value), 0) AS kwh FROM {source}
+                                      GROUP BY id, date_trunc('month', {local()})))
+               AS mean_monthly_kwh,
+               100 * count(*) FILTER (value * 4 > contract_w / 1000) / nullif(count(*), 0)
+               AS over_pct,
+               100 * count(*) FILTER (value / 4 > contract_w / 1000) / nullif(count(*), 0)
+               AS over_lenient_pct
+        FROM {source} LEFT JOIN contracted USING (id)"""
+    for variant, source in (("raw", "household_readings"), ("trimmed", "trimmed"))
+)
+
 TRIMMED_SLOT_PROFILE = f"""
     WITH {TRIMMED}
     SELECT slot, n_days, mean AS mean_kwh, std AS std_kwh FROM {slot_means("trimmed", "value")}"""

@@ -22,6 +22,7 @@ def build_session(
             "spark.sql.session.timeZone": "UTC",
             "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+            "spark.sql.codegen.cache.maxEntries": "1000",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),
         }
@@ -45,7 +46,7 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     One action fills the executors that another leaves idle in its narrow stages. The caller's job
     group and scheduler pool carry over, and an error is raised only once every action has ended.
     """
-    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = [pool.submit(inherit(action)) for action in actions]
+        # Wrapped one by one, since threads that share a wrapper also share their job properties.
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

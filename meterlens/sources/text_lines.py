@@ -7,27 +7,29 @@ from meterlens.operators.joins import join_lookup
 
 
 def read_lines(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
-    """The text files in a folder as ``(file_name, line_no, line_text)``, blank lines included.
+    """The text files below a folder as ``(file_name, line_no, line_text)``, blank lines included.
 
     Large files are split among tasks. A first scan counts the lines of each split, so the second
     can number them without shuffling any text.
     """
-    lines = spark.read.text(folder, pathGlobFilter=pattern).select(
-        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+    lines = spark.read.text(folder, pathGlobFilter=pattern, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line_text"),
     )
-    up_to_here = Window.partitionBy("file_name").orderBy("split")
+    # The path is a URI, in which a plus stands for itself and not for a space.
+    name = F.url_decode(F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B")))
+    lines_so_far = F.sum("n_lines").over(Window.partitionBy("path").orderBy("split"))
     splits = (
-        lines.groupBy("file_name", "split")
+        lines.groupBy("path", "split")
         .agg(F.min("position").alias("first_position"), F.count("*").alias("n_lines"))
-        .withColumn("lines_before", F.sum("n_lines").over(up_to_here) - F.col("n_lines"))
+        .withColumns({"file_name": name, "lines_before": lines_so_far - F.col("n_lines")})
     )
     within = F.col("position") - F.col("first_position") + 1
     line_no = F.when(within.between(1, F.col("n_lines")), F.col("lines_before") + within).otherwise(
         F.raise_error("the files were split differently in two scans; run the job again")
     )
-    return join_lookup(lines, splits, ["file_name", "split"], "left").select(
+    return join_lookup(lines, splits, ["path", "split"], "left").select(
         "file_name", line_no.alias("line_no"), "line_text"
     )

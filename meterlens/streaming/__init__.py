@@ -1,6 +1,6 @@
 """Continuous jobs that keep stored tables current as readings arrive.
 
 Meters report months late and none of their readings may be dropped, so no watermark can bound the
-state. It therefore lives in the stored tables themselves, partitioned by month, instead of in the
-executors' state stores. A micro-batch reads and rewrites only the months that it touches.
+state. It therefore lives in the stored tables themselves, partitioned by time, instead of in the
+executors' state stores. A micro-batch reads and rewrites only the partitions that it touches.
 """

@@ -2,10 +2,12 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterlens.functions.clock import local_month
+from meterlens.functions import ColumnOrName
+from meterlens.functions.clock import local_date, month_number
 from meterlens.sources.filesystem import Location
 from meterlens.sources.schemas import TABLES
 from meterlens.sources.store import PartitionedStore
@@ -30,7 +32,11 @@ def read_arrivals(
 
 
 class StoredStream(ABC):
-    """A stream that keeps a table below ``output``, beside the checkpoint that belongs to it."""
+    """A stream that keeps a table below ``output``, beside the checkpoint that belongs to it.
+
+    The table is partitioned by ``period``: the local ``month`` (YYYYMM) or ``day`` (YYYYMMDD).
+    Days suit a large fleet with frequent batches, since a batch rewrites the periods it touches.
+    """
 
     inputs: tuple[str, ...]
     """The tables that arrive, in the order in which :meth:`start` takes their streams."""
@@ -41,10 +47,18 @@ class StoredStream(ABC):
     table: str
     schema: str
 
-    def __init__(self, spark: SparkSession, output: str):
+    def __init__(self, spark: SparkSession, output: str, *, period: str = "month"):
+        if period not in ("month", "day"):
+            raise ValueError(f"a period is 'month' or 'day', not {period!r}")
         self.spark = spark
         self.output = output
+        self.period = period
         self.store = self.open_table(self.table, self.schema)
+        layout = Location(spark, f"{output}/period")
+        if not layout.exists():
+            layout.create(period.encode())
+        elif layout.read_bytes().decode() != period:
+            raise ValueError(f"the tables in {output} are not partitioned by {period}")
 
     @abstractmethod
     def select(self, *streams: DataFrame) -> DataFrame:
@@ -65,36 +79,46 @@ class StoredStream(ABC):
         return writer.option("checkpointLocation", f"{self.output}/checkpoint").start()
 
     def open_table(self, name: str, schema: str) -> PartitionedStore:
-        return PartitionedStore(self.spark, table_path(self.output, name), f"{schema}, month INT")
+        path = table_path(self.output, name)
+        return PartitionedStore(self.spark, path, f"{schema}, period INT", "period")
+
+    def period_of(self, date: ColumnOrName) -> Column:
+        """The partition of a local date."""
+        month = month_number(date)
+        return month if self.period == "month" else month * 100 + F.dayofmonth(date)
+
+    def touched_by(self, readings: DataFrame) -> list[int]:
+        """The periods in which there are readings."""
+        period = self.period_of(local_date("datetime"))
+        return self.store.touched_by(readings.select(period.alias("period")))
 
 
 class MergingStream(StoredStream):
-    """A stream whose batches are merged with the stored rows of the months that they touch.
+    """A stream whose batches are merged with the stored rows of the periods that they touch.
 
     A batch's number is committed with its merge, by which a repeated batch is recognised.
     """
 
     @abstractmethod
     def merge(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
-        """The new content of the affected partitions, each row with its partition as ``month``."""
+        """The new content of the affected partitions, each row with its partition as ``period``."""
 
-    def affected(self, months: list[int]) -> list[int]:
-        """The partitions that readings of the given months can change."""
-        return months
+    def affected(self, periods: list[int]) -> list[int]:
+        """The partitions that readings of the given periods can change."""
+        return periods
 
-    def publish(self, months: list[int] | None) -> None:
-        """Refresh what is derived from the given months of the table, or from all of it."""
+    def publish(self, periods: list[int] | None) -> None:
+        """Refresh what is derived from the given periods of the table, or from all of it."""
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         done = self.store.progress
         if done is None or batch_id > done["batch"]:
-            dated = batch.select(local_month("datetime").alias("month"))
-            months = self.affected(self.store.touched_by(dated)) if done else None
-            merged = self.merge(self.store.read(months).drop("month"), batch)
-            self.store.replace(merged, months or (), {"batch": batch_id, "months": months})
+            periods = self.affected(self.touched_by(batch)) if done else None
+            merged = self.merge(self.store.read(periods).drop("period"), batch)
+            self.store.replace(merged, periods or (), {"batch": batch_id, "periods": periods})
         elif batch_id < done["batch"]:
             raise RuntimeError(f"the checkpoint in {self.output} is older than the table beside it")
-        self.publish(self.store.progress["months"])
+        self.publish(self.store.progress["periods"])
 
 
 def follow_dataset(
@@ -103,6 +127,7 @@ def follow_dataset(
     data_set: str,
     output: str,
     every: str | None = None,
+    period: str = "month",
     max_files: int = MAX_FILES_PER_BATCH,
 ) -> DataFrame:
     """Run a stream on the files that arrive in a data set's tables, and return its result.
@@ -110,7 +135,7 @@ def follow_dataset(
     Without an interval such as ``'5 minutes'`` it ends once it has caught up.
     """
     static = (load_table(spark, data_set, name) for name in kind.static_inputs)
-    stream = kind(spark, output, *static)
+    stream = kind(spark, output, *static, period=period)
     arrivals = (
         read_arrivals(spark, table_path(data_set, name), name, max_files) for name in kind.inputs
     )

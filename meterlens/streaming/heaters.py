@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterlens.constants import QUARTER_HOUR
 from meterlens.functions import ColumnOrName
-from meterlens.functions.clock import floor_to, local_month
+from meterlens.functions.clock import floor_to, local_date
 from meterlens.functions.units import kwh_to_watts, percent, watts_to_kw
 from meterlens.operators.gaps import gaps_between, recorded_stretches
 from meterlens.operators.heaters import (
@@ -21,9 +21,9 @@ from meterlens.operators.intervals import with_previous_end
 from meterlens.operators.outliers import on_readings
 from meterlens.streaming.base import MergingStream
 
-# Partitions beside the months: intervals that belong to no single month, and the first and last
+# Partitions beside the periods: intervals that belong to no single period, and the first and last
 # instant of each series. Both hold few rows per series, and every batch may change them.
-ACROSS_MONTHS = 0
+ACROSS_PERIODS = 0
 SERIES_ENDS = 1
 
 
@@ -33,8 +33,8 @@ class QuarterHourStream(MergingStream):
     report_table: str
     report_schema: str
 
-    def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, output)
+    def __init__(self, spark: SparkSession, output: str, **options):
+        super().__init__(spark, output, **options)
         self.reports = self.open_table(self.report_table, self.report_schema)
 
     @abstractmethod
@@ -49,13 +49,16 @@ class QuarterHourStream(MergingStream):
         figures = self.figures()
         added = batch.withColumns({"slot_start": floor_to("datetime", QUARTER_HOUR), **figures})
         merged = stored.union(added.select(*stored.columns)).groupBy("id", "slot_start")
-        return _with_month(merged.agg(*(F.sum(name).alias(name) for name in figures)))
+        return self._with_period(merged.agg(*(F.sum(name).alias(name) for name in figures)))
 
-    def publish(self, months: list[int] | None) -> None:
-        self.reports.refresh(_with_month(self.report(self.store.read(months))))
+    def publish(self, periods: list[int] | None) -> None:
+        self.reports.refresh(self._with_period(self.report(self.store.read(periods))))
 
     def result(self) -> DataFrame:
-        return self.reports.read().drop("month")
+        return self.reports.read().drop("period")
+
+    def _with_period(self, slots: DataFrame) -> DataFrame:
+        return slots.withColumn("period", self.period_of(local_date("slot_start")))
 
 
 class FleetLoad(QuarterHourStream):
@@ -125,13 +128,13 @@ class HeaterCycles(MergingStream):
     def select(self, readings: DataFrame) -> DataFrame:
         return on_readings(readings, "power").select("id", "datetime", "power")
 
-    def affected(self, months: list[int]) -> list[int]:
-        return [ACROSS_MONTHS, *months]
+    def affected(self, periods: list[int]) -> list[int]:
+        return [ACROSS_PERIODS, *periods]
 
     def merge(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
         cycles = heating_cycles(stored.unionByName(heating_bursts(batch)))
         reach = (F.col("first") - CYCLE_TOLERANCE, F.col("last") + CYCLE_TOLERANCE)
-        return cycles.withColumn("month", _partition_of(*reach))
+        return cycles.withColumn("period", _partition_of(self, *reach))
 
     def result(self) -> DataFrame:
         return describe_cycles(self.store.read())
@@ -140,7 +143,7 @@ class HeaterCycles(MergingStream):
 class TimerGaps(MergingStream):
     """Each timer's recording gaps. A late reading shortens, splits or removes stored gaps.
 
-    No reading is kept: what lies between a timer's gaps and its two ends has been recorded. Months
+    No reading is kept: what lies between a timer's gaps and its two ends has been recorded. Periods
     that a batch does not touch pass for recorded throughout, which leaves their gaps alone.
     """
 
@@ -151,8 +154,8 @@ class TimerGaps(MergingStream):
     def select(self, readings: DataFrame) -> DataFrame:
         return readings.select("id", "datetime")
 
-    def affected(self, months: list[int]) -> list[int]:
-        return [ACROSS_MONTHS, SERIES_ENDS, *months]
+    def affected(self, periods: list[int]) -> list[int]:
+        return [ACROSS_PERIODS, SERIES_ENDS, *periods]
 
     def merge(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
         silences = stored.withColumnsRenamed({"gap_start": "first", "gap_end": "last"})
@@ -166,19 +169,17 @@ class TimerGaps(MergingStream):
             recorded.groupBy("id")
             .agg(F.array(F.min("first"), F.max("last")).alias("ends"))
             .select("id", F.explode("ends").alias("gap_start"))
-            .withColumns({"gap_end": F.col("gap_start"), "month": F.lit(SERIES_ENDS)})
+            .withColumns({"gap_end": F.col("gap_start"), "period": F.lit(SERIES_ENDS)})
+        )
+        gaps = gaps_between(recorded).withColumn(
+            "period", _partition_of(self, "gap_start", "gap_end")
         )
-        gaps = gaps_between(recorded).withColumn("month", _partition_of("gap_start", "gap_end"))
         return gaps.unionByName(ends, allowMissingColumns=True)
 
     def result(self) -> DataFrame:
-        return self.store.read(self.store.partitions() - {SERIES_ENDS}).drop("month")
-
-
-def _with_month(slots: DataFrame) -> DataFrame:
-    return slots.withColumn("month", local_month("slot_start"))
+        return self.store.read(self.store.partitions() - {SERIES_ENDS}).drop("period")
 
 
-def _partition_of(start: ColumnOrName, end: ColumnOrName) -> Column:
-    month = local_month(start)
-    return F.when(month == local_month(end), month).otherwise(ACROSS_MONTHS)
+def _partition_of(stream: MergingStream, start: ColumnOrName, end: ColumnOrName) -> Column:
+    first, last = (stream.period_of(local_date(instant)) for instant in (start, end))
+    return F.when(first == last, first).otherwise(ACROSS_PERIODS)

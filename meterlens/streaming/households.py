@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlens.constants import COMPLETE_DAY_RECORDS, HOUSEHOLD_CAP_KWH
-from meterlens.functions.clock import local_date, local_month, month_number
+from meterlens.functions.clock import local_date
 from meterlens.functions.slot_sets import SLOT_SET_COLUMNS, count_slots, single_slot
 from meterlens.functions.units import kwh_to_kw
 from meterlens.operators.customers import contracted_power, exceeds_contract
 from meterlens.operators.deliveries import parse_lines, rejected_lines
-from meterlens.operators.joins import Lookup
+from meterlens.operators.joins import Lookup, join_lookup
 from meterlens.operators.outliers import cap_filter
 from meterlens.operators.profiles import period_totals, slot_profile
 from meterlens.session import run_together
@@ -40,12 +40,18 @@ class HouseholdIngest(StoredStream):
         )
 
     def result(self) -> DataFrame:
-        return self.store.read().drop("month")
+        return self.store.read().drop("period")
 
     def _append(self, parsed: DataFrame) -> None:
-        readings = parsed.select("datetime", "id", "value", local_month("datetime").alias("month"))
-        months = self.store.touched_by(readings) if self.store.partitions() else []
-        self.store.append(readings.distinct().subtract(self.store.read(months)))
+        period = self.period_of(local_date("datetime")).alias("period")
+        new = parsed.select("datetime", "id", "value", period).distinct()
+        if self.store.partitions():
+            # Only stored rows at a delivered instant can be repeated, so no others are compared.
+            instant = ["datetime", "id"]
+            stored = self.store.read(self.touched_by(parsed))
+            rivals = join_lookup(stored, new.select(*instant).distinct(), instant, "left_semi")
+            new = new.subtract(rivals.select(*new.columns))
+        self.store.append(new)
 
 
 class DailyCompleteness(MergingStream):
@@ -68,7 +74,7 @@ class DailyCompleteness(MergingStream):
             .agg(
                 F.sum("n_records").alias("n_records"),
                 *(F.bit_or(name).alias(name) for name in SLOT_SET_COLUMNS),
-                month_number("local_date").alias("month"),
+                self.period_of("local_date").alias("period"),
             )
         )
 
@@ -96,11 +102,11 @@ class SlotProfile(MergingStream):
             .agg(
                 F.sum("total").alias("total"),
                 F.sum("n").alias("n"),
-                local_month("datetime").alias("month"),
+                self.period_of(local_date("datetime")).alias("period"),
             )
         )
 
-    def publish(self, months: list[int] | None) -> None:
+    def publish(self, periods: list[int] | None) -> None:
         write_parquet(self.result(), table_path(self.output, "slot_profile"))
 
     def result(self) -> DataFrame:
@@ -120,8 +126,8 @@ class ContractAlerts(MergingStream):
     table = "alerts"
     schema = "id BIGINT, local_date DATE, contract_w DOUBLE, instants ARRAY<BIGINT>, peak_kw DOUBLE"
 
-    def __init__(self, spark: SparkSession, output: str, customers: DataFrame):
-        super().__init__(spark, output)
+    def __init__(self, spark: SparkSession, output: str, customers: DataFrame, **options):
+        super().__init__(spark, output, **options)
         self.contracts = Lookup.of(contracted_power(customers), "id")
 
     def select(self, readings: DataFrame) -> DataFrame:
@@ -144,7 +150,7 @@ class ContractAlerts(MergingStream):
                 F.max("contract_w").alias("contract_w"),
                 F.array_distinct(F.flatten(F.collect_list("instants"))).alias("instants"),
                 F.max("peak_kw").alias("peak_kw"),
-                month_number("local_date").alias("month"),
+                self.period_of("local_date").alias("period"),
             )
         )
 

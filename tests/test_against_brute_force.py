@@ -108,10 +108,16 @@ def test_intervals_merge_across_blocks(spark, records):
     assert rows(gaps_between(table)) == between
 
 
-@settings(few_examples, max_examples=3)
-@given(st.permutations(range(70)), st.lists(st.tuples(*[st.integers(70, 120)] * 2), min_size=30))
-def test_components_of_a_long_chain_and_random_ties(spark, chain, ties):
-    edges = [*pairwise(chain), *ties]
+def test_components_of_chains_a_hub_and_random_ties(spark, either_size):
+    random = np.random.default_rng(5)
+    edges = [
+        *pairwise(random.permutation(70).tolist()),
+        *pairwise(range(100, 140)),
+        *((299, node) for node in range(200, 260)),
+        *map(tuple, random.integers(300, 360, (45, 2)).tolist()),
+        (10**18 + 1, 10**18),
+        (400, 400),
+    ]
     root = {node: node for edge in edges for node in edge}
     for a, b in edges:
         low, high = sorted((root[a], root[b]))

@@ -1,13 +1,31 @@
 """Every named analysis against its plain SQL statement."""
 
+import re
 from importlib import import_module
 
 import pytest
 
+from meterlens.plans import heaters, households
 from tests.support import assert_matches_sql
 
 MODULES = ("households", "quality", "heaters", "appliances", "customers", "curation", "streams")
 
+# Between them, these use every kind of join and quantile that changes its method with size.
+SIZE_DEPENDENT = (
+    "complete_day_readings",
+    "heater_daily_usage",
+    "appliance_minute_grid",
+    "series_excerpt",
+    "curate_meter_links",
+    "household_delivery_upsert",
+    "customer_device_groups",
+)
+
+
+def plan_of(result, capsys) -> str:
+    result.explain("formatted")
+    return capsys.readouterr().out
+
 
 def stated_analyses() -> list:
     cases = []
@@ -22,6 +40,29 @@ def stated_analyses() -> list:
 
 @pytest.mark.parametrize(("analysis", "statement"), stated_analyses())
 @pytest.mark.parametrize("data", ["sample_data", "awkward_data", "empty_data"])
-def test_analysis_matches_its_statement(spark, request, data, analysis, statement):
+def test_analysis_matches_its_statement(spark, request, capsys, data, analysis, statement):
     data_dir = request.getfixturevalue(data)
-    assert_matches_sql(analysis(spark, data_dir), statement, data_dir)
+    result = analysis(spark, data_dir)
+    assert not re.search("Cartesian|NestedLoop|BatchEvalPython", plan_of(result, capsys))
+    assert_matches_sql(result, statement, data_dir)
+
+
+@pytest.mark.parametrize(
+    ("analysis", "statement"), [case for case in stated_analyses() if case.id in SIZE_DEPENDENT]
+)
+def test_the_paths_for_huge_tables_give_the_same(
+    spark, as_if_large, awkward_data, analysis, statement
+):
+    assert_matches_sql(analysis(spark, awkward_data), statement, awkward_data)
+
+
+def test_the_bound_reaches_the_scan_and_unused_columns_do_not(spark, sample_data, capsys):
+    plan = plan_of(households.trimmed_slot_profile(spark, sample_data), capsys)
+    assert "PushedFilters: [IsNotNull(value), LessThanOrEqual(value," in plan
+    assert "ReadSchema: struct<datetime:bigint,value:double>" in plan
+
+
+def test_daily_usage_shares_the_grids_shuffle_by_day(spark, sample_data, capsys):
+    plan = plan_of(heaters.heater_daily_usage(spark, sample_data), capsys)
+    assert len(re.findall(r"hashpartitioning\(id#\w+, local_date#\w+, \d+\)", plan)) == 1
+    assert set(re.findall(r"windowspecdefinition\(id#\w+, (\w+)#", plan)) == {"local_date"}

@@ -27,8 +27,8 @@ STREAMS = {
 class Feed:
     """A data set whose files arrive one after another, and a stream that is restarted for each."""
 
-    def __init__(self, spark, kind, folder):
-        self.spark, self.kind = spark, kind
+    def __init__(self, spark, kind, folder, period="month"):
+        self.spark, self.kind, self.period = spark, kind, period
         self.data, self.output = folder / "data", folder / "output"
         self.n_files = 0
 
@@ -37,17 +37,23 @@ class Feed:
         write_table(self.data / f"{name}.parquet" / f"{self.n_files}.parquet", name, records)
 
     def catch_up(self, kind=None):
-        return follow_dataset(kind or self.kind, self.spark, str(self.data), str(self.output))
+        paths = str(self.data), str(self.output)
+        return follow_dataset(kind or self.kind, self.spark, *paths, period=self.period)
 
 
-@pytest.mark.parametrize("kind", STREAMS, ids=lambda kind: kind.__name__)
-def test_shuffled_arrivals_and_a_repeated_batch(spark, tmp_path, kind):
+@pytest.mark.parametrize(
+    ("kind", "period"),
+    [(kind, "month") for kind in STREAMS]
+    + [(heaters.HeaterCycles, "day"), (heaters.TimerGaps, "day")],
+)
+def test_shuffled_arrivals_and_a_repeated_batch(spark, tmp_path, kind, period):
     class StopsBeforeItsCheckpoint(kind):
         def process(self, batch, batch_id):
             super().process(batch, batch_id)
             raise Stopped
 
-    tables, feed, pick = awkward_tables(seed=2), Feed(spark, kind, tmp_path), random.Random(0)
+    tables, pick = awkward_tables(seed=2), random.Random(0)
+    feed = Feed(spark, kind, tmp_path, period)
     for name in kind.static_inputs:
         feed.deliver(name, tables[name])
     turns = {
@@ -84,11 +90,11 @@ def test_late_readings_withdraw_gaps_and_leave_other_months_alone(spark, tmp_pat
 
     later = [(T0 + 120, october), (october, october + 500)]
     assert arrive(T0, T0 + 120, october, october + 500) == [(T0, T0 + 120), *later]
-    untouched = files_in(feed.output / "gaps.parquet" / "month=201910")
+    untouched = files_in(feed.output / "gaps.parquet" / "period=201910")
     assert arrive(T0 + 60) == later
     assert arrive() == later
     assert arrive(T0 - 61) == [(T0 - 61, T0), *later]
-    assert untouched and files_in(feed.output / "gaps.parquet" / "month=201910") == untouched
+    assert untouched and files_in(feed.output / "gaps.parquet" / "period=201910") == untouched
 
 
 def test_a_late_reading_unites_cycles_across_the_end_of_a_month(spark, tmp_path):
@@ -102,6 +108,12 @@ def test_a_late_reading_unites_cycles_across_the_end_of_a_month(spark, tmp_path)
     assert arrive(-1) == [(-121, 119, 3), (1000, 1000, 1)]
 
 
+def test_a_stream_keeps_the_layout_that_it_started_with(spark, tmp_path):
+    heaters.TimerGaps(spark, str(tmp_path), period="day")
+    with pytest.raises(ValueError, match="not partitioned by month"):
+        heaters.TimerGaps(spark, str(tmp_path))
+
+
 def test_bad_lines_are_quarantined_with_their_file(spark, tmp_path):
     feed = Feed(spark, households.HouseholdIngest, tmp_path)
     feed.deliver("household_csv_lines", [("a.csv", 1, "x"), ("a.csv", 2, ""), ("a.csv", 3, "1,2,")])
