@@ -17,6 +17,7 @@ from meterlens.operators.deliveries import (
     rejected_lines,
     replace_readings,
 )
+from meterlens.operators.joins import union_all
 from meterlens.operators.outliers import cap_filter
 from meterlens.session import run_together
 from meterlens.sources.filesystem import Location, is_complete
@@ -78,8 +79,10 @@ def dedupe_in_place(spark: SparkSession, working_copy: str) -> DataFrame:
     No file is replaced before the new content of all is safely written.
     """
     store = PartitionedStore(spark, working_copy, partition="file_month")
-    if store.partitions():
-        store.replace(store.read().distinct())
+    if months := sorted(store.partitions()):
+        # Each month has a shuffle of its own, so a task writes one large part and not many small.
+        stored = store.read()
+        store.replace(union_all(stored.where(stored.file_month == m).distinct() for m in months))
         return store.read()
     unpartitioned = read_parquet(spark, working_copy, "household_readings")
     if not unpartitioned.isEmpty():

@@ -26,7 +26,7 @@ def train(readings: DataFrame, appliances: DataFrame, output: str) -> DataFrame:
     examples = checkpoint(meters.join(known_types(appliances), "meter_id", "left"))
     # The trees differ by their random features. Bootstrap samples would depend on row order.
     forest = RandomForestClassifier(
-        numTrees=50, maxDepth=7, featureSubsetStrategy="1", bootstrap=False, seed=1
+        numTrees=20, maxDepth=7, featureSubsetStrategy="1", bootstrap=False, seed=1
     )
     indexer = StringIndexer(inputCol="known_type", outputCol="label")
     folds, final = cross_fit(Pipeline(stages=[indexer, forest]), examples, "meter_id", "known_type")

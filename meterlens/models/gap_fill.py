@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from meterlens.constants import HOUR, HOUSEHOLD_CUT_KWH, QUARTER_HOUR, SLOTS_PER_DAY
 from meterlens.functions.clock import day_start, local_date, whole_steps
 from meterlens.models.ridge import Ridge, rmse
-from meterlens.operators.joins import Lookup, join_lookup
+from meterlens.operators.joins import join_lookup, union_all
 from meterlens.operators.outliers import cap_filter
 from meterlens.operators.resample import step_values
+from meterlens.sources.scratch import checkpoint
 from meterlens.sources.tables import scratch_table, write_tables
 
 # Every 19th quarter-hour is hidden, which visits all times of day in turn.
@@ -32,37 +33,49 @@ def train(readings: DataFrame, output: str, min_known: int = SLOTS_PER_DAY // 2)
     as ``refilled_days``, with the estimates marked as ``reconstructed``.
     """
     days = scratch_table(_days(readings), "gap-fill")
-    habits = Lookup.of(_habits(_slots(days)), "id")
-    examples = _with_features(_slots(habits.join(days.where(F.col("n_known") >= min_known))))
+    refillable = days.where(F.col("n_known") >= min_known)
+    slots = _slots(join_lookup(refillable, _habits(_slots(days)), "id"))
 
     # Quarter-hours with two, one and no seen neighbours lean on different features.
-    models = _RIDGE.solve(_RIDGE.products(examples, ["n_neighbours"]), ["n_neighbours"])
+    by = ["n_neighbours"]
+    models = _RIDGE.solve(_RIDGE.products(_with_features(slots), by), by)
     estimate = F.greatest(F.coalesce(_RIDGE.estimate(), "nearby"), F.lit(0.0))
-    estimated = join_lookup(examples, models, "n_neighbours", "left")
-    unseen = estimated.where(F.col("seen").isNull()).withColumn("estimate_kwh", estimate)
+    unseen = join_lookup(_with_features(slots.where(F.col("seen").isNull())), models, by, "left")
+    estimates = checkpoint(
+        unseen.select("id", "slot_start", "actual_kwh", estimate.alias("estimate_kwh"), "mean_kwh")
+    )
+
+    is_missing = F.col("actual_kwh").isNull()
+    refilled = union_all([_slots(refillable).where(~is_missing), estimates.where(is_missing)])
+    kwh = F.coalesce("actual_kwh", "estimate_kwh").alias("kwh")
+    report = estimates.agg(
+        F.count("actual_kwh").alias("n_hidden"),
+        rmse("estimate_kwh", "actual_kwh").alias("rmse_kwh"),
+        rmse("mean_kwh", "actual_kwh").alias("mean_fill_rmse_kwh"),
+    )
     tables = {
-        "refilled_days": estimated.select(
-            "id",
-            "slot_start",
-            F.coalesce("actual_kwh", estimate).alias("kwh"),
-            F.col("actual_kwh").isNull().alias("reconstructed"),
-        ),
-        "report": unseen.agg(
-            F.count("actual_kwh").alias("n_hidden"),
-            rmse("estimate_kwh", "actual_kwh").alias("rmse_kwh"),
-            rmse("mean_kwh", "actual_kwh").alias("mean_fill_rmse_kwh"),
+        "refilled_days": refilled.select(
+            "id", "slot_start", kwh, is_missing.alias("reconstructed")
         ),
+        "report": report,
     }
     write_tables(tables, output)
-    return unseen.select("id", "slot_start", "actual_kwh", "estimate_kwh")
+    return estimates.drop("mean_kwh")
 
 
 def _days(readings: DataFrame) -> DataFrame:
-    """``(id, midnight, n_known, kwh)``, with an entry of ``kwh`` per quarter-hour of the day."""
+    """``(id, midnight, n_known, kwh, seen_kwh)``, with an array entry per quarter-hour of the day.
+
+    Unknown entries are null, and in ``seen_kwh`` the hidden ones too.
+    """
     known = step_values(cap_filter(readings, "value", HOUSEHOLD_CUT_KWH), ["value"], QUARTER_HOUR)
     by_start = F.map_from_entries(F.collect_list(F.struct("datetime", "value")))
     midnight, end = day_start("date"), day_start(F.date_add("date", 1))
     starts = F.sequence(midnight, end - QUARTER_HOUR, F.lit(QUARTER_HOUR))
+
+    def unless_hidden(kwh: Column, position: Column) -> Column:
+        return F.when((F.col("midnight") + position * QUARTER_HOUR) % HIDDEN_EVERY != 0, kwh)
+
     return (
         known.groupBy("id", local_date("datetime").alias("date"))
         .agg(by_start.alias("known"))
@@ -72,24 +85,25 @@ def _days(readings: DataFrame) -> DataFrame:
             F.size("known").alias("n_known"),
             F.transform(starts, lambda start: F.col("known")[start]).alias("kwh"),
         )
+        .withColumn("seen_kwh", F.transform("kwh", unless_hidden))
     )
 
 
 def _slots(days: DataFrame) -> DataFrame:
-    """One row per quarter-hour, which keeps its day's array. ``seen`` is null if it is hidden."""
-    position = F.col("position")
-    return (
-        days.select("*", F.posexplode("kwh").alias("position", "actual_kwh"))
-        .withColumn("slot_start", F.col("midnight") + position * QUARTER_HOUR)
-        .withColumn("hour", whole_steps(position * QUARTER_HOUR, HOUR).cast("int"))
-        .withColumn("seen", _seen(0))
+    """One row per quarter-hour, which keeps its day's arrays."""
+    elapsed = F.col("position") * QUARTER_HOUR
+    return days.select("*", F.posexplode("kwh").alias("position", "actual_kwh")).withColumns(
+        {
+            "slot_start": F.col("midnight") + elapsed,
+            "hour": whole_steps(elapsed, HOUR).cast("int"),
+            "seen": _seen(0),
+        }
     )
 
 
 def _seen(distance: int) -> Column:
     """The value so many quarter-hours away on the same day, unless it is unknown or hidden."""
-    is_hidden = (F.col("slot_start") + distance * QUARTER_HOUR) % HIDDEN_EVERY == 0
-    return F.when(~is_hidden, F.get("kwh", F.col("position") + distance))
+    return F.get("seen_kwh", F.col("position") + distance)
 
 
 def _habits(slots: DataFrame) -> DataFrame:
