@@ -46,14 +46,12 @@ def convert_csv(
 ) -> DataFrame:
     """Convert a folder of monthly CSV files into a typed Parquet store, setting bad lines aside.
 
-    Writes ``household_readings`` and ``rejected_lines`` below ``destination``, unless both are
-    there and complete. The store is partitioned by the YYYYMM in each file's name, or else by the
+    Writes ``household_readings`` and ``rejected_lines`` below ``destination``, unless the store is
+    there and complete. It is partitioned by the YYYYMM in each file's name, or else by the
     month of the reading, and keeps energy in single precision.
     """
-    store, quarantine = (
-        table_path(destination, name) for name in ("household_readings", "rejected_lines")
-    )
-    if not (is_complete(spark, store) and is_complete(spark, quarantine)):
+    store = table_path(destination, "household_readings")
+    if not is_complete(spark, store):
         lines = read_lines(spark, source, pattern)
         named_month = F.regexp_substr("file_name", F.lit("[0-9]{6}")).cast("int")
         readings = parse_lines(lines).select(
@@ -65,11 +63,9 @@ def convert_csv(
             F.col("value").cast("float"),
             F.coalesce(named_month, local_month("datetime")).alias("file_month"),
         )
-        run_together(
-            spark,
-            lambda: write_parquet(readings, store, ["file_month"]),
-            lambda: write_parquet(rejected_lines(lines), quarantine),
-        )
+        # The store comes last, so that a complete store means a complete conversion.
+        write_parquet(rejected_lines(lines), table_path(destination, "rejected_lines"))
+        write_parquet(readings, store, ["file_month"])
     return spark.read.schema(CONVERTED_READINGS).parquet(store)
 
 

@@ -12,6 +12,7 @@ from meterlens.sources.scratch import checkpoint
 
 # At this size a KLL sketch misplaces a quantile by under 0.02% of the values, 99 times in 100.
 _SKETCH_SIZE = 16384
+_SKETCH_SALTS = 256
 
 
 @dataclass(frozen=True)
@@ -95,8 +96,13 @@ def quantile_curve(distribution: Distribution, permilles: Sequence[int]) -> Data
 
 
 def quantile_sketches(readings: DataFrame, measure: str, by: Sequence[str]) -> DataFrame:
-    """``(*by, sketch)``: a summary of bounded size per group, which can be stored and merged."""
-    return readings.groupBy(*by).agg(F.kll_sketch_agg_double(measure, _SKETCH_SIZE).alias("sketch"))
+    """``(*by, sketch)``: summaries of bounded size, which can be stored and merged.
+
+    A group gets several, so that those from all over a hot group do not meet in one task.
+    """
+    shares = readings.withColumn("salt", F.spark_partition_id() % _SKETCH_SALTS)
+    sketch = F.kll_sketch_agg_double(measure, _SKETCH_SIZE)
+    return shares.groupBy(*by, "salt").agg(sketch.alias("sketch")).drop("salt")
 
 
 def estimated_curve(sketches: DataFrame, permilles: Sequence[int], by: Sequence[str]) -> DataFrame:

@@ -111,13 +111,15 @@ class MergingStream(StoredStream):
         """Refresh what is derived from the given periods of the table, or from all of it."""
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        query = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         done = self.store.progress
+        if done and (query != done["query"] or batch_id < done["batch"]):
+            raise RuntimeError(f"the checkpoint in {self.output} does not fit the table beside it")
         if done is None or batch_id > done["batch"]:
             periods = self.affected(self.touched_by(batch)) if done else None
             merged = self.merge(self.store.read(periods).drop("period"), batch)
-            self.store.replace(merged, periods or (), {"batch": batch_id, "periods": periods})
-        elif batch_id < done["batch"]:
-            raise RuntimeError(f"the checkpoint in {self.output} is older than the table beside it")
+            progress = {"query": query, "batch": batch_id, "periods": periods}
+            self.store.replace(merged, periods or (), progress)
         self.publish(self.store.progress["periods"])
 
 

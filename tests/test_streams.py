@@ -1,6 +1,7 @@
 """Streams give the batch answer whatever the order of arrival, the batch cuts and the stops."""
 
 import random
+from shutil import copytree, ignore_patterns
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -108,6 +109,15 @@ def test_a_late_reading_unites_cycles_across_the_end_of_a_month(spark, tmp_path)
     assert arrive(-1) == [(-121, 119, 3), (1000, 1000, 1)]
 
 
+def test_a_table_is_not_continued_from_another_checkpoint(spark, tmp_path):
+    feed = Feed(spark, heaters.FleetLoad, tmp_path)
+    feed.deliver("timer_readings", [(T0, 1, 1000.0, 230.0)])
+    feed.catch_up()
+    feed.output = copytree(feed.output, tmp_path / "copy", ignore=ignore_patterns("checkpoint"))
+    with pytest.raises(StreamingQueryException, match="does not fit the table"):
+        feed.catch_up()
+
+
 def test_a_stream_keeps_the_layout_that_it_started_with(spark, tmp_path):
     heaters.TimerGaps(spark, str(tmp_path), period="day")
     with pytest.raises(ValueError, match="not partitioned by month"):
