@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlens.constants import HOUR, MINUTE
-from meterlens.functions.clock import floor_to, local_date
+from meterlens.functions.clock import floor_to
 from meterlens.functions.units import wh_to_watts
 from meterlens.models.folds import NO_FOLD, fold_of
 from meterlens.models.ridge import Ridge, rmse
 from meterlens.operators.appliances import measured_plug_hours
 from meterlens.operators.joins import Lookup
-from meterlens.operators.resample import step_values
+from meterlens.operators.steps import step_values_by_day
 from meterlens.sources.tables import scratch_table, table_path, write_tables
 
 _EDGES_W = (50, 150, 300, 500, 750, 1000, 1300, 1650, 2000, 2400, 3000, 4000, 6000)
@@ -59,14 +59,14 @@ def describe_hours(totals: DataFrame) -> DataFrame:
     """Per house and measured hour, the share of its minutes in each band above the base load."""
     measured = totals.where(F.col("aenergy").isNotNull())
     load = F.greatest(wh_to_watts("aenergy"), F.lit(0.0))
-    base = F.min(load).over(Window.partitionBy("customer_id", local_date("datetime")))
+    base = F.min(load).over(Window.partitionBy("customer_id", "local_date"))
     excess = F.col("excess")
     shares = (
         F.avg(((excess > low) & (excess <= high)).cast("double")).alias(name)
         for name, (low, high) in _BANDS.items()
     )
     return (
-        step_values(measured, ["aenergy"], MINUTE, key="customer_id")
+        step_values_by_day(measured, ["aenergy"], MINUTE, key="customer_id")
         .withColumn("excess", load - base)
         .groupBy("customer_id", floor_to("datetime", HOUR).alias("hour_start"))
         .agg(*shares)

@@ -15,7 +15,7 @@ from meterlens.functions.units import kwh_to_watts
 from meterlens.models.ridge import Ridge, rmse
 from meterlens.operators.joins import Lookup, union_all
 from meterlens.operators.outliers import cap_filter
-from meterlens.operators.resample import step_values
+from meterlens.operators.steps import step_values
 from meterlens.sources.tables import scratch_table, table_path, write_tables
 
 BACKTEST_START = date(2019, 9, 1)

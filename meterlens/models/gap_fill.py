@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlens.constants import HOUR, HOUSEHOLD_CUT_KWH, QUARTER_HOUR, SLOTS_PER_DAY
-from meterlens.functions.clock import day_start, local_date, whole_steps
+from meterlens.functions.clock import day_start, whole_steps
 from meterlens.models.ridge import Ridge, rmse
 from meterlens.operators.joins import join_lookup, union_all
 from meterlens.operators.outliers import cap_filter
-from meterlens.operators.resample import step_values
+from meterlens.operators.steps import step_values_by_day
 from meterlens.sources.scratch import checkpoint
 from meterlens.sources.tables import scratch_table, write_tables
 
@@ -68,23 +68,28 @@ def _days(readings: DataFrame) -> DataFrame:
 
     Unknown entries are null, and in ``seen_kwh`` the hidden ones too.
     """
-    known = step_values(cap_filter(readings, "value", HOUSEHOLD_CUT_KWH), ["value"], QUARTER_HOUR)
-    by_start = F.map_from_entries(F.collect_list(F.struct("datetime", "value")))
-    midnight, end = day_start("date"), day_start(F.date_add("date", 1))
-    starts = F.sequence(midnight, end - QUARTER_HOUR, F.lit(QUARTER_HOUR))
+    plausible = cap_filter(readings, "value", HOUSEHOLD_CUT_KWH)
+    midnight, end = day_start("local_date"), day_start(F.date_add("local_date", 1))
+
+    def unknown(start: Column, stop: Column) -> Column:
+        n_slots = whole_steps(stop - start, QUARTER_HOUR).cast("int")
+        return F.array_repeat(F.lit(None).cast("double"), n_slots)
+
+    def up_to_next(entry: Column, index: Column) -> Column:
+        following = F.coalesce(F.get("known", index + 1).datetime, "end")
+        return F.array_prepend(unknown(entry.datetime + QUARTER_HOUR, following), entry.value)
 
     def unless_hidden(kwh: Column, position: Column) -> Column:
         return F.when((F.col("midnight") + position * QUARTER_HOUR) % HIDDEN_EVERY != 0, kwh)
 
+    before_first = unknown(F.col("midnight"), F.col("known")[0].datetime)
+    kwh = F.concat(before_first, F.flatten(F.transform("known", up_to_next)))
     return (
-        known.groupBy("id", local_date("datetime").alias("date"))
-        .agg(by_start.alias("known"))
-        .select(
-            "id",
-            midnight.alias("midnight"),
-            F.size("known").alias("n_known"),
-            F.transform(starts, lambda start: F.col("known")[start]).alias("kwh"),
-        )
+        step_values_by_day(plausible, ["value"], QUARTER_HOUR)
+        .groupBy("id", "local_date")
+        .agg(F.sort_array(F.collect_list(F.struct("datetime", "value"))).alias("known"))
+        .withColumns({"midnight": midnight, "end": end})
+        .select("id", "midnight", F.size("known").alias("n_known"), kwh.alias("kwh"))
         .withColumn("seen_kwh", F.transform("kwh", unless_hidden))
     )
 

@@ -12,11 +12,12 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlens.constants import DAY, SLOTS_PER_DAY
-from meterlens.functions.clock import whole_steps
+from meterlens.constants import HOUSEHOLD_CUT_KWH, QUARTER_HOUR, SLOTS_PER_DAY
+from meterlens.functions.units import kwh_to_watts
 from meterlens.models.folds import cross_fit
-from meterlens.operators.heaters import household_load
 from meterlens.operators.joins import distinct_keys, union_all
+from meterlens.operators.outliers import cap_filter
+from meterlens.operators.steps import step_values_by_day
 from meterlens.session import run_together
 from meterlens.sources.scratch import checkpoint
 from meterlens.sources.tables import write_tables
@@ -55,8 +56,9 @@ def apply(households: DataFrame, trained: str) -> DataFrame:
 
 def describe_homes(households: DataFrame, min_readings: int = SLOTS_PER_DAY) -> DataFrame:
     """``(id, n_readings, features)`` of the homes with enough values."""
-    load, jump = F.col("household_w"), F.col("jump")
-    day = Window.partitionBy("id", whole_steps("datetime", DAY)).orderBy("datetime")
+    plausible = cap_filter(households, "value", HOUSEHOLD_CUT_KWH)
+    load, jump = kwh_to_watts("value"), F.col("jump")
+    day = Window.partitionBy("id", "local_date").orderBy("datetime")
     sizes = (F.avg(F.abs(load)), F.stddev_pop(load), F.avg(jump))
     shares = [
         F.avg(((watts > low) & (watts <= high)).cast("double"))
@@ -65,7 +67,7 @@ def describe_homes(households: DataFrame, min_readings: int = SLOTS_PER_DAY) ->
     ]
     features = [*map(F.log1p, sizes), *map(F.sqrt, shares)]
     described = (
-        household_load(households)
+        step_values_by_day(plausible, ["value"], QUARTER_HOUR)
         .withColumn("jump", F.abs(load - F.lag(load).over(day)))
         .groupBy("id")
         .agg(F.array(*(F.coalesce(feature, F.lit(0.0)) for feature in features)).alias("features"))

@@ -10,12 +10,8 @@ from meterlens.functions.clock import local_hour
 from meterlens.functions.parsing import iso_to_epoch, recode_labels
 from meterlens.functions.units import percent, wh_to_watts
 from meterlens.operators.outliers import zero_entity_outliers
-from meterlens.operators.resample import (
-    expand_grid,
-    resample_entities,
-    step_values,
-    zero_filled_totals,
-)
+from meterlens.operators.resample import expand_grid, resample_entities, zero_filled_totals
+from meterlens.operators.steps import step_values
 
 
 def with_epoch_times(raw: DataFrame) -> DataFrame:

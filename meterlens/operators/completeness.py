@@ -116,10 +116,15 @@ def reporting_availability(
 def estimated_active_series(readings: DataFrame, key: str = "id", tz: str = TIME_ZONE) -> DataFrame:
     """``(period, n_readings, n_series)`` per local day, per month and for ``'all'``.
 
-    The readings are sketched once, by day; months and the whole are unions of those sketches.
+    Each day's series are sketched once; months and the whole are unions of those sketches.
     """
-    days = readings.groupBy(local_date("datetime", tz).alias("day")).agg(
-        F.count("*").alias("n_readings"), F.hll_sketch_agg(key, _SKETCH_BITS).alias("sketch")
+    days = (
+        daily_record_counts(readings, "datetime", key=key, tz=tz)
+        .groupBy(F.col("local_date").alias("day"))
+        .agg(
+            F.sum("n_records").alias("n_readings"),
+            F.hll_sketch_agg(key, _SKETCH_BITS).alias("sketch"),
+        )
     )
     periods = F.array(F.col("day").cast("string"), month_label(month_number("day")), F.lit("all"))
     return (

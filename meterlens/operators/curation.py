@@ -3,9 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlens.constants import COHORT_MONTHS, HOUSEHOLD_POWER_LIMIT_W, MINUTES_PER_DAY
+from meterlens.constants import (
+    COHORT_MONTHS,
+    HOUSEHOLD_POWER_LIMIT_W,
+    MINUTES_PER_DAY,
+    QUARTER_HOUR,
+)
+from meterlens.functions.clock import floor_to
 from meterlens.functions.parsing import normalize_id
 from meterlens.operators.joins import join_lookup, keep_members, membership
+from meterlens.operators.steps import step_values
 
 PUBLISHED_CUSTOMER_COLUMNS = (
     "customer_id",
@@ -89,23 +96,22 @@ def drop_short_series(
 def conflicting_instants(readings: DataFrame) -> DataFrame:
     """The instants at which a customer has different values, with how many and from how many files.
 
-    Extremes find the conflicts in one aggregation; distinct values are counted for those alone.
+    Extremes find the quarter-hours with different values; only their rows are looked at closely.
     """
-    instant = ["id", "datetime"]
-    conflicts = (
-        readings.groupBy(*instant)
-        .agg((F.min("value") < F.max("value")).alias("differs"))
-        .where("differs")
-        .select(*instant)
-    )
+    differ = step_values(readings, ["value"], QUARTER_HOUR, lambda kwh: F.min(kwh) < F.max(kwh))
+    suspects = differ.where("value").select("id", F.col("datetime").alias("slot"))
+    slotted = readings.withColumn("slot", floor_to("datetime", QUARTER_HOUR))
     return (
-        join_lookup(readings, conflicts, instant, "left_semi")
-        .groupBy(*instant)
+        join_lookup(slotted, suspects, ["id", "slot"], "left_semi")
+        .groupBy("id", "datetime", "value", "file_month")
+        .count()
+        .groupBy("id", "datetime")
         .agg(
-            F.count("*").alias("n_rows"),
+            F.sum("count").alias("n_rows"),
             F.count_distinct("value").alias("n_values"),
             F.min("value").alias("min_kwh"),
             F.max("value").alias("max_kwh"),
             F.count_distinct("file_month").alias("n_files"),
         )
+        .where(F.col("n_values") > 1)
     )

@@ -25,10 +25,10 @@ from meterlens.operators.resample import (
     common_range,
     expand_grid,
     resample_entities,
-    step_values,
     zero_filled_totals,
 )
 from meterlens.operators.selection import top_rows
+from meterlens.operators.steps import step_values
 from meterlens.session import run_together
 from meterlens.sources.scratch import checkpoint
 

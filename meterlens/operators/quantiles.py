@@ -26,12 +26,13 @@ class Distribution:
     counts: DataFrame
     measure: str
     by: tuple[str, ...]
-    max_rows: int
+    largest: int
+    """No group has more rows than this."""
 
     @classmethod
     def of(cls, readings: DataFrame, measure: str, by: Sequence[str] = ()) -> "Distribution":
         counts = checkpoint(readings.groupBy(*by, measure).agg(F.count("*").alias("n")))
-        return cls(counts, measure, tuple(by), counts.count())
+        return cls(counts, measure, tuple(by), _largest_group(counts, by))
 
     def positive(self) -> "Distribution":
         """The distribution of the values above zero."""
@@ -44,11 +45,10 @@ class Distribution:
         down to the values around the wanted ranks.
         """
         counts = self.counts.where(F.col(self.measure).isNotNull())
-        limit = group_rows(counts.sparkSession)
-        if self.max_rows > limit:
-            before = inf
-            while limit < (largest := self._largest_group(counts)) < before / 2:
-                counts, before = self._narrow(counts, probabilities, largest), largest
+        largest, before = self.largest, inf
+        while group_rows(counts.sparkSession) < largest < before / 2:
+            counts = self._narrow(counts, probabilities, largest)
+            largest, before = _largest_group(counts, self.by), largest
         wanted = _literal_array(probabilities, "double")
         exact = F.percentile(self.measure, wanted, F.col("n"))
         return counts.groupBy(*self.by).agg(exact.alias("quantiles"))
@@ -57,9 +57,6 @@ class Distribution:
         """``(*by, bound)``: one exact quantile per group."""
         return self.quantiles([q]).select(*self.by, F.col("quantiles")[0].alias("bound"))
 
-    def _largest_group(self, counts: DataFrame) -> int:
-        return counts.groupBy(*self.by).count().agg(F.max("count")).first()[0] or 0
-
     def _narrow(self, counts: DataFrame, probabilities: Sequence[float], largest: int) -> DataFrame:
         """Shrink the largest group to about the square root of its rows.
 
@@ -117,6 +114,10 @@ def estimated_curve(sketches: DataFrame, permilles: Sequence[int], by: Sequence[
     return _one_row_per_permille(found, permilles)
 
 
+def _largest_group(counts: DataFrame, by: Sequence[str]) -> int:
+    return counts.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
+
+
 def _one_row_per_permille(found: DataFrame, permilles: Sequence[int]) -> DataFrame:
     listed = F.posexplode(_literal_array(permilles, "int")).alias("position", "permille")
     return (

@@ -6,7 +6,7 @@ with ``n_steps`` above 1, so a year of silence costs some hundred rows instead o
 :func:`expand_grid` gives one row per step once nothing is left to shuffle.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,24 +15,12 @@ from meterlens.constants import DAY, QUARTER_HOUR, TIME_ZONE
 from meterlens.functions.clock import ceil_to, day_start, floor_to, local_date, whole_steps
 from meterlens.operators.joins import union_all
 from meterlens.operators.profiles import period_totals, pooled_profile
+from meterlens.operators.steps import Aggregate, step_values, step_values_by_day
 from meterlens.sources.scratch import checkpoint
 
-Aggregate = Callable[[str], Column]
 TimeRange = tuple[int, int]
 
 
-def step_values(
-    readings: DataFrame,
-    measures: Sequence[str],
-    step: int,
-    combine: Aggregate = F.avg,
-    key: str = "id",
-) -> DataFrame:
-    """``(key, datetime, *measures)``: one combined row per series and step that has readings."""
-    steps = readings.groupBy(key, floor_to("datetime", step).alias("datetime"))
-    return steps.agg(*(combine(name).alias(name) for name in measures))
-
-
 def resample_entities(
     readings: DataFrame,
     measures: Sequence[str],
@@ -55,18 +43,15 @@ def resample_entities(
         .where(midnight > F.col("first"))
         .select(key, F.explode(F.array(midnight - step, midnight)).alias("datetime"))
     )
-    read = step_values(readings, measures, step, combine, key).withColumn("read", F.lit(True))
-    steps = union_all([read, day_edges])
+    rows = union_all([readings.select(key, "datetime", *measures), day_edges])
 
-    # An edge sorts before a step that was read at the same time, and gives way to it.
-    day = Window.partitionBy(key, "local_date").orderBy("datetime", "read")
+    day = Window.partitionBy(key, "local_date").orderBy("datetime")
     n_empty = whole_steps(F.lead("datetime").over(day) - F.col("datetime"), step) - 1
     kinds = F.when(F.col("n_empty") > 0, F.lit([False, True])).otherwise(F.lit([False]))
     empty = F.col("empty")
     return (
-        steps.withColumn("local_date", local_date("datetime", tz))
-        .withColumn("n_empty", F.coalesce(n_empty, F.lit(0)))
-        .where(F.col("n_empty") >= 0)
+        step_values_by_day(rows, measures, step, combine, key, tz)
+        .withColumn("n_empty", n_empty)
         .withColumn("empty", F.explode(kinds))
         .select(
             key,

@@ -25,7 +25,7 @@ def sigma_clip(distribution: Distribution, deviations: float = 3.0) -> DataFrame
     counts = distribution.counts.select(*by, F.col(distribution.measure).alias("value"), "n")
     counts = counts.where(F.col("value").isNotNull())
     limit = group_rows(counts.sparkSession)
-    if distribution.max_rows <= limit:
+    if distribution.largest <= limit:
         return _clip_in_one_go(counts, by, deviations)
 
     large = Lookup.of(counts.groupBy(*by).count().where(F.col("count") > limit), by)

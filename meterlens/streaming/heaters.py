@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterlens.constants import QUARTER_HOUR
 from meterlens.functions import ColumnOrName
-from meterlens.functions.clock import floor_to, local_date
+from meterlens.functions.clock import local_date
 from meterlens.functions.units import kwh_to_watts, percent, watts_to_kw
 from meterlens.operators.gaps import gaps_between, recorded_stretches
 from meterlens.operators.heaters import (
@@ -19,6 +19,7 @@ from meterlens.operators.heaters import (
 )
 from meterlens.operators.intervals import with_previous_end
 from meterlens.operators.outliers import on_readings
+from meterlens.operators.steps import step_values
 from meterlens.streaming.base import MergingStream
 
 # Partitions beside the periods: intervals that belong to no single period, and the first and last
@@ -47,9 +48,10 @@ class QuarterHourStream(MergingStream):
 
     def merge(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
         figures = self.figures()
-        added = batch.withColumns({"slot_start": floor_to("datetime", QUARTER_HOUR), **figures})
-        merged = stored.union(added.select(*stored.columns)).groupBy("id", "slot_start")
-        return self._with_period(merged.agg(*(F.sum(name).alias(name) for name in figures)))
+        stored = stored.withColumnRenamed("slot_start", "datetime")
+        rows = stored.union(batch.withColumns(figures).select(*stored.columns))
+        slots = step_values(rows, list(figures), QUARTER_HOUR, F.sum)
+        return self._with_period(slots.withColumnRenamed("datetime", "slot_start"))
 
     def publish(self, periods: list[int] | None) -> None:
         self.reports.refresh(self._with_period(self.report(self.store.read(periods))))

@@ -9,13 +9,16 @@ import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from meterlens.operators.devices import connected_components
+from meterlens.functions.clock import floor_to
+from meterlens.operators.components import connected_components
 from meterlens.operators.gaps import gaps_between
 from meterlens.operators.intervals import BLOCK, merge_intervals
 from meterlens.operators.joins import Lookup
 from meterlens.operators.quantiles import Distribution
 from meterlens.operators.sigma_clipping import sigma_clip
+from meterlens.operators.steps import step_values, step_values_by_day
 from meterlens.plans import curation, households, quality
 from meterlens.plans.shared_sql import local
 from tests.support import assert_matches_sql, rows, run_sql
@@ -108,6 +111,15 @@ def test_intervals_merge_across_blocks(spark, records):
     assert rows(gaps_between(table)) == between
 
 
+@few_examples
+@given(st.lists(st.tuples(st.integers(-900, 900), st.none() | st.integers(-3, 3)), min_size=5))
+def test_packed_steps_equal_a_plain_grouping(spark, records):
+    readings = spark.createDataFrame(records, "datetime BIGINT, v INT").withColumn("id", F.lit(1))
+    plain = rows(readings.groupBy("id", floor_to("datetime", 60)).avg("v"))
+    assert rows(step_values(readings, ["v"], 60)) == plain
+    assert rows(step_values_by_day(readings, ["v"], 60, tz="+00:03").drop("local_date")) == plain
+
+
 def test_components_of_chains_a_hub_and_random_ties(spark, either_size):
     random = np.random.default_rng(5)
     edges = [
