@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -19,7 +20,7 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.buffer.pageSize": "1m",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("meterlens-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -47,6 +48,35 @@ def empty_data(spark, tmp_path_factory) -> str:
     return write_dataset(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def data_sets(sample_data, awkward_data, empty_data) -> dict[str, str]:
+    return {"sample": sample_data, "awkward": awkward_data, "empty": empty_data}
+
+
+@pytest.fixture(scope="session")
+def started_cases():
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield pool, {}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def overlapped(request, started_cases):
+    """Run a function on this case's parameters, and on those of the test's other cases meanwhile.
+
+    A case mostly waits for tiny Spark jobs. Each still passes or fails by its own result.
+    """
+    pool, started = started_cases
+
+    def result(function):
+        if request.node not in started:
+            cases = (case for case in request.session.items if case.function is request.function)
+            started.update({case: pool.submit(function, **case.callspec.params) for case in cases})
+        return started.pop(request.node).result()
+
+    return result
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Lower the size limits, so that small tables take the paths that are meant for huge ones."""

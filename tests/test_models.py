@@ -114,16 +114,15 @@ def table(spark, sample_data):
 
 
 @pytest.mark.parametrize("run", RUNS, ids=lambda run: run.__name__)
-def test_no_readings_give_no_rows(spark, empty_data, run):
-    assert run(spark, empty_data).count() == 0
+def test_no_readings_give_no_rows(spark, empty_data, overlapped, run):
+    assert overlapped(lambda run: run(spark, empty_data).count()) == 0
 
 
 @pytest.mark.parametrize("run", FIXED_COLUMNS, ids=lambda run: run.__name__)
-@pytest.mark.parametrize("data", ["sample_data", "awkward_data"])
-def test_every_due_row_gets_a_finite_estimate(spark, request, data, run):
-    data_dir = request.getfixturevalue(data)
-    result = run(spark, data_dir)
-    assert_matches_sql(result.drop(result.columns[-1]), FIXED_COLUMNS[run], data_dir)
+@pytest.mark.parametrize("data", ["sample", "awkward"])
+def test_every_due_row_gets_a_finite_estimate(spark, data_sets, overlapped, data, run):
+    result = overlapped(lambda data, run: run(spark, data_sets[data]))
+    assert_matches_sql(result.drop(result.columns[-1]), FIXED_COLUMNS[run], data_sets[data])
     found = result.toPandas()
     if "known_type" in found:
         others_with_type = found.known_type.count() - found.known_type.notna()

@@ -39,12 +39,17 @@ def stated_analyses() -> list:
 
 
 @pytest.mark.parametrize(("analysis", "statement"), stated_analyses())
-@pytest.mark.parametrize("data", ["sample_data", "awkward_data", "empty_data"])
-def test_analysis_matches_its_statement(spark, request, capsys, data, analysis, statement):
-    data_dir = request.getfixturevalue(data)
-    result = analysis(spark, data_dir)
-    assert not re.search("Cartesian|NestedLoop|BatchEvalPython", plan_of(result, capsys))
-    assert_matches_sql(result, statement, data_dir)
+@pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
+def test_analysis_matches_its_statement(
+    spark, data_sets, overlapped, capsys, data, analysis, statement
+):
+    def compare(data, analysis, statement):
+        result = analysis(spark, data_sets[data])
+        assert_matches_sql(result, statement, data_sets[data])
+        return result
+
+    plan = plan_of(overlapped(compare), capsys)
+    assert not re.search("Cartesian|NestedLoop|BatchEvalPython", plan)
 
 
 @pytest.mark.parametrize(

@@ -1,6 +1,7 @@
 """Streams give the batch answer whatever the order of arrival, the batch cuts and the stops."""
 
 import random
+from functools import partial
 from shutil import copytree, ignore_patterns
 
 import pytest
@@ -42,19 +43,14 @@ class Feed:
         return follow_dataset(kind or self.kind, self.spark, *paths, period=self.period)
 
 
-@pytest.mark.parametrize(
-    ("kind", "period"),
-    [(kind, "month") for kind in STREAMS]
-    + [(heaters.HeaterCycles, "day"), (heaters.TimerGaps, "day")],
-)
-def test_shuffled_arrivals_and_a_repeated_batch(spark, tmp_path, kind, period):
+def check_every_turn(spark, folder, kind, period):
     class StopsBeforeItsCheckpoint(kind):
         def process(self, batch, batch_id):
             super().process(batch, batch_id)
             raise Stopped
 
     tables, pick = awkward_tables(seed=2), random.Random(0)
-    feed = Feed(spark, kind, tmp_path, period)
+    feed = Feed(spark, kind, folder / f"{kind.__name__}-{period}", period)
     for name in kind.static_inputs:
         feed.deliver(name, tables[name])
     turns = {
@@ -69,6 +65,15 @@ def test_shuffled_arrivals_and_a_repeated_batch(spark, tmp_path, kind, period):
         assert_matches_sql(feed.catch_up(), STREAMS[kind], str(feed.data))
 
 
+@pytest.mark.parametrize(
+    ("kind", "period"),
+    [(kind, "month") for kind in STREAMS]
+    + [(heaters.HeaterCycles, "day"), (heaters.TimerGaps, "day")],
+)
+def test_shuffled_arrivals_and_a_repeated_batch(spark, tmp_path, overlapped, kind, period):
+    overlapped(partial(check_every_turn, spark, tmp_path))
+
+
 @pytest.mark.parametrize(
     ("step", "call"), [("_note", 1), ("_write", 1), ("_note", 2), ("_write", 2)]
 )
