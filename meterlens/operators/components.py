@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from meterlens.operators.joins import join_lookup
 from meterlens.session import group_rows
-from meterlens.sources.scratch import checkpoint
+from meterlens.sources.tables import scratch_table
 
 
 def connected_components(pairs: DataFrame) -> DataFrame:
@@ -25,7 +25,9 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     high, low = F.greatest(*pairs.columns), F.least(*pairs.columns)
     edges = pairs.where(high > low).select(high.alias("high"), low.alias("low"))
     while True:
-        edges = checkpoint(_contract_in_tasks(edges.distinct()))
+        # A checkpoint would pass on the size estimate, which the self-joins raise to the fourth
+        # power each time, until planning stalls on it. A written table has its true size.
+        edges = scratch_table(_contract_in_tasks(edges.distinct()), "edges")
         if _are_stars(edges):
             return edges.toDF("node", "root")
         edges = _small_star(_large_star(edges))

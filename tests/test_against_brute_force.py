@@ -1,6 +1,7 @@
 """The operators that split their work, against straightforward versions on random rows."""
 
 import math
+import re
 import statistics
 from itertools import pairwise
 
@@ -120,7 +121,7 @@ def test_packed_steps_equal_a_plain_grouping(spark, records):
     assert rows(step_values_by_day(readings, ["v"], 60, tz="+00:03").drop("local_date")) == plain
 
 
-def test_components_of_chains_a_hub_and_random_ties(spark, either_size):
+def test_components_of_chains_a_hub_and_random_ties(spark, either_size, capsys):
     random = np.random.default_rng(5)
     edges = [
         *pairwise(random.permutation(70).tolist()),
@@ -136,6 +137,8 @@ def test_components_of_chains_a_hub_and_random_ties(spark, either_size):
         root = {node: low if old == high else old for node, old in root.items()}
     found = connected_components(spark.createDataFrame(edges, "a BIGINT, b BIGINT"))
     assert rows(found) == sorted((node, low) for node, low in root.items() if node != low)
+    found.explain("cost")
+    assert re.search(r"sizeInBytes=[\d.]+ (B|KiB)", capsys.readouterr().out), "estimate inflated"
 
 
 def assert_near_rank(estimate: float, values: pd.Series, q: float) -> None:
