@@ -1,7 +1,7 @@
 """Curation, validation and analysis of smart-meter electricity data on Apache Spark.
 
 Readings are DataFrames in long form: a series key, a ``datetime`` in epoch seconds and one or more
-measures. The subpackages build on each other in this order:
+measures. The subpackages, from the bottom up:
 
 ``functions``  column expressions
 ``sources``    schemas, readers, writers and a restartable partitioned store

@@ -22,6 +22,7 @@ from meterlens.session import build_session
 from meterlens.streaming import heaters as heater_streams
 from meterlens.streaming import households as household_streams
 from meterlens.streaming.base import follow_dataset
+from meterlens.streaming.ingest import HouseholdIngest, ingest_csv_files
 
 JOBS = (
     household_store,
@@ -34,7 +35,7 @@ JOBS = (
 )
 ANALYSES = (quality, households, heaters, appliances, customers, learning)
 STREAMS = {
-    "household_ingest": household_streams.HouseholdIngest,
+    "household_ingest": HouseholdIngest,
     "daily_completeness": household_streams.DailyCompleteness,
     "slot_profile": household_streams.SlotProfile,
     "contract_alerts": household_streams.ContractAlerts,
@@ -80,6 +81,7 @@ def build_parser() -> argparse.ArgumentParser:
     streams = commands_of("stream", "keep a stored table current as files arrive")
     for name, stream in STREAMS.items():
         _add_command(streams, name, partial(follow_dataset, stream), stream.__doc__)
+    _add_command(streams, "csv_ingest", ingest_csv_files, ingest_csv_files.__doc__)
     return parser
 
 

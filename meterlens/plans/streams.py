@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlens.sources.scratch import scratch_folder
-from meterlens.streaming import heaters, households
+from meterlens.streaming import heaters, households, ingest
 from meterlens.streaming.base import StoredStream, follow_dataset
 
 
 def stream_household_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid readings of all CSV deliveries, without repeats."""
-    return _backfill(households.HouseholdIngest, spark, data_dir)
+    return _backfill(ingest.HouseholdIngest, spark, data_dir)
 
 
 def stream_daily_completeness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,17 +15,19 @@ def read_csv(
     schema: str | None = None,
     header: bool = True,
     free_text: bool = False,
+    line_end: str | None = None,
 ) -> DataFrame:
     """Read CSV files as one table. Unreadable fields and NaN become null.
 
     With a schema, fields are taken by position and a header is skipped whatever it says. Without
     one, names come from the header and types are inferred in an extra pass. ``free_text`` allows
     line breaks inside quotes, at the price that a file is no longer split among tasks.
+    ``line_end`` is detected unless it is given. A byte order mark that opens a file is no data.
     """
     reader = spark.read.options(**_DIALECT, header=header, multiLine=free_text)
     reader = reader.schema(schema) if schema else reader.option("inferSchema", True)
     # With a null marker that no field holds, a quoted empty field stays an empty string.
-    table = reader.csv(path, nullValue="\0")
+    table = reader.csv(path, nullValue="\0", lineSep=line_end)
     return table.withColumns(
         {name: F.nanvl(table[name], F.lit(None).cast(kind)) for name, kind in _fractions(table)}
     )
@@ -50,8 +52,8 @@ def write_csv(
             {name: F.bround(name, decimals).try_cast(fixed) for name, _ in _fractions(df)}
         )
     writer = df.write.mode("overwrite").options(**_DIALECT, partitionOverwriteMode="static")
-    writer.partitionBy(*partition_by).csv(path, header=header)
-    return read_csv(df.sparkSession, path, schema, header, has_text).select(*df.columns)
+    writer.partitionBy(*partition_by).csv(path, header=header, lineSep="\n")
+    return read_csv(df.sparkSession, path, schema, header, has_text, "\n").select(*df.columns)
 
 
 def rewrite_shards(

@@ -1,5 +1,7 @@
 """Folder listings and small bookkeeping files, on whichever file system a path names."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -54,6 +56,11 @@ class Location:
             raise OSError(f"could not create {self.path}")
 
 
+def escape_glob(path: str) -> str:
+    """A pattern that matches just this path, for readers that take every path as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def require_apart(spark: SparkSession, source: str, output: str) -> None:
     """Refuse an output folder in which a job's tables would take the place of its input."""
     if Location(spark, source).uri() == Location(spark, output).uri():

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from meterlens.operators.joins import join_lookup
 
 
-def read_lines(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
-    """The text files below a folder as ``(file_name, line_no, line_text)``, blank lines included.
+def read_lines(spark: SparkSession, source: str | list[str], pattern: str = "*.csv") -> DataFrame:
+    """Text files, or those below a folder, as ``(file_name, line_no, line_text)``, blanks too.
 
     Large files are split among tasks. A first scan counts the lines of each split, so the second
     can number them without shuffling any text.
     """
-    lines = spark.read.text(folder, pathGlobFilter=pattern, recursiveFileLookup=True).select(
+    lines = spark.read.text(source, pathGlobFilter=pattern, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("position"),

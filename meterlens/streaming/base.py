@@ -4,7 +4,7 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from meterlens.functions import ColumnOrName
 from meterlens.functions.clock import local_date, month_number
@@ -16,19 +16,24 @@ from meterlens.sources.tables import load_table, table_path
 MAX_FILES_PER_BATCH = 10_000
 
 
+def file_reader(spark: SparkSession, schema: str, max_files: int) -> DataStreamReader:
+    """A reader of arriving files that works a backlog off in committed steps of ``max_files``.
+
+    By default Spark would skip a file that is stamped a week older than the newest it has seen.
+    """
+    reader = spark.readStream.schema(schema)
+    return reader.options(maxFilesPerTrigger=max_files, maxFileAge="36500d")
+
+
 def read_arrivals(
     spark: SparkSession, path: str, name: str, max_files: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
-    """The Parquet files that arrive in a folder, or one such file, as a stream of the named table.
-
-    ``max_files`` bounds a micro-batch, so that a backlog is worked off in committed steps.
-    """
+    """The Parquet files that arrive in a folder, or one file, as a stream of the named table."""
     if Location(spark, path).is_file():
         # The file source accepts a single file only as the match of a pattern.
         folder, _, file_name = path.rpartition("/")
         path = f"{folder or '.'}/{{{file_name}}}"
-    reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", max_files)
-    return reader.parquet(path)
+    return file_reader(spark, TABLES[name], max_files).parquet(path)
 
 
 class StoredStream(ABC):

@@ -1,4 +1,4 @@
-"""Streams of household readings: ingestion, completeness, the load profile and alerts."""
+"""Streams of household readings: completeness, the load profile and alerts."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,50 +8,11 @@ from meterlens.functions.clock import local_date
 from meterlens.functions.slot_sets import SLOT_SET_COLUMNS, count_slots, single_slot
 from meterlens.functions.units import kwh_to_kw
 from meterlens.operators.customers import contracted_power, exceeds_contract
-from meterlens.operators.deliveries import parse_lines, rejected_lines
-from meterlens.operators.joins import Lookup, join_lookup
+from meterlens.operators.joins import Lookup
 from meterlens.operators.outliers import cap_filter
 from meterlens.operators.profiles import period_totals, slot_profile
-from meterlens.session import run_together
-from meterlens.sources.schemas import HOUSEHOLD_FILE
 from meterlens.sources.tables import table_path, write_parquet
-from meterlens.streaming.base import MergingStream, StoredStream
-
-
-class HouseholdIngest(StoredStream):
-    """Appends the valid readings of CSV deliveries that are not stored yet; quarantines bad lines.
-
-    A repeated batch finds its own readings stored and rewrites its own folder of rejects.
-    """
-
-    inputs = ("household_csv_lines",)
-    table = "readings"
-    schema = HOUSEHOLD_FILE
-
-    def select(self, lines: DataFrame) -> DataFrame:
-        return lines
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        quarantine = f"{table_path(self.output, 'rejected_lines')}/batch={batch_id}"
-        run_together(
-            self.spark,
-            lambda: write_parquet(rejected_lines(batch), quarantine),
-            lambda: self._append(parse_lines(batch)),
-        )
-
-    def result(self) -> DataFrame:
-        return self.store.read().drop("period")
-
-    def _append(self, parsed: DataFrame) -> None:
-        period = self.period_of(local_date("datetime")).alias("period")
-        new = parsed.select("datetime", "id", "value", period).distinct()
-        if self.store.partitions():
-            # Only stored rows at a delivered instant can be repeated, so no others are compared.
-            instant = ["datetime", "id"]
-            stored = self.store.read(self.touched_by(parsed))
-            rivals = join_lookup(stored, new.select(*instant).distinct(), instant, "left_semi")
-            new = new.subtract(rivals.select(*new.columns))
-        self.store.append(new)
+from meterlens.streaming.base import MergingStream
 
 
 class DailyCompleteness(MergingStream):

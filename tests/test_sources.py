@@ -16,12 +16,19 @@ from tests.support import csv_lines, rows
 
 def test_csv_keeps_every_value(spark, tmp_path):
     texts = [None, "", " ", " a ", 'say "b", twice', "c\nd", "e\\", "#f", "ñ", "NaN", '""']
+    texts += ["g\rh", "i\r\nj", "\tk\t", '"m', "n\x01"]
     records = [(text, 0.1 + 0.2, date(2019, 8, 1)) for text in texts] + [(None, None, None)]
     table = spark.createDataFrame(records, "text STRING, number DOUBLE, day DATE")
     for header in (True, False):
         assert rows(write_csv(table, str(tmp_path / "table.csv"), header)) == rows(table)
 
 
+@pytest.mark.parametrize(("header", "read_back"), [(True, "\ufeffa"), (False, "a")])
+def test_a_byte_order_mark_is_dropped_only_at_the_very_start(spark, tmp_path, header, read_back):
+    table = spark.createDataFrame([("\ufeffa",)], "text STRING")
+    assert rows(write_csv(table, str(tmp_path / "table.csv"), header)) == [(read_back,)]
+
+
 def test_csv_with_fixed_decimals(spark, tmp_path):
     table = spark.createDataFrame([(1, 1234.5), (2, 0.12345), (3, None)], "n INT, v DOUBLE")
     write_csv(table.coalesce(1), str(tmp_path / "table.csv"), decimals=3)

@@ -1,5 +1,6 @@
 """Streams give the batch answer whatever the order of arrival, the batch cuts and the stops."""
 
+import os
 import random
 from functools import partial
 from shutil import copytree, ignore_patterns
@@ -9,13 +10,13 @@ from pyspark.errors import StreamingQueryException
 
 from meterlens.plans import streams_sql
 from meterlens.sources.store import PartitionedStore
-from meterlens.streaming import heaters, households
+from meterlens.streaming import heaters, households, ingest
 from meterlens.streaming.base import follow_dataset
 from tests.awkward_data import awkward_tables
 from tests.support import T0, Stopped, assert_matches_sql, files_in, rows, stopped_at, write_table
 
 STREAMS = {
-    households.HouseholdIngest: streams_sql.STREAM_HOUSEHOLD_INGEST,
+    ingest.HouseholdIngest: streams_sql.STREAM_HOUSEHOLD_INGEST,
     households.DailyCompleteness: streams_sql.STREAM_DAILY_COMPLETENESS,
     households.SlotProfile: streams_sql.STREAM_SLOT_PROFILE,
     households.ContractAlerts: streams_sql.STREAM_CONTRACT_ALERTS,
@@ -130,8 +131,31 @@ def test_a_stream_keeps_the_layout_that_it_started_with(spark, tmp_path):
 
 
 def test_bad_lines_are_quarantined_with_their_file(spark, tmp_path):
-    feed = Feed(spark, households.HouseholdIngest, tmp_path)
+    feed = Feed(spark, ingest.HouseholdIngest, tmp_path)
     feed.deliver("household_csv_lines", [("a.csv", 1, "x"), ("a.csv", 2, ""), ("a.csv", 3, "1,2,")])
     assert rows(feed.catch_up()) == [(1, 2, None)]
     rejected = spark.read.parquet(str(feed.output / "rejected_lines.parquet"))
     assert rows(rejected, "file_name", "line_no", "line_text") == [("a.csv", 2, "")]
+
+
+def test_csv_files_are_ingested_as_they_arrive(spark, tmp_path):
+    deliveries, output = tmp_path / "deliveries", tmp_path / "output"
+    deliveries.mkdir()
+
+    def arrive(name: str, text: str):
+        (deliveries / name).write_text(text)
+        return rows(ingest.ingest_csv_files(spark, str(deliveries), str(output)))
+
+    assert arrive("a.csv", f"{T0},9,9\n{T0},1,0.5\nbad\n") == [(T0, 1, 0.5)]
+    assert arrive("b [2].csv", f"h\n{T0},01,0.50\n{T0},1,\n") == [(T0, 1, 0.5), (T0, 1, None)]
+    rejected = spark.read.parquet(str(output / "rejected_lines.parquet"))
+    assert rows(rejected, "file_name", "line_no", "line_text") == [("a.csv", 3, "bad")]
+
+
+def test_a_file_is_not_skipped_for_its_age(spark, tmp_path):
+    feed = Feed(spark, heaters.FleetLoad, tmp_path)
+    feed.deliver("timer_readings", [(T0, 1, 1000.0, 230.0)])
+    feed.catch_up()
+    feed.deliver("timer_readings", [(T0, 2, 1000.0, 230.0)])
+    os.utime(feed.data / "timer_readings.parquet" / "2.parquet", (T0, T0))
+    assert rows(feed.catch_up()) == [(T0, 2, 2, 2.0)]
