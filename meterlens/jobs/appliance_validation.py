@@ -18,13 +18,15 @@ from meterlens.sources.dataset import find_table
 from meterlens.sources.tables import scratch_table, write_tables
 
 
-def validate_appliances(spark: SparkSession, data_set: str, output: str) -> dict[str, DataFrame]:
+def validate_appliances(
+    spark: SparkSession, data_set: str, output: str, catalogue: str | None = None
+) -> dict[str, DataFrame]:
     """From raw plug readings to gap statistics, a clean minute series and energy per type.
 
-    ``data_set`` holds ``appliances`` and ``appliance_readings``. Text is parsed once, into Parquet,
-    and rows with unreadable times are set aside.
+    ``data_set`` holds ``appliance_readings`` and, unless ``catalogue`` names another folder,
+    ``appliances``. Text is parsed once, into Parquet, and rows with unreadable times are set aside.
     """
-    appliances = find_table(spark, data_set, "appliances")
+    appliances = find_table(spark, catalogue or data_set, "appliances")
     raw = find_table(spark, data_set, "appliance_readings")
     unreadable = F.col("datetime").isNull()
     parsed = with_epoch_times(raw.withColumn("text", F.col("datetime").cast("string")))

@@ -13,7 +13,7 @@ from meterlens.operators.heaters import (
     trim_heaters,
     trim_households,
 )
-from meterlens.operators.joins import labelled_union, overlap_counts, side_by_side
+from meterlens.operators.joins import labelled_union, overlap_counts, side_by_side, union_all
 from meterlens.operators.outliers import cleaning_audit
 from meterlens.operators.resample import expand_grid
 from meterlens.operators.statistics import table_extent
@@ -51,27 +51,44 @@ def validate_heaters(spark: SparkSession, data_set: str, output: str) -> dict[st
         lambda: scratch_table(find_table(spark, data_set, "heater_readings"), "heaters"),
         lambda: scratch_table(cohort.select("datetime", "id", "value"), "cohort"),
     )
-    loads = LoadComparison.of(heaters, households)
-    trimmed_households = trim_households(households)
-    grid, household_totals = run_together(
+    raw, cleaned = run_together(
         spark,
-        lambda: scratch_table(heater_grid(loads.trimmed_heaters), "heater-grid"),
-        lambda: checkpoint(loads.household_totals()),
+        lambda: _write_without_heater_bounds(heaters, households, output),
+        lambda: _write_with_heater_bounds(LoadComparison.of(heaters, households), output),
     )
-    tables = {
-        "overview": _overview({"heater": heaters, "household": households}),
-        "cleaning_audit": cleaning_audit("heater_readings", heaters, loads.trimmed_heaters).union(
-            cleaning_audit("heater_cohort", households, trimmed_households)
-        ),
-        "heater_minutes": _heater_minutes(grid),
-        "household_slots": expand_grid(
-            household_grid(trimmed_households).drop("local_date"), QUARTER_HOUR
-        ).withColumnRenamed("datetime", "slot_start"),
-        "daily_usage": daily_usage(grid),
-        "heater_share": heater_share(household_totals, loads.heater_totals()),
-        "raw_heater_share": heater_share(household_totals, loads.raw_heater_totals()),
-    }
-    return write_tables(tables, output)
+    return raw | cleaned
+
+
+def _write_without_heater_bounds(
+    heaters: DataFrame, households: DataFrame, output: str
+) -> dict[str, DataFrame]:
+    grid = household_grid(trim_households(households)).drop("local_date")
+    slots = expand_grid(grid, QUARTER_HOUR).withColumnRenamed("datetime", "slot_start")
+    overview = _overview({"heater": heaters, "household": households})
+    return write_tables({"overview": overview, "household_slots": slots}, output)
+
+
+def _write_with_heater_bounds(loads: LoadComparison, output: str) -> dict[str, DataFrame]:
+    def write_series() -> dict[str, DataFrame]:
+        grid = scratch_table(heater_grid(loads.trimmed_heaters), "heater-grid")
+        tables = {"heater_minutes": _heater_minutes(grid), "daily_usage": daily_usage(grid)}
+        return write_tables(tables, output)
+
+    def write_summaries() -> dict[str, DataFrame]:
+        household_totals = checkpoint(loads.household_totals())
+        audits = (
+            cleaning_audit("heater_readings", loads.heaters, loads.trimmed_heaters),
+            cleaning_audit("heater_cohort", loads.households, trim_households(loads.households)),
+        )
+        tables = {
+            "cleaning_audit": union_all(audits),
+            "heater_share": heater_share(household_totals, loads.heater_totals()),
+            "raw_heater_share": heater_share(household_totals, loads.raw_heater_totals()),
+        }
+        return write_tables(tables, output)
+
+    series, summaries = run_together(loads.heaters.sparkSession, write_series, write_summaries)
+    return series | summaries
 
 
 def _heater_minutes(grid: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ how much.
 """
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
@@ -64,17 +65,19 @@ def shape_components(shapes: DataFrame, k: int = 3) -> DataFrame:
 
     Each is turned so that its largest entry is positive. Too few distinct shapes give no rows.
     """
-    rows = []
+    loadings, shares = np.empty((0, _HOURS)), np.empty(0)
     if _has_more_distinct(shapes, k):
         model = PCA(k=k, inputCol="features", outputCol="scores").fit(_as_vectors(shapes))
-        components = zip(model.pc.toArray().T, model.explainedVariance.toArray().tolist())
-        for number, (loadings, share) in enumerate(components, start=1):
-            sign = np.sign(loadings[np.abs(loadings).round(10).argmax()])
-            rows += [
-                (number, hour, float(sign * entry), share) for hour, entry in enumerate(loadings)
-            ]
-    schema = "component INT, hour INT, loading DOUBLE, variance_share DOUBLE"
-    return shapes.sparkSession.createDataFrame(rows, schema)
+        loadings, shares = model.pc.toArray().T, model.explainedVariance.toArray()
+    largest = np.abs(loadings).round(10).argmax(axis=1, keepdims=True)
+    component, hour = np.indices(loadings.shape, np.int32).reshape(2, -1)
+    columns = {
+        "component": component + 1,
+        "hour": hour,
+        "loading": (loadings * np.sign(np.take_along_axis(loadings, largest, axis=1))).ravel(),
+        "variance_share": shares[component],
+    }
+    return shapes.sparkSession.createDataFrame(pa.table(columns))
 
 
 def _assign(shapes: DataFrame, k: int, seed: int) -> DataFrame:

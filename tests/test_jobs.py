@@ -266,3 +266,5 @@ def test_a_prepared_data_set_is_published_the_same_after_a_stop(spark, data_root
     households = load_table(spark, str(tmp_path), "household_readings")
     assert_matches_sql(households, "SELECT DISTINCT * FROM household_readings", raw)
     assert (tmp_path / "household_readings.parquet" / "file_month=201908").is_dir()
+    validated = validate_appliances(spark, str(tmp_path), str(tmp_path / "results"), catalogue=raw)
+    assert_matches_sql(validated["type_gaps"], appliances_sql.APPLIANCE_GAPS_BY_TYPE, raw)
