@@ -36,10 +36,13 @@ def train(readings: DataFrame, output: str, min_known: int = SLOTS_PER_DAY // 2)
     refillable = days.where(F.col("n_known") >= min_known)
     slots = _slots(join_lookup(refillable, _habits(_slots(days)), "id"))
 
-    # Quarter-hours with two, one and no seen neighbours lean on different features.
+    # There is a model for two seen neighbours and one for a single one. Readings without any are
+    # too rare to learn from, so inside a gap the nearby values and the habit weigh the same.
     by = ["n_neighbours"]
-    models = _RIDGE.solve(_RIDGE.products(_with_features(slots), by), by)
-    estimate = F.greatest(F.coalesce(_RIDGE.estimate(), "nearby"), F.lit(0.0))
+    examples = _with_features(slots).where(F.col("n_neighbours") > 0)
+    models = _RIDGE.solve(_RIDGE.products(examples, by), by)
+    inside_gap = (F.col("nearby") + F.col("habit")) / 2
+    estimate = F.greatest(F.coalesce(_RIDGE.estimate(), inside_gap), F.lit(0.0))
     unseen = join_lookup(_with_features(slots.where(F.col("seen").isNull())), models, by, "left")
     estimates = checkpoint(
         unseen.select("id", "slot_start", "actual_kwh", estimate.alias("estimate_kwh"), "mean_kwh")

@@ -307,6 +307,21 @@ def test_gap_fill_beats_the_mean_without_the_hidden_values(table, tmp_path):
     assert_same_estimates(estimates, again, ["id", "slot_start"], "estimate_kwh")
 
 
+def test_gap_fill_beats_the_mean_in_gaps_of_hours_too(table, tmp_path):
+    readings = table("household_readings").where("value <= 2.186")
+    removed = F.col("datetime") % (29 * 3600) < 4 * 3600
+    truth = readings.where(removed).groupBy("id", F.col("datetime").alias("slot_start"))
+    means = readings.where(~removed).groupBy("id").agg(F.avg("value").alias("mean_kwh"))
+    found = (
+        gap_fill.train(readings.where(~removed), str(tmp_path))
+        .join(truth.agg(F.avg("value").alias("true_kwh")), ["id", "slot_start"])
+        .join(means, "id")
+        .toPandas()
+    )
+    assert len(found) > 5000
+    assert error(found.estimate_kwh, found.true_kwh) <= 0.95 * error(found.mean_kwh, found.true_kwh)
+
+
 def test_planted_unusual_days_rank_first_and_are_named(spark):
     def habit(slot: int, day: int) -> float:
         return (0.5 if slot >= 64 else 0.05) * (1 + 0.02 * ((slot + 3 * day) % 5))
