@@ -9,7 +9,7 @@ from meterlens.constants import COMPLETE_DAY_RECORDS, MINUTES_PER_DAY, SLOTS_PER
 from meterlens.functions.clock import local_date, month_label, month_number
 from meterlens.functions.slot_sets import collect_slots, count_slots
 from meterlens.functions.units import percent
-from meterlens.operators.joins import join_lookup, union_all
+from meterlens.operators.joins import Lookup, union_all
 from meterlens.operators.statistics import bin_shares
 from meterlens.sources.scratch import checkpoint
 
@@ -65,12 +65,12 @@ def keep_complete_days(
     tz: str = TIME_ZONE,
 ) -> DataFrame:
     """The readings of complete days, with the day's count as ``records_of_day``."""
-    daily = daily_record_counts(readings, measure, key=key, tz=tz)
-    complete = daily.where(F.col("n_records") >= min_records)
+    n_rows = F.count("*").alias("n_rows")
+    daily = checkpoint(daily_record_counts(readings, measure, n_rows, key=key, tz=tz))
+    complete = daily.where(F.col("n_records") >= min_records).drop("n_rows")
     dated = readings.withColumn("local_date", local_date("datetime", tz))
-    return join_lookup(dated, complete, [key, "local_date"]).select(
-        *readings.columns, F.col("n_records").alias("records_of_day")
-    )
+    kept = Lookup.of(complete, [key, "local_date"]).join(dated, counts=daily)
+    return kept.select(*readings.columns, F.col("n_records").alias("records_of_day"))
 
 
 def yearly_coverage(
@@ -116,15 +116,12 @@ def reporting_availability(
 def estimated_active_series(readings: DataFrame, key: str = "id", tz: str = TIME_ZONE) -> DataFrame:
     """``(period, n_readings, n_series)`` per local day, per month and for ``'all'``.
 
-    Each day's series are sketched once; months and the whole are unions of those sketches.
+    Tasks sketch the days that they read, so only sketches are shuffled. Months and the whole are
+    unions of the days' sketches.
     """
-    days = (
-        daily_record_counts(readings, "datetime", key=key, tz=tz)
-        .groupBy(F.col("local_date").alias("day"))
-        .agg(
-            F.sum("n_records").alias("n_readings"),
-            F.hll_sketch_agg(key, _SKETCH_BITS).alias("sketch"),
-        )
+    days = readings.groupBy(local_date("datetime", tz).alias("day")).agg(
+        F.count("datetime").alias("n_readings"),
+        F.hll_sketch_agg(key, _SKETCH_BITS).alias("sketch"),
     )
     periods = F.array(F.col("day").cast("string"), month_label(month_number("day")), F.lit("all"))
     return (

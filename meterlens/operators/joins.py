@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import AtomicType, BinaryType, NumericType, StringType
 
 from meterlens.session import broadcast_bytes
 from meterlens.sources.scratch import checkpoint
@@ -14,6 +14,9 @@ from meterlens.sources.scratch import checkpoint
 # No key outside this many most frequent ones holds more than one in as many rows.
 HOT_KEYS = 10_000
 
+# A hot key is spread over one more task for every so many of its rows.
+_ROWS_PER_SALT = 250
+
 # The share of rows from which hot keys are recognised. It decides a row's route, never the result.
 _PROBE_FRACTION = 0.01
 
@@ -32,25 +35,25 @@ class Lookup:
         n_bytes = saved.agg(F.sum(_row_bytes(saved))).first()[0] or 0
         return cls(saved, [on] if isinstance(on, str) else list(on), n_bytes)
 
-    def join(self, rows: DataFrame, how: str = "inner", hot_keys: int = HOT_KEYS) -> DataFrame:
+    def join(
+        self,
+        rows: DataFrame,
+        how: str = "inner",
+        hot_keys: int = HOT_KEYS,
+        counts: DataFrame | None = None,
+    ) -> DataFrame:
         """Join ``rows`` to the table without sending all rows of a key to one task.
 
         ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A table that was measured to
-        be small is broadcast. Of a larger one, only the entries of the most frequent keys are:
-        their rows stay where they are, and the evenly spread rest is shuffled.
+        be small is broadcast, and a larger one goes through :func:`salted_join`. Without ``counts``
+        at hand, that costs a sampling scan of the rows' keys.
         """
         if self.n_bytes <= broadcast_bytes(rows.sparkSession):
             return rows.join(F.broadcast(self.table), self.on, how)
-
-        key = F.struct(*self.on)
-        probe = rows.select(*self.on).sample(_PROBE_FRACTION, seed=0)
-        frequent = probe.groupBy(*self.on).count().orderBy(F.desc("count")).limit(hot_keys)
-        hot = F.broadcast(checkpoint(frequent.select(key.alias("hot_key"))))
-        is_hot = key == F.col("hot_key")
-        hot_entries = F.broadcast(self.table.join(hot, is_hot, "left_semi"))
-        in_place = rows.join(hot, is_hot, "left_semi").join(hot_entries, self.on, how)
-        shuffled = rows.join(hot, is_hot, "left_anti").join(self.table, self.on, how)
-        return in_place.unionByName(shuffled)
+        if counts is None:
+            probe = rows.select(*self.on).sample(_PROBE_FRACTION, seed=0)
+            counts = probe.groupBy(*self.on).agg((F.count("*") / _PROBE_FRACTION).alias("n_rows"))
+        return salted_join(rows, self.table, self.on, counts, how, hot_keys)
 
 
 def join_lookup(
@@ -60,6 +63,37 @@ def join_lookup(
     return Lookup.of(table, on).join(rows, how)
 
 
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    counts: DataFrame,
+    how: str = "inner",
+    hot_keys: int = HOT_KEYS,
+) -> DataFrame:
+    """Shuffle and join two large sides once, with the rows of frequent keys spread over tasks.
+
+    ``counts`` has the key columns and ``n_rows``, about how many of ``rows`` hold the key. Only the
+    ``hot_keys`` most frequent keys are broadcast, and only their entries in ``table`` are copied.
+    """
+    key = F.struct(*on)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_salts = F.least(F.ceil(F.col("n_rows") / _ROWS_PER_SALT), F.lit(tasks)).cast("int")
+    frequent = counts.where(F.col("n_rows") > _ROWS_PER_SALT).orderBy(F.desc("n_rows"))
+    hot = checkpoint(frequent.limit(hot_keys).select(key.alias("_hot"), n_salts.alias("_salts")))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(F.broadcast(hot), key == F.col("_hot"), "left")
+        return marked.withColumn("_salt", salt).drop("_hot", "_salts")
+
+    # A retried task gives its rows the same salts, in whichever order it meets them.
+    numbers = [f"`{c.name}`" for c in rows.schema if isinstance(c.dataType, NumericType)]
+    salts = F.coalesce("_salts", F.lit(1))
+    spread = salted(rows, F.pmod(F.hash(F.spark_partition_id(), *numbers), salts))
+    copies = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(copies, [*on, "_salt"], how).drop("_salt")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Concatenate tables by column name, keeping repeats. Missing columns are null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
