@@ -40,15 +40,14 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
     call id links to nothing, and a null role or text is written as null.
     """
     rows = _placed(messages)
-    place, content = F.col("place"), F.col("text")
-    ordered = _in_dependency_order(F.col("tool_calls"), place)
-    calls = written(rows.select("conv_id", F.inline(ordered)), "calls")
+    place, content = _place(), F.col("text")
+    ordered = _in_dependency_order(F.col("tool_calls"))
+    calls = written(rows.select("conv_id", "turn", "tie", F.inline(ordered)), "calls")
     results = rows.where("id IS NOT NULL").drop("tool_calls")
     links = written(_links(calls, results), "links")
 
-    said = rows.where("id IS NULL").select(
-        "conv_id", "place", *_event("message", F.array(), content=content, role=F.col("role"))
-    )
+    message = _event("message", F.array(), content=content, role=F.col("role"))
+    said = rows.where("id IS NULL").select("conv_id", place.alias("place"), *message)
 
     call_place = F.col("call_place")
     is_linked = call_place.isNotNull() & (place == F.col("result_place"))
@@ -94,22 +93,26 @@ def _placed(messages: DataFrame) -> DataFrame:
     def optional(name: str, kind: str) -> Column:
         return (F.col(name) if name in messages.columns else F.lit(None)).cast(kind)
 
-    calls, answered = optional("tool_calls", CALLS), optional("tool_call_id", "string")
-    content = F.struct("role", "text", calls.alias("tool_calls"), answered.alias("id"))
-    place = F.struct(
-        F.col("turn").cast("bigint").alias("turn"),
-        F.xxhash64(F.to_json(content)).alias("tie"),
+    calls = optional("tool_calls", CALLS).alias("tool_calls")
+    content = ["role", "text", calls, optional("tool_call_id", "string").alias("id")]
+    return messages.select(
+        "conv_id",
+        F.col("turn").cast("bigint"),
+        F.xxhash64(F.to_json(F.struct(*content))).alias("tie"),
         F.lit(0).alias("step"),
+        *content,
     )
-    placed = messages.select("conv_id", place.alias("place"), content.alias("content"))
-    return placed.select("conv_id", "place", "content.*")
 
 
-def _in_dependency_order(calls: Column, message: Column) -> Column:
-    """A message's calls, each with its ``place`` and whether it ``is_stuck`` behind a cycle.
+def _place() -> Column:
+    return F.struct("turn", "tie", "step")
+
+
+def _in_dependency_order(calls: Column) -> Column:
+    """A message's calls, each with its ``step`` and whether it ``is_stuck`` behind a cycle.
 
     Kahn's algorithm: each pass takes, as listed, the calls that depend on none still waiting. Calls
-    that are never taken come last. Places have odd steps, which leaves room for the results.
+    that are never taken come last. Steps are odd, which leaves room for the results.
     """
 
     def take_ready(state: Column, _: Column) -> Column:
@@ -128,8 +131,7 @@ def _in_dependency_order(calls: Column, message: Column) -> Column:
     def listed(state: Column) -> Column:
         def stepped(at: Column, rank: Column) -> Column:
             call = F.coalesce(calls[at], F.from_json(F.lit("[{}]"), CALLS)[0])
-            place = message.withField("step", 2 * rank + 1)
-            return call.withField("place", place).withField("is_stuck", rank >= n_taken)
+            return call.withField("step", 2 * rank + 1).withField("is_stuck", rank >= n_taken)
 
         n_taken = F.size(state.taken)
         return F.transform(F.concat(state.taken, state.waiting), stepped)
@@ -148,7 +150,7 @@ def _links(calls: DataFrame, results: DataFrame) -> DataFrame:
 
     def firsts(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy(F.struct("conv_id", "id").alias("key")).agg(
-            F.min(F.when(F.col("id").isNotNull(), F.col("place"))).alias(f"{name}_place"),
+            F.min(F.when(F.col("id").isNotNull(), _place())).alias(f"{name}_place"),
             F.count("*").alias(f"n_{name}s"),
         )
 
@@ -164,10 +166,10 @@ def _with_links(rows: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _checked_calls(calls: DataFrame, links: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
-    place, call_place = F.col("place"), F.col("call_place")
-    needs = calls.select("conv_id", "place", F.explode("depends_on").alias("id"))
-    is_known = F.coalesce(call_place.dropFields("step") <= place.dropFields("step"), F.lit(False))
-    call = F.struct("conv_id", "place").alias("call")
+    place, call_place = _place(), F.col("call_place")
+    needs = calls.withColumn("id", F.explode("depends_on"))
+    is_known = F.coalesce(call_place.dropFields("step") <= F.struct("turn", "tie"), F.lit(False))
+    call = F.struct("conv_id", "turn", "tie", "step").alias("call")
     unmet = _with_links(needs, links).where(~is_known).select(call, F.lit(True).alias("is_unmet"))
     linked = _with_links(calls, links).select("*", call).join(unmet.distinct(), "call", "left")
 
@@ -194,7 +196,7 @@ def _checked_calls(calls: DataFrame, links: DataFrame, tools: Mapping[str, Mappi
         name=F.col("name"),
     )
     parsed = linked.withColumn("value", parse_strictly(F.col("arguments")))
-    return parsed.select("conv_id", "place", *event)
+    return parsed.select("conv_id", place.alias("place"), *event)
 
 
 def _event(kind: str, problems: Column, **members: Column) -> list[Column]:
