@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from meterlens.constants import SLOTS_PER_DAY, TIME_ZONE
 from meterlens.functions.clock import is_weekend, local_date, local_hour, whole_steps
-from meterlens.functions.slot_sets import collect_slots, count_slots
+from meterlens.functions.slot_sets import SLOT_SET_COLUMNS, collect_slots, count_slots
 from meterlens.functions.units import kwh_to_watts
+from meterlens.sources.scratch import checkpoint
 
 _PART_HOURS = 4
 _PARTS_PER_DAY = 24 // _PART_HOURS
@@ -22,6 +23,9 @@ _NOISE_W = 20
 # No habit is taken to be steadier than this relative spread, however few days it rests on.
 _MIN_SPREAD = 0.25
 
+# Nor is any meter taken to report more steadily than within this many quarter-hours a day.
+_MIN_SLOT_SPREAD = 12
+
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
 _MAD_TO_SIGMA = 1.4826
 
@@ -33,45 +37,45 @@ def unusual_days(
     min_slots: int = SLOTS_PER_DAY // 2,
     tz: str = TIME_ZONE,
 ) -> DataFrame:
-    """Score, rank and name each customer's days.
+    """Score, rank and name every date from each customer's first row to the last.
 
-    A day needs ``min_slots`` quarter-hours, and a customer ``min_days`` such days. Weekends and
-    working days get habits of their own where there are as many of them.
+    The limits only choose the days that teach a habit: those with ``min_slots`` quarter-hours, or
+    with as many as the customer usually has. A habit needs ``min_days`` of them. Weekends and
+    working days get their own where there are enough, and a shorter history gets that of the fleet.
 
-    ``score`` is the root mean square of the parts' distances from habit, in robust deviations, and
-    ``place`` its rank among the customer's days. ``finding`` is null for an ordinary day, and else
-    one of ``negative_readings``, ``no_consumption``, ``stuck_meter``, ``far_below_habit``,
-    ``far_above_habit`` and ``unusual_hours``.
+    ``score`` combines two distances from habit, in robust deviations: the root mean square over the
+    parts of the day that have values, and the lack of quarter-hours. ``place`` is its rank among
+    the customer's days. ``finding`` is null for an ordinary day, and else one of ``silent_day``,
+    ``only_null_values``, ``sparse_day``, ``negative_readings``, ``no_consumption``,
+    ``stuck_meter``, ``far_below_habit``, ``far_above_habit`` and ``unusual_hours``.
     """
-    customer = Window.partitionBy("id")
-    same_part = Window.partitionBy("id", "part")
-    same_kind = Window.partitionBy("id", "part", is_weekend("local_date"))
-    level = F.asinh(F.col("watts") / _NOISE_W)
-    usual = F.when(F.count(level).over(same_kind) >= min_days, F.median(level).over(same_kind))
-    deviation = level - F.col("usual")
-    spread = F.hypot(_MAD_TO_SIGMA * F.median(F.abs(deviation)).over(same_part), _MIN_SPREAD)
-
-    days = _day_parts(readings, tz).where(F.col("n_slots") >= min_slots)
+    customer, n_slots = Window.partitionBy("id"), F.col("n_slots")
+    heard, usual_slots = F.nullif(n_slots, F.lit(0)), F.col("usual_slots")
+    slot_spread = _MAD_TO_SIGMA * F.median(F.abs(heard - usual_slots)).over(customer)
+    lack = F.greatest(usual_slots - n_slots, F.lit(0))
+    days = checkpoint(
+        _with_silent_days(_day_parts(readings, tz))
+        .withColumn("usual_slots", F.coalesce(F.median(heard).over(customer), F.lit(SLOTS_PER_DAY)))
+        .withColumn("lack", lack / F.hypot(F.coalesce(slot_spread, F.lit(0)), _MIN_SLOT_SPREAD))
+        .withColumn("teaches", n_slots >= F.least(usual_slots, F.lit(min_slots)))
+    )
+    parts = days.select("*", F.posexplode_outer("parts").alias("part", "watts"))
     scored = (
-        days.withColumn("n_days", F.count("*").over(customer))
-        .where(F.col("n_days") >= min_days)
-        .select("*", F.posexplode("parts").alias("part", "watts"))
-        .where(F.col("watts").isNotNull())
-        .withColumn("usual", usual.otherwise(F.median(level).over(same_part)))
-        .withColumn("distance", deviation / spread)
-        .groupBy("id", "local_date", "n_slots", "lowest", "highest")
+        _with_distances(parts, min_days)
+        .groupBy("id", "local_date", "n_rows", "n_slots", "lowest", "highest", "lack")
         .agg(
             F.avg("watts").alias("mean_w"),
-            F.avg(F.sinh("usual") * _NOISE_W).alias("usual_w"),
-            F.sqrt(F.avg(F.col("distance") ** 2)).alias("score"),
+            F.avg(F.when(F.isnotnull("watts"), F.sinh("usual") * _NOISE_W)).alias("usual_w"),
+            F.coalesce(F.sqrt(F.avg(F.col("distance") ** 2)), F.lit(0.0)).alias("distance"),
         )
+        .withColumn("score", F.hypot("distance", "lack"))
     )
     return scored.select(
         "id",
         "local_date",
         F.row_number().over(customer.orderBy(F.desc("score"), "local_date")).alias("place"),
         "score",
-        _finding(threshold).alias("finding"),
+        _finding(threshold, min_slots).alias("finding"),
         "n_slots",
         "mean_w",
         "usual_w",
@@ -79,31 +83,75 @@ def unusual_days(
 
 
 def _day_parts(readings: DataFrame, tz: str) -> DataFrame:
-    """Per customer and day: its quarter-hours, its extremes, and the mean watts of each part."""
+    """Per customer and day with rows: quarter-hours with values, extremes and each part's watts."""
     value = F.col("value")
     parts = (F.avg(F.when(F.col("part") == part, value)) for part in range(_PARTS_PER_DAY))
     return (
-        readings.where(value.isNotNull())
-        .withColumn("part", whole_steps(local_hour("datetime", tz), _PART_HOURS))
+        readings.withColumn("part", whole_steps(local_hour("datetime", tz), _PART_HOURS))
         .groupBy("id", local_date("datetime", tz).alias("local_date"))
         .agg(
-            *collect_slots("datetime"),
+            *collect_slots(F.when(value.isNotNull(), F.col("datetime"))),
+            F.count("*").alias("n_rows"),
             F.min(value).alias("lowest"),
             F.max(value).alias("highest"),
             F.array(*map(kwh_to_watts, parts)).alias("parts"),
         )
-        .select("id", "local_date", count_slots().alias("n_slots"), "lowest", "highest", "parts")
+        .withColumn("n_slots", count_slots())
+        .drop(*SLOT_SET_COLUMNS)
+    )
+
+
+def _with_silent_days(days: DataFrame) -> DataFrame:
+    """Add the dates without rows that lie between a customer's days."""
+    following = F.lead("local_date").over(Window.partitionBy("id").orderBy("local_date"))
+    dates = F.sequence("local_date", F.coalesce(F.date_sub(following, 1), "local_date"))
+    is_own = F.col("date") == F.col("local_date")
+    figures = (F.when(is_own, F.col(name)).alias(name) for name in days.columns[2:])
+    return (
+        days.withColumn("dates", dates)
+        .withColumn("date", F.explode("dates"))
+        .select("id", F.col("date").alias("local_date"), *figures)
+        .fillna(0, ["n_rows", "n_slots"])
+    )
+
+
+def _with_distances(parts: DataFrame, min_days: int) -> DataFrame:
+    """Add each part's ``usual`` level and its ``distance`` from that."""
+    level = F.asinh(F.col("watts") / _NOISE_W)
+    taught = F.when(F.col("teaches"), level)
+    # Rounding bounds the distinct levels, and so the memory of the fleet's exact quartiles.
+    quartiles = (
+        F.percentile(F.when(F.col("part") == part, F.round(taught, 2)), [0.25, 0.5, 0.75])
+        for part in range(_PARTS_PER_DAY)
+    )
+    of_parts = (F.lit(found).cast("array<double>") for found in parts.agg(*quartiles).first())
+    fleet = F.get(F.array(*of_parts), "part")
+
+    same_part = Window.partitionBy("id", "part")
+    same_kind = Window.partitionBy("id", "part", is_weekend("local_date"))
+    has_habit, has_own_kind = (F.count(taught).over(w) >= min_days for w in (same_part, same_kind))
+    usual = (
+        F.when(has_own_kind, F.median(taught).over(same_kind))
+        .when(has_habit, F.median(taught).over(same_part))
+        .otherwise(fleet[1])
     )
+    own_deviation = F.median(F.abs(taught - F.col("usual"))).over(same_part)
+    deviation = F.when(has_habit, own_deviation).otherwise((fleet[2] - fleet[0]) / 2)
+    distance = (level - F.col("usual")) / F.hypot(_MAD_TO_SIGMA * deviation, _MIN_SPREAD)
+    return parts.repartition("id").withColumn("usual", usual).withColumn("distance", distance)
 
 
-def _finding(threshold: float) -> Column:
+def _finding(threshold: float, min_slots: int) -> Column:
     """Why a day stands out. A flat day does so at any score, unless the customer's are all flat."""
     lowest, highest, mean, usual = map(F.col, ("lowest", "highest", "mean_w", "usual_w"))
-    flat = lowest == highest
+    flat = F.when(F.col("n_slots") >= min_slots, lowest == highest)
     rarely_flat = F.avg(flat.cast("double")).over(Window.partitionBy("id")) < 0.5
     return (
         F.when(flat & rarely_flat & (highest > 0), "stuck_meter")
         .when(F.col("score") < threshold, None)
+        .when(F.col("n_rows") == 0, "silent_day")
+        .when(F.col("n_slots") == 0, "only_null_values")
+        .when(F.col("distance") < F.least("lack", F.lit(threshold)), "sparse_day")
         .when((lowest < 0) & (mean < usual), "negative_readings")
         .when(highest == 0, "no_consumption")
         .when(mean < usual / 1.5, "far_below_habit")
