@@ -1,9 +1,11 @@
 """CSV files. A path may name one file, a glob, or a folder of parts as Spark writes it."""
 
+import csv
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Quotes are doubled, as in RFC 4180, and spaces belong to the field.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -33,6 +35,22 @@ def read_csv(
     )
 
 
+def schema_by_header(spark: SparkSession, path: str, schema: str) -> str:
+    """The schema with its fields where the first file's header has them, and others as text.
+
+    It is unchanged unless the header, or the name of a partition folder, has every field.
+    """
+    types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
+    lines = spark.read.text(path)
+    first = lines.where("value <> ''").head()
+    header = next(csv.reader([first.value.lstrip("\ufeff")])) if first else []
+    names = [name.strip().lower() for name in header] + lines.columns[1:]
+    if any(names.count(name) != 1 for name in types):
+        return schema
+    fields = (f"`{n}` {types[n]}" if n in types else f"_{at} STRING" for at, n in enumerate(names))
+    return ", ".join(fields)
+
+
 def write_csv(
     df: DataFrame,
     path: str,

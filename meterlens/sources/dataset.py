@@ -1,28 +1,58 @@
-"""A data set's folder, in which each table is ``NAME.csv`` or ``NAME.parquet``."""
+"""A data set's folder, raw or published, in which a table is ``NAME.csv`` or ``NAME.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from meterlens.sources.csv_files import read_csv
+from meterlens.functions.parsing import iso_to_epoch
+from meterlens.sources.csv_files import read_csv, schema_by_header
 from meterlens.sources.filesystem import Location
-from meterlens.sources.schemas import TABLES
-from meterlens.sources.tables import table_path
+from meterlens.sources.schemas import EPOCH_PLUG_FILE, TABLES
+from meterlens.sources.tables import read_parquet, table_path
 
 # Tables with text that people typed, which may hold line breaks.
 _FREE_TEXT = ("customer_export", "customers", "appliances", "meter_links")
 
+# A published data set has these tables in place of the raw ones.
+_PUBLISHED_AS = {"customer_export": "customers"}
 
-def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read the named table from CSV with a header if ``path`` ends in ``.csv``, else from Parquet.
+# So many readable times tell in which form a plug file has them.
+_TIMES_TO_TELL = 1000
 
-    CSV fields are taken by position and get their declared types. Parquet keeps its own types.
-    """
-    if path.endswith(".csv"):
-        return read_csv(spark, path, TABLES[name], free_text=name in _FREE_TEXT)
-    return spark.read.parquet(path)
+
+def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read the named table of a data set, in whichever form and format it is there."""
+    for stored in filter(None, (name, _PUBLISHED_AS.get(name))):
+        for path in (f"{data_dir}/{stored}.csv", table_path(data_dir, stored)):
+            if Location(spark, path).exists():
+                return read_table(spark, path, stored)
+    raise FileNotFoundError(f"{data_dir} has neither {name}.csv nor {name}.parquet")
 
 
-def find_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read the named table of a data set, in whichever of the two formats it is there."""
-    csv_path = f"{folder}/{name}.csv"
-    is_csv = Location(spark, csv_path).exists()
-    return read_table(spark, csv_path if is_csv else table_path(folder, name), name)
+def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The declared columns of a table: from CSV if ``path`` ends in ``.csv``, else from Parquet.
+
+    CSV fields are found by their names in the header, or by position if it has other names. Plug
+    readings may have their times as UTC text or as epoch seconds, and keep them so.
+    """
+    if not path.endswith(".csv"):
+        return read_parquet(spark, path, name)
+
+    def read(schema: str) -> DataFrame:
+        fields = schema_by_header(spark, path, schema)
+        table = read_csv(spark, path, fields, free_text=name in _FREE_TEXT)
+        return table.select(StructType.fromDDL(schema).names)
+
+    table = read(TABLES[name])
+    if name == "appliance_readings" and _has_epoch_times(table, path):
+        return read(EPOCH_PLUG_FILE)
+    return table
+
+
+def _has_epoch_times(plugs: DataFrame, path: str) -> bool:
+    is_epoch = F.col("datetime").try_cast("bigint").isNotNull()
+    readable = plugs.where(is_epoch | iso_to_epoch("datetime").isNotNull())
+    forms = [row[0] for row in readable.select(is_epoch).take(_TIMES_TO_TELL)]
+    if not forms and not plugs.isEmpty():
+        raise ValueError(f"no time in {path} is UTC text or epoch seconds")
+    return 2 * sum(forms) > len(forms)

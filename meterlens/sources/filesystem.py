@@ -55,6 +55,16 @@ class Location:
         if not self.filesystem.rename(draft.hadoop_path, self.hadoop_path):
             raise OSError(f"could not create {self.path}")
 
+    def move_to(self, target: "Location") -> None:
+        """Rename this file or folder to a path that does not exist yet."""
+        self.filesystem.mkdirs(target.hadoop_path.getParent())
+        if target.exists() or not self.filesystem.rename(self.hadoop_path, target.hadoop_path):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
+    def delete(self) -> None:
+        """Remove this file or folder. Only for what the caller made itself in the same run."""
+        self.filesystem.delete(self.hadoop_path, True)
+
 
 def escape_glob(path: str) -> str:
     """A pattern that matches just this path, for readers that take every path as a pattern."""
@@ -70,3 +80,8 @@ def require_apart(spark: SparkSession, source: str, output: str) -> None:
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to ``path`` ran to its end."""
     return Location(spark, f"{path}/_SUCCESS").exists()
+
+
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Leave the mark that :func:`is_complete` looks for."""
+    Location(spark, f"{path}/_SUCCESS").create(b"")

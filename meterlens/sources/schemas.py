@@ -6,6 +6,9 @@ HOUSEHOLD_FILE = "datetime BIGINT, id BIGINT, value DOUBLE"
 # Power and voltage of a water heater, about once a minute.
 HEATER_FILE = "datetime BIGINT, id BIGINT, power DOUBLE, voltage DOUBLE"
 
+# Plug readings as they are published, with epoch seconds in place of the export's UTC text.
+EPOCH_PLUG_FILE = "datetime BIGINT, meter_id STRING, apower DOUBLE"
+
 RINGS = "ARRAY<ARRAY<STRUCT<x: DOUBLE, y: DOUBLE>>>"
 
 TABLES = {

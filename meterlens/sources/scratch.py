@@ -3,6 +3,8 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``.
 
     A temporary folder stands in for an unset one in local mode only, since executors on other
-    machines could not see it.
+    machines could not see it. It is removed when the application ends.
     """
     context, named = spark.sparkContext, spark.conf.get(CHECKPOINT_DIR, None)
     with _choosing_folder:
@@ -28,7 +30,9 @@ def shared_folder(spark: SparkSession) -> str:
         elif not current:
             if not context.master.startswith("local"):
                 raise ValueError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-            context.setCheckpointDir(tempfile.mkdtemp(prefix="meterlens-"))
+            stand_in = Location(spark, f"file://{tempfile.mkdtemp(prefix='meterlens-')}")
+            stand_in.filesystem.deleteOnExit(stand_in.hadoop_path)
+            context.setCheckpointDir(stand_in.path)
         return context.getCheckpointDir()
 
 
@@ -40,6 +44,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder.path
 
 
+@contextmanager
+def scratch_space(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new scratch folder that is removed as soon as the block ends."""
+    folder = scratch_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        Location(spark, folder).delete()
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, into the shared folder, and return it without its lineage."""
     shared_folder(df.sparkSession)

@@ -4,7 +4,7 @@ import json
 import uuid
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from meterlens.sources.filesystem import Location
 from meterlens.sources.tables import write_parquet
@@ -13,10 +13,13 @@ from meterlens.sources.tables import write_parquet
 class PartitionedStore:
     """Plain Parquet, partitioned by one integer column, with a single writer at a time.
 
-    A change is first written aside, then noted in a journal, and only then copied over its
-    partitions. Opening the store finishes a change that was noted and forgets one that was not, so
-    a stop at any point neither loses nor doubles rows. The first load has nothing to protect and is
-    written directly.
+    A change is written aside once, then noted in a journal, and only then renamed into place.
+    Opening the store finishes a change that was noted and forgets one that was not, so a stop at
+    any point neither loses nor doubles rows. The first load has nothing to protect and is written
+    directly.
+
+    A run deletes only the partitions and notes that it wrote itself. A partition from an earlier
+    run is kept below ``_replaced`` when a new one takes its place, where no reader looks.
 
     ``progress`` is a small JSON value that is committed together with each change. Jobs keep in it
     what they have merged so far.
@@ -31,6 +34,8 @@ class PartitionedStore:
         self.partition = partition
         self._root = Location(spark, path)
         self._journal = self._root / "_journal"
+        self._own_partitions: set[int] = set()
+        self._own_note: Location | None = None
         notes = [name for name in self._journal.names() if name.isdigit()]
         self._version = int(notes[-1]) if notes else 0
         self._state = json.loads((self._journal / notes[-1]).read_bytes()) if notes else {}
@@ -50,8 +55,8 @@ class PartitionedStore:
         """The rows of the given partitions, or of all. No other folder is listed."""
         stored = self.partitions()
         wanted = stored if partitions is None else stored & set(partitions)
-        folders = [self._folder(value) for value in sorted(wanted)]
-        reader = self._reader()
+        folders = [(self._root / self._name(value)).path for value in sorted(wanted)]
+        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
         return (reader.option("basePath", self.path) if folders else reader).parquet(*folders)
 
     def touched_by(self, rows: DataFrame) -> list[int]:
@@ -69,16 +74,22 @@ class PartitionedStore:
             self._note(progress=self.progress, loading=True)
             self.refresh(rows)
             self._note(progress=progress)
+            self._own_partitions = self.partitions()
             return
 
         replaced = on_disk if self._state.get("loading") else on_disk & set(partitions)
-        name = f"_staged/{uuid.uuid4().hex}"
-        staged = self._root / name
+        change = uuid.uuid4().hex
+        staged = self._root / f"_staged/{change}"
         write_parquet(rows, staged.path, [self.partition])
-        emptied = sorted(replaced - self._partitions_in(staged))
-        self._note(progress=progress, staged=name, emptied=emptied)
+        written = self._partitions_in(staged)
+        self._note(progress=progress, staged=change, emptied=sorted(replaced - written))
         self._publish()
-        staged.filesystem.delete(staged.hadoop_path, True)
+        self._own_partitions |= written
+        staged.delete()
+
+    def record(self, progress) -> None:
+        """Commit a new ``progress`` without changing a row."""
+        self._note(**{**self._state, "progress": progress})
 
     def refresh(self, rows: DataFrame) -> None:
         """Overwrite the partitions of ``rows`` directly; for rows that can be derived again."""
@@ -93,23 +104,30 @@ class PartitionedStore:
         writer.parquet(self.path, partitionBy=self.partition, compression="snappy")
 
     def _publish(self) -> None:
-        """Copy the noted change over its partitions. Doing so twice does no harm."""
-        staged = self._reader().parquet(f"{self.path}/{self._state['staged']}")
-        self._write(staged, "overwrite")
-        for value in self._state["emptied"]:
-            write_parquet(staged.drop(self.partition).limit(0), self._folder(value))
+        """Rename what is left of the noted change into place. Doing so twice does no harm."""
+        change = self._state["staged"]
+        staged = self._root / f"_staged/{change}"
+        waiting = self._partitions_in(staged)
+        for value in sorted(waiting | set(self._state["emptied"])):
+            name = self._name(value)
+            folder = self._root / name
+            if value in self._own_partitions:
+                folder.delete()
+            elif folder.exists():
+                folder.move_to(self._root / f"_replaced/{change}/{name}")
+            if value in waiting:
+                (staged / name).move_to(folder)
         self._note(progress=self.progress)
 
-    def _reader(self) -> DataFrameReader:
-        return self.spark.read.schema(self.schema) if self.schema else self.spark.read
-
     def _note(self, **state) -> None:
-        (self._journal / f"{self._version + 1:012d}").create(json.dumps(state).encode())
-        self._version += 1
-        self._state = state
-
-    def _folder(self, value: int) -> str:
-        return f"{self.path}/{self.partition}={value}"
+        note = self._journal / f"{self._version + 1:012d}"
+        note.create(json.dumps(state).encode())
+        if self._own_note:
+            self._own_note.delete()
+        self._own_note, self._version, self._state = note, self._version + 1, state
+
+    def _name(self, value: int) -> str:
+        return f"{self.partition}={value}"
 
     def _partitions_in(self, folder: Location) -> set[int]:
         prefix = f"{self.partition}="

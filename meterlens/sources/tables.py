@@ -4,11 +4,15 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterlens.session import run_together
 from meterlens.sources.schemas import TABLES
 from meterlens.sources.scratch import scratch_folder
 
+# Converted energy is in single precision, and published plug times are epoch seconds.
+_OWN_TYPES = ("household_readings", "appliance_readings")
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data set keeps the named table."""
@@ -16,20 +20,29 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read ``path`` with the declared schema of the named table, which spares a look at footers."""
-    return spark.read.schema(TABLES[name]).parquet(path)
-
-
-def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the named table of a data set."""
-    return read_parquet(spark, table_path(data_dir, name), name)
-
-
-def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Read the declared columns of the named table.
+
+    Most tables are read with their declared types, which spares a look at footers. Those that are
+    stored in more than one way keep the types of their files.
+    """
+    declared = spark.read.schema(TABLES[name]).parquet(path)
+    if name in _OWN_TYPES and declared.inputFiles():
+        stored = spark.read.parquet(path)
+        missing = [field for field in declared.schema if field.name not in stored.columns]
+        nulls = {field.name: F.lit(None).cast(field.dataType) for field in missing}
+        return stored.withColumns(nulls).select(declared.columns)
+    return declared
+
+
+def write_parquet(
+    df: DataFrame, path: str, partition_by: Sequence[str] = (), mark_complete: bool = True
+) -> DataFrame:
     """Write Snappy Parquet in place of an earlier output and return the table as written."""
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", mark_complete)
     writer.parquet(path, partitionBy=list(partition_by) or None, compression="snappy")
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+    written = df.sparkSession.read.schema(df.schema).parquet(path)
+    return written.select(*df.columns) if partition_by else written
 
 
 def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:

@@ -1,35 +1,77 @@
-"""Text files as numbered lines, for deliveries that are too dirty for the CSV reader."""
+"""Text files as numbered lines, for deliveries that are too dirty for the CSV reader.
 
-from pyspark.sql import DataFrame, SparkSession, Window
+Large files are split among tasks, so a scan knows a line's place only within its split. Numbers
+follow from the sizes of the splits before it, and no text is shuffled for them.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterlens.operators.joins import join_lookup
 
 
-def read_lines(spark: SparkSession, source: str | list[str], pattern: str = "*.csv") -> DataFrame:
-    """Text files, or those below a folder, as ``(file_name, line_no, line_text)``, blanks too.
+def scan_lines(spark: SparkSession, source: str | list[str], pattern: str = "*.csv") -> DataFrame:
+    """Text files, or those below a folder, as ``(file_name, line_text, origin)``, blanks too.
 
-    Large files are split among tasks. A first scan counts the lines of each split, so the second
-    can number them without shuffling any text.
+    ``origin`` has the file's ``path``, the offset of the ``split``, and a ``position`` that counts
+    on within the split.
     """
-    lines = spark.read.text(source, pathGlobFilter=pattern, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("path"),
+    path = F.col("_metadata.file_path")
+    origin = F.struct(
+        path.alias("path"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("position"),
+    )
+    return spark.read.text(source, pathGlobFilter=pattern, recursiveFileLookup=True).select(
+        _file_name(F.col("_metadata.file_name")).alias("file_name"),
         F.col("value").alias("line_text"),
+        origin.alias("origin"),
     )
-    # The path is a URI, in which a plus stands for itself and not for a space.
-    name = F.url_decode(F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B")))
+
+
+def scan_with_headers(spark: SparkSession, source: str, pattern: str = "*.csv") -> DataFrame:
+    """:func:`scan_lines` with ``opens_split`` and ``is_header``, which a single scan can tell.
+
+    It runs in a session of its own in which no task takes two splits, so that the first line of a
+    task is the first of a split.
+    """
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            session.conf.set(name, value)
+    split_size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    session.conf.set("spark.sql.files.openCostInBytes", split_size)
+    session.conf.unset("spark.sql.files.maxPartitionNum")
+    # A position holds the number of its task above the 33 bits that count the task's rows.
+    opens_split = F.col("origin.position") % 2**33 == 0
+    flags = {"opens_split": opens_split, "is_header": opens_split & (F.col("origin.split") == 0)}
+    return scan_lines(session, source, pattern).withColumns(flags)
+
+
+def number_lines(lines: DataFrame, scanned: DataFrame) -> DataFrame:
+    """Add ``line_no``, from 1 in each file, to some of the ``scanned`` lines."""
     lines_so_far = F.sum("n_lines").over(Window.partitionBy("path").orderBy("split"))
     splits = (
-        lines.groupBy("path", "split")
-        .agg(F.min("position").alias("first_position"), F.count("*").alias("n_lines"))
-        .withColumns({"file_name": name, "lines_before": lines_so_far - F.col("n_lines")})
+        scanned.groupBy("origin.path", "origin.split")
+        .agg(F.min("origin.position").alias("first_position"), F.count("*").alias("n_lines"))
+        .withColumn("lines_before", lines_so_far - F.col("n_lines"))
     )
-    within = F.col("position") - F.col("first_position") + 1
+    within = F.col("origin.position") - F.col("first_position") + 1
     line_no = F.when(within.between(1, F.col("n_lines")), F.col("lines_before") + within).otherwise(
         F.raise_error("the files were split differently in two scans; run the job again")
     )
-    return join_lookup(lines, splits, ["path", "split"], "left").select(
-        "file_name", line_no.alias("line_no"), "line_text"
-    )
+    located = lines.select("*", "origin.path", "origin.split")
+    numbered = join_lookup(located, splits, ["path", "split"], "left")
+    return numbered.select(*lines.columns, line_no.alias("line_no"))
+
+
+def read_lines(spark: SparkSession, source: str | list[str], pattern: str = "*.csv") -> DataFrame:
+    """``(file_name, line_no, line_text)`` of text files. Sizing the splits costs a first scan."""
+    lines = scan_lines(spark, source, pattern)
+    return number_lines(lines, lines).select("file_name", "line_no", "line_text")
+
+
+def _file_name(encoded: Column) -> Column:
+    """The name in a URI, in which a plus stands for itself and not for a space."""
+    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return F.when(encoded.contains("%"), decoded).otherwise(encoded)

@@ -2,5 +2,6 @@
 
 Meters report months late and none of their readings may be dropped, so no watermark can bound the
 state. It therefore lives in the stored tables themselves, partitioned by time, instead of in the
-executors' state stores. A micro-batch reads and rewrites only the partitions that it touches.
+executors' state stores. A micro-batch writes only a summary of its own readings, and those
+summaries are merged into the partitions that they touch now and then.
 """

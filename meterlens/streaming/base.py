@@ -8,13 +8,17 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from meterlens.functions import ColumnOrName
 from meterlens.functions.clock import local_date, month_number
+from meterlens.sources.dataset import load_table
 from meterlens.sources.filesystem import Location
 from meterlens.sources.schemas import TABLES
 from meterlens.sources.store import PartitionedStore
-from meterlens.sources.tables import load_table, table_path
+from meterlens.sources.tables import table_path, write_parquet
 
 MAX_FILES_PER_BATCH = 10_000
 
+# So many batches wait beside a table, at most, before they are merged into it.
+COMPACT_EVERY = 50
+
 
 def file_reader(spark: SparkSession, schema: str, max_files: int) -> DataStreamReader:
     """A reader of arriving files that works a backlog off in committed steps of ``max_files``.
@@ -40,7 +44,7 @@ class StoredStream(ABC):
     """A stream that keeps a table below ``output``, beside the checkpoint that belongs to it.
 
     The table is partitioned by ``period``: the local ``month`` (YYYYMM) or ``day`` (YYYYMMDD).
-    Days suit a large fleet with frequent batches, since a batch rewrites the periods it touches.
+    Days suit a large fleet with frequent batches, since merging rewrites the periods touched.
     """
 
     inputs: tuple[str, ...]
@@ -99,13 +103,31 @@ class StoredStream(ABC):
 
 
 class MergingStream(StoredStream):
-    """A stream whose batches are merged with the stored rows of the periods that they touch.
+    """A stream whose batches are summaries that merge with the stored rows, in any order.
+
+    A batch writes only its own summary, into one of the numbered folders below ``pending``, and so
+    costs what it brings however large the table is. :meth:`current` merges those on reading. Every
+    ``compact_every`` batches they are merged into the periods that they touch, and their folders
+    are used anew. With 1, the table's plain Parquet files are always current.
 
-    A batch's number is committed with its merge, by which a repeated batch is recognised.
+    A batch's number is committed together with either step, by which a repeated batch is
+    recognised.
     """
 
+    compact_every = COMPACT_EVERY
+
+    def __init__(
+        self, spark: SparkSession, output: str, *, compact_every: int | None = None, **options
+    ):
+        super().__init__(spark, output, **options)
+        self.compact_every = compact_every or self.compact_every
+
     @abstractmethod
-    def merge(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
+    def summarise(self, batch: DataFrame) -> DataFrame:
+        """All that the table needs to know of some readings."""
+
+    @abstractmethod
+    def merge(self, stored: DataFrame, summaries: DataFrame) -> DataFrame:
         """The new content of the affected partitions, each row with its partition as ``period``."""
 
     def affected(self, periods: list[int]) -> list[int]:
@@ -115,17 +137,45 @@ class MergingStream(StoredStream):
     def publish(self, periods: list[int] | None) -> None:
         """Refresh what is derived from the given periods of the table, or from all of it."""
 
+    def current(self) -> DataFrame:
+        """The table with every committed batch. Periods that none touched are read as they are."""
+        done = self.store.progress
+        if not done or not done.get("n_pending"):
+            return self.store.read()
+        merged = self.merge(self.store.read(done["periods"]).drop("period"), self._pending())
+        return self.store.read(self.store.partitions() - set(done["periods"])).unionByName(merged)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         query = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         done = self.store.progress
         if done and (query != done["query"] or batch_id < done["batch"]):
             raise RuntimeError(f"the checkpoint in {self.output} does not fit the table beside it")
         if done is None or batch_id > done["batch"]:
-            periods = self.affected(self.touched_by(batch)) if done else None
-            merged = self.merge(self.store.read(periods).drop("period"), batch)
-            progress = {"query": query, "batch": batch_id, "periods": periods}
-            self.store.replace(merged, periods or (), progress)
-        self.publish(self.store.progress["periods"])
+            self._commit(batch, {"query": query, "batch": batch_id})
+        if not self.store.progress.get("n_pending"):
+            self.publish(self.store.progress["periods"])
+
+    def _commit(self, batch: DataFrame, progress: dict) -> None:
+        done, summaries, periods = self.store.progress, self.summarise(batch), None
+        if done:
+            n_pending = done.get("n_pending", 0)
+            waiting = done["periods"] if n_pending else []
+            periods = sorted({*waiting, *self.affected(self.touched_by(batch))})
+            if n_pending + 1 < self.compact_every:
+                write_parquet(summaries, self._pending_folder(n_pending))
+                self.store.record(progress | {"periods": periods, "n_pending": n_pending + 1})
+                return
+            if n_pending:
+                summaries = summaries.unionByName(self._pending())
+        merged = self.merge(self.store.read(periods).drop("period"), summaries)
+        self.store.replace(merged, periods or (), progress | {"periods": periods})
+
+    def _pending(self) -> DataFrame:
+        folders = map(self._pending_folder, range(self.store.progress["n_pending"]))
+        return self.spark.read.parquet(*folders)
+
+    def _pending_folder(self, number: int) -> str:
+        return f"{self.output}/pending/{number}"
 
 
 def follow_dataset(
@@ -136,13 +186,15 @@ def follow_dataset(
     every: str | None = None,
     period: str = "month",
     max_files: int = MAX_FILES_PER_BATCH,
+    compact_every: int | None = None,
 ) -> DataFrame:
     """Run a stream on the files that arrive in a data set's tables, and return its result.
 
     Without an interval such as ``'5 minutes'`` it ends once it has caught up.
     """
     static = (load_table(spark, data_set, name) for name in kind.static_inputs)
-    stream = kind(spark, output, *static, period=period)
+    merging = {"compact_every": compact_every} if issubclass(kind, MergingStream) else {}
+    stream = kind(spark, output, *static, period=period, **merging)
     arrivals = (
         read_arrivals(spark, table_path(data_set, name), name, max_files) for name in kind.inputs
     )

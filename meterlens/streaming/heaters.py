@@ -29,7 +29,10 @@ SERIES_ENDS = 1
 
 
 class QuarterHourStream(MergingStream):
-    """Keeps additive figures per series and quarter-hour, and a report table derived from them."""
+    """Keeps additive figures per series and quarter-hour, and a report derived from them.
+
+    The report is also kept as a table, which is refreshed whenever the figures are compacted.
+    """
 
     report_table: str
     report_schema: str
@@ -46,18 +49,22 @@ class QuarterHourStream(MergingStream):
     def report(self, slots: DataFrame) -> DataFrame:
         """The report's rows for the given figures, each with its ``slot_start``."""
 
-    def merge(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
-        figures = self.figures()
-        stored = stored.withColumnRenamed("slot_start", "datetime")
-        rows = stored.union(batch.withColumns(figures).select(*stored.columns))
-        slots = step_values(rows, list(figures), QUARTER_HOUR, F.sum)
-        return self._with_period(slots.withColumnRenamed("datetime", "slot_start"))
+    def summarise(self, batch: DataFrame) -> DataFrame:
+        return self._add_up(batch.withColumns(self.figures()))
+
+    def merge(self, stored: DataFrame, summaries: DataFrame) -> DataFrame:
+        rows = stored.unionByName(summaries).withColumnRenamed("slot_start", "datetime")
+        return self._with_period(self._add_up(rows))
 
     def publish(self, periods: list[int] | None) -> None:
         self.reports.refresh(self._with_period(self.report(self.store.read(periods))))
 
     def result(self) -> DataFrame:
-        return self.reports.read().drop("period")
+        return self.report(self.current())
+
+    def _add_up(self, rows: DataFrame) -> DataFrame:
+        slots = step_values(rows, list(self.figures()), QUARTER_HOUR, F.sum)
+        return slots.withColumnRenamed("datetime", "slot_start")
 
     def _with_period(self, slots: DataFrame) -> DataFrame:
         return slots.withColumn("period", self.period_of(local_date("slot_start")))
@@ -133,13 +140,16 @@ class HeaterCycles(MergingStream):
     def affected(self, periods: list[int]) -> list[int]:
         return [ACROSS_PERIODS, *periods]
 
-    def merge(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
-        cycles = heating_cycles(stored.unionByName(heating_bursts(batch)))
+    def summarise(self, batch: DataFrame) -> DataFrame:
+        return heating_bursts(batch)
+
+    def merge(self, stored: DataFrame, summaries: DataFrame) -> DataFrame:
+        cycles = heating_cycles(stored.unionByName(summaries))
         reach = (F.col("first") - CYCLE_TOLERANCE, F.col("last") + CYCLE_TOLERANCE)
         return cycles.withColumn("period", _partition_of(self, *reach))
 
     def result(self) -> DataFrame:
-        return describe_cycles(self.store.read())
+        return describe_cycles(self.current())
 
 
 class TimerGaps(MergingStream):
@@ -159,13 +169,16 @@ class TimerGaps(MergingStream):
     def affected(self, periods: list[int]) -> list[int]:
         return [ACROSS_PERIODS, SERIES_ENDS, *periods]
 
-    def merge(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
+    def summarise(self, batch: DataFrame) -> DataFrame:
+        return recorded_stretches(batch)
+
+    def merge(self, stored: DataFrame, summaries: DataFrame) -> DataFrame:
         silences = stored.withColumnsRenamed({"gap_start": "first", "gap_end": "last"})
         recorded = (
             with_previous_end(silences)
             .select("id", F.col("previous_end").alias("first"), F.col("first").alias("last"))
             .dropna()
-            .unionByName(recorded_stretches(batch))
+            .unionByName(summaries)
         )
         ends = (
             recorded.groupBy("id")
@@ -179,7 +192,7 @@ class TimerGaps(MergingStream):
         return gaps.unionByName(ends, allowMissingColumns=True)
 
     def result(self) -> DataFrame:
-        return self.store.read(self.store.partitions() - {SERIES_ENDS}).drop("period")
+        return self.current().where(F.col("period") != SERIES_ENDS).drop("period")
 
 
 def _partition_of(stream: MergingStream, start: ColumnOrName, end: ColumnOrName) -> Column:

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from meterlens.constants import COMPLETE_DAY_RECORDS, HOUSEHOLD_CAP_KWH
 from meterlens.functions.clock import local_date
-from meterlens.functions.slot_sets import SLOT_SET_COLUMNS, count_slots, single_slot
+from meterlens.functions.slot_sets import SLOT_SET_COLUMNS, collect_slots, count_slots
 from meterlens.functions.units import kwh_to_kw
+from meterlens.operators.completeness import daily_record_counts
 from meterlens.operators.customers import contracted_power, exceeds_contract
 from meterlens.operators.joins import Lookup
 from meterlens.operators.outliers import cap_filter
@@ -25,12 +26,12 @@ class DailyCompleteness(MergingStream):
     def select(self, readings: DataFrame) -> DataFrame:
         return cap_filter(readings, "value", HOUSEHOLD_CAP_KWH).select("id", "datetime")
 
-    def merge(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
-        added = batch.withColumns(
-            {"local_date": local_date("datetime"), "n_records": F.lit(1), **single_slot("datetime")}
-        )
+    def summarise(self, batch: DataFrame) -> DataFrame:
+        return daily_record_counts(batch, "datetime", *collect_slots("datetime"))
+
+    def merge(self, stored: DataFrame, summaries: DataFrame) -> DataFrame:
         return (
-            stored.unionByName(added.drop("datetime"))
+            stored.unionByName(summaries)
             .groupBy("id", "local_date")
             .agg(
                 F.sum("n_records").alias("n_records"),
@@ -41,7 +42,7 @@ class DailyCompleteness(MergingStream):
 
     def result(self) -> DataFrame:
         complete = (F.col("n_records") >= COMPLETE_DAY_RECORDS).alias("complete")
-        return self.store.read().select(
+        return self.current().select(
             "id", "local_date", "n_records", count_slots().alias("n_slots"), complete
         )
 
@@ -53,12 +54,18 @@ class SlotProfile(MergingStream):
     table = "slot_totals"
     schema = "datetime BIGINT, total DOUBLE, n BIGINT"
 
+    # The calendar bounds this table, so every batch can afford to rewrite its periods.
+    compact_every = 1
+
     def select(self, readings: DataFrame) -> DataFrame:
         return cap_filter(readings, "value", HOUSEHOLD_CAP_KWH).select("datetime", "value")
 
-    def merge(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
+    def summarise(self, batch: DataFrame) -> DataFrame:
+        return period_totals(batch, "value")
+
+    def merge(self, stored: DataFrame, summaries: DataFrame) -> DataFrame:
         return (
-            stored.unionByName(period_totals(batch, "value"))
+            stored.unionByName(summaries)
             .groupBy("datetime")
             .agg(
                 F.sum("total").alias("total"),
@@ -71,7 +78,7 @@ class SlotProfile(MergingStream):
         write_parquet(self.result(), table_path(self.output, "slot_profile"))
 
     def result(self) -> DataFrame:
-        return slot_profile(self.store.read()).select(
+        return slot_profile(self.current()).select(
             "slot", "n_days", F.col("n").alias("n_readings"), F.col("mean").alias("mean_kwh")
         )
 
@@ -94,8 +101,8 @@ class ContractAlerts(MergingStream):
     def select(self, readings: DataFrame) -> DataFrame:
         return readings.select("id", "datetime", "value")
 
-    def merge(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
-        alerts = (
+    def summarise(self, batch: DataFrame) -> DataFrame:
+        return (
             self.contracts.join(batch)
             .where(exceeds_contract())
             .groupBy("id", local_date("datetime").alias("local_date"), "contract_w")
@@ -104,8 +111,10 @@ class ContractAlerts(MergingStream):
                 kwh_to_kw(F.max("value")).alias("peak_kw"),
             )
         )
+
+    def merge(self, stored: DataFrame, summaries: DataFrame) -> DataFrame:
         return (
-            stored.unionByName(alerts)
+            stored.unionByName(summaries)
             .groupBy("id", "local_date")
             .agg(
                 F.max("contract_w").alias("contract_w"),
@@ -116,7 +125,7 @@ class ContractAlerts(MergingStream):
         )
 
     def result(self) -> DataFrame:
-        return self.store.read().select(
+        return self.current().select(
             "id",
             "local_date",
             "contract_w",

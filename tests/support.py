@@ -2,6 +2,9 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
@@ -11,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -58,6 +61,41 @@ def files_in(folder: Path) -> Counter:
     return Counter((str(part), part.stat().st_mtime_ns) for part in folder.rglob("part-*"))
 
 
+@dataclass
+class Work:
+    """The nodes of the plans that Spark ran, and the rows that they wrote to files."""
+
+    nodes: list[str] = field(default_factory=list)
+    rows_written: int = 0
+
+    def scans_of(self, pattern: str) -> int:
+        """How many scans read a path with this ending."""
+        return sum(bool(re.search(rf"Location: .*{pattern}\]", node)) for node in self.nodes)
+
+
+@contextmanager
+def recorded_work(spark: SparkSession) -> Iterator[Work]:
+    """Record, from the session's own history of queries, the work that is done in the block."""
+    history, work = spark._jsparkSession.sharedState().statusStore(), Work()
+    as_java = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def latest_query() -> int:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        last = as_java(history.executionsList(max(history.executionsCount() - 1, 0), 1))
+        return last[0].executionId() if last else -1
+
+    before = latest_query()
+    yield work
+    for query in range(before + 1, latest_query() + 1):
+        figures = history.executionMetrics(query).toString()
+        values = dict(re.findall(r"(\d+) -> ([\d,]*\d)", figures))
+        for node in as_java(history.planGraph(query).allNodes()):
+            work.nodes.append(node.desc())
+            if "InsertInto" in node.name():
+                metrics = {m.name(): str(m.accumulatorId()) for m in as_java(node.metrics())}
+                work.rows_written += int(values[metrics["number of output rows"]].replace(",", ""))
+
+
 class Stopped(Exception):
     """Stands for a lost machine."""
 
@@ -100,8 +138,8 @@ def assert_matches_sql(df: DataFrame, statement: str, data_dir: str) -> None:
             assert found.cast(wanted.type).equals(wanted), f"values differ in {name}"
 
 
-def _kind(field: pa.Field) -> str:
-    return re.sub(r"tz=[^\]]*", "tz", str(field.type))
+def _kind(declared: pa.Field) -> str:
+    return re.sub(r"tz=[^\]]*", "tz", str(declared.type))
 
 
 def _in_order(table: pa.Table) -> pa.Table:

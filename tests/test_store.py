@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from meterlens.sources.filesystem import Location
 from meterlens.sources.store import PartitionedStore
-from tests.support import Stopped, files_in, rows, stopped_at
+from tests.support import Stopped, files_in, recorded_work, rows, stopped_at
 
 SCHEMA = "n INT, month INT"
 BEFORE = [(1, 1), (2, 2), (3, 3)]
@@ -37,12 +38,16 @@ def test_a_change_rewrites_its_partitions_only_and_leaves_plain_parquet(spark, t
 
 
 @pytest.mark.parametrize(
-    ("step", "call", "state_on_opening"),
-    [("_note", 1, BEFORE), ("_write", 1, AFTER), ("_note", 2, AFTER)],
+    ("stop", "state_on_opening"),
+    [
+        ((PartitionedStore, "_note", 1), BEFORE),
+        *(((Location, "move_to", call), AFTER) for call in (1, 2, 3, 4)),
+        ((PartitionedStore, "_note", 2), AFTER),
+    ],
 )
-def test_a_stopped_change_counts_once_or_not_at_all(spark, tmp_path, step, call, state_on_opening):
+def test_a_stopped_change_counts_once_or_not_at_all(spark, tmp_path, stop, state_on_opening):
     load(spark, tmp_path)
-    with stopped_at(PartitionedStore, step, call), pytest.raises(Stopped):
+    with stopped_at(*stop), pytest.raises(Stopped):
         change(spark, tmp_path)
     assert rows(PartitionedStore(spark, str(tmp_path), SCHEMA).read()) == state_on_opening
     assert rows(change(spark, tmp_path).read()) == AFTER
@@ -50,7 +55,7 @@ def test_a_stopped_change_counts_once_or_not_at_all(spark, tmp_path, step, call,
 
 def test_a_partition_lost_in_the_middle_of_a_change_comes_back(spark, tmp_path):
     load(spark, tmp_path)
-    with stopped_at(PartitionedStore, "_write"), pytest.raises(Stopped):
+    with stopped_at(PartitionedStore, "_publish"), pytest.raises(Stopped):
         change(spark, tmp_path)
     for part in (tmp_path / "month=1").glob("part-*"):
         part.write_bytes(b"")
@@ -62,3 +67,23 @@ def test_what_a_stopped_first_load_left_does_not_count(spark, tmp_path):
         load(spark, tmp_path)
     assert files_in(tmp_path / "month=3")
     assert rows(load(spark, tmp_path, BEFORE[:2]).read()) == BEFORE[:2]
+
+
+def test_a_change_is_written_once_and_keeps_what_an_earlier_run_wrote(spark, tmp_path):
+    load(spark, tmp_path)
+    with recorded_work(spark) as work:
+        change(spark, tmp_path)
+    assert work.rows_written == 2
+    (kept,) = (tmp_path / "_replaced").iterdir()
+    assert rows(spark.read.parquet(str(kept))) == BEFORE[:2]
+
+
+def test_a_long_run_leaves_one_note_and_no_copies(spark, tmp_path):
+    store = load(spark, tmp_path)
+    for turn in range(3):
+        store.replace(store.read([1]).withColumn("n", F.col("n") + 1), progress=turn)
+        store.record(-turn)
+    assert rows(store.read([1])) == [(4, 1)]
+    assert PartitionedStore(spark, str(tmp_path)).progress == -2
+    assert len(list((tmp_path / "_journal").glob("[0-9]*"))) == 1
+    assert not (tmp_path / "_replaced").exists()

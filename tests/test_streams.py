@@ -13,7 +13,16 @@ from meterlens.sources.store import PartitionedStore
 from meterlens.streaming import heaters, households, ingest
 from meterlens.streaming.base import follow_dataset
 from tests.awkward_data import awkward_tables
-from tests.support import T0, Stopped, assert_matches_sql, files_in, rows, stopped_at, write_table
+from tests.support import (
+    T0,
+    Stopped,
+    assert_matches_sql,
+    files_in,
+    recorded_work,
+    rows,
+    stopped_at,
+    write_table,
+)
 
 STREAMS = {
     ingest.HouseholdIngest: streams_sql.STREAM_HOUSEHOLD_INGEST,
@@ -30,8 +39,8 @@ STREAMS = {
 class Feed:
     """A data set whose files arrive one after another, and a stream that is restarted for each."""
 
-    def __init__(self, spark, kind, folder, period="month"):
-        self.spark, self.kind, self.period = spark, kind, period
+    def __init__(self, spark, kind, folder, **options):
+        self.spark, self.kind, self.options = spark, kind, options
         self.data, self.output = folder / "data", folder / "output"
         self.n_files = 0
 
@@ -41,7 +50,7 @@ class Feed:
 
     def catch_up(self, kind=None):
         paths = str(self.data), str(self.output)
-        return follow_dataset(kind or self.kind, self.spark, *paths, period=self.period)
+        return follow_dataset(kind or self.kind, self.spark, *paths, **self.options)
 
 
 def check_every_turn(spark, folder, kind, period):
@@ -51,7 +60,7 @@ def check_every_turn(spark, folder, kind, period):
             raise Stopped
 
     tables, pick = awkward_tables(seed=2), random.Random(0)
-    feed = Feed(spark, kind, folder / f"{kind.__name__}-{period}", period)
+    feed = Feed(spark, kind, folder / f"{kind.__name__}-{period}", period=period, compact_every=2)
     for name in kind.static_inputs:
         feed.deliver(name, tables[name])
     turns = {
@@ -76,20 +85,44 @@ def test_shuffled_arrivals_and_a_repeated_batch(spark, tmp_path, overlapped, kin
 
 
 @pytest.mark.parametrize(
-    ("step", "call"), [("_note", 1), ("_write", 1), ("_note", 2), ("_write", 2)]
+    ("compact_every", "step", "call"),
+    [(1, "_note", 1), (1, "_publish", 1), (1, "_note", 2), (1, "refresh", 1), (9, "_note", 1)],
 )
-def test_a_stop_in_the_middle_of_a_batch(spark, tmp_path, step, call):
-    feed = Feed(spark, heaters.FleetLoad, tmp_path)
+def test_a_stop_in_the_middle_of_a_batch(spark, tmp_path, compact_every, step, call):
+    feed = Feed(spark, heaters.FleetLoad, tmp_path, compact_every=compact_every)
     feed.deliver("timer_readings", [(T0, 1, 1000.0, 230.0)])
     feed.catch_up()
     feed.deliver("timer_readings", [(T0 + 60, 1, 2000.0, 230.0)])
     with stopped_at(PartitionedStore, step, call), pytest.raises(StreamingQueryException):
         feed.catch_up()
     assert rows(feed.catch_up()) == [(T0, 1, 1, 1.5)]
+    published = spark.read.parquet(str(feed.output / "fleet_load.parquet"))
+    assert rows(published, "fleet_kw") == [(1.5 if compact_every == 1 else 1.0,)]
+
+
+@pytest.mark.parametrize(
+    "kind", [households.DailyCompleteness, heaters.HeaterHouseholdMatch, heaters.TimerGaps]
+)
+def test_a_late_row_costs_one_written_row_however_large_the_table(spark, tmp_path, kind):
+    def reading(name: str, instant: int, customer: int) -> tuple:
+        return (instant, customer, 0.5, 201908 if name == "household_readings" else 230.0)
+
+    for n_customers in (20, 200):
+        feed = Feed(spark, kind, tmp_path / str(n_customers))
+        for name in kind.inputs:
+            feed.deliver(name, [reading(name, T0, customer) for customer in range(n_customers)])
+        feed.catch_up()
+        feed.deliver(kind.inputs[0], [reading(kind.inputs[0], T0 + 900, 1)])
+        with recorded_work(spark) as work:
+            feed.catch_up()
+        assert work.rows_written == 1
+        assert work.scans_of(r"period=\d+") == 0
 
 
-def test_late_readings_withdraw_gaps_and_leave_other_months_alone(spark, tmp_path):
-    feed, october = Feed(spark, heaters.TimerGaps, tmp_path), T0 + 70 * 86400
+@pytest.mark.parametrize("compact_every", [1, 3])
+def test_late_readings_withdraw_gaps_and_leave_other_months_alone(spark, tmp_path, compact_every):
+    feed = Feed(spark, heaters.TimerGaps, tmp_path, compact_every=compact_every)
+    october = T0 + 70 * 86400
 
     def arrive(*instants):
         feed.deliver("timer_readings", [(instant, 1, None, None) for instant in instants])
