@@ -3,8 +3,10 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from datetime import date
 from functools import partial
-from types import ModuleType
+from types import ModuleType, UnionType
+from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,8 +16,10 @@ from meterlens.jobs import (
     heater_validation,
     household_store,
     household_validation,
+    inspection,
     maps,
     prepare_dataset,
+    publication,
 )
 from meterlens.plans import appliances, customers, heaters, households, learning, quality
 from meterlens.session import build_session
@@ -31,6 +35,8 @@ JOBS = (
     household_validation,
     heater_validation,
     appliance_validation,
+    inspection,
+    publication,
     maps,
 )
 ANALYSES = (quality, households, heaters, appliances, customers, learning)
@@ -102,12 +108,23 @@ def _add_command(commands, name: str, function: Callable, doc: str) -> argparse.
     command = commands.add_parser(name, help=summary, description=doc)
     command.set_defaults(command=function)
     for parameter in list(inspect.signature(function).parameters.values())[1:]:
-        kind = parameter.annotation if parameter.annotation in (int, float) else str
+        options = _options_for(parameter.annotation)
         if parameter.default is parameter.empty:
-            command.add_argument(parameter.name, type=kind)
+            command.add_argument(parameter.name, **options)
         else:
             option = "--" + parameter.name.replace("_", "-")
             command.add_argument(
-                option, type=kind, default=parameter.default, help="default: %(default)s"
+                option, default=parameter.default, help="default: %(default)s", **options
             )
     return command
+
+
+def _options_for(annotation) -> dict:
+    """How the command line reads a parameter of this type."""
+    if isinstance(annotation, UnionType):
+        return _options_for(get_args(annotation)[0])
+    if get_origin(annotation) is Sequence:
+        return _options_for(*get_args(annotation)) | {"nargs": "+"}
+    if annotation is bool:
+        return {"action": argparse.BooleanOptionalAction}
+    return {"type": {int: int, float: float, date: date.fromisoformat}.get(annotation, str)}

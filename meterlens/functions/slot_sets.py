@@ -34,3 +34,9 @@ def count_slots() -> Column:
     """The number of quarter-hours in a row's set."""
     low, high = SLOT_SET_COLUMNS
     return (F.bit_count(low) + F.bit_count(high)).cast("long")
+
+
+def has_slot(epoch: ColumnOrName) -> Column:
+    """Whether a row's set holds the quarter-hour of an instant of its day."""
+    low, high = (F.col(name).bitwiseAND(bit) for name, bit in single_slot(epoch).items())
+    return (low != 0) | (high != 0)

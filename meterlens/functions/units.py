@@ -32,6 +32,12 @@ def watts_to_kw(watts: ColumnOrName) -> Column:
     return as_column(watts) / 1000
 
 
+def as_precise_as(measure: ColumnOrName, limit: Column | float | None) -> Column:
+    """A limit in the precision of the measure, since the float 2.186 exceeds the double 2.186."""
+    limit = F.lit(limit).cast("double")
+    return F.when(F.typeof(measure) == "float", limit.cast("float")).otherwise(limit)
+
+
 def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """``part`` as a percentage of ``whole``; null if the whole is zero."""
     return F.try_divide(as_column(part) * 100.0, whole)

@@ -5,17 +5,18 @@ from pyspark.sql import functions as F
 
 from meterlens.operators.appliances import (
     gap_stats_by_type,
-    meter_hourly_profile,
+    hourly_profile_of_minutes,
     plug_minutes,
     type_daily_energy,
     type_hourly_profile,
     with_epoch_times,
-    zero_plug_outliers,
 )
 from meterlens.operators.gaps import gap_stats
+from meterlens.operators.outliers import Cleaning
 from meterlens.session import run_together
-from meterlens.sources.dataset import find_table
-from meterlens.sources.tables import scratch_table, write_tables
+from meterlens.sources.dataset import load_table
+from meterlens.sources.scratch import scratch_space
+from meterlens.sources.tables import write_parquet, write_tables
 
 
 def validate_appliances(
@@ -24,29 +25,41 @@ def validate_appliances(
     """From raw plug readings to gap statistics, a clean minute series and energy per type.
 
     ``data_set`` holds ``appliance_readings`` and, unless ``catalogue`` names another folder,
-    ``appliances``. Text is parsed once, into Parquet, and rows with unreadable times are set aside.
+    ``appliances``. Times may be UTC text or epoch seconds. They are parsed once, into a scratch
+    table, and rows with unreadable ones are set aside.
     """
-    appliances = find_table(spark, catalogue or data_set, "appliances")
-    raw = find_table(spark, data_set, "appliance_readings")
+    appliances, raw = run_together(
+        spark,
+        lambda: load_table(spark, catalogue or data_set, "appliances"),
+        lambda: load_table(spark, data_set, "appliance_readings"),
+    )
     unreadable = F.col("datetime").isNull()
     parsed = with_epoch_times(raw.withColumn("text", F.col("datetime").cast("string")))
-    parsed = scratch_table(parsed.withColumn("text", F.when(unreadable, F.col("text"))), "plugs")
-    readings = parsed.where(~unreadable).drop("text")
-    set_aside = parsed.where(unreadable).withColumn("datetime", F.col("text")).drop("text")
-
-    def write_gaps() -> dict[str, DataFrame]:
-        tables = {"unreadable_rows": set_aside, "meter_gaps": gap_stats(readings, key="meter_id")}
-        tables = write_tables(tables, output)
-        by_type = gap_stats_by_type(tables["meter_gaps"], appliances)
-        return tables | write_tables({"type_gaps": by_type}, output)
-
-    def write_load() -> dict[str, DataFrame]:
-        cleaned = zero_plug_outliers(readings)
-        profile = type_hourly_profile(meter_hourly_profile(cleaned), appliances)
-        tables = {"plug_minutes": plug_minutes(cleaned), "type_hourly_profile": profile}
-        tables = write_tables(tables, output)
-        energy = type_daily_energy(tables["type_hourly_profile"])
-        return tables | write_tables({"type_daily_energy": energy}, output)
-
-    gaps, load = run_together(spark, write_gaps, write_load)
-    return gaps | load
+    parsed = parsed.withColumn("text", F.when(unreadable, F.col("text")))
+    with scratch_space(spark, "plugs") as scratch:
+        parsed = write_parquet(parsed, f"{scratch}/plugs")
+        readings = parsed.where(~unreadable).drop("text")
+        set_aside = parsed.where(unreadable).withColumn("datetime", F.col("text")).drop("text")
+        rejects, gaps, load = run_together(
+            spark,
+            lambda: write_tables({"unreadable_rows": set_aside}, output),
+            lambda: _write_gaps(readings, appliances, output),
+            lambda: _write_load(readings, appliances, output),
+        )
+        return rejects | gaps | load
+
+
+def _write_gaps(readings: DataFrame, appliances: DataFrame, output: str) -> dict[str, DataFrame]:
+    tables = write_tables({"meter_gaps": gap_stats(readings, key="meter_id")}, output)
+    by_type = gap_stats_by_type(tables["meter_gaps"], appliances)
+    return tables | write_tables({"type_gaps": by_type}, output)
+
+
+def _write_load(readings: DataFrame, appliances: DataFrame, output: str) -> dict[str, DataFrame]:
+    """Build the minute series once. Each further table is derived from the one written before."""
+    cleaned = Cleaning.zeroed(readings, "apower", key="meter_id")
+    tables = write_tables({"plug_minutes": plug_minutes(cleaned.readings, cleaned.ends())}, output)
+    profile = type_hourly_profile(hourly_profile_of_minutes(tables["plug_minutes"]), appliances)
+    tables |= write_tables({"type_hourly_profile": profile}, output)
+    energy = type_daily_energy(tables["type_hourly_profile"])
+    return tables | write_tables({"type_daily_energy": energy}, output)

@@ -17,6 +17,7 @@ from meterlens.operators.curation import (
     classify_links,
     clean_customers,
     customers_with_readings,
+    distinct_by_file,
     drop_short_series,
     readings_for_cohort,
     record_counts,
@@ -25,23 +26,24 @@ from meterlens.operators.curation import (
 from meterlens.operators.joins import keep_members, membership
 from meterlens.operators.selection import sample_entities
 from meterlens.session import run_together
-from meterlens.sources.csv_files import write_csv
-from meterlens.sources.dataset import find_table
+from meterlens.sources.csv_files import rewrite_shards, write_csv
+from meterlens.sources.dataset import load_table
 from meterlens.sources.filesystem import require_apart
+from meterlens.sources.schemas import HOUSEHOLD_FILE
 from meterlens.sources.scratch import checkpoint
 from meterlens.sources.tables import table_path, write_parquet
 
 
 def clean_customer_file(spark: SparkSession, data_set: str, output: str) -> DataFrame:
     """Write ``customers.csv``: the households of the raw export, in the published columns."""
-    customers = clean_customers(find_table(spark, data_set, "customer_export"))
+    customers = clean_customers(load_table(spark, data_set, "customer_export"))
     return write_csv(customers, f"{output}/customers.csv")
 
 
 def curate_meter_links(spark: SparkSession, data_set: str, output: str) -> DataFrame:
     """Split the customer-meter links into usable ones and rejects; return all with their status."""
     require_apart(spark, data_set, output)
-    table = partial(find_table, spark, data_set)
+    table = partial(load_table, spark, data_set)
     links = classify_links(
         rename_meter_links(table("meter_links")),
         "customer_id",
@@ -54,7 +56,7 @@ def curate_meter_links(spark: SparkSession, data_set: str, output: str) -> DataF
 def curate_timer_links(spark: SparkSession, data_set: str, output: str) -> DataFrame:
     """Split the customer-timer links into usable ones and rejects; return all with their status."""
     require_apart(spark, data_set, output)
-    table = partial(find_table, spark, data_set)
+    table = partial(load_table, spark, data_set)
     customers = clean_customers(table("customer_export"))
     links = classify_links(table("timer_links"), "id", customers, table("heater_readings"))
     return write_links(links, output, "timer_links")["all"]
@@ -82,10 +84,10 @@ def list_consumers(spark: SparkSession, data_set: str, output: str) -> DataFrame
     Returns every id with where it occurs and how many customer rows it has.
     """
     subsets = {
-        name: find_table(spark, data_set, f"{name}_readings") for name in ("household", "heater")
+        name: load_table(spark, data_set, f"{name}_readings") for name in ("household", "heater")
     }
     consumers = checkpoint(membership(subsets))
-    customers = clean_customers(find_table(spark, data_set, "customer_export"))
+    customers = clean_customers(load_table(spark, data_set, "customer_export"))
     written, *_ = run_together(
         spark,
         lambda: write_csv(customers_with_readings(customers, consumers), f"{output}/customers.csv"),
@@ -109,9 +111,14 @@ def extract_heater_cohort(
     last_month: int = COHORT_MONTHS[1],
 ) -> DataFrame:
     """Write the heater customers' household readings, one headerless extract per monthly file."""
-    table = partial(find_table, spark, data_set)
+    table = partial(load_table, spark, data_set)
     months = (first_month, last_month)
     cohort = readings_for_cohort(table("household_readings"), table("heater_readings"), months)
+    return write_cohort(cohort, output)
+
+
+def write_cohort(cohort: DataFrame, output: str) -> DataFrame:
+    """Write household readings as the folder ``heater_cohort`` and return them as written."""
     rows = cohort.select("datetime", "id", "value", "file_month")
     extracts = write_csv(rows, f"{output}/heater_cohort", header=False, partition_by=["file_month"])
     return extracts.drop("file_month")
@@ -122,12 +129,19 @@ def sample_dataset(
 ) -> DataFrame:
     """Write the ids of randomly picked customers and all their readings, by monthly file."""
     require_apart(spark, data_set, output)
-    readings = find_table(spark, data_set, "household_readings")
+    readings = load_table(spark, data_set, "household_readings")
     picked = write_csv(sample_entities(readings, size, seed), f"{output}/sampled_ids.csv")
     sample = keep_members(readings, picked)
     return write_parquet(sample, table_path(output, "household_readings"), ["file_month"])
 
 
+def dedupe_csv_files(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Write each monthly household CSV file without its repeated rows, as a folder of its name."""
+    require_apart(spark, source, output)
+    distinct = partial(distinct_by_file, file="shard")
+    return rewrite_shards(spark, source, output, HOUSEHOLD_FILE, distinct)
+
+
 def remove_short_series(
     spark: SparkSession, data_set: str, output: str, min_records: int = MINUTES_PER_DAY
 ) -> dict[str, DataFrame]:
@@ -135,7 +149,7 @@ def remove_short_series(
     require_apart(spark, data_set, output)
 
     def remove(source: str) -> DataFrame:
-        readings = find_table(spark, data_set, f"{source}_readings")
+        readings = load_table(spark, data_set, f"{source}_readings")
         counts = write_csv(record_counts(readings), f"{output}/{source}_record_counts.csv")
         kept = drop_short_series(readings, min_records, counts)
         return write_parquet(kept, table_path(output, f"{source}_readings"))
@@ -146,5 +160,5 @@ def remove_short_series(
 
 def convert_appliance_times(spark: SparkSession, data_set: str, output: str) -> DataFrame:
     """Write the plug readings as CSV with epoch seconds in place of their UTC text."""
-    converted = with_epoch_times(find_table(spark, data_set, "appliance_readings"))
+    converted = with_epoch_times(load_table(spark, data_set, "appliance_readings"))
     return write_csv(converted, f"{output}/appliance_readings_epoch.csv")

@@ -1,28 +1,34 @@
-"""Validation of the water heater readings, alone and against their households' totals."""
+"""Validation of the water heater readings, alone and against their households' totals.
 
-from pyspark.sql import DataFrame, SparkSession
+Text is parsed once, into a scratch table. Rows without a readable time or id go to the table
+``malformed_rows`` and count in no bound or figure.
+"""
+
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlens.constants import MINUTE, QUARTER_HOUR
+from meterlens.constants import HOUSEHOLD_CUT_KWH, MINUTE, QUARTER_HOUR
+from meterlens.functions.units import kwh_to_watts
 from meterlens.operators.heaters import (
-    LoadComparison,
     daily_usage,
     heater_grid,
     heater_share,
     household_grid,
-    trim_heaters,
-    trim_households,
+    with_switches,
 )
 from meterlens.operators.joins import labelled_union, overlap_counts, side_by_side, union_all
-from meterlens.operators.outliers import cleaning_audit
-from meterlens.operators.resample import expand_grid
-from meterlens.operators.statistics import table_extent
+from meterlens.operators.outliers import Cleaning
+from meterlens.operators.profiles import period_totals
+from meterlens.operators.resample import clip_to_range, common_range, expand_grid
+from meterlens.operators.statistics import joint_extent
 from meterlens.session import run_together
 from meterlens.sources.csv_files import read_csv
-from meterlens.sources.dataset import find_table, read_table
+from meterlens.sources.dataset import load_table, read_table
 from meterlens.sources.schemas import HOUSEHOLD_FILE
-from meterlens.sources.scratch import checkpoint
-from meterlens.sources.tables import scratch_table, write_tables
+from meterlens.sources.scratch import checkpoint, scratch_space
+from meterlens.sources.tables import table_path, write_parquet, write_tables
 
 
 def clean_and_refill(spark: SparkSession, source: str, output: str) -> dict[str, DataFrame]:
@@ -30,74 +36,98 @@ def clean_and_refill(spark: SparkSession, source: str, output: str) -> dict[str,
 
     ``cleaning_audit`` reports the rows before and after the removal.
     """
-    heaters = scratch_table(read_table(spark, source, "heater_readings"), "heaters")
-    trimmed = trim_heaters(heaters)
-    tables = {
-        "cleaning_audit": cleaning_audit("heater_readings", heaters, trimmed),
-        "heater_minutes": _heater_minutes(heater_grid(trimmed)),
-    }
-    return write_tables(tables, output)
+    with scratch_space(spark, "heaters") as scratch:
+        parsed = write_parquet(read_table(spark, source, "heater_readings"), f"{scratch}/heaters")
+        heaters = Cleaning.trimmed(parsed.where(~_is_malformed()), "power")
+        tables = {
+            "malformed_rows": _malformed_rows({"heater_readings": parsed}),
+            "cleaning_audit": heaters.audit("heater_readings"),
+            "heater_minutes": _heater_minutes(heater_grid(heaters.readings, ends=heaters.ends())),
+        }
+        return write_tables(tables, output)
 
 
 def validate_heaters(spark: SparkSession, data_set: str, output: str) -> dict[str, DataFrame]:
     """From raw readings to the heaters' share of household load in each quarter-hour of the day.
 
     ``data_set`` holds ``heater_readings`` and the folder ``heater_cohort`` with the headerless
-    extracts of the same customers' household readings. Text is parsed once, into Parquet.
+    extracts of the same customers' household readings. Each refilled series is built once, and the
+    daily usage and the shares are derived from it.
     """
-    cohort = read_csv(spark, f"{data_set}/heater_cohort", HOUSEHOLD_FILE, header=False)
-    heaters, households = run_together(
-        spark,
-        lambda: scratch_table(find_table(spark, data_set, "heater_readings"), "heaters"),
-        lambda: scratch_table(cohort.select("datetime", "id", "value"), "cohort"),
-    )
-    raw, cleaned = run_together(
-        spark,
-        lambda: _write_without_heater_bounds(heaters, households, output),
-        lambda: _write_with_heater_bounds(LoadComparison.of(heaters, households), output),
-    )
-    return raw | cleaned
-
-
-def _write_without_heater_bounds(
-    heaters: DataFrame, households: DataFrame, output: str
-) -> dict[str, DataFrame]:
-    grid = household_grid(trim_households(households)).drop("local_date")
-    slots = expand_grid(grid, QUARTER_HOUR).withColumnRenamed("datetime", "slot_start")
-    overview = _overview({"heater": heaters, "household": households})
-    return write_tables({"overview": overview, "household_slots": slots}, output)
-
-
-def _write_with_heater_bounds(loads: LoadComparison, output: str) -> dict[str, DataFrame]:
-    def write_series() -> dict[str, DataFrame]:
-        grid = scratch_table(heater_grid(loads.trimmed_heaters), "heater-grid")
-        tables = {"heater_minutes": _heater_minutes(grid), "daily_usage": daily_usage(grid)}
-        return write_tables(tables, output)
-
-    def write_summaries() -> dict[str, DataFrame]:
-        household_totals = checkpoint(loads.household_totals())
-        audits = (
-            cleaning_audit("heater_readings", loads.heaters, loads.trimmed_heaters),
-            cleaning_audit("heater_cohort", loads.households, trim_households(loads.households)),
+    with scratch_space(spark, "heaters") as scratch:
+
+        def refill_heaters() -> tuple[DataFrame, Cleaning, DataFrame]:
+            readings = load_table(spark, data_set, "heater_readings")
+            parsed = write_parquet(readings, f"{scratch}/heaters")
+            heaters = _settled(Cleaning.trimmed(parsed.where(~_is_malformed()), "power"))
+            grid = with_switches(heater_grid(heaters.readings, ends=heaters.ends()))
+            return parsed, heaters, write_parquet(grid, f"{scratch}/grid")
+
+        def refill_households() -> tuple[DataFrame, Cleaning, DataFrame]:
+            cohort = read_csv(spark, f"{data_set}/heater_cohort", HOUSEHOLD_FILE, header=False)
+            parsed = write_parquet(cohort.select("datetime", "id", "value"), f"{scratch}/cohort")
+            readings = parsed.where(~_is_malformed())
+            households = _settled(Cleaning.capped(readings, "value", HOUSEHOLD_CUT_KWH))
+            grid = household_grid(households.readings, ends=households.ends()).drop("local_date")
+            slots = expand_grid(grid, QUARTER_HOUR).withColumnRenamed("datetime", "slot_start")
+            return parsed, households, write_parquet(slots, table_path(output, "household_slots"))
+
+        (raw, heaters, grid), (cohort, households, slots) = run_together(
+            spark, refill_heaters, refill_households
         )
         tables = {
-            "cleaning_audit": union_all(audits),
-            "heater_share": heater_share(household_totals, loads.heater_totals()),
-            "raw_heater_share": heater_share(household_totals, loads.raw_heater_totals()),
+            "heater_minutes": _heater_minutes(grid),
+            "daily_usage": daily_usage(grid),
+            "overview": _overview({"heater": heaters.series, "household": households.series}),
+            "malformed_rows": _malformed_rows({"heater_readings": raw, "heater_cohort": cohort}),
+            "cleaning_audit": union_all(
+                [heaters.audit("heater_readings"), households.audit("heater_cohort")]
+            ),
         }
-        return write_tables(tables, output)
 
-    series, summaries = run_together(loads.heaters.sparkSession, write_series, write_summaries)
-    return series | summaries
+        def write_shares() -> dict[str, DataFrame]:
+            period = common_range(_raw_ends(heaters), _raw_ends(households))
+
+            def totals(readings: DataFrame, watts: Column | str) -> DataFrame:
+                return period_totals(clip_to_range(readings, period), watts)
+
+            whole = totals(slots.withColumnRenamed("slot_start", "datetime"), kwh_to_watts("value"))
+            parts = {
+                "heater_share": totals(expand_grid(grid, MINUTE), "power"),
+                "raw_heater_share": totals(raw.where(~_is_malformed()), "power"),
+            }
+            shares = {name: heater_share(whole, part) for name, part in parts.items()}
+            return write_tables(shares, output)
+
+        written, shares = run_together(spark, lambda: write_tables(tables, output), write_shares)
+        return written | shares | {"household_slots": slots}
+
+
+def _is_malformed() -> Column:
+    return F.col("datetime").isNull() | F.col("id").isNull()
+
+
+def _malformed_rows(parsed: dict[str, DataFrame]) -> DataFrame:
+    return labelled_union(parsed, "table_name").where(_is_malformed())
+
+
+def _settled(cleaning: Cleaning) -> Cleaning:
+    """With the account of its series computed once, for the several reports that read it."""
+    return replace(cleaning, series=checkpoint(cleaning.series))
+
+
+def _raw_ends(cleaning: Cleaning) -> DataFrame:
+    ends = F.explode(F.array("first_datetime", "last_datetime"))
+    return cleaning.series.select(ends.alias("datetime"))
 
 
 def _heater_minutes(grid: DataFrame) -> DataFrame:
-    minutes = expand_grid(grid.drop("local_date"), MINUTE)
+    minutes = expand_grid(grid.drop("local_date", "switches_on"), MINUTE)
     return minutes.withColumnRenamed("datetime", "minute_start")
 
 
-def _overview(subsets: dict[str, DataFrame]) -> DataFrame:
+def _overview(series: dict[str, DataFrame]) -> DataFrame:
     """Each subset's size and time range, and how many of its ids the other has too."""
-    extents = labelled_union({name: table_extent(rows) for name, rows in subsets.items()}, "subset")
-    common = overlap_counts(subsets).select("subset", F.col("n_in").alias("n_common_ids"))
+    extents = labelled_union({name: joint_extent(rows) for name, rows in series.items()}, "subset")
+    common = overlap_counts(series).select("subset", F.col("n_in").alias("n_common_ids"))
     return side_by_side([extents, common], ["subset"])

@@ -11,27 +11,32 @@ from meterlens.functions.clock import (
     month_label,
     month_number,
 )
+from meterlens.operators.curation import distinct_by_file
 from meterlens.operators.deliveries import (
+    is_well_formed,
     latest_readings,
+    line_fields,
     parse_lines,
     rejected_lines,
     replace_readings,
 )
-from meterlens.operators.joins import union_all
 from meterlens.operators.outliers import cap_filter
 from meterlens.session import run_together
-from meterlens.sources.filesystem import Location, is_complete
+from meterlens.sources.filesystem import Location, is_complete, mark_complete
 from meterlens.sources.schemas import HOUSEHOLD_FILE
 from meterlens.sources.scratch import checkpoint
 from meterlens.sources.store import PartitionedStore
 from meterlens.sources.tables import read_parquet, table_path, write_parquet
-from meterlens.sources.text_lines import read_lines
+from meterlens.sources.text_lines import number_lines, read_lines, scan_with_headers
 
 CONVERTED_READINGS = (
     "file_name STRING, datetime BIGINT, ts TIMESTAMP_LTZ, local_time TIMESTAMP_NTZ, id BIGINT, "
     "value FLOAT, file_month INT"
 )
 
+# While a conversion runs, this partition holds the headers and the rejected lines.
+_NO_READING = -1
+
 # ``file_name`` is the delivery that brought a reading, and null for those stored from the start.
 CORRECTED_READINGS = f"{HOUSEHOLD_FILE}, file_name STRING, month INT"
 
@@ -47,38 +52,35 @@ def convert_csv(
     """Convert a folder of monthly CSV files into a typed Parquet store, setting bad lines aside.
 
     Writes ``household_readings`` and ``rejected_lines`` below ``destination``, unless the store is
-    there and complete. It is partitioned by the YYYYMM in each file's name, or else by the
-    month of the reading, and keeps energy in single precision.
+    there and complete. It is partitioned by the YYYYMM in each file's name, or else by the month of
+    the reading, and keeps energy in single precision. A rejected line has its file's name and path.
+
+    The text is read once, and readings go straight into the store, each with the split of its
+    ``origin``. The same pass puts all other lines into a partition of their own, from which the
+    rejects are then numbered.
     """
     store = table_path(destination, "household_readings")
     if not is_complete(spark, store):
-        lines = read_lines(spark, source, pattern)
-        named_month = F.regexp_substr("file_name", F.lit("[0-9]{6}")).cast("int")
-        readings = parse_lines(lines).select(
-            "file_name",
-            "datetime",
-            F.timestamp_seconds("datetime").alias("ts"),
-            epoch_to_local("datetime").alias("local_time"),
-            "id",
-            F.col("value").cast("float"),
-            F.coalesce(named_month, local_month("datetime")).alias("file_month"),
-        )
-        # The store comes last, so that a complete store means a complete conversion.
-        write_parquet(rejected_lines(lines), table_path(destination, "rejected_lines"))
-        write_parquet(readings, store, ["file_month"])
+        rows = _converted(scan_with_headers(spark, source, pattern))
+        written = write_parquet(rows, store, ["file_month"], mark_complete=False)
+        rejects = written.where((F.col("file_month") == _NO_READING) & F.isnotnull("line_text"))
+        columns = ("file_name", "line_no", "line_text", "origin.path")
+        rejects = number_lines(rejects, written).select(*columns)
+        write_parquet(rejects, table_path(destination, "rejected_lines"))
+        Location(spark, f"{store}/file_month={_NO_READING}").delete()
+        mark_complete(spark, store)
     return spark.read.schema(CONVERTED_READINGS).parquet(store)
 
 
 def dedupe_in_place(spark: SparkSession, working_copy: str) -> DataFrame:
     """Rewrite each monthly file of a store, partitioned by ``file_month``, without repeated rows.
 
-    No file is replaced before the new content of all is safely written.
+    No file is replaced before the new content of all is safely written. The old files are kept
+    below ``_replaced``.
     """
     store = PartitionedStore(spark, working_copy, partition="file_month")
-    if months := sorted(store.partitions()):
-        # Each month has a shuffle of its own, so a task writes one large part and not many small.
-        stored = store.read()
-        store.replace(union_all(stored.where(stored.file_month == m).distinct() for m in months))
+    if store.partitions():
+        store.replace(distinct_by_file(store.read()))
         return store.read()
     unpartitioned = read_parquet(spark, working_copy, "household_readings")
     if not unpartitioned.isEmpty():
@@ -92,14 +94,18 @@ def start_corrected_store(spark: SparkSession, source: str, store: str) -> None:
     if not corrected.partitions():
         readings = read_parquet(spark, source, "household_readings")
         no_delivery = F.lit(None).cast("string").alias("file_name")
-        corrected.replace(_with_month(readings.select("datetime", "id", "value", no_delivery)))
+        # By way of its digits, a single-precision 2.186 becomes the double 2.186.
+        is_single = dict(readings.dtypes)["value"] == "float"
+        value = F.col("value").cast("string").cast("double") if is_single else F.col("value")
+        corrected.replace(_with_month(readings.select("datetime", "id", value, no_delivery)))
 
 
 def merge_delivery(lines: DataFrame, store: str, quarantine: str) -> DataFrame:
     """Merge delivered lines into the corrected store and return the store.
 
-    The latest valid line for a customer and instant replaces all stored rows for it, so merging a
-    delivery twice changes nothing. Only months with delivered readings are rewritten.
+    The latest valid line for a customer and instant replaces all stored rows for it, unless they
+    came in a later file. So neither the order of deliveries nor a repeated one changes the store.
+    Only months with delivered readings are rewritten.
     """
     corrected = PartitionedStore(lines.sparkSession, store, CORRECTED_READINGS)
     latest, _ = run_together(
@@ -172,6 +178,26 @@ def count_new_files(
     return update_daily_counts(spark.read.parquet(source), table, cap)
 
 
+def _converted(lines: DataFrame) -> DataFrame:
+    """Each line as a row of the store. Only a rejected one keeps its text."""
+    is_header, is_valid, origin = F.col("is_header"), F.col("is_valid"), F.col("origin")
+    named_month = F.regexp_substr("file_name", F.lit("[0-9]{6}")).cast("int")
+    month = F.coalesce(named_month, local_month("datetime"))
+    instant = F.when(is_valid, F.col("datetime"))
+    needs_position = F.col("opens_split") | ~is_valid
+    return lines.select("*", is_well_formed().alias("is_valid"), *line_fields()).select(
+        "file_name",
+        "datetime",
+        F.timestamp_seconds(instant).alias("ts"),
+        epoch_to_local(instant).alias("local_time"),
+        "id",
+        F.col("value").cast("float"),
+        F.when(is_valid & ~is_header, month).otherwise(_NO_READING).alias("file_month"),
+        F.when(~is_valid & ~is_header, F.col("line_text")).alias("line_text"),
+        origin.withField("position", F.when(needs_position, origin.position)).alias("origin"),
+    )
+
+
 def _quarantine(rejects: DataFrame, path: str) -> None:
     """Append the rejected lines that are not in quarantine yet."""
     if Location(rejects.sparkSession, path).exists():

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlens.constants import HOUSEHOLD_CAP_KWH
+from meterlens.constants import HOUSEHOLD_CAP_KWH, SLOTS_PER_DAY
 from meterlens.functions.clock import slot_label
 from meterlens.operators.completeness import (
     RECORDS_PER_DAY_EDGES,
+    count_frequencies,
+    count_measures,
     coverage_distributions,
     daily_record_counts,
     days_per_entity,
@@ -19,10 +21,10 @@ from meterlens.operators.profiles import (
     slot_profile,
     weekday_profile,
 )
-from meterlens.operators.statistics import bin_shares
+from meterlens.operators.statistics import bin_shares, describe_each, equal_edges
 from meterlens.session import run_together
 from meterlens.sources.csv_files import read_csv, write_csv
-from meterlens.sources.dataset import find_table
+from meterlens.sources.dataset import load_table, read_table
 from meterlens.sources.scratch import checkpoint
 from meterlens.sources.tables import table_path, write_parquet, write_tables
 
@@ -35,10 +37,11 @@ def validate_households(
 ) -> dict[str, DataFrame]:
     """Cap outliers, then write daily record counts and the quarter-hour and weekday profiles.
 
-    ``source`` is the readings' Parquet store. The counts go to Parquet and to CSV, the profiles to
-    CSV with three decimals. The tables that are returned keep their full precision.
+    ``source`` is the readings' Parquet store or their published CSV files. The counts go to Parquet
+    and to CSV, the profiles to CSV with three decimals. The tables that are returned keep their
+    full precision.
     """
-    kept = cap_filter(spark.read.parquet(source), "value", cap)
+    kept = cap_filter(read_table(spark, source, "household_readings"), "value", cap)
 
     def write_counts() -> dict[str, DataFrame]:
         daily = daily_record_counts(kept, "value")
@@ -68,17 +71,37 @@ def validate_households(
 def report_completeness(spark: SparkSession, results: str) -> dict[str, DataFrame]:
     """Turn the validation job's saved counts into the completeness tables.
 
-    Each report, and the saved profile with its ``HH:MM`` labels, becomes a table in
+    Days by their records and customers by their days, the statistics of those counts, the number of
+    customers, and the saved profile with its ``HH:MM`` labels each become a table in
     ``results/completeness``.
     """
     daily = read_csv(spark, f"{results}/daily_counts.csv", DAILY_COUNTS_FILE)
     profile = read_csv(spark, f"{results}/slot_profile.csv", SLOT_PROFILE_FILE)
-    tables = {
-        "records_per_day": bin_shares(daily, "n_records", RECORDS_PER_DAY_EDGES),
-        **coverage_distributions(checkpoint(days_per_entity(daily))),
-        "slot_profile": profile.select(slot_label("hour", "minute").alias("slot"), "value"),
-    }
-    return write_tables(tables, f"{results}/completeness")
+    folder = f"{results}/completeness"
+
+    def write_days() -> dict[str, DataFrame]:
+        ten_bins = equal_edges(0, SLOTS_PER_DAY, 10)
+        tables = {
+            "records_per_day": bin_shares(daily, "n_records", RECORDS_PER_DAY_EDGES),
+            "frequencies": count_frequencies(daily),
+            "histogram": bin_shares(daily, "n_records", ten_bins, "left", include_end=True),
+            "slot_profile": profile.select(slot_label("hour", "minute").alias("slot"), "value"),
+        }
+        return write_tables(tables, folder)
+
+    def write_customers() -> dict[str, DataFrame]:
+        days = checkpoint(days_per_entity(daily))
+        count = {"customer_count": days.agg(F.count("*").alias("n_customers"))}
+        measures = count_measures(daily, days)
+        coverage, statistics = run_together(
+            spark,
+            lambda: write_tables(count | coverage_distributions(days), folder),
+            lambda: write_tables({"statistics": describe_each(measures)}, folder),
+        )
+        return coverage | statistics
+
+    days, customers = run_together(spark, write_days, write_customers)
+    return days | customers
 
 
 def check_plausibility(
@@ -88,11 +111,12 @@ def check_plausibility(
 
     ``data_set`` holds ``customers`` and, unless ``store`` names another place, the readings.
     """
-    readings = spark.read.parquet(store or table_path(data_set, "household_readings"))
+    name = "household_readings"
+    readings = read_table(spark, store, name) if store else load_table(spark, data_set, name)
     bound, contracted = run_together(
         spark,
         lambda: positive_bound(readings, "value"),
-        lambda: with_contract(readings, find_table(spark, data_set, "customers")),
+        lambda: with_contract(readings, load_table(spark, data_set, "customers")),
     )
 
     def write_summary() -> dict[str, DataFrame]:

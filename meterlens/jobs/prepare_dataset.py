@@ -5,24 +5,26 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlens.jobs.curation import write_links
+from meterlens.jobs.curation import write_cohort, write_links
 from meterlens.operators.appliances import readable
 from meterlens.operators.curation import (
     KEPT,
     classify_links,
     clean_customers,
     customers_with_readings,
-    drop_short_series,
+    distinct_by_file,
+    distinct_long_series,
+    readings_for_cohort,
     record_counts,
     rename_meter_links,
 )
 from meterlens.operators.joins import labelled_union, union_all
 from meterlens.session import run_together
 from meterlens.sources.csv_files import write_csv
-from meterlens.sources.dataset import find_table
+from meterlens.sources.dataset import load_table
 from meterlens.sources.filesystem import require_apart
 from meterlens.sources.scratch import checkpoint
-from meterlens.sources.tables import scratch_table, table_path, write_parquet
+from meterlens.sources.tables import table_path, write_parquet
 
 # The raw tables, each with the column whose distinct values are reported once it is curated.
 KEYS = {
@@ -41,25 +43,33 @@ def prepare_dataset(spark: SparkSession, raw: str, output: str) -> DataFrame:
 
     Readings lose repeats, short series and unreadable times, and are written as Parquet. Customers
     and links are cut down to those with curated readings and written as CSV, rejected links apart.
-    Returns the table ``row_account``: rows in, rows kept and keys kept of every export.
+    The appliances and the heater cohort's extracts go with them, so that the analyses and
+    validation jobs run on the output alone. Returns the table ``row_account``: rows in, rows kept
+    and keys kept of every export.
     """
     require_apart(spark, raw, output)
-    exports = {name: find_table(spark, raw, name) for name in KEYS}
+    exports = {name: load_table(spark, raw, name) for name in KEYS}
     kept = _write_readings(exports, output)
-    kept |= _write_customers_and_links(exports, kept, output)
-    return write_parquet(_row_account(exports, kept), table_path(output, "row_account"))
 
+    def write_extracts() -> None:
+        households = load_table(spark, output, "household_readings")
+        write_cohort(readings_for_cohort(households, kept["heater_readings"]), output)
 
-def _write_readings(exports: dict[str, DataFrame], output: str) -> dict[str, DataFrame]:
-    """Write the four tables of readings and return their written rows per key."""
+    linked, *_ = run_together(
+        spark,
+        lambda: _write_customers_and_links(exports, kept, output),
+        lambda: write_csv(load_table(spark, raw, "appliances"), f"{output}/appliances.csv"),
+        write_extracts,
+    )
+    return write_parquet(_row_account(exports, kept | linked), table_path(output, "row_account"))
 
-    def long_series(readings: DataFrame) -> DataFrame:
-        return drop_short_series(scratch_table(readings.distinct(), "distinct-readings"))
 
+def _write_readings(exports: dict[str, DataFrame], output: str) -> dict[str, DataFrame]:
+    """Write the four tables of readings and return their written rows per key."""
     curations = {
-        "household_readings": lambda readings: readings.distinct(),
-        "heater_readings": long_series,
-        "timer_readings": long_series,
+        "household_readings": distinct_by_file,
+        "heater_readings": distinct_long_series,
+        "timer_readings": distinct_long_series,
         "appliance_readings": readable,
     }
 

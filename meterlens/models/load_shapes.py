@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from meterlens.constants import HOUSEHOLD_CAP_KWH, TIME_ZONE
 from meterlens.functions.clock import local_hour
+from meterlens.functions.units import as_precise_as, kwh_to_kw
 from meterlens.operators.joins import join_lookup
 from meterlens.operators.selection import top_rows
 from meterlens.sources.scratch import checkpoint
@@ -30,17 +31,17 @@ _ATTEMPTS = 10
 def load_shapes(
     readings: DataFrame, cap: float = HOUSEHOLD_CAP_KWH, tz: str = TIME_ZONE
 ) -> DataFrame:
-    """``(id, shape)`` of the customers who have all hours and use any energy; checkpointed."""
+    """``(id, shape, daily_kwh)`` of the customers with all hours and any energy; checkpointed."""
     in_order = F.sort_array(F.collect_list(F.struct("hour", "mean")))["mean"]
     shape = F.transform("means", lambda mean: F.round(mean / F.col("total"), _DECIMALS))
     return checkpoint(
-        readings.where(F.col("value").between(0, cap))
+        readings.where(F.col("value").between(0, as_precise_as("value", cap)))
         .groupBy("id", local_hour("datetime", tz).alias("hour"))
         .agg(F.avg("value").alias("mean"))
         .groupBy("id")
         .agg(in_order.alias("means"), F.sum("mean").alias("total"))
         .where((F.size("means") == _HOURS) & (F.col("total") > 0))
-        .select("id", shape.alias("shape"))
+        .select("id", shape.alias("shape"), kwh_to_kw("total").alias("daily_kwh"))
     )
 
 

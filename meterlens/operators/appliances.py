@@ -10,6 +10,7 @@ from meterlens.functions.clock import local_hour
 from meterlens.functions.parsing import iso_to_epoch, recode_labels
 from meterlens.functions.units import percent, wh_to_watts
 from meterlens.operators.outliers import zero_entity_outliers
+from meterlens.operators.profiles import period_totals
 from meterlens.operators.resample import expand_grid, resample_entities, zero_filled_totals
 from meterlens.operators.steps import step_values
 
@@ -35,24 +36,30 @@ def zero_plug_outliers(readings: DataFrame) -> DataFrame:
     return zero_entity_outliers(readings, "apower", key="meter_id")
 
 
-def plug_minutes(cleaned: DataFrame) -> DataFrame:
+def plug_minutes(cleaned: DataFrame, ends: DataFrame | None = None) -> DataFrame:
     """``(meter_id, minute_start, apower)``: every minute's maximum, zero where there is none."""
-    grid = resample_entities(cleaned, ["apower"], MINUTE, F.max, key="meter_id")
+    grid = resample_entities(cleaned, ["apower"], MINUTE, F.max, key="meter_id", ends=ends)
     minutes = expand_grid(grid.fillna(0, ["apower"]), MINUTE)
     return minutes.select("meter_id", F.col("datetime").alias("minute_start"), "apower")
 
 
-def meter_hourly_profile(cleaned: DataFrame, tz: str = TIME_ZONE) -> DataFrame:
+def meter_hourly_profile(
+    cleaned: DataFrame, tz: str = TIME_ZONE, ends: DataFrame | None = None
+) -> DataFrame:
     """``(meter_id, hour, n_hours, mean_w)``: the hourly means of :func:`plug_minutes`, averaged.
 
     A partly recorded hour weighs as much as a whole one.
     """
     hours = zero_filled_totals(
-        cleaned, "apower", MINUTE, HOUR, F.max, per_series=True, key="meter_id"
-    )
-    return hours.groupBy("meter_id", local_hour("datetime", tz).alias("hour")).agg(
-        F.count("*").alias("n_hours"), F.avg(F.col("total") / F.col("n")).alias("mean_w")
+        cleaned, "apower", MINUTE, HOUR, F.max, per_series=True, key="meter_id", ends=ends
     )
+    return _mean_hours(hours, tz)
+
+
+def hourly_profile_of_minutes(minutes: DataFrame, tz: str = TIME_ZONE) -> DataFrame:
+    """:func:`meter_hourly_profile` from :func:`plug_minutes` that are written already."""
+    readings = minutes.withColumnRenamed("minute_start", "datetime")
+    return _mean_hours(period_totals(readings, "apower", HOUR, ["meter_id"]), tz)
 
 
 def with_appliance_type(
@@ -127,6 +134,12 @@ def energy_balance(totals: DataFrame, readings: DataFrame, appliances: DataFrame
     )
 
 
+def _mean_hours(totals: DataFrame, tz: str) -> DataFrame:
+    return totals.groupBy("meter_id", local_hour("datetime", tz).alias("hour")).agg(
+        F.count("*").alias("n_hours"), F.avg(F.col("total") / F.col("n")).alias("mean_w")
+    )
+
+
 def _place_by(figure: str) -> Column:
     """Rank within a table of one row per appliance type."""
     return F.row_number().over(Window.orderBy(F.desc(figure), "appl_type"))

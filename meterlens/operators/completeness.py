@@ -41,6 +41,15 @@ def days_per_entity(
     return daily.groupBy(key).agg(F.count("*").alias("n_days"), complete.alias("n_complete_days"))
 
 
+def count_measures(daily: DataFrame, days: DataFrame) -> dict[str, DataFrame]:
+    """The three counts that describe completeness, from the daily counts and days per series."""
+    return {
+        "records_per_day": daily.select("n_records"),
+        "days_per_customer": days.select("n_days"),
+        "complete_days_per_customer": days.select("n_complete_days"),
+    }
+
+
 def coverage_distributions(days: DataFrame) -> dict[str, DataFrame]:
     """Series per band of days covered, counting all days and counting complete ones.
 

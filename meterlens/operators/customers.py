@@ -22,7 +22,7 @@ from meterlens.functions.clock import (
     month_label,
 )
 from meterlens.functions.parsing import normalize_label
-from meterlens.functions.units import kwh_to_kw, kwh_to_watts, percent, watts_to_kw
+from meterlens.functions.units import as_precise_as, kwh_to_kw, kwh_to_watts, percent, watts_to_kw
 from meterlens.operators.joins import Lookup, join_lookup, side_by_side
 from meterlens.operators.quantiles import Distribution
 from meterlens.operators.statistics import moments
@@ -52,7 +52,7 @@ def with_contract(readings: DataFrame, customers: DataFrame) -> DataFrame:
 
 def exceeds_contract(kw_per_kwh: float = PHYSICAL_KW_PER_KWH) -> Column:
     """Whether a reading's demand is over its ``contract_w``."""
-    return F.col("value") * kw_per_kwh > watts_to_kw("contract_w")
+    return F.col("value") > as_precise_as("value", watts_to_kw("contract_w") / kw_per_kwh)
 
 
 def over_contract(readings: DataFrame, bound: float | None) -> DataFrame:

@@ -6,7 +6,7 @@ Line 1 of a file is its header. Any other line is a reading or a reject.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlens.operators.joins import join_lookup
+from meterlens.operators.joins import Lookup
 
 # The fields of a line, by position: name, type and the text that is accepted.
 FIELDS = (
@@ -17,23 +17,29 @@ FIELDS = (
 _LINE = r"\A{}\z".format(",".join(f" *+{accepted} *+" for _, _, accepted in FIELDS))
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """``(file_name, line_no, datetime, id, value)`` of the valid lines. No value gives null."""
-    texts = F.col("texts")
-    fields = [
+def is_well_formed() -> Column:
+    """Whether a ``line_text`` has the form of a reading."""
+    return F.coalesce(F.col("line_text").rlike(_LINE), F.lit(False))
+
+
+def line_fields() -> list[Column]:
+    """``datetime``, ``id`` and ``value`` of a well-formed ``line_text``. No value gives null."""
+    texts = F.split("line_text", ",")
+    return [
         F.nullif(F.trim(F.get(texts, position)), F.lit("NaN")).try_cast(kind).alias(name)
         for position, (name, kind, _) in enumerate(FIELDS)
     ]
-    return (
-        lines.where(_follows_header() & _is_well_formed())
-        .withColumn("texts", F.split("line_text", ","))
-        .select("file_name", "line_no", *fields)
-    )
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """``(file_name, line_no, datetime, id, value)`` of the valid lines."""
+    valid = lines.where(_follows_header() & is_well_formed())
+    return valid.select("file_name", "line_no", *line_fields())
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines that are neither a header nor valid, as they came."""
-    return lines.where(_follows_header() & ~F.coalesce(_is_well_formed(), F.lit(False)))
+    return lines.where(_follows_header() & ~is_well_formed())
 
 
 def latest_readings(parsed: DataFrame) -> DataFrame:
@@ -44,14 +50,17 @@ def latest_readings(parsed: DataFrame) -> DataFrame:
 
 
 def replace_readings(stored: DataFrame, latest: DataFrame) -> DataFrame:
-    """``stored`` with each of ``latest`` in place of all rows of its customer and instant."""
+    """``stored`` with each of ``latest`` in place of all rows of its customer and instant.
+
+    A stored row from a later file stays, so deliveries can be merged in any order, and again.
+    """
     instant = ["id", "datetime"]
-    return join_lookup(stored, latest.select(*instant), instant, "left_anti").unionByName(latest)
+    arrived = Lookup.of(latest.select(*instant, F.col("file_name").alias("new_file")), instant)
+    is_newer = F.col("file_name") > F.col("new_file")
+    kept = arrived.join(stored, "left").where(F.col("new_file").isNull() | is_newer)
+    newer = arrived.join(stored.where(F.col("file_name").isNotNull())).where(is_newer)
+    return kept.drop("new_file").unionByName(latest.join(newer, instant, "left_anti"))
 
 
 def _follows_header() -> Column:
     return F.col("line_no") > 1
-
-
-def _is_well_formed() -> Column:
-    return F.col("line_text").rlike(_LINE)

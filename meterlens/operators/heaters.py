@@ -10,7 +10,7 @@ from meterlens.functions.clock import local_date, whole_steps
 from meterlens.functions.units import kwh_to_watts, watts_to_wh
 from meterlens.operators.intervals import merge_intervals
 from meterlens.operators.joins import join_lookup, labelled_union, union_all
-from meterlens.operators.outliers import cap_filter, on_readings, trim_entity_quantile
+from meterlens.operators.outliers import Cleaning, cap_filter, on_readings, trim_entity_quantile
 from meterlens.operators.profiles import (
     compare_profiles,
     hourly_profile,
@@ -29,7 +29,6 @@ from meterlens.operators.resample import (
 )
 from meterlens.operators.selection import top_rows
 from meterlens.operators.steps import step_values
-from meterlens.session import run_together
 from meterlens.sources.scratch import checkpoint
 
 # A well-recorded day has less than a tenth of its minutes reconstructed.
@@ -49,28 +48,41 @@ def trim_households(readings: DataFrame, cut: float = HOUSEHOLD_CUT_KWH) -> Data
     return cap_filter(readings, "value", cut, keep_null=True)
 
 
-def heater_grid(trimmed: DataFrame, tz: str = TIME_ZONE) -> DataFrame:
+def heater_grid(
+    trimmed: DataFrame, tz: str = TIME_ZONE, ends: DataFrame | None = None
+) -> DataFrame:
     """The flagged, zero-filled minute grid of trimmed heater readings."""
     measures = ["power", "voltage"]
-    return flag_and_zero_fill(resample_entities(trimmed, measures, MINUTE, tz=tz), measures)
+    grid = resample_entities(trimmed, measures, MINUTE, tz=tz, ends=ends)
+    return flag_and_zero_fill(grid, measures)
 
 
-def household_grid(trimmed: DataFrame, tz: str = TIME_ZONE) -> DataFrame:
+def household_grid(
+    trimmed: DataFrame, tz: str = TIME_ZONE, ends: DataFrame | None = None
+) -> DataFrame:
     """The flagged, zero-filled quarter-hour grid of trimmed household readings."""
-    return flag_and_zero_fill(resample_entities(trimmed, ["value"], QUARTER_HOUR, tz=tz), ["value"])
+    grid = resample_entities(trimmed, ["value"], QUARTER_HOUR, tz=tz, ends=ends)
+    return flag_and_zero_fill(grid, ["value"])
 
 
-def daily_usage(grid: DataFrame) -> DataFrame:
-    """Per heater and day: minutes, summed watts, reconstructed minutes, heating runs and energy.
+def with_switches(grid: DataFrame) -> DataFrame:
+    """Add ``switches_on`` to a minute grid, unless it has it: whether a heating run starts here.
 
-    A run is a sequence of minutes with positive power; midnight and empty minutes end it. The grid
-    is already partitioned by heater and day, so nothing is shuffled.
+    A run is a sequence of minutes with positive power; midnight and empty minutes end it. A fresh
+    grid is already partitioned by heater and day, so nothing is shuffled.
     """
+    if "switches_on" in grid.columns:
+        return grid
     on = F.col("power") > 0
     day = Window.partitionBy("id", "local_date").orderBy("datetime")
+    return grid.withColumn("switches_on", on & ~F.lag(on, 1, False).over(day))
+
+
+def daily_usage(grid: DataFrame) -> DataFrame:
+    """Per heater and day: minutes, summed watts, reconstructed minutes, heating runs and energy."""
     total_w = F.sum(F.col("power") * F.col("n_steps"))
     return (
-        grid.withColumn("switches_on", on & ~F.lag(on, 1, False).over(day))
+        with_switches(grid)
         .groupBy("id", "local_date")
         .agg(
             F.sum("n_steps").alias("n_minutes"),
@@ -202,18 +214,12 @@ class LoadComparison:
     """Heaters beside their households, over the period that both raw tables cover."""
 
     heaters: DataFrame
-    trimmed_heaters: DataFrame
     households: DataFrame
     period: TimeRange
 
     @classmethod
     def of(cls, heaters: DataFrame, households: DataFrame) -> "LoadComparison":
-        trimmed, period = run_together(
-            heaters.sparkSession,
-            lambda: trim_heaters(heaters),
-            lambda: common_range(heaters, households),
-        )
-        return cls(heaters, trimmed, households, period)
+        return cls(heaters, households, common_range(heaters, households))
 
     def household_totals(self) -> DataFrame:
         """Quarter-hour totals of the refilled household series, in watts."""
@@ -222,9 +228,11 @@ class LoadComparison:
         return kwh.withColumn("total", kwh_to_watts("total"))
 
     def heater_totals(self) -> DataFrame:
-        """Quarter-hour totals of the refilled heater series."""
-        trimmed = self.trimmed_heaters
-        return zero_filled_totals(trimmed, "power", MINUTE, QUARTER_HOUR, within=self.period)
+        """Quarter-hour totals of the refilled heater series. Only this needs their bounds."""
+        trimmed = Cleaning.trimmed(self.heaters, "power")
+        return zero_filled_totals(
+            trimmed.readings, "power", MINUTE, QUARTER_HOUR, within=self.period, ends=trimmed.ends()
+        )
 
     def raw_heater_totals(self) -> DataFrame:
         """Quarter-hour totals of the heater readings as they came."""

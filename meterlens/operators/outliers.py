@@ -5,15 +5,20 @@ whether an outlier is dropped or zeroed.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlens.constants import OUTLIER_QUANTILE
-from meterlens.operators.joins import join_lookup
+from meterlens.functions.units import as_precise_as
+from meterlens.operators.joins import Lookup, join_lookup
 from meterlens.operators.quantiles import Distribution
 from meterlens.operators.selection import top_rows
 
+# Values above this quantile are few enough to be looked at one by one.
+EXTREME_QUANTILE = 0.99999
+
 
 def on_readings(readings: DataFrame, measure: str) -> DataFrame:
     """The readings at which something was drawn."""
@@ -64,9 +69,7 @@ def trim_entity_quantile(
 
     A constant or one-row series has nothing below its quantile and vanishes.
     """
-    bounds = Distribution.of(readings, measure, [key]).bounds(q)
-    bounded = join_lookup(readings, bounds, key)
-    return bounded.where(F.col(measure) < F.col("bound")).select(*readings.columns)
+    return Cleaning.trimmed(readings, measure, q, key).readings
 
 
 def zero_entity_outliers(
@@ -76,9 +79,60 @@ def zero_entity_outliers(
 
     No row is lost, and a series that is never on stays as it is.
     """
-    bounds = Distribution.of(on_readings(readings, measure), measure, [key]).bounds(q)
-    bounded = join_lookup(readings, bounds, key, "left")
-    return bounded.withColumn(measure, _zeroed(measure)).select(*readings.columns)
+    return Cleaning.zeroed(readings, measure, q, key).readings
+
+
+@dataclass(frozen=True)
+class Cleaning:
+    """The readings that a rule leaves, and an account of what it did to every series.
+
+    For a rule with bounds, the account comes from the value counts behind them and costs no scan.
+    """
+
+    readings: DataFrame
+    series: DataFrame
+    """``(key, n_rows, first_datetime, last_datetime, n_kept, kept_ends)``"""
+
+    @classmethod
+    def capped(cls, readings: DataFrame, measure: str, cap: float, key: str = "id") -> "Cleaning":
+        """By :func:`cap_filter`. Rows without a value stay."""
+        passes = F.coalesce(F.col(measure) <= as_precise_as(measure, cap), F.lit(True))
+        instant = F.col("datetime")
+        counts = readings.withColumns({"n": F.lit(1), "first": instant, "last": instant})
+        kept = cap_filter(readings, measure, cap, keep_null=True)
+        return cls(kept, _account(counts, key, passes))
+
+    @classmethod
+    def trimmed(
+        cls, readings: DataFrame, measure: str, q: float = OUTLIER_QUANTILE, key: str = "id"
+    ) -> "Cleaning":
+        """By :func:`trim_entity_quantile`."""
+        values = _timed_values(readings, measure, key)
+        bounds, passes = Lookup.of(values.bounds(q), key), F.col(measure) < F.col("bound")
+        kept = bounds.join(readings, counts=_sizes(values)).where(passes).select(*readings.columns)
+        return cls(kept, _account(bounds.join(values.counts, "left"), key, passes))
+
+    @classmethod
+    def zeroed(
+        cls, readings: DataFrame, measure: str, q: float = OUTLIER_QUANTILE, key: str = "id"
+    ) -> "Cleaning":
+        """By :func:`zero_entity_outliers`."""
+        values = _timed_values(readings, measure, key)
+        bounds = Lookup.of(values.positive().bounds(q), key)
+        bounded = bounds.join(readings, "left", counts=_sizes(values))
+        zeroed = bounded.withColumn(measure, _zeroed(measure)).select(*readings.columns)
+        return cls(zeroed, _account(values.counts, key, F.lit(True)))
+
+    def ends(self) -> DataFrame:
+        """The first and last remaining ``datetime`` of every series, as a row each."""
+        return self.series.withColumn("datetime", F.explode(F.array_compact("kept_ends")))
+
+    def audit(self, name: str) -> DataFrame:
+        """One row ``(table_name, rows_before, rows_after)``."""
+        before, after = (F.coalesce(F.sum(count), F.lit(0)) for count in ("n_rows", "n_kept"))
+        return self.series.agg(
+            F.lit(name).alias("table_name"), before.alias("rows_before"), after.alias("rows_after")
+        )
 
 
 def zeroing_effect(
@@ -104,12 +158,19 @@ def zeroing_effect(
 
 
 def top_outliers(
-    readings: DataFrame, measure: str, q: float = 0.99999, k: int = 15, key: str = "id"
+    readings: DataFrame, measure: str, q: float = EXTREME_QUANTILE, k: int = 15, key: str = "id"
 ) -> DataFrame:
     """The ``k`` largest readings above a quantile of all values, with ``place`` and ``bound``."""
-    bound = F.lit(global_bound(readings, measure, q)).cast("double")
-    extreme = readings.where(F.col(measure) > bound)
-    return top_rows(extreme, k, F.desc(measure), key, "datetime").withColumn("bound", bound)
+    return largest_above(readings, measure, global_bound(readings, measure, q), k, key)
+
+
+def largest_above(
+    readings: DataFrame, measure: str, bound: float | None, k: int = 15, key: str = "id"
+) -> DataFrame:
+    """:func:`top_outliers` for a bound that is known already."""
+    limit = F.lit(bound).cast("double")
+    extreme = readings.where(F.col(measure) > limit)
+    return top_rows(extreme, k, F.desc(measure), key, "datetime").withColumn("bound", limit)
 
 
 def estimated_bounds(
@@ -154,13 +215,23 @@ def rule_audit(counts: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     return audit.withColumn("n_failed", F.col("n_rows") - F.col("n_passed"))
 
 
-def cleaning_audit(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
-    """One row ``(table_name, rows_before, rows_after)`` that accounts for a cleaning step."""
-    marked = before.select(F.lit(False).alias("kept")).union(after.select(F.lit(True)))
-    return marked.agg(
-        F.lit(name).alias("table_name"),
-        F.count_if(~F.col("kept")).alias("rows_before"),
-        F.count_if("kept").alias("rows_after"),
+def _timed_values(readings: DataFrame, measure: str, key: str) -> Distribution:
+    ends = [F.min("datetime").alias("first"), F.max("datetime").alias("last")]
+    return Distribution.of(readings, measure, [key], ends)
+
+
+def _sizes(values: Distribution) -> DataFrame:
+    return values.counts.groupBy(*values.by).agg(F.sum("n").alias("n_rows"))
+
+
+def _account(counts: DataFrame, key: str, passes: Column) -> DataFrame:
+    n, first, last = (F.when(passes, F.col(name)) for name in ("n", "first", "last"))
+    return counts.groupBy(key).agg(
+        F.sum("n").alias("n_rows"),
+        F.min("first").alias("first_datetime"),
+        F.max("last").alias("last_datetime"),
+        F.coalesce(F.sum(n), F.lit(0)).alias("n_kept"),
+        F.array(F.min(first), F.max(last)).alias("kept_ends"),
     )
 
 

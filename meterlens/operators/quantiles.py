@@ -30,10 +30,18 @@ class Distribution:
     """No group has more rows than this."""
 
     @classmethod
-    def of(cls, readings: DataFrame, measure: str, by: Sequence[str] = ()) -> "Distribution":
-        counts = checkpoint(readings.groupBy(*by, measure).agg(F.count("*").alias("n")))
+    def of(
+        cls, readings: DataFrame, measure: str, by: Sequence[str] = (), extra: Sequence[Column] = ()
+    ) -> "Distribution":
+        """Count the values, and keep any ``extra`` aggregates of the rows that have each."""
+        counts = checkpoint(readings.groupBy(*by, measure).agg(F.count("*").alias("n"), *extra))
         return cls(counts, measure, tuple(by), _largest_group(counts, by))
 
+    def pooled(self) -> "Distribution":
+        """The distribution of all groups together."""
+        counts = checkpoint(self.counts.groupBy(self.measure).agg(F.sum("n").alias("n")))
+        return Distribution(counts, self.measure, (), counts.count())
+
     def positive(self) -> "Distribution":
         """The distribution of the values above zero."""
         return replace(self, counts=self.counts.where(F.col(self.measure) > 0))

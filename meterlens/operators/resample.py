@@ -28,16 +28,18 @@ def resample_entities(
     combine: Aggregate = F.avg,
     key: str = "id",
     tz: str = TIME_ZONE,
+    ends: DataFrame | None = None,
 ) -> DataFrame:
     """The grid of every series, with null measures in empty steps.
 
     Empty steps are added on both sides of every midnight within a series. Each day then holds
-    its own first and last step and can be completed without looking at any other.
+    its own first and last step and can be completed without looking at any other. Rows with each
+    series' first and last instant, given as ``ends``, spare a second scan of the readings.
     """
     dates = F.sequence(local_date("first", tz), local_date("last", tz))
     midnight = F.col("midnight")
     day_edges = (
-        _spans(readings, step, [key])
+        _spans(readings if ends is None else ends, step, [key])
         .withColumn("date", F.explode(dates))
         .withColumn("midnight", ceil_to(day_start("date", tz), step))
         .where(midnight > F.col("first"))
@@ -79,18 +81,19 @@ def zero_filled_totals(
     per_series: bool = False,
     within: TimeRange | None = None,
     key: str = "id",
+    ends: DataFrame | None = None,
 ) -> DataFrame:
     """The totals ``(datetime, total, n)`` per period of a zero-filled grid, without building it.
 
     Empty steps add nothing to a sum, and their number follows from where each series starts and
     ends. ``within`` limits the grid to the steps that start in a range. ``step`` must divide
-    ``period``, and ``period`` a day.
+    ``period``, and ``period`` a day. ``ends`` is as for :func:`resample_entities`.
     """
     if period % step or DAY % period:
         raise ValueError(f"{step} s must divide {period} s, and that a day")
     by = [key] if per_series else []
     steps = step_values(readings, [measure], step, combine, key)
-    spans = _spans(readings, step, [key])
+    spans = _spans(readings if ends is None else ends, step, [key])
     if within is not None:
         start, end = (F.lit(instant).cast("long") for instant in within)
         steps = clip_to_range(steps, within)

@@ -1,5 +1,6 @@
 """Picking rows and series: by calendar, by position, by rank and at random."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -17,7 +18,7 @@ _EXCERPT_SALTS = 1024
 
 def slice_series(
     readings: DataFrame,
-    ids: DataFrame | list | None = None,
+    ids: DataFrame | Sequence | None = None,
     year: int | None = None,
     month: int | None = None,
     day: int | None = None,
@@ -41,7 +42,7 @@ def slice_series(
             readings = readings.where(parts[name] == wanted)
     if isinstance(ids, DataFrame):
         return keep_members(readings, ids, key=key)
-    return readings if ids is None else readings.where(F.col(key).isin(ids))
+    return readings if ids is None else readings.where(F.col(key).isin(*ids))
 
 
 def series_excerpt(readings: DataFrame, n: int, offset: int = 0, key: str = "id") -> DataFrame:

@@ -1,6 +1,6 @@
 """Descriptive statistics and frequency tables."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import pairwise
 from typing import Literal
 
@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlens.functions.units import percent
-from meterlens.operators.joins import side_by_side
+from meterlens.operators.joins import labelled_union, side_by_side
 from meterlens.operators.quantiles import Distribution
 
 
@@ -24,7 +24,12 @@ def series_extents(readings: DataFrame, *extra: Column, key: str = "id") -> Data
 
 def table_extent(readings: DataFrame, key: str = "id") -> DataFrame:
     """One row: the number of rows and of series, and the first and last instant."""
-    return series_extents(readings, key=key).agg(
+    return joint_extent(series_extents(readings, key=key), key)
+
+
+def joint_extent(series: DataFrame, key: str = "id") -> DataFrame:
+    """:func:`table_extent` from the extents of the series, where those are at hand."""
+    return series.agg(
         F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"),
         F.count(key).alias("n_ids"),
         F.min("first_datetime").alias("first_datetime"),
@@ -66,6 +71,16 @@ def describe_values(distribution: Distribution) -> DataFrame:
     )
 
 
+def describe_each(measures: Mapping[str, DataFrame]) -> DataFrame:
+    """:func:`describe_values` of several one-column tables, a row for each ``measure``."""
+    values = labelled_union(
+        {name: rows.toDF("value") for name, rows in measures.items()}, "measure"
+    )
+    described = describe_values(Distribution.of(values, "value", ["measure"]))
+    listed = values.sparkSession.tvf.explode(F.lit(list(measures))).toDF("measure")
+    return listed.join(described, "measure", "left").fillna(0, ["n"])
+
+
 def equal_edges(low: float, high: float, n_bins: int) -> list[float]:
     """The edges of equally wide bins."""
     return [low + (high - low) * position / n_bins for position in range(n_bins + 1)]

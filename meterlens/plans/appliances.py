@@ -7,9 +7,9 @@ from meterlens.constants import WATER_HEATER_TYPE
 from meterlens.operators import appliances
 from meterlens.operators.gaps import gap_stats
 from meterlens.operators.joins import keep_members
-from meterlens.operators.outliers import zeroing_effect
+from meterlens.operators.outliers import Cleaning, zeroing_effect
 from meterlens.operators.profiles import hourly_profile, period_totals
-from meterlens.sources.tables import load_table, scratch_table
+from meterlens.sources.dataset import load_table
 
 
 def appliance_gap_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,19 +30,20 @@ def appliance_cleaning_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def appliance_minute_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every plug meter with its outliers zeroed and exactly one value per minute."""
-    return appliances.plug_minutes(_cleaned(_raw(spark, data_dir)))
+    cleaned = _cleaned(_raw(spark, data_dir))
+    return appliances.plug_minutes(cleaned.readings, cleaned.ends())
 
 
 def water_heater_meter_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly demand profile of each plug-metered water heater."""
     listed = _catalogue(spark, data_dir).where(F.col("appl_type") == WATER_HEATER_TYPE)
     raw = keep_members(_raw(spark, data_dir), listed, key="meter_id")
-    return appliances.meter_hourly_profile(_cleaned(raw))
+    return _meter_profiles(raw)
 
 
 def appliance_type_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean demand of each appliance type per hour of the day."""
-    meters = appliances.meter_hourly_profile(_cleaned(_raw(spark, data_dir)))
+    meters = _meter_profiles(_raw(spark, data_dir))
     return appliances.type_hourly_profile(meters, _catalogue(spark, data_dir))
 
 
@@ -67,9 +68,13 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return appliances.readable(_raw(spark, data_dir))
 
 
-def _cleaned(raw: DataFrame) -> DataFrame:
-    """Zero the outliers. Bounds, spans and minutes each take a scan, so times are parsed before."""
-    return appliances.zero_plug_outliers(scratch_table(appliances.readable(raw), "plugs"))
+def _cleaned(raw: DataFrame) -> Cleaning:
+    return Cleaning.zeroed(appliances.readable(raw), "apower", key="meter_id")
+
+
+def _meter_profiles(raw: DataFrame) -> DataFrame:
+    cleaned = _cleaned(raw)
+    return appliances.meter_hourly_profile(cleaned.readings, ends=cleaned.ends())
 
 
 def _catalogue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from meterlens.jobs import curation, household_store
 from meterlens.jobs.prepare_dataset import prepare_dataset
+from meterlens.jobs.publication import analyse_published, publish_dataset
 from meterlens.operators.joins import labelled_union, overlap_counts
 from meterlens.operators.statistics import series_extents
+from meterlens.sources.dataset import load_table
 from meterlens.sources.scratch import scratch_folder
-from meterlens.sources.tables import load_table, table_path, write_parquet
+from meterlens.sources.tables import table_path, write_parquet
 
 
 def prepare_dataset_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,6 +18,13 @@ def prepare_dataset_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare_dataset(spark, data_dir, scratch_folder(spark, "prepared"))
 
 
+def published_dataset_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer across the three subsets, once the data set is published and analysed."""
+    folder = scratch_folder(spark, "published")
+    publish_dataset(spark, data_dir, f"{folder}/files")
+    return analyse_published(spark, f"{folder}/files", f"{folder}/results")["customer_summary"]
+
+
 def curate_meter_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer-meter link under its published names, and whether it is usable."""
     return curation.curate_meter_links(spark, data_dir, scratch_folder(spark, "meter-links"))

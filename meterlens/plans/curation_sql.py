@@ -1,6 +1,6 @@
 """The results of the curation jobs as plain SQL."""
 
-from meterlens.plans.shared_sql import COHORT, CUSTOMERS, DELIVERED, PLUGS, as_id, local
+from meterlens.plans.shared_sql import COHORT, CUSTOMERS, DELIVERED, LOCAL_DATE, PLUGS, as_id, local
 
 PREPARE_DATASET_JOB = f"""
     WITH {PLUGS}, {CUSTOMERS},
@@ -88,3 +88,31 @@ DROP_SHORT_SERIES = " UNION ALL ".join(
 )
 
 APPLIANCE_TIME_TO_EPOCH = f"WITH {PLUGS} SELECT * FROM timed_plugs"
+
+PUBLISHED_DATASET_ANALYSIS_JOB = f"""
+    WITH {PLUGS}, {CUSTOMERS},
+    households AS (SELECT DISTINCT * FROM household_readings),
+    heaters AS (
+        FROM (SELECT DISTINCT * FROM heater_readings)
+        QUALIFY count(*) OVER (PARTITION BY id) >= 1440),
+    published AS (
+        SELECT customer_id, max(power) AS contract_w FROM customers
+        WHERE customer_id IN (SELECT id FROM households UNION SELECT id FROM heaters) GROUP BY 1),
+    complete AS (
+        SELECT id FROM households WHERE value <= 1.13 GROUP BY id, {LOCAL_DATE}
+        HAVING count(*) > 91),
+    owned AS (
+        FROM plugs JOIN (SELECT DISTINCT meter_id, customer_id AS id FROM appliances)
+        USING (meter_id))
+    SELECT customer_id, contract_w,
+           (SELECT count(*) FROM households WHERE id = customer_id) AS n_household,
+           (SELECT count(*) FROM households WHERE id = customer_id
+            AND file_month BETWEEN 201907 AND 201911
+            AND id IN (SELECT id FROM heaters)) AS n_cohort,
+           (SELECT count(*) FROM households WHERE id = customer_id
+            AND value * 4 > contract_w / 1000) AS n_over_contract,
+           (SELECT count(*) FROM complete WHERE id = customer_id) AS n_complete_days,
+           (SELECT avg(power) FROM heaters WHERE id = customer_id) AS heater_w,
+           (SELECT count(*) FROM owned WHERE id = customer_id) AS n_plug_rows,
+           (SELECT max(datetime) FROM owned WHERE id = customer_id) AS last_plug_datetime
+    FROM published"""

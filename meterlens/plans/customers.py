@@ -14,10 +14,12 @@ from meterlens.operators.curation import (
     rename_meter_links,
 )
 from meterlens.operators.devices import device_groups
+from meterlens.operators.outages import outage_events
 from meterlens.operators.outliers import cap_filter, positive_bound
 from meterlens.session import run_together
+from meterlens.sources.dataset import load_table
 from meterlens.sources.scratch import scratch_folder
-from meterlens.sources.tables import load_table, table_path
+from meterlens.sources.tables import table_path
 
 
 def customer_monthly_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +71,13 @@ def department_reporting_availability(spark: SparkSession, data_dir: str) -> Dat
     return reporting_availability(reported, departments, ["department"])
 
 
+def area_outage_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which most of a department's meters fall silent together."""
+    reported = _readings(spark, data_dir).where(F.col("value").isNotNull())
+    departments = customers.home_departments(_export(spark, data_dir))
+    return outage_events(reported, departments, "department")
+
+
 def customers_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Water heater customers per department, census section and segment."""
     heaters = load_table(spark, data_dir, "heater_readings")

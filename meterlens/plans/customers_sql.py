@@ -135,3 +135,26 @@ CUSTOMER_DEVICE_GROUPS = f"""
         SELECT DISTINCT customer_id, customer_id AS other FROM holdings
         UNION SELECT customer_id, further FROM reached JOIN ties USING (other))
     SELECT customer_id, min(other) AS group_id, count(*) AS group_size FROM reached GROUP BY 1"""
+
+AREA_OUTAGE_EVENTS = f"""
+    WITH heard AS (
+        SELECT DISTINCT department, id, {LOCAL_DATE} AS day, {start_of(900)} AS slot
+        FROM household_readings
+        JOIN (SELECT customer_id AS id, min(department) AS department FROM customer_export
+              WHERE department IS NOT NULL GROUP BY 1) USING (id)
+        WHERE value IS NOT NULL),
+    around AS (
+        SELECT department, id, day,
+               unnest(generate_series(min(slot) - 90000, max(slot) + 90000, 900)) AS datetime
+        FROM heard GROUP BY 1, 2, 3 HAVING count(*) >= 48),
+    expected AS (
+        SELECT around.department, around.id, datetime, slot IS NULL AS silent
+        FROM around LEFT JOIN heard ON around.id = heard.id AND datetime = slot
+        WHERE {LOCAL_DATE} = around.day),
+    dark AS (
+        SELECT department, datetime,
+               datetime - 900 * row_number() OVER (PARTITION BY department ORDER BY datetime) AS run
+        FROM expected GROUP BY 1, 2 HAVING count(*) >= 3 AND 5 * count_if(silent) >= 4 * count(*))
+    SELECT department, min(datetime) AS outage_start, max(datetime) + 900 AS outage_end,
+           count(DISTINCT id) AS n_customers, count(*) AS n_lost_slots
+    FROM expected JOIN dark USING (department, datetime) WHERE silent GROUP BY department, run"""

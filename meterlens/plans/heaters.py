@@ -1,5 +1,7 @@
 """Water heaters: coverage, gaps, refilled series, daily use and share of the household's load."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,17 +14,23 @@ from meterlens.operators.curation import readings_for_cohort
 from meterlens.operators.devices import with_holder
 from meterlens.operators.gaps import gap_summary
 from meterlens.operators.joins import keep_members
+from meterlens.operators.outliers import Cleaning
 from meterlens.operators.resample import expand_grid, zero_filled_totals
+from meterlens.operators.selection import slice_series
+from meterlens.sources.dataset import load_table
 from meterlens.sources.scratch import checkpoint
-from meterlens.sources.tables import load_table, scratch_table
+from meterlens.sources.tables import scratch_table
 
 # The year whose days are searched for patterns of use.
 USAGE_YEAR = 2019
 
+# The customers to look at; all of them if none are named.
+Ids = Sequence[int] | None
+
 
 def heater_yearly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last reading and days' worth of records, per heater and year."""
-    return yearly_coverage(_trimmed(spark, data_dir))
+    return yearly_coverage(heaters.trim_heaters(_readings(spark, data_dir)))
 
 
 def heater_gap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,20 +39,26 @@ def heater_gap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.withColumn("basis", recode_labels("basis", {"series_means": "heater_means"}))
 
 
-def heater_daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+def heater_daily_usage(
+    spark: SparkSession, data_dir: str, ids: Ids = None, year: int = USAGE_YEAR
+) -> DataFrame:
     """Energy, heating runs and refilled minutes per heater and day."""
-    return heaters.daily_usage(_grid(spark, data_dir).where(F.year("local_date") == USAGE_YEAR))
+    return heaters.daily_usage(_grid(spark, data_dir, ids).where(F.year("local_date") == year))
 
 
-def heater_single_use_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def heater_single_use_days(
+    spark: SparkSession, data_dir: str, ids: Ids = None, year: int = USAGE_YEAR
+) -> DataFrame:
     """Well-recorded days on which a heater ran once, with sizeable consumption."""
-    days = heaters.single_use_days(heater_daily_usage(spark, data_dir))
+    days = heaters.single_use_days(heater_daily_usage(spark, data_dir, ids, year))
     return days.select("id", "local_date", "total_w", "n_reconstructed", "energy_wh")
 
 
-def heater_always_on_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def heater_always_on_days(
+    spark: SparkSession, data_dir: str, ids: Ids = None, year: int = USAGE_YEAR
+) -> DataFrame:
     """Well-recorded days on which a heater kept reheating, beside the mean of all active days."""
-    daily = checkpoint(heater_daily_usage(spark, data_dir))
+    daily = checkpoint(heater_daily_usage(spark, data_dir, ids, year))
     mean = F.lit(heaters.mean_active_day(daily)).cast("double").alias("mean_active_total_w")
     days = heaters.always_on_days(daily)
     return days.select("id", "local_date", "on_intervals", "total_w", "n_reconstructed", mean)
@@ -56,15 +70,17 @@ def heater_pattern_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.withColumnsRenamed({"n": "n_minutes", "mean": "mean_w"})
 
 
-def heater_most_complete_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five best-recorded heater days in August."""
-    days = heaters.most_complete_days(heaters.daily_usage(_grid(spark, data_dir)), month=8)
+def heater_most_complete_days(
+    spark: SparkSession, data_dir: str, ids: Ids = None, month: int = 8, k: int = 5
+) -> DataFrame:
+    """The ``k`` best-recorded heater days in a month of any year."""
+    days = heaters.most_complete_days(heaters.daily_usage(_grid(spark, data_dir, ids)), month, k)
     return days.select("place", "id", "local_date", "n_minutes", "n_reconstructed")
 
 
-def heater_nominal_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+def heater_nominal_fill(spark: SparkSession, data_dir: str, ids: Ids = None) -> DataFrame:
     """The heaters' minutes with gaps refilled by the day's nominal power, and those near a gap."""
-    filled = refill.fill_with_nominal(_grid(spark, data_dir), "power")
+    filled = refill.fill_with_nominal(_grid(spark, data_dir, ids), "power")
     return expand_grid(refill.gap_neighbourhood(filled, MINUTE), MINUTE).select(
         "id",
         F.col("datetime").alias("minute_start"),
@@ -75,9 +91,10 @@ def heater_nominal_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def household_mean_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+def household_mean_fill(spark: SparkSession, data_dir: str, ids: Ids = None) -> DataFrame:
     """The heater customers' quarter-hours with gaps refilled by zero and by the monthly mean."""
-    grid = heaters.household_grid(heaters.trim_households(_cohort(spark, data_dir)))
+    chosen = slice_series(_cohort(spark, data_dir), ids)
+    grid = heaters.household_grid(heaters.trim_households(chosen))
     filled = refill.gap_neighbourhood(refill.fill_with_mean(grid, "value"), QUARTER_HOUR)
     return expand_grid(filled, QUARTER_HOUR).select(
         "id",
@@ -115,7 +132,8 @@ def heater_vs_household_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heater_minute_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean power of the refilled heater series in each minute of the day."""
-    totals = zero_filled_totals(_trimmed(spark, data_dir), "power", MINUTE, MINUTE)
+    trimmed = Cleaning.trimmed(_readings(spark, data_dir), "power")
+    totals = zero_filled_totals(trimmed.readings, "power", MINUTE, MINUTE, ends=trimmed.ends())
     return profiles.minute_profile(totals).withColumnsRenamed({"n": "n_minutes", "mean": "mean_w"})
 
 
@@ -148,12 +166,9 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "heater_readings")
 
 
-def _trimmed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return heaters.trim_heaters(_readings(spark, data_dir))
-
-
-def _grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    return heaters.heater_grid(_trimmed(spark, data_dir))
+def _grid(spark: SparkSession, data_dir: str, ids: Ids = None) -> DataFrame:
+    trimmed = Cleaning.trimmed(slice_series(_readings(spark, data_dir), ids), "power")
+    return heaters.heater_grid(trimmed.readings, ends=trimmed.ends())
 
 
 def _cohort(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Load profiles and completeness of the household readings."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +16,11 @@ from meterlens.operators import completeness, profiles
 from meterlens.operators.joins import labelled_union, union_all
 from meterlens.operators.outliers import cap_filter, trim_global_quantile
 from meterlens.operators.resample import resample_fleet
+from meterlens.operators.selection import slice_series
 from meterlens.operators.statistics import bin_shares, equal_edges
+from meterlens.sources.dataset import load_table
 from meterlens.sources.scratch import scratch_folder
-from meterlens.sources.tables import load_table, table_path
+from meterlens.sources.tables import table_path
 
 
 def household_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,8 +49,8 @@ def completeness_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     results = scratch_folder(spark, "completeness-report")
     validate_households(spark, table_path(data_dir, "household_readings"), results)
     reports = report_completeness(spark, results)
-    del reports["slot_profile"]
-    return labelled_union(reports, "report").drop("bin")
+    banded = ("records_per_day", "days_60", "complete_days_60", "days_365", "complete_days_365")
+    return labelled_union({name: reports[name] for name in banded}, "report").drop("bin")
 
 
 def household_plausibility_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,9 +88,12 @@ def complete_day_slot_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return _slot_profile(complete_day_readings(spark, data_dir))
 
 
-def customer_minute_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer's mean daily load curve and the period that it rests on."""
-    return _in_kwh(profiles.series_minute_profiles(_trimmed(spark, data_dir), "value"))
+def customer_minute_profiles(
+    spark: SparkSession, data_dir: str, ids: Sequence[int] | None = None
+) -> DataFrame:
+    """The mean daily load curve of some or all customers, and the period that each rests on."""
+    chosen = slice_series(_trimmed(spark, data_dir), ids)
+    return _in_kwh(profiles.series_minute_profiles(chosen, "value"))
 
 
 def fleet_load_series(spark: SparkSession, data_dir: str) -> DataFrame:

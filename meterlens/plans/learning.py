@@ -10,12 +10,13 @@ from meterlens.models import (
     gap_fill,
     heater_load,
     heater_owners,
+    peers,
 )
 from meterlens.models.load_shapes import cluster_shapes, load_shapes, shape_components
 from meterlens.models.unusual_days import unusual_days
 from meterlens.operators.appliances import readable
+from meterlens.sources.dataset import load_table
 from meterlens.sources.scratch import scratch_folder
-from meterlens.sources.tables import load_table
 
 
 def load_shape_clusters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -28,6 +29,11 @@ def load_shape_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return shape_components(load_shapes(_households(spark, data_dir)))
 
 
+def similar_customers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Each customer's ``k`` peers with the most similar daily load shape, and their consumption."""
+    return peers.similar_customers(load_shapes(_households(spark, data_dir)), k)
+
+
 def heater_owner_classifier(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

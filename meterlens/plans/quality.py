@@ -1,5 +1,6 @@
 """A first look at the raw readings: their extent, their distributions and their outliers."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,17 +15,19 @@ from meterlens.constants import (
     UPPER_PERMILLES,
 )
 from meterlens.functions.clock import calendar_parts
+from meterlens.functions.units import as_precise_as
+from meterlens.jobs.inspection import inspect_cleaning, inspect_heater_cohort
 from meterlens.operators import outliers, quantiles, selection
 from meterlens.operators.appliances import with_epoch_times
-from meterlens.operators.completeness import daily_record_counts, days_per_entity
-from meterlens.operators.curation import conflicting_instants
+from meterlens.operators.completeness import count_measures, daily_record_counts, days_per_entity
+from meterlens.operators.curation import conflicting_instants, readings_for_cohort
 from meterlens.operators.joins import join_lookup, labelled_union, union_all
 from meterlens.operators.quantiles import Distribution
 from meterlens.operators.sigma_clipping import sigma_clip
-from meterlens.operators.statistics import describe_values, table_extent
+from meterlens.operators.statistics import describe_each, table_extent
 from meterlens.session import run_together
-from meterlens.sources.scratch import checkpoint
-from meterlens.sources.tables import load_table
+from meterlens.sources.dataset import load_table
+from meterlens.sources.scratch import checkpoint, scratch_folder
 
 
 def dataset_extent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,25 +46,19 @@ def dataset_extent(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled_union(extents, "table_name")
 
 
-def describe_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summary statistics of household energy, heater power and the completeness counts."""
-    households = load_table(spark, data_dir, "household_readings")
+def describe_measures(spark: SparkSession, data_dir: str, cohort: bool = False) -> DataFrame:
+    """Summary statistics of household energy, heater power and the completeness counts.
+
+    With ``cohort``, the households are those of the heater cohort only.
+    """
+    households = _households(spark, data_dir, cohort)
     capped = outliers.cap_filter(households, "value", HOUSEHOLD_CAP_KWH)
     daily = checkpoint(daily_record_counts(capped, "value"))
-    days = days_per_entity(daily)
     measures = {
         "household_value": households.select("value"),
         "heater_power": load_table(spark, data_dir, "heater_readings").select("power"),
-        "records_per_day": daily.select("n_records"),
-        "days_per_customer": days.select("n_days"),
-        "complete_days_per_customer": days.select("n_complete_days"),
     }
-    values = labelled_union(
-        {name: rows.toDF("value") for name, rows in measures.items()}, "measure"
-    )
-    described = describe_values(Distribution.of(values, "value", ["measure"]))
-    listed = spark.tvf.explode(F.lit(list(measures))).toDF("measure")
-    return listed.join(described, "measure", "left").fillna(0, ["n"])
+    return describe_each(measures | count_measures(daily, days_per_entity(daily)))
 
 
 def household_positive_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,17 +77,19 @@ def approx_household_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return curve.select("scope", "permille", "n", F.col("quantile").alias("kwh"))
 
 
-def quantile_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Household energy and heater power from the median up, to show where outliers begin."""
+def quantile_curves(spark: SparkSession, data_dir: str, cohort: bool = False) -> DataFrame:
+    """Household energy and heater power from the median up, to show where outliers begin.
+
+    With ``cohort``, the households are those of the heater cohort only.
+    """
 
-    def curve(table: str, measure: str) -> DataFrame:
-        values = Distribution.of(load_table(spark, data_dir, table), measure)
-        return quantiles.quantile_curve(values, range(500, 1001))
+    def curve(readings: DataFrame, measure: str) -> DataFrame:
+        return quantiles.quantile_curve(Distribution.of(readings, measure), range(500, 1001))
 
     households, heaters = run_together(
         spark,
-        partial(curve, "household_readings", "value"),
-        partial(curve, "heater_readings", "power"),
+        partial(curve, _households(spark, data_dir, cohort), "value"),
+        partial(curve, load_table(spark, data_dir, "heater_readings"), "power"),
     )
     return labelled_union({"household_value": households, "heater_power": heaters}, "measure")
 
@@ -102,8 +101,8 @@ def outlier_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     def households() -> DataFrame:
         values = Distribution.of(load_table(spark, data_dir, "household_readings"), "value")
         rules = {
-            "household_cap": value <= HOUSEHOLD_CAP_KWH,
-            "household_cut": (value <= HOUSEHOLD_CUT_KWH) | value.isNull(),
+            "household_cap": value <= as_precise_as(value, HOUSEHOLD_CAP_KWH),
+            "household_cut": (value <= as_precise_as(value, HOUSEHOLD_CUT_KWH)) | value.isNull(),
             "household_quantile": value <= values.positive().bounds(OUTLIER_QUANTILE).first().bound,
         }
         return outliers.rule_audit(values.counts, rules)
@@ -125,12 +124,27 @@ def outlier_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(run_together(spark, households, heaters, appliances))
 
 
-def top_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 15 largest household readings among the extreme ones, with their customers."""
-    largest = outliers.top_outliers(load_table(spark, data_dir, "household_readings"), "value")
+def top_outliers(
+    spark: SparkSession, data_dir: str, k: int = 15, cohort: bool = False
+) -> DataFrame:
+    """The ``k`` largest household readings among the extreme ones, with their customers.
+
+    With ``cohort``, the households are those of the heater cohort only.
+    """
+    largest = outliers.top_outliers(_households(spark, data_dir, cohort), "value", k=k)
     return largest.select("place", "id", "datetime", "value", "bound")
 
 
+def cleaning_inspection_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every household, heater and plug series with outliers on its worst day, raw and cleaned."""
+    return inspect_cleaning(spark, data_dir)
+
+
+def heater_cohort_outlier_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which heater customers hold the extreme household readings, to choose the outlier cut."""
+    return inspect_heater_cohort(spark, data_dir, scratch_folder(spark, "cohort"))["customers"]
+
+
 def iterative_outlier_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's own outlier bound, by trimming at three deviations until nothing goes."""
     values = Distribution.of(_positive_households(spark, data_dir), "value", ["id"])
@@ -153,20 +167,44 @@ def conflicting_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return conflicting_instants(load_table(spark, data_dir, "household_readings"))
 
 
-def slice_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The September readings of customers with an implausible value, with local calendar fields."""
+def slice_series(
+    spark: SparkSession,
+    data_dir: str,
+    ids: Sequence[int] | None = None,
+    year: int | None = None,
+    month: int = 9,
+    day: int | None = None,
+) -> DataFrame:
+    """Some customers' readings in a month, with local calendar fields.
+
+    By default, those of all customers with an implausible value, in any September.
+    """
     readings = load_table(spark, data_dir, "household_readings")
-    suspects = readings.where(F.col("value") > HOUSEHOLD_CUT_KWH)
+    suspects = readings.where(F.col("value") > as_precise_as("value", HOUSEHOLD_CUT_KWH))
     return (
-        selection.slice_series(readings, suspects, month=9)
+        selection.slice_series(readings, suspects if ids is None else ids, year, month, day)
         .withColumns(calendar_parts("datetime"))
         .select("id", "datetime", "value", "local_date", "weekday", "clock")
     )
 
 
-def series_excerpt(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first day's worth of raw readings of every water heater."""
-    return selection.series_excerpt(load_table(spark, data_dir, "heater_readings"), MINUTES_PER_DAY)
+def series_excerpt(
+    spark: SparkSession,
+    data_dir: str,
+    ids: Sequence[int] | None = None,
+    n: int = MINUTES_PER_DAY,
+    offset: int = 0,
+) -> DataFrame:
+    """Raw readings of water heaters by position; by default the first day's worth of each."""
+    readings = selection.slice_series(load_table(spark, data_dir, "heater_readings"), ids)
+    return selection.series_excerpt(readings, n, offset)
+
+
+def _households(spark: SparkSession, data_dir: str, cohort: bool) -> DataFrame:
+    readings = load_table(spark, data_dir, "household_readings")
+    if not cohort:
+        return readings
+    return readings_for_cohort(readings, load_table(spark, data_dir, "heater_readings"))
 
 
 def _positive_households(spark: SparkSession, data_dir: str) -> DataFrame:

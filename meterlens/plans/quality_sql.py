@@ -1,6 +1,6 @@
 """The exact ones of the quality analyses as plain SQL."""
 
-from meterlens.plans.shared_sql import BOUND, CAPPED_DAYS, LOCAL_DATE, PLUGS, local
+from meterlens.plans.shared_sql import BOUND, CAPPED_DAYS, COHORT, LOCAL_DATE, PLUGS, local
 
 DATASET_EXTENT = f"WITH {PLUGS} " + " UNION ALL ".join(
     f"""SELECT '{name}' AS table_name, count(*) AS n_rows, count(DISTINCT {key}) AS n_ids,
@@ -105,3 +105,46 @@ SERIES_EXCERPT = """
     FROM heater_readings
     WINDOW series AS (PARTITION BY id ORDER BY datetime, power NULLS LAST, voltage NULLS LAST)
     QUALIFY place <= 1440"""
+
+CLEANING_INSPECTION_JOB = f"""
+    WITH {PLUGS},
+    marked AS (
+        SELECT 'household' AS source, id::VARCHAR AS series_id, 900 AS step, datetime, value,
+               value > 2.186 AS outlier
+        FROM household_readings
+        UNION ALL
+        SELECT 'heater', id::VARCHAR, 60, datetime, power,
+               power >= quantile_cont(power, 0.99::DOUBLE) OVER (PARTITION BY id)
+        FROM heater_readings
+        UNION ALL
+        SELECT 'appliance', meter_id, 60, datetime, apower, coalesce(apower > bound, false)
+        FROM plugs LEFT JOIN (SELECT meter_id, quantile_cont(apower, 0.99::DOUBLE) AS bound
+                              FROM plugs WHERE apower > 0 GROUP BY 1) USING (meter_id)),
+    dated AS (SELECT *, {LOCAL_DATE} AS day FROM marked WHERE value IS NOT NULL),
+    worst AS (
+        SELECT source, series_id, day FROM dated WHERE outlier GROUP BY 1, 2, 3
+        QUALIFY row_number() OVER (PARTITION BY source, series_id ORDER BY count(*) DESC, day) = 1),
+    steps AS (
+        SELECT source, series_id, step, floor(datetime / step)::BIGINT * step AS step_start,
+               count(*) AS n_values, count(*) FILTER (outlier) AS n_outliers, max(value) AS raw_max,
+               if(source = 'appliance', max(if(outlier, 0, value)), avg(value) FILTER (NOT outlier))
+               AS cleaned
+        FROM dated JOIN worst USING (source, series_id, day) GROUP BY 1, 2, 3, 4)
+    SELECT source, series_id, step_start, coalesce(n_values, 0) AS n_values,
+           coalesce(n_outliers, 0) AS n_outliers, raw_max, coalesce(cleaned, 0) AS cleaned
+    FROM (SELECT source, series_id,
+                 unnest(generate_series(min(step_start), max(step_start), step)) AS step_start
+          FROM steps GROUP BY source, series_id, step)
+    LEFT JOIN steps USING (source, series_id, step_start)"""
+
+HEATER_COHORT_OUTLIER_JOB = f"""
+    WITH {COHORT},
+    holders AS (
+        SELECT id, count(*) AS n_values, max(value) AS max_kwh, bound,
+               count(*) FILTER (value > bound) AS n_extreme,
+               count(*) FILTER (value > 2.186) AS n_over_cut
+        FROM (SELECT *, quantile_cont(value, 0.99999::DOUBLE) OVER () AS bound FROM cohort)
+        WHERE value IS NOT NULL GROUP BY id, bound)
+    SELECT *, 100 * n_over_cut / nullif(sum(n_over_cut) OVER (), 0) AS cut_share_pct,
+           (SELECT max(max_kwh) FROM holders others WHERE others.id <> holders.id) AS others_max_kwh
+    FROM holders"""

@@ -22,6 +22,7 @@ from meterlens.operators.sigma_clipping import sigma_clip
 from meterlens.operators.steps import step_values, step_values_by_day
 from meterlens.plans import curation, households, quality
 from meterlens.plans.shared_sql import local
+from meterlens.session import BROADCAST_BYTES
 from tests.support import assert_matches_sql, rows, run_sql
 
 few_examples = settings(max_examples=12, deadline=None, derandomize=True, database=None)
@@ -97,6 +98,17 @@ def test_a_split_join_equals_a_plain_one(spark, as_if_large, how):
     assert rows(split) == rows(facts.join(table, ["a", "b"], how))
 
 
+def test_a_hot_key_of_a_large_lookup_is_spread_over_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set(BROADCAST_BYTES, 0)
+    facts = session.range(60_000).selectExpr("if(id % 2 = 0, 0, id) AS a", "id AS v")
+    joined = Lookup.of(session.range(60_000).toDF("a"), "a").join(facts)
+    sizes = rows(joined.selectExpr("spark_partition_id() AS task").groupBy("task").count(), "count")
+    assert max(sizes) < (20_000,)
+
+
 @few_examples
 @given(st.lists(intervals, min_size=8, max_size=40))
 def test_intervals_merge_across_blocks(spark, records):

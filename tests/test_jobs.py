@@ -13,15 +13,18 @@ from meterlens.jobs.heater_validation import clean_and_refill, validate_heaters
 from meterlens.jobs.prepare_dataset import prepare_dataset
 from meterlens.plans import appliances_sql, customers_sql, heaters_sql, households_sql
 from meterlens.sources.csv_files import write_csv
+from meterlens.sources.dataset import load_table
 from meterlens.sources.schemas import TABLES
+from meterlens.sources.scratch import CHECKPOINT_DIR
 from meterlens.sources.store import PartitionedStore
-from meterlens.sources.tables import load_table, table_path
+from meterlens.sources.tables import table_path
 from tests.support import (
     T0,
     Stopped,
     assert_matches_sql,
     csv_lines,
     files_in,
+    recorded_work,
     rows,
     stopped_at,
     write_table,
@@ -48,6 +51,10 @@ def deliver(folder: Path, **files: str) -> str:
     return str(folder)
 
 
+def left_in_scratch(spark, purpose: str) -> list[Path]:
+    return list(Path(spark.conf.get(CHECKPOINT_DIR)).glob(f"*/{purpose}-*"))
+
+
 def test_conversion_accounts_for_every_line_and_runs_once(spark, tmp_path):
     text = f"{T0},9,9.9\n{T0}, 007 ,0.5\n\n{T0};7;0.5\n{T0},7,NaN\n"
     source, store = deliver(
@@ -64,8 +71,8 @@ def test_conversion_accounts_for_every_line_and_runs_once(spark, tmp_path):
         (201909, 7, None, T0, midnight),
     ]
     assert rows(spark.read.parquet(str(store / "rejected_lines.parquet"))) == [
-        ("data_201909.csv", 3, ""),
-        ("data_201909.csv", 4, f"{T0};7;0.5"),
+        ("data_201909.csv", 3, "", f"file:{source}/data_201909.csv"),
+        ("data_201909.csv", 4, f"{T0};7;0.5", f"file:{source}/data_201909.csv"),
     ]
     written = files_in(store)
     assert all(name.endswith(".snappy.parquet") for name, _ in written)
@@ -73,6 +80,22 @@ def test_conversion_accounts_for_every_line_and_runs_once(spark, tmp_path):
     assert files_in(store) == written
 
 
+def test_conversion_reads_split_files_once_and_numbers_their_rejects(spark, tmp_path):
+    lines = ["bad" if n % 97 == 0 else f"{T0},{n},1" for n in range(1, 601)]
+    files = {"long 5% + x": "\n".join(lines), "a": "\n".join(lines[:2]), "b": lines[0]}
+    source, session = deliver(tmp_path / "csv", **files), spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 700)
+    session.conf.set("spark.sql.files.openCostInBytes", 0)
+    with recorded_work(spark) as work:
+        stored = household_store.convert_csv(session, source, str(tmp_path))
+
+    valid = [("a.csv", 2), *(("long 5% + x.csv", n) for n in range(2, 601) if n % 97)]
+    assert rows(stored, "file_name", "id") == valid
+    rejected = spark.read.parquet(str(tmp_path / "rejected_lines.parquet"))
+    assert rows(rejected, "line_no") == [(n,) for n in range(97, 601, 97)]
+    assert (work.scans_of("/csv"), work.rows_written) == (1, 603 + 6)
+
+
 def test_from_csv_to_the_completeness_report_on_the_command_line(spark, tmp_path, capsys):
     lines = "".join(f"{T0 + 900 * slot},1,{1.13 if slot else 0.12345}\n" for slot in range(96))
     source = deliver(tmp_path / "csv", data_201908=f"header\n{lines}{T0},2,1.131\n")
@@ -91,6 +114,13 @@ def test_from_csv_to_the_completeness_report_on_the_command_line(spark, tmp_path
     assert rows(report.where("n > 0")) == [(5, 91, 96, 1, 100)]
     labelled = spark.read.parquet(str(results / "completeness" / "slot_profile.parquet"))
     assert rows(labelled)[:2] == [("00:00", 0.123), ("00:15", 1.13)]
+    for name, row in {
+        "customer_count": (1,),
+        "frequencies": (96, 1),
+        "histogram": (9, 86.4, 96, 1, 100),
+        "statistics": ("records_per_day", 1, 96, None, *[96] * 7),
+    }.items():
+        assert rows(spark.read.parquet(table_path(f"{results}/completeness", name)))[-1] == row
     assert "complete_days_365" in capsys.readouterr().out
 
 
@@ -107,13 +137,50 @@ def test_deduplication_in_place_survives_a_stop(spark, tmp_path):
     copy = str(tmp_path / "copy")
     readings = spark.createDataFrame(kept * 2, TABLES["household_readings"])
     readings.write.partitionBy("file_month").parquet(copy)
-    with stopped_at(PartitionedStore, "_write"), pytest.raises(Stopped):
+    with stopped_at(PartitionedStore, "_publish"), pytest.raises(Stopped):
         household_store.dedupe_in_place(spark, copy)
     assert rows(spark.read.parquet(copy).distinct()) == kept
     assert rows(household_store.dedupe_in_place(spark, copy)) == kept
     assert rows(household_store.dedupe_in_place(spark, copy)) == kept
 
 
+def test_deduplication_writes_few_parts_and_splits_a_large_month(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 24)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    # Half of the distinct rows are of one month, and a third of all rows are one and the same.
+    readings = session.range(90_000).selectExpr("least(id, 60000) AS n").selectExpr(
+        "n AS datetime", "n % 7 AS id", "0.5D AS value", "int(n % 2 * (n % 40)) AS file_month"
+    )
+    copy = tmp_path / "copy"
+    readings.write.partitionBy("file_month").parquet(str(copy))
+    with recorded_work(spark) as work:
+        rewritten = household_store.dedupe_in_place(session, str(copy))
+
+    assert work.rows_written == rewritten.count() == rewritten.distinct().count() == 60_001
+    assert len(list(copy.glob("file_month=*/part-*"))) <= 2 * 24 + 21
+    assert len(files_in(copy / "file_month=0")) > 8
+
+
+def test_csv_files_are_deduplicated_one_by_one(spark, tmp_path):
+    source = deliver(tmp_path / "csv", a=f"h\n{T0},1,\n{T0},01,\n", b=f"h\n{T0},1,\n")
+    kept = curation.dedupe_csv_files(spark, source, str(tmp_path / "out"))
+    assert rows(kept) == [(T0, 1, None, "a.csv"), (T0, 1, None, "b.csv")]
+
+
+@pytest.mark.parametrize("order", ["12", "21", "121"])
+def test_the_later_delivery_wins_in_whichever_order_they_come(spark, tmp_path, overlapped, order):
+    def merge(order):
+        store, quarantine = (str(tmp_path / f"{name}-{order}") for name in ("store", "quarantine"))
+        for n in order:
+            lines = [(f"{n}.csv", 2, f"{T0},7,{n}"), (f"{n}.csv", 3, f"{T0},{n},0")]
+            delivery = spark.createDataFrame(lines, TABLES["household_csv_lines"])
+            merged = household_store.merge_delivery(delivery, store, quarantine)
+        return rows(merged, "id", "value", "file_name")
+
+    assert overlapped(merge) == [(1, 0, "1.csv"), (2, 0, "2.csv"), (7, 2, "2.csv")]
+
+
 def test_a_delivery_corrects_its_months_only_and_only_once(spark, tmp_path):
     stored = [
         (T0, 1, 0.1, 201908),
@@ -181,7 +248,10 @@ def test_plausibility_outputs(spark, awkward_data, csv_exports, tmp_path):
 
 
 def test_heater_outputs(spark, awkward_data, csv_exports, tmp_path):
-    tables = validate_heaters(spark, csv_exports, str(tmp_path / "validation"))
+    with recorded_work(spark) as work:
+        tables = validate_heaters(spark, csv_exports, str(tmp_path / "validation"))
+    assert (work.scans_of("/heaters"), work.scans_of("/cohort")) == (4, 3)
+    assert not left_in_scratch(spark, "heaters")
     profiles = heaters_sql.HEATER_RAW_VS_REFILLED_PROFILE
     for name, side in (("raw_heater_share", "raw_w"), ("heater_share", "refilled_w")):
         statement = f"SELECT slot, {side} AS heater_w FROM ({profiles})"
@@ -206,8 +276,21 @@ def test_heater_outputs(spark, awkward_data, csv_exports, tmp_path):
         assert_matches_sql(heater_audit, audit, awkward_data)
 
 
+def test_malformed_heater_rows_are_set_aside_before_the_bounds_are_taken(spark, tmp_path):
+    good = "".join(f"{T0 + 60 * minute},1,{100 * minute},230\n" for minute in range(3))
+    text = f"datetime,id,power,voltage\n{good}bad,1,9000,230\n{T0},x,9000,230\n"
+    source = f"{deliver(tmp_path / 'csv', heater_readings=text)}/heater_readings.csv"
+    tables = clean_and_refill(spark, source, str(tmp_path))
+    assert rows(tables["malformed_rows"], "datetime", "id") == [(T0, None), (None, 1)]
+    assert rows(tables["heater_minutes"], "power") == [(0,), (100,)]
+    assert rows(tables["cleaning_audit"]) == [("heater_readings", 3, 2)]
+
+
 def test_appliance_outputs(spark, awkward_data, csv_exports, tmp_path):
-    tables = validate_appliances(spark, csv_exports, str(tmp_path))
+    with recorded_work(spark) as work:
+        tables = validate_appliances(spark, csv_exports, str(tmp_path))
+    assert work.scans_of("/plugs") == 4
+    assert not left_in_scratch(spark, "plugs")
     statements = {
         "meter_gaps": appliances_sql.APPLIANCE_GAP_STATS,
         "type_gaps": appliances_sql.APPLIANCE_GAPS_BY_TYPE,

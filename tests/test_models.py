@@ -14,6 +14,7 @@ from meterlens.models import (
     gap_fill,
     heater_load,
     heater_owners,
+    peers,
 )
 from meterlens.models.load_shapes import cluster_shapes, load_shapes, shape_components
 from meterlens.models.ridge import Ridge
@@ -28,8 +29,8 @@ from meterlens.plans.shared_sql import (
     PLUGS,
     start_of,
 )
+from meterlens.sources.dataset import load_table
 from meterlens.sources.schemas import HOUSEHOLD_FILE, TABLES
-from meterlens.sources.tables import load_table
 from tests.support import T0, assert_matches_sql, rows, run_sql
 
 RUNS = (
@@ -322,10 +323,11 @@ def test_gap_fill_beats_the_mean_in_gaps_of_hours_too(table, tmp_path):
     assert error(found.estimate_kwh, found.true_kwh) <= 0.95 * error(found.mean_kwh, found.true_kwh)
 
 
-def test_planted_unusual_days_rank_first_and_are_named(spark):
-    def habit(slot: int, day: int) -> float:
-        return (0.5 if slot >= 64 else 0.05) * (1 + 0.02 * ((slot + 3 * day) % 5))
+def habit(slot: int, day: int) -> float:
+    return (0.5 if slot >= 64 else 0.05) * (1 + 0.02 * ((slot + 3 * day) % 5))
+
 
+def test_planted_unusual_days_rank_first_and_are_named(spark):
     planted = {
         4: ("far_below_habit", lambda slot: 0.01 + 0.001 * (slot % 2)),
         7: ("far_above_habit", lambda slot: 2.0 + 0.1 * (slot % 2)),
@@ -344,10 +346,63 @@ def test_planted_unusual_days_rank_first_and_are_named(spark):
         for slot in range(96)
     ]
     odd = [(T0, 1, None), readings[0], (T0, 2, 50.0)]
-    days = unusual_days(spark.createDataFrame(readings + odd, HOUSEHOLD_FILE)).collect()
+    found = unusual_days(spark.createDataFrame(readings + odd, HOUSEHOLD_FILE))
+    *days, single_reading = found.orderBy("id").collect()
+    assert (single_reading.id, single_reading.finding) == (2, "far_above_habit")
     findings = {
         (day.local_date - date(2019, 8, 1)).days: day.finding for day in days if day.finding
     }
     assert findings == {day: finding for day, (finding, _) in planted.items()}
     assert sorted(day.place for day in days if day.finding) == [1, 2, 3, 4, 5, 6]
     assert len(days) == 35
+
+
+def test_failing_meters_are_found_on_the_days_that_have_few_readings_or_none(spark):
+    def day_of(customer: int, day: int, slots=range(96), kwh=habit) -> list[tuple]:
+        return [(T0 + 86400 * day + 900 * slot, customer, kwh(slot, day)) for slot in slots]
+
+    faults = {
+        (1, 5, "silent_day"): [],
+        (1, 9, "only_null_values"): day_of(1, 9, kwh=lambda slot, day: None),
+        (1, 14, "far_above_habit"): day_of(1, 14, range(47), lambda slot, day: 50.0),
+        (1, 21, "sparse_day"): day_of(1, 21, range(0, 96, 8)),
+        (2, 1, "far_above_habit"): day_of(2, 1, kwh=lambda slot, day: 100 * habit(slot, day)),
+    }
+    readings = [row for rows_of_day in faults.values() for row in rows_of_day]
+    for day in range(35):
+        readings += [] if day in (5, 9, 14, 21) else day_of(1, day)
+        readings += day_of(2, day) if day in (0, 2) else []
+        readings += day_of(3, day, range(day % 20, 96, 20)) if day != 7 else []
+
+    found = unusual_days(spark.createDataFrame(readings, HOUSEHOLD_FILE))
+    days = rows(found, "id", F.datediff("local_date", F.lit(date(2019, 8, 1))), "finding", "place")
+    spans = {1: 35, 2: 3, 3: 35}
+    assert [day[:2] for day in days] == [(one, n) for one in spans for n in range(spans[one])]
+    assert [day[:3] for day in days if day[2]] == list(faults)
+    assert sorted(place for *_, finding, place in days if finding) == [1, 1, 2, 3, 4]
+
+
+def test_peers_are_nearly_the_nearest_when_most_cells_are_left_out(spark):
+    random = np.random.default_rng(0)
+    shapes = random.dirichlet(np.ones(24), 8)[random.integers(8, size=3000)]
+    shapes = np.vstack([shapes + random.normal(0, 0.01, shapes.shape), *[shapes[:1]] * 1500])
+    records = [(n, shape, float(n)) for n, shape in enumerate(shapes.tolist())]
+    table = spark.createDataFrame(records, "id BIGINT, shape ARRAY<DOUBLE>, daily_kwh DOUBLE")
+    found = peers.similar_customers(table, cell_size=16).toPandas().sort_values(["id", "place"])
+
+    assert found.place.tolist() == list(range(1, 11)) * len(shapes)
+    assert found.equals(found.sort_values(["id", "distance", "peer_id"]))
+    assert (found.id != found.peer_id).all() and not found.duplicated(["id", "peer_id"]).any()
+    assert (found.peer_daily_kwh == found.peer_id).all() and (found.daily_kwh == found.id).all()
+    apart = np.linalg.norm(shapes[found.id] - shapes[found.peer_id], axis=1)
+    np.testing.assert_allclose(found.distance, apart, atol=1e-12)
+    best = np.ravel([np.sort(np.linalg.norm(shapes - shape, axis=1))[1:11] for shape in shapes])
+    assert np.mean(apart <= best + 1e-9) >= 0.95
+    assert np.mean(apart <= 1.1 * best + 1e-9) >= 0.99
+
+
+def test_few_customers_are_all_each_others_peers(spark, empty_data):
+    records = [(T0 + 3600 * hour, one, 0.25 * one) for hour in range(24) for one in (1, 2)]
+    shapes = load_shapes(spark.createDataFrame([*records, (T0, 3, 0.5)], HOUSEHOLD_FILE))
+    assert rows(peers.similar_customers(shapes)) == [(1, 1, 2, 0, 24, 48), (2, 1, 1, 0, 48, 24)]
+    assert learning.similar_customers(spark, empty_data).isEmpty()

@@ -65,7 +65,7 @@ def test_constant_and_single_row_series_vanish_under_their_own_quantile(power):
     assert column(bounds, "bound", "id") == pytest.approx([8580, 0, 500])
     kept = outliers.trim_entity_quantile(power, "power")
     assert column(kept, "power") == [0, 1000, 2000, 1500, 0, 1200]
-    assert rows(outliers.cleaning_audit("heaters", power, kept)) == [("heaters", 11, 6)]
+    assert rows(outliers.Cleaning.trimmed(power, "power").audit("heaters")) == [("heaters", 11, 6)]
 
 
 def test_zeroed_outliers_keep_their_rows_and_minutes(power):

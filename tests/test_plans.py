@@ -6,7 +6,7 @@ from importlib import import_module
 import pytest
 
 from meterlens.plans import heaters, households
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, recorded_work
 
 MODULES = ("households", "quality", "heaters", "appliances", "customers", "curation", "streams")
 
@@ -19,6 +19,7 @@ SIZE_DEPENDENT = (
     "curate_meter_links",
     "household_delivery_upsert",
     "customer_device_groups",
+    "cleaning_inspection_job",
 )
 
 
@@ -71,3 +72,17 @@ def test_daily_usage_shares_the_grids_shuffle_by_day(spark, sample_data, capsys)
     plan = plan_of(heaters.heater_daily_usage(spark, sample_data), capsys)
     assert len(re.findall(r"hashpartitioning\(id#\w+, local_date#\w+, \d+\)", plan)) == 1
     assert set(re.findall(r"windowspecdefinition\(id#\w+, (\w+)#", plan)) == {"local_date"}
+
+
+def test_a_large_lookup_scans_the_readings_once_for_its_join(spark, as_if_large, sample_data):
+    with recorded_work(spark) as work:
+        kept = households.complete_day_readings(spark, sample_data)
+        kept.write.save(format="noop", mode="append")
+    # One scan finds the bound, one counts the days, and one is joined.
+    assert work.scans_of("household_readings.parquet") == 3
+
+
+def test_uncleaned_shares_take_no_quantiles(spark, sample_data):
+    with recorded_work(spark) as work:
+        heaters.heater_raw_share_profile(spark, sample_data).collect()
+    assert not any("percentile" in node for node in work.nodes)
