@@ -76,11 +76,11 @@ def dedupe_in_place(spark: SparkSession, working_copy: str) -> DataFrame:
     """Rewrite each monthly file of a store, partitioned by ``file_month``, without repeated rows.
 
     No file is replaced before the new content of all is safely written. The old files are kept
-    below ``_replaced``.
+    below ``_replaced``. Converted rows are equal wherever in their file they stood.
     """
     store = PartitionedStore(spark, working_copy, partition="file_month")
     if store.partitions():
-        store.replace(distinct_by_file(store.read()))
+        store.replace(distinct_by_file(store.read().drop("origin", "line_text")))
         return store.read()
     unpartitioned = read_parquet(spark, working_copy, "household_readings")
     if not unpartitioned.isEmpty():

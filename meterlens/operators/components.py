@@ -5,6 +5,7 @@ without adding any, until each component is a star around its smallest node.
 """
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,9 @@ from pyspark.sql import functions as F
 
 from meterlens.operators.joins import join_lookup
 from meterlens.session import group_rows
-from meterlens.sources.tables import scratch_table
+from meterlens.sources.filesystem import Location
+from meterlens.sources.scratch import scratch_folder
+from meterlens.sources.tables import write_parquet
 
 
 def connected_components(pairs: DataFrame) -> DataFrame:
@@ -24,10 +27,13 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     """
     high, low = F.greatest(*pairs.columns), F.least(*pairs.columns)
     edges = pairs.where(high > low).select(high.alias("high"), low.alias("low"))
-    while True:
+    folder = Location(pairs.sparkSession, scratch_folder(pairs.sparkSession, "edges"))
+    for step in count():
         # A checkpoint would pass on the size estimate, which the self-joins raise to the fourth
         # power each time, until planning stalls on it. A written table has its true size.
-        edges = scratch_table(_contract_in_tasks(edges.distinct()), "edges")
+        edges = write_parquet(_contract_in_tasks(edges.distinct()), (folder / str(step)).path)
+        if step:
+            (folder / str(step - 1)).delete()
         if _are_stars(edges):
             return edges.toDF("node", "root")
         edges = _small_star(_large_star(edges))

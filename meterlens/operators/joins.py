@@ -77,21 +77,30 @@ def salted_join(
     ``hot_keys`` most frequent keys are broadcast, and only their entries in ``table`` are copied.
     """
     key = F.struct(*on)
+    hot_key, salts, salt = (spare_name(stem, rows, table) for stem in ("hot_key", "salts", "salt"))
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_salts = F.least(F.ceil(F.col("n_rows") / _ROWS_PER_SALT), F.lit(tasks)).cast("int")
+    needed = F.least(F.ceil(F.col("n_rows") / _ROWS_PER_SALT), F.lit(tasks)).cast("int")
     frequent = counts.where(F.col("n_rows") > _ROWS_PER_SALT).orderBy(F.desc("n_rows"))
-    hot = checkpoint(frequent.limit(hot_keys).select(key.alias("_hot"), n_salts.alias("_salts")))
+    hot = checkpoint(frequent.limit(hot_keys).select(key.alias(hot_key), needed.alias(salts)))
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(F.broadcast(hot), key == F.col("_hot"), "left")
-        return marked.withColumn("_salt", salt).drop("_hot", "_salts")
+    def salted(side: DataFrame, value: Column) -> DataFrame:
+        marked = side.join(F.broadcast(hot), key == F.col(hot_key), "left")
+        return marked.withColumn(salt, value).drop(hot_key, salts)
 
     # A retried task gives its rows the same salts, in whichever order it meets them.
     numbers = [f"`{c.name}`" for c in rows.schema if isinstance(c.dataType, NumericType)]
-    salts = F.coalesce("_salts", F.lit(1))
-    spread = salted(rows, F.pmod(F.hash(F.spark_partition_id(), *numbers), salts))
-    copies = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copies, [*on, "_salt"], how).drop("_salt")
+    n_salts = F.coalesce(salts, F.lit(1))
+    spread = salted(rows, F.pmod(F.hash(F.spark_partition_id(), *numbers), n_salts))
+    copies = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return spread.join(copies, [*on, salt], how).drop(salt)
+
+
+def spare_name(stem: str, *frames: DataFrame) -> str:
+    """A name for a helper column that none of the tables uses."""
+    taken = {name.lower() for frame in frames for name in frame.columns}
+    while stem in taken:
+        stem += "_"
+    return stem
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

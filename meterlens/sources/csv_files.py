@@ -35,20 +35,23 @@ def read_csv(
     )
 
 
-def schema_by_header(spark: SparkSession, path: str, schema: str) -> str:
-    """The schema with its fields where the first file's header has them, and others as text.
-
-    It is unchanged unless the header, or the name of a partition folder, has every field.
-    """
-    types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
+def read_header(spark: SparkSession, path: str) -> list[str]:
+    """The names in one file's header, in lower case, and those of any partition folders."""
     lines = spark.read.text(path)
     first = lines.where("value <> ''").head()
     header = next(csv.reader([first.value.lstrip("\ufeff")])) if first else []
-    names = [name.strip().lower() for name in header] + lines.columns[1:]
-    if any(names.count(name) != 1 for name in types):
+    return [name.strip().lower() for name in header] + lines.columns[1:]
+
+
+def schema_by_header(header: Sequence[str], schema: str) -> str:
+    """The schema in the header's order, with other fields as text; unchanged if it lacks one."""
+    types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
+    if any(header.count(name) != 1 for name in types):
         return schema
-    fields = (f"`{n}` {types[n]}" if n in types else f"_{at} STRING" for at, n in enumerate(names))
-    return ", ".join(fields)
+    return ", ".join(
+        f"`{name}` {types[name]}" if name in types else f"_{position} STRING"
+        for position, name in enumerate(header)
+    )
 
 
 def write_csv(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterlens.functions.parsing import iso_to_epoch
-from meterlens.sources.csv_files import read_csv, schema_by_header
+from meterlens.sources.csv_files import read_csv, read_header, schema_by_header
 from meterlens.sources.filesystem import Location
 from meterlens.sources.schemas import EPOCH_PLUG_FILE, TABLES
 from meterlens.sources.tables import read_parquet, table_path
@@ -37,9 +37,10 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """
     if not path.endswith(".csv"):
         return read_parquet(spark, path, name)
+    header = read_header(spark, path)
 
     def read(schema: str) -> DataFrame:
-        fields = schema_by_header(spark, path, schema)
+        fields = schema_by_header(header, schema)
         table = read_csv(spark, path, fields, free_text=name in _FREE_TEXT)
         return table.select(StructType.fromDDL(schema).names)
 

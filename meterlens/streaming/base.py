@@ -10,9 +10,8 @@ from meterlens.functions import ColumnOrName
 from meterlens.functions.clock import local_date, month_number
 from meterlens.sources.dataset import load_table
 from meterlens.sources.filesystem import Location
-from meterlens.sources.schemas import TABLES
 from meterlens.sources.store import PartitionedStore
-from meterlens.sources.tables import table_path, write_parquet
+from meterlens.sources.tables import read_parquet, table_path, write_parquet
 
 MAX_FILES_PER_BATCH = 10_000
 
@@ -33,11 +32,12 @@ def read_arrivals(
     spark: SparkSession, path: str, name: str, max_files: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that arrive in a folder, or one file, as a stream of the named table."""
+    schema = read_parquet(spark, path, name).schema.toDDL()
     if Location(spark, path).is_file():
         # The file source accepts a single file only as the match of a pattern.
         folder, _, file_name = path.rpartition("/")
         path = f"{folder or '.'}/{{{file_name}}}"
-    return file_reader(spark, TABLES[name], max_files).parquet(path)
+    return file_reader(spark, schema, max_files).parquet(path)
 
 
 class StoredStream(ABC):

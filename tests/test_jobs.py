@@ -162,6 +162,15 @@ def test_deduplication_writes_few_parts_and_splits_a_large_month(spark, tmp_path
     assert len(files_in(copy / "file_month=0")) > 8
 
 
+def test_a_converted_store_loses_its_repeated_lines(spark, tmp_path):
+    source = deliver(tmp_path / "csv", a="h\n" + f"{T0},1,2\n" * 200)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 700)
+    household_store.convert_csv(session, source, str(tmp_path))
+    kept = household_store.dedupe_in_place(spark, table_path(str(tmp_path), "household_readings"))
+    assert rows(kept, "file_name", "datetime", "id", "value") == [("a.csv", T0, 1, 2)]
+
+
 def test_csv_files_are_deduplicated_one_by_one(spark, tmp_path):
     source = deliver(tmp_path / "csv", a=f"h\n{T0},1,\n{T0},01,\n", b=f"h\n{T0},1,\n")
     kept = curation.dedupe_csv_files(spark, source, str(tmp_path / "out"))
