@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterlens.operators.joins import spare_name
+
 
 def text_or_empty() -> Column:
     return F.coalesce("text", F.lit(""))
@@ -50,14 +52,22 @@ def row_key(*content: str) -> Column:
     return F.struct("doc_id", F.xxhash64("text", *content).alias("version"))
 
 
+def join_back(docs: DataFrame, results: DataFrame) -> tuple[DataFrame, str]:
+    """Add one result per :func:`row_key`, null where there is none, and tell its column."""
+    key, name = spare_name("row", docs), spare_name("joined", docs)
+    joined = docs.withColumn(key, row_key()).join(results.toDF(key, name), key, "left")
+    return joined.drop(key), name
+
+
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     """Add the fields of a struct as columns, in place of any columns of the same names.
 
     The struct is computed once per row: no later filter or projection gets its own copy of it.
     """
     names = rows.select(result).schema[0].dataType.names
-    computed = rows.withColumn("_result", result).drop(*names)
-    return computed.select("*", F.inline(F.array("_result"))).drop("_result")
+    whole = spare_name("result", rows)
+    computed = rows.withColumn(whole, result).drop(*names)
+    return computed.select("*", F.inline(F.array(whole))).drop(whole)
 
 
 def is_held_out(folds: int = 5) -> Column:

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlens.llm.columns import row_key, spans_of, with_fields
+from meterlens.llm.columns import join_back, row_key, spans_of, with_fields
 from meterlens.llm.staging import written
 from meterlens.llm.tasks import broadcast, per_text
 from meterlens.llm.wu_manber import WuManber
@@ -70,9 +70,9 @@ def find_contamination(
     """Mark the words inside any occurrence of a window of a benchmark's ``(item_id, text)``.
 
     A window is ``window`` consecutive words of an item, or the whole of a shorter item. Adds
-    ``n_words``, ``n_hit``, ``hit_spans`` (word positions from 0, without the end), the sorted
-    ``item_ids`` as strings, and ``contaminated``. A null text has no words. An item without an id
-    marks words but is not listed, and repeated items count once.
+    ``n_words``, ``n_hit``, ``hit_words`` (positions from 0), their runs as ``hit_spans`` (without
+    the end), the sorted ``item_ids`` as strings, and ``contaminated``. A null text has no words. An
+    item without an id marks words but is not listed, and repeated items count once.
 
     A benchmark of more than ``shard_bytes`` is searched for in several passes over the documents.
     """
@@ -82,22 +82,22 @@ def find_contamination(
     marked = with_fields(docs, first)
     if others:
         lists = ("hit_words", "item_ids")
-        keyed = docs.select(row_key().alias("_row"), "text")
+        keyed = docs.select(row_key().alias("row"), "text")
         more = union_all(with_fields(keyed, hits).where("size(hit_words) > 0") for hits in others)
-        gathered = (F.flatten(F.collect_set(name)).alias(name) for name in lists)
-        more = written(more.groupBy("_row").agg(F.struct(*gathered).alias("_more")), "hits")
-        marked = marked.drop("_more").withColumn("_row", row_key()).join(more, "_row", "left")
+        gathered = F.struct(*(F.flatten(F.collect_set(name)).alias(name) for name in lists))
+        more = written(more.groupBy("row").agg(gathered.alias("hits")), "hits")
+        marked, further = join_back(marked, more)
         for name in lists:
-            further = F.coalesce(f"_more.{name}", F.array())
-            marked = marked.withColumn(name, F.sort_array(F.array_union(name, further)))
-        marked = marked.drop("_row", "_more")
+            united = F.array_union(name, F.coalesce(F.col(further)[name], F.array()))
+            marked = marked.withColumn(name, F.sort_array(united))
+        marked = marked.drop(further)
     hit_words = F.col("hit_words")
     summary = {
         "n_hit": F.size(hit_words).cast("bigint"),
         "hit_spans": spans_of(hit_words),
         "contaminated": F.size(hit_words) > 0,
     }
-    return marked.withColumns(summary).drop("hit_words")
+    return marked.withColumns(summary)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:

@@ -25,7 +25,7 @@ from meterlens.llm.columns import row_key
 from meterlens.llm.staging import written
 from meterlens.llm.tasks import broadcast, per_text, whole_groups
 from meterlens.operators.components import connected_components
-from meterlens.operators.joins import Lookup, salted_join, union_all
+from meterlens.operators.joins import Lookup, salted_join, spare_name, union_all
 
 _SEED = 42
 _LINKS = "high BIGINT, low BIGINT"
@@ -81,9 +81,10 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
 
     Of several texts under that id the one with the smallest hash stays, and of repeated rows one.
     """
-    firsts = _grouped(docs, settings).where("row = first").select(F.col("row").alias("_row"))
-    kept = docs.withColumn("_row", row_key()).join(written(firsts, "firsts"), "_row", "left_semi")
-    return kept.dropDuplicates(["_row"]).drop("_row")
+    key = spare_name("row", docs)
+    firsts = written(_grouped(docs, settings).where("row = first").select("row"), "firsts")
+    kept = docs.withColumn(key, row_key()).join(firsts.toDF(key), key, "left_semi")
+    return kept.dropDuplicates([key]).drop(key)
 
 
 def _grouped(docs: DataFrame, settings: SimHash) -> DataFrame:

@@ -71,9 +71,9 @@ def quality_report(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that :func:`quality_report` keeps, unchanged."""
-    rejected = _judge(docs, rules).where(~F.col("kept")).select(F.col("row").alias("_rejected"))
+    rejected = _judge(docs, rules).where(~F.col("kept")).select("row")
     rejected = written(rejected.distinct(), "rejected")
-    return docs.join(rejected, row_key("lang") == rejected["_rejected"], "left_anti")
+    return docs.join(rejected, row_key("lang") == rejected["row"], "left_anti")
 
 
 def common_words(docs: DataFrame, n: int) -> DataFrame:

@@ -14,7 +14,15 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterlens.llm.columns import covered_by, once, positions, row_key, spans_of, text_or_empty
+from meterlens.llm.columns import (
+    covered_by,
+    join_back,
+    once,
+    positions,
+    row_key,
+    spans_of,
+    text_or_empty,
+)
 from meterlens.llm.staging import written
 from meterlens.operators.joins import salted_join
 from meterlens.sources.filesystem import Location
@@ -83,7 +91,8 @@ def find_secrets(versions: DataFrame, ledger: str, rules: Sequence[Rule] = RULES
     paths = written(addressed.drop("text"), "paths")
     blobs = paths.groupBy("blob").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_rows"))
 
-    seen = read_ledger(spark, ledger).groupBy("blob").agg(_merged("rules"))
+    scanned_with = F.flatten(F.collect_set("rules")).alias("rules")
+    seen = read_ledger(spark, ledger).groupBy("blob").agg(scanned_with)
     unseen = blobs.join(seen, "blob", "left").select(
         F.struct("doc_id", "blob").alias("holder"),
         F.array_except(wanted, F.coalesce("rules", F.array())).alias("rules"),
@@ -116,13 +125,12 @@ def redact_secrets(docs: DataFrame, ledger: str, rules: Sequence[Rule] = RULES)
 
     Texts keep their lengths, null ones stay null, and all other columns are unchanged.
     """
-    keyed = docs.withColumn("_row", row_key()).drop("_findings")
-    found = find_secrets(keyed.select("doc_id", "_row", "text"), ledger, rules)
-    found = found.where(F.size("findings") > 0).select("_row", F.col("findings").alias("_findings"))
-    marked = keyed.join(written(found.distinct(), "findings"), "_row", "left")
-    text, findings = F.col("text"), F.col("_findings")
-    masked = F.when(findings.isNull(), text).otherwise(_masked(text, findings))
-    return marked.withColumn("text", masked).drop("_row", "_findings")
+    found = find_secrets(docs.select("doc_id", row_key().alias("row"), "text"), ledger, rules)
+    found = found.where(F.size("findings") > 0).select("row", "findings").distinct()
+    marked, findings = join_back(docs, written(found, "findings"))
+    text = F.col("text")
+    masked = F.when(F.isnull(findings), text).otherwise(_masked(text, F.col(findings)))
+    return marked.withColumn("text", masked).drop(findings)
 
 
 def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
@@ -151,10 +159,6 @@ def _masked(text: Column, findings: Column) -> Column:
     return once(F.split(text, ""), lambda characters: once(merged, partial(rebuilt, characters)))
 
 
-def _merged(name: str) -> Column:
-    return F.flatten(F.collect_set(name)).alias(name)
-
-
 def _scan(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Ledger rows for texts with the rule versions that each of them still lacks.
 

@@ -46,10 +46,10 @@ def bounded_sample(docs: DataFrame, label: Column, n_bytes: int, max_labels: int
     if not totals:
         return sized.select("label", "text").limit(0)
 
-    # About twice the share reaches a label's task, which then cuts it to size.
+    # Without repeated rows, about twice the share reaches a label's task, which cuts it to size.
     share = n_bytes // len(totals)
     rates = F.create_map(*(F.lit(v) for name, size in totals for v in (name, 2 * share / size)))
     drawn = sized.where((F.col("draw") <= rates[F.col("label")]) & (F.col("size") <= share))
     in_order = Window.partitionBy("label").orderBy("draw", F.xxhash64("text"))
     so_far = F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    return drawn.withColumn("fits", so_far <= share).where("fits").select("label", "text")
+    return drawn.distinct().withColumn("fits", so_far <= share).where("fits")["label", "text"]

@@ -19,6 +19,7 @@ from xxhash import xxh3_64_intdigest
 
 from meterlens.llm.columns import (
     covered_by,
+    join_back,
     once,
     positions,
     row_key,
@@ -83,12 +84,11 @@ def remove_repeated_passages(
         salted_join(copies, matches, _PASSAGE, counts=passages)
         .select("row", "start", F.inline("matches"))
         .where("source_id < row.doc_id")
-        .groupBy(F.col("row").alias("_row"))
-        .agg(F.collect_set(span).alias("_repeats"))
+        .groupBy("row")
+        .agg(F.collect_set(span).alias("spans"))
     )
-    marked = docs.withColumn("_row", row_key()).drop("_repeats")
-    marked = marked.join(written(repeats, "repeats"), "_row", "left")
-    return with_fields(marked, _without(F.col("_repeats"))).drop("_row", "_repeats")
+    marked, spans = join_back(docs, written(repeats, "repeats"))
+    return with_fields(marked, _without(F.col(spans))).drop(spans)
 
 
 def _shared_passages(texts: DataFrame, window: int) -> DataFrame:

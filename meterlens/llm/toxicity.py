@@ -83,7 +83,9 @@ def train_toxicity(
     """
     spark = labelled.sparkSession
     examples = labelled.select(F.col("toxic").cast("int"), "text")
-    examples = written(examples.where("toxic IN (0, 1) AND text <> ''").distinct(), "examples")
+    # Written first, so that the shuffle of a join to the labels is gone before the next begins.
+    examples = written(examples.where("toxic IN (0, 1) AND text <> ''"), "labelled")
+    examples = written(examples.distinct(), "examples")
     vocabulary = _telling_words(examples, max_words, min_ratio)
 
     shared = broadcast(spark, vocabulary)
@@ -163,7 +165,7 @@ def _fit_logistic(values: np.ndarray, labels: np.ndarray, counts: np.ndarray) ->
     """Slope and intercept by damped Newton steps. Weak priors keep both finite on any data."""
     inputs = np.stack([np.append(values, 0.0), np.ones(len(values) + 1)])
     targets, counts = np.append(labels, 0.25), np.append(counts, 1)
-    ridge, weights = np.diag([1e-4, 0]), np.zeros(2)
+    ridge, weights = np.diag([1e-4, 1e-9]), np.zeros(2)
     for _ in range(200):
         scores = _logistic(weights @ inputs)
         gradient = inputs @ (counts * (scores - targets)) + ridge @ weights

@@ -27,7 +27,10 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators give to their results or use on the way.
-CLASHING = ("score", "n_words", "kept", "blob", "findings", "row", "slot", "count", "first", "a.b")
+CLASHING = (
+    *("score", "n_words", "kept", "blob", "findings", "slot", "count", "first", "a.b"),
+    *("row", "Result", "joined", "salt", "salts", "hot_key", "stream", "original", "id", "tie"),
+)
 
 
 def table(spark: SparkSession, records: list[tuple], schema: str = TEXTS) -> DataFrame:

@@ -165,3 +165,7 @@ def test_plain_conversations_make_the_round_trip(spark, sample_data):
     ]
     turns = set(stored(sample_data, "conversations", "conv_id", "turn", "role", "text"))
     assert read_back == [(conv_id, role, text) for conv_id, _, role, text in sorted(turns)]
+
+
+def test_an_empty_log_gives_no_records(spark):
+    assert chat_records(link_tool_calls(table(spark, [], MESSAGES), TOOLS)).isEmpty()
