@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from meterlens.llm.columns import once, positions
 from meterlens.llm.json_values import parse_strictly, violations
 from meterlens.llm.staging import written
-from meterlens.operators.joins import join_lookup, salted_join, union_all
+from meterlens.operators.joins import join_lookup, salted_join
 
 # The arguments are JSON text, and a call depends on the ids of the calls whose results it needs.
 CALLS = "ARRAY<STRUCT<id: STRING, name: STRING, arguments: STRING, depends_on: ARRAY<STRING>>>"
@@ -39,6 +39,47 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
     one turn go by a hash of their content. Rows without ``conv_id`` are one conversation, a null
     call id links to nothing, and a null role or text is written as null.
     """
+    return _events(messages, tools).distinct()
+
+
+def chat_records(
+    messages: DataFrame,
+    tools: Mapping[str, Mapping],
+    record_turns: int = 64,
+    record_events: int = 4096,
+) -> DataFrame:
+    """The events of :func:`link_tool_calls`, in order, as one canonical JSON object per record.
+
+    A record covers the ``record_turns`` turns from its ``first_turn``, and a result stays with its
+    call. Where more than ``record_events`` were logged in those, each turn gets as many records as
+    it needs, numbered by ``part``. Returns ``(conv_id, first_turn, part, n_events, n_calls,
+    problems, is_valid, json)``. Plain messages are shuffled only once, into their records.
+    """
+    turn = F.col("place.turn")
+    block = F.struct("conv_id", (turn - F.pmod(turn, F.lit(record_turns))).alias("turn"))
+    events = _events(messages, tools).withColumn("block", block)
+    sizes = events.groupBy("block").agg(F.ceil(F.count("*") / record_events).alias("n_parts"))
+    events = join_lookup(events, sizes.where("n_parts > 1"), "block", "left")
+
+    n_parts = F.col("n_parts")
+    first_turn = F.when(n_parts.isNull(), F.col("block.turn")).otherwise(turn)
+    part = F.coalesce(F.floor((F.col("place.tie") / 2.0**64 + 0.5) * n_parts), F.lit(0))
+    records = events.groupBy("conv_id", first_turn.alias("first_turn"), part.alias("part")).agg(
+        F.sort_array(F.collect_set(F.struct("place", "kind", "json", "problems"))).alias("events")
+    )
+    problems = F.sort_array(F.array_distinct(F.flatten("events.problems")))
+    described = {
+        "n_events": F.size("events"),
+        "n_calls": F.size(F.filter("events.kind", lambda kind: kind == "tool_call")),
+        "problems": problems,
+        "is_valid": F.size(problems) == 0,
+        "json": F.concat(F.lit('{"events":['), F.array_join("events.json", ","), F.lit("]}")),
+    }
+    return records.withColumns(described).drop("events")
+
+
+def _events(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
+    """Every event, as often as its row is repeated."""
     rows = _placed(messages)
     place, content = _place(), F.col("text")
     ordered = _in_dependency_order(F.col("tool_calls"))
@@ -58,35 +99,8 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
         F.when(is_linked, after_call).otherwise(place).alias("place"),
         *_event("tool_result", F.array(problem), call_id=F.col("id"), content=content),
     )
-    return union_all([said, _checked_calls(calls, links, tools), answers]).distinct()
-
-
-def chat_records(events: DataFrame, record_turns: int = 64, record_events: int = 4096) -> DataFrame:
-    """Serialise the events of :func:`link_tool_calls` as one canonical JSON object per record.
-
-    A record covers the ``record_turns`` turns from its ``first_turn``, and a result stays with its
-    call. Where those hold more than ``record_events``, each turn gets as many records as it needs,
-    numbered by ``part``. Returns ``(conv_id, first_turn, part, n_events, n_calls, problems,
-    is_valid, json)``.
-    """
-    turn = F.col("place.turn")
-    block = F.struct("conv_id", (turn - F.pmod(turn, F.lit(record_turns))).alias("turn"))
-    events = written(events.withColumn("block", block), "events")
-    sizes = events.groupBy("block").agg(F.ceil(F.count("*") / record_events).alias("n_parts"))
-    events = join_lookup(events, sizes.where("n_parts > 1"), "block", "left")
-
-    n_parts = F.col("n_parts")
-    first_turn = F.when(n_parts.isNull(), F.col("block.turn")).otherwise(turn)
-    part = F.coalesce(F.floor((F.col("place.tie") / 2.0**64 + 0.5) * n_parts), F.lit(0))
-    records = events.groupBy("conv_id", first_turn.alias("first_turn"), part.alias("part")).agg(
-        F.count("*").alias("n_events"),
-        F.count_if(F.col("kind") == "tool_call").alias("n_calls"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_set("problems")))).alias("problems"),
-        F.sort_array(F.collect_list(F.struct("place", "json"))).alias("events"),
-    )
-    serialised = F.concat(F.lit('{"events":['), F.array_join("events.json", ","), F.lit("]}"))
-    is_valid = F.size("problems") == 0
-    return records.withColumns({"is_valid": is_valid, "json": serialised}).drop("events")
+    tool_events = _checked_calls(calls, links, tools).unionByName(answers)
+    return said.unionByName(written(tool_events, "tool-events"))
 
 
 def _placed(messages: DataFrame) -> DataFrame:

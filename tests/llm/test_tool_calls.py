@@ -87,7 +87,7 @@ def test_a_conversation_becomes_canonical_json_in_dependency_order(spark):
         {"type": "message", "role": "assistant", "content": "Sunny"},
     ]
     log = with_clashing_columns(table(spark, messages * 2, MESSAGES))
-    assert rows(chat_records(link_tool_calls(log, TOOLS))) == [
+    assert rows(chat_records(log, TOOLS)) == [
         (1, 0, 0, 7, 2, [], True, canonical({"events": events}))
     ]
 
@@ -147,8 +147,9 @@ def test_random_dependencies_come_out_level_by_level(spark):
 def test_a_crowded_conversation_is_cut_into_records_that_keep_its_order(spark):
     messages = [(1, turn, "user", text) for turn, text in enumerate(ODD_TEXTS, -3)]
     messages += [(1, turn, None, str(n)) for turn in (None, 9) for n in range(300)]
-    events = link_tool_calls(table(spark, messages, CHAT), {})
-    records = chat_records(events, 4, 50).orderBy("first_turn", "part").collect()
+    log = table(spark, messages, CHAT)
+    events = link_tool_calls(log, {})
+    records = chat_records(log, {}, 4, 50).orderBy("first_turn", "part").collect()
     assert max(record.n_events for record in records) < 100
     assert [record.first_turn for record in records] == [None] * 6 + [-4, 0, 4] + [9] * 6
     together = [event for record in records for event in json.loads(record.json)["events"]]
@@ -160,7 +161,7 @@ def test_plain_conversations_make_the_round_trip(spark, sample_data):
     log = spark.read.parquet(f"{sample_data}/conversations.parquet")
     read_back = [
         (conv_id, event["role"], event["content"])
-        for conv_id, text in rows(chat_records(link_tool_calls(log, TOOLS)), "conv_id", "json")
+        for conv_id, text in rows(chat_records(log, TOOLS), "conv_id", "json")
         for event in json.loads(text)["events"]
     ]
     turns = set(stored(sample_data, "conversations", "conv_id", "turn", "role", "text"))
@@ -168,4 +169,4 @@ def test_plain_conversations_make_the_round_trip(spark, sample_data):
 
 
 def test_an_empty_log_gives_no_records(spark):
-    assert chat_records(link_tool_calls(table(spark, [], MESSAGES), TOOLS)).isEmpty()
+    assert chat_records(table(spark, [], MESSAGES), TOOLS).isEmpty()
