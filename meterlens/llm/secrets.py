@@ -66,7 +66,11 @@ GENERIC_RULES = (
 # Publicly documented formats: PEM private keys, prefixed service tokens, JSON web tokens, and
 # passwords in URLs.
 FORMAT_RULES = (
-    Rule("private_key", "-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule(
+        "private_key",
+        "-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
+        r"(?:[A-Za-z0-9+/=\s]*+-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
+    ),
     Rule("service_token", "gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
     Rule("url_password", r"://[^\s:/@]++:[^\s/@]++@"),
@@ -121,7 +125,7 @@ def find_secrets(versions: DataFrame, ledger: str, rules: Sequence[Rule] = RULES
 
 
 def redact_secrets(docs: DataFrame, ledger: str, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """The rows, with ``X`` in place of every character in a span of :func:`find_secrets`.
+    """The rows, with ``*`` in place of every character in a span of :func:`find_secrets`.
 
     Texts keep their lengths, null ones stay null, and all other columns are unchanged.
     """
@@ -150,7 +154,7 @@ def _masked(text: Column, findings: Column) -> Column:
 
         def up_to(span: Column, place: Column) -> Column:
             before = copied(F.coalesce(F.get(spans, place - 1).end, F.lit(0)), span.start)
-            return F.concat(before, F.repeat(F.lit("X"), span.end - span.start))
+            return F.concat(before, F.repeat(F.lit("*"), span.end - span.start))
 
         rest = copied(F.element_at(spans, -1).end, F.size(characters))
         return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)

@@ -73,7 +73,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
         docs = kept
 
     mixed = corpus_pipeline.mix(spark, docs, str(tmp_path)).cache()
-    texts[20] = texts[20][:-25] + "X" * 25
+    texts[20] = texts[20][:-25] + "*" * 25
     assert rows(mixed.where("epoch = 0"), "doc_id", "text") == list(enumerate(texts[:21]))
     assert mixed.select("position").distinct().count() == mixed.count()
 
