@@ -53,8 +53,12 @@ STREAMS = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    run_command(build_parser(), argv)
+
+
+def run_command(parser: argparse.ArgumentParser, argv: Sequence[str] | None) -> None:
     """Run one command, and save its result or show the first rows."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(parser.parse_args(argv))
     command, save = arguments.pop("command"), arguments.pop("save", None)
     spark = SparkSession.getActiveSession() or build_session()
     result = command(spark, **arguments)
@@ -73,16 +77,8 @@ def build_parser() -> argparse.ArgumentParser:
     def commands_of(kind: str, summary: str):
         return kinds.add_parser(kind, help=summary).add_subparsers(required=True, metavar="NAME")
 
-    jobs = commands_of("job", "run a batch job from input paths to output paths")
-    for name, job in _session_functions(JOBS):
-        _add_command(jobs, name, job, job.__doc__)
-
-    analyses = commands_of("analysis", "compute one table from a data set")
-    for name, analysis in _session_functions(ANALYSES):
-        command = _add_command(analyses, name, analysis, analysis.__doc__)
-        command.add_argument(
-            "--save", metavar="PATH", help="write the table to a new Parquet folder"
-        )
+    add_functions(commands_of("job", "run a batch job from input paths to output paths"), JOBS)
+    add_functions(commands_of("analysis", "compute one table from a data set"), ANALYSES)
 
     streams = commands_of("stream", "keep a stored table current as files arrive")
     for name, stream in STREAMS.items():
@@ -91,6 +87,16 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def add_functions(commands, modules: Sequence[ModuleType]) -> None:
+    """Add a command for each function of the modules. One that returns a table can save it."""
+    for name, function in _session_functions(modules):
+        command = _add_command(commands, name, function, function.__doc__)
+        if inspect.signature(function).return_annotation is DataFrame:
+            command.add_argument(
+                "--save", metavar="PATH", help="write the table to a new Parquet folder"
+            )
+
+
 def _session_functions(modules: Sequence[ModuleType]) -> list[tuple[str, Callable]]:
     """The modules' own public functions that start from a session rather than a DataFrame."""
     return [
