@@ -18,19 +18,15 @@ from meterlens.llm.mixing import mix_sources, temperature_weights
 from meterlens.llm.near_duplicates import near_duplicate_groups
 from meterlens.llm.quality import quality_report
 from meterlens.llm.secrets import GENERIC_RULES, find_secrets
+from meterlens.llm.staging import read
 from meterlens.llm.substrings import remove_repeated_passages
 from meterlens.llm.token_counts import count_tokens
 from meterlens.llm.toxicity import score_toxicity, train_toxicity
 from meterlens.sources.scratch import scratch_folder
-from meterlens.sources.tables import table_path
 
 TOKENIZER = "byte_bpe_50k.json"
 
 
-def read(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
-
-
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's likeliest language, learned from those that are not ``held_out``."""
     docs = read(spark, data_dir)

@@ -1,17 +1,22 @@
-"""Intermediate tables and bounded samples of a corpus."""
+"""A corpus's tables: the given ones, intermediate ones and bounded samples."""
 
 import threading
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterlens.sources.tables import scratch_table
+from meterlens.sources.tables import scratch_table, table_path
 
 _DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _changing_setting = threading.Lock()
 
 
+def read(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+    """A table of a data set's folder, with whatever columns it has."""
+    return spark.read.parquet(table_path(data_dir, name))
+
+
 def written(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to the shared folder and free the shuffle files that it took.
 

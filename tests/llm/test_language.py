@@ -18,7 +18,7 @@ from meterlens.llm.language import (
     identify_language,
     train_languages,
 )
-from meterlens.llm.staging import bounded_sample
+from meterlens.llm.staging import bounded_sample, read
 from tests.llm.support import DOCUMENTS, odd_rows, stored, table, with_clashing_columns
 from tests.support import rows
 
@@ -106,6 +106,6 @@ def test_held_out_documents_get_their_language_without_teaching_it(spark, sample
     assert np.mean([truth[n] == lang for n, held_out, lang, *_ in found if held_out]) >= 0.98
 
     hidden = F.expr("if(crc32(string(doc_id)) % 5 = 0, 'hidden', lang)")
-    docs = reports.read(spark, sample_data).withColumn("lang", hidden).repartition(5)
+    docs = read(spark, sample_data).withColumn("lang", hidden).repartition(5)
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     assert rows(reports.language_id(spark, str(tmp_path))) == found

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from meterlens.llm import reports
 from meterlens.llm.mixing import OTHERS, mix_sources, temperature_weights
+from meterlens.llm.staging import read
 from tests.llm.support import stored, table, with_clashing_columns
 from tests.support import rows
 
@@ -93,5 +94,5 @@ def test_the_report_uses_every_document_in_proportion(spark, sample_data):
         stored(sample_data, "documents", "doc_id", "source")
     )
     blocks = rows(mixed.select("slot", "source", "block", "release", "deadline").distinct())
-    weights = temperature_weights(reports.read(spark, sample_data))
+    weights = temperature_weights(read(spark, sample_data))
     assert blocks == earliest_deadline_first(weights, len(blocks))

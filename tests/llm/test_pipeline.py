@@ -12,6 +12,7 @@ from pyspark import cloudpickle
 
 import corpus_pipeline
 from meterlens.llm import reports
+from meterlens.llm.__main__ import main
 from meterlens.llm.decontamination import BenchmarkShard
 from meterlens.llm.staging import written
 from meterlens.llm.tasks import whole_groups
@@ -78,12 +79,17 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert mixed.select("position").distinct().count() == mixed.count()
 
 
-def test_the_pipeline_keeps_most_of_a_real_sized_sample(spark, data_root):
+def test_the_pipeline_keeps_most_of_the_sample_and_no_secret(spark, data_root):
     mixed = corpus_pipeline.run(spark, str(data_root / "sf0.001")).where("epoch = 0")
     assert 120 < mixed.count() == mixed.select("text").distinct().count() < 200
     assert mixed.where("text RLIKE '[0-9a-f]{16}' OR length(text) <> n_chars").isEmpty()
 
 
+def test_a_report_is_saved_from_the_command_line(spark, data_root, tmp_path):
+    main(["benchmark_contamination", str(data_root / "sf0.001"), "--save", f"{tmp_path}/report"])
+    assert spark.read.parquet(f"{tmp_path}/report").count() == 200
+
+
 def test_a_model_works_where_the_package_is_not_installed(tmp_path):
     shipped = cloudpickle.dumps(BenchmarkShard([("1", b"a b")], 10))
     script = (

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from meterlens.llm import reports
+from meterlens.llm.staging import read
 from meterlens.llm.toxicity import KneserNey, score_toxicity, train_toxicity
 from tests.llm.support import TEXTS, babble, odd_rows, stored, table, with_clashing_columns
 from tests.support import rows
@@ -79,7 +80,7 @@ def test_held_out_documents_are_told_apart_without_their_labels(spark, data_root
     assert judged.predicted[judged.held_out & (toxic == 0)].mean() <= 0.02
 
     flipped = F.expr("if(crc32(string(doc_id)) % 5 = 0, 1 - toxic, toxic)")
-    labels = reports.read(spark, data_dir, "labels").withColumn("toxic", flipped)
+    labels = read(spark, data_dir, "labels").withColumn("toxic", flipped)
     labels.write.parquet(str(tmp_path / "labels.parquet"))
     (tmp_path / "documents.parquet").symlink_to(f"{data_dir}/documents.parquet")
     again = reports.toxicity_scores(spark, str(tmp_path)).toPandas().sort_values("doc_id")
