@@ -11,9 +11,8 @@ from meterlens.llm.decontamination import drop_contaminated
 from meterlens.llm.mixing import mix_sources, temperature_weights
 from meterlens.llm.near_duplicates import SimHash, drop_near_duplicates
 from meterlens.llm.quality import drop_low_quality
-from meterlens.llm.reports import read
 from meterlens.llm.secrets import redact_secrets
-from meterlens.llm.staging import written
+from meterlens.llm.staging import read, written
 from meterlens.sources.scratch import scratch_folder
 
 
