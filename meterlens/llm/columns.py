@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlens.operators.joins import spare_name
+from meterlens.operators.joins import join_lookup, spare_name
 
 
 def text_or_empty() -> Column:
@@ -52,10 +52,14 @@ def row_key(*content: str) -> Column:
     return F.struct("doc_id", F.xxhash64("text", *content).alias("version"))
 
 
-def join_back(docs: DataFrame, results: DataFrame) -> tuple[DataFrame, str]:
-    """Add one result per :func:`row_key`, null where there is none, and tell its column."""
+def join_back(docs: DataFrame, results: DataFrame, are_rare: bool = False) -> tuple[DataFrame, str]:
+    """Add one result per :func:`row_key`, null where there is none, and tell its column.
+
+    Results that ``are_rare`` are measured first, and broadcast if that spares shuffling the texts.
+    """
     key, name = spare_name("row", docs), spare_name("joined", docs)
-    joined = docs.withColumn(key, row_key()).join(results.toDF(key, name), key, "left")
+    keyed, named = docs.withColumn(key, row_key()), results.toDF(key, name)
+    joined = join_lookup(keyed, named, key, "left") if are_rare else keyed.join(named, key, "left")
     return joined.drop(key), name
 
 

@@ -22,7 +22,7 @@ from meterlens.llm.columns import (
     words_of,
 )
 from meterlens.llm.staging import written
-from meterlens.operators.joins import join_lookup
+from meterlens.operators.joins import join_lookup, spare_name
 
 # A character is of the first class that takes it: small and caseless letters, white space,
 # capitals, digits, or the punctuation of prose. All others form a last class.
@@ -71,9 +71,9 @@ def quality_report(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that :func:`quality_report` keeps, unchanged."""
-    rejected = _judge(docs, rules).where(~F.col("kept")).select("row")
-    rejected = written(rejected.distinct(), "rejected")
-    return docs.join(rejected, row_key("lang") == rejected["row"], "left_anti")
+    key = spare_name("row", docs)
+    rejected = _judge(docs, rules).where(~F.col("kept")).select(F.col("row").alias(key)).distinct()
+    return join_lookup(docs.withColumn(key, row_key("lang")), rejected, key, "left_anti").drop(key)
 
 
 def common_words(docs: DataFrame, n: int) -> DataFrame:

@@ -131,7 +131,7 @@ def redact_secrets(docs: DataFrame, ledger: str, rules: Sequence[Rule] = RULES)
     """
     found = find_secrets(docs.select("doc_id", row_key().alias("row"), "text"), ledger, rules)
     found = found.where(F.size("findings") > 0).select("row", "findings").distinct()
-    marked, findings = join_back(docs, written(found, "findings"))
+    marked, findings = join_back(docs, found, are_rare=True)
     text = F.col("text")
     masked = F.when(F.isnull(findings), text).otherwise(_masked(text, F.col(findings)))
     return marked.withColumn("text", masked).drop(findings)
