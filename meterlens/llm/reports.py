@@ -22,6 +22,7 @@ from meterlens.llm.staging import read
 from meterlens.llm.substrings import remove_repeated_passages
 from meterlens.llm.token_counts import count_tokens
 from meterlens.llm.toxicity import score_toxicity, train_toxicity
+from meterlens.operators.joins import join_lookup
 from meterlens.sources.scratch import scratch_folder
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -78,7 +79,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, learned from the labels of those that are not ``held_out``."""
     docs = read(spark, data_dir).select("doc_id", "text")
     labels = read(spark, data_dir, "labels").select("doc_id", "toxic").distinct()
-    model = train_toxicity(docs.join(labels, "doc_id").where(~is_held_out()))
+    model = train_toxicity(join_lookup(docs, labels.where(~is_held_out()), "doc_id"))
     held_out = is_held_out().alias("held_out")
     return score_toxicity(docs, model).select("doc_id", held_out, "score", "predicted", "log_ratio")
 
