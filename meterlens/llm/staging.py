@@ -5,7 +5,8 @@ import threading
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterlens.sources.tables import scratch_table, table_path
+from meterlens.sources.scratch import scratch_folder
+from meterlens.sources.tables import table_path, write_parquet
 
 _DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -17,18 +18,19 @@ def read(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFra
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def written(df: DataFrame, purpose: str) -> DataFrame:
+def written(df: DataFrame, name: str, scratch: str | None = None) -> DataFrame:
     """Write ``df`` to the shared folder and free the shuffle files that it took.
 
     Nothing reads those files again, but Spark would keep them until its next garbage collection,
     and several shuffles of a corpus would then have to fit on the executors' disks together.
+    The table lasts as long as its ``scratch`` folder, by default until the application ends.
     """
-    conf = df.sparkSession.conf
+    conf, folder = df.sparkSession.conf, scratch or scratch_folder(df.sparkSession, name)
     with _changing_setting:
         before = conf.get(_DROP_SHUFFLES)
         conf.set(_DROP_SHUFFLES, "true")
         try:
-            return scratch_table(df, purpose)
+            return write_parquet(df, table_path(folder, name))
         finally:
             conf.set(_DROP_SHUFFLES, before)
 

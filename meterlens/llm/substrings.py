@@ -32,6 +32,7 @@ from meterlens.llm.fm_index import FMIndex
 from meterlens.llm.staging import written
 from meterlens.llm.tasks import expand_ranges, per_text, whole_groups
 from meterlens.operators.joins import join_lookup, salted_join
+from meterlens.sources.scratch import scratch_space
 
 _PASSAGE = ["anchor", "digest"]
 _CUTS = "ARRAY<STRUCT<anchor: BIGINT, digest: BIGINT, start: INT, length: INT>>"
@@ -59,47 +60,55 @@ def remove_repeated_passages(
     if window < 1:
         raise ValueError("a window has at least one word")
     texts = docs.where("doc_id IS NOT NULL").select(row_key().alias("row"), "text")
-    copies = _shared_passages(texts, window)
+    with scratch_space(docs.sparkSession, "passages") as scratch:
+        repeats = _repeats(texts, window, shard_passages, anchor_passages, scratch)
+        marked, spans = join_back(docs, written(repeats, "repeats"))
+    return with_fields(marked, _without(F.col(spans))).drop(spans)
+
+
+def _repeats(
+    texts: DataFrame, window: int, shard_passages: int, anchor_passages: int, scratch: str
+) -> DataFrame:
+    """``(row, spans)`` of the texts that lose words. The spans may overlap."""
+    copies = _shared_passages(texts, window, scratch)
     passages = copies.groupBy(*_PASSAGE).agg(
         F.min(F.struct("row", "start", "length")).alias("earliest"),
         F.max("row.doc_id").alias("last_id"),
         F.count("*").alias("n_rows"),
     )
-    passages = written(passages.select("*", "earliest.*").drop("earliest"), "passages")
+    passages = written(passages.select("*", "earliest.*").drop("earliest"), "passages", scratch)
     sizes = passages.groupBy("anchor").agg((F.count("*") > anchor_passages).alias("crowded"))
     marked = join_lookup(passages, sizes.where("crowded"), "anchor", "left")
-    worded = written(_with_words(marked, texts), "passage-words")
+    worded = written(_with_words(marked, texts), "passage-words", scratch)
 
     shards = worded.where("crowded IS NULL").repartition("anchor").sortWithinPartitions("anchor")
     search = partial(_search_shards, window=window, shard_passages=shard_passages)
     matches = shards.mapInArrow(search, _MATCHES)
-    matches = matches.unionByName(_group_windows(worded.where("crowded"), window))
+    matches = matches.unionByName(_group_windows(worded.where("crowded"), window, scratch))
     matches = matches.groupBy(*_PASSAGE).agg(
         F.collect_list(F.struct("first", "end", "source_id")).alias("matches")
     )
 
     start = F.col("start")
     span = F.struct((start + F.col("first")).alias("start"), (start + F.col("end")).alias("end"))
-    repeats = (
+    return (
         salted_join(copies, matches, _PASSAGE, counts=passages)
         .select("row", "start", F.inline("matches"))
         .where("source_id < row.doc_id")
         .groupBy("row")
         .agg(F.collect_set(span).alias("spans"))
     )
-    marked, spans = join_back(docs, written(repeats, "repeats"))
-    return with_fields(marked, _without(F.col(spans))).drop(spans)
 
 
-def _shared_passages(texts: DataFrame, window: int) -> DataFrame:
+def _shared_passages(texts: DataFrame, window: int, scratch: str) -> DataFrame:
     """Where the passages lie whose anchors occur in more than one document."""
     cuts = texts.select("row", F.inline(per_text(partial(_cut, window=window), _CUTS)))
-    cuts = written(cuts, "cuts")
+    cuts = written(cuts, "cuts", scratch)
     anchors = cuts.groupBy("anchor").agg(
         (F.min("row.doc_id") < F.max("row.doc_id")).alias("is_shared"), F.count("*").alias("n_rows")
     )
-    shared = written(anchors.where("is_shared"), "anchors")
-    return written(salted_join(cuts, shared, ["anchor"], shared, "left_semi"), "shared-cuts")
+    shared = written(anchors.where("is_shared"), "anchors", scratch)
+    return written(salted_join(cuts, shared, ["anchor"], shared, "left_semi"), "copies", scratch)
 
 
 def _cut(texts: list[bytes], window: int) -> pa.Array:
@@ -183,7 +192,7 @@ def _search_shards(
         )
 
 
-def _group_windows(passages: DataFrame, window: int) -> DataFrame:
+def _group_windows(passages: DataFrame, window: int, scratch: str) -> DataFrame:
     """The matches of passages that are too many for one index, by grouping their windows."""
 
     def digests(words: Column) -> Column:
@@ -195,7 +204,7 @@ def _group_windows(passages: DataFrame, window: int) -> DataFrame:
     earliest = windows.groupBy("content").agg(
         F.min("first_id").alias("source_id"), F.count("*").alias("n_rows")
     )
-    earliest = written(earliest, "windows")
+    earliest = written(earliest, "windows", scratch)
     return salted_join(windows, earliest, ["content"], earliest).select(
         *_PASSAGE, "first", (F.col("first") + window).alias("end"), "source_id"
     )

@@ -15,6 +15,7 @@ from meterlens.llm.columns import once, positions
 from meterlens.llm.json_values import parse_strictly, violations
 from meterlens.llm.staging import written
 from meterlens.operators.joins import join_lookup, salted_join
+from meterlens.sources.scratch import scratch_space
 
 # The arguments are JSON text, and a call depends on the ids of the calls whose results it needs.
 CALLS = "ARRAY<STRUCT<id: STRING, name: STRING, arguments: STRING, depends_on: ARRAY<STRING>>>"
@@ -81,14 +82,18 @@ def chat_records(
 def _events(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
     """Every event, as often as its row is repeated."""
     rows = _placed(messages)
+    message = _event("message", F.array(), content=F.col("text"), role=F.col("role"))
+    said = rows.where("id IS NULL").select("conv_id", _place().alias("place"), *message)
+    with scratch_space(messages.sparkSession, "calls") as scratch:
+        return said.unionByName(written(_tool_events(rows, tools, scratch), "tool-events"))
+
+
+def _tool_events(rows: DataFrame, tools: Mapping[str, Mapping], scratch: str) -> DataFrame:
     place, content = _place(), F.col("text")
     ordered = _in_dependency_order(F.col("tool_calls"))
-    calls = written(rows.select("conv_id", "turn", "tie", F.inline(ordered)), "calls")
+    calls = written(rows.select("conv_id", "turn", "tie", F.inline(ordered)), "calls", scratch)
     results = rows.where("id IS NOT NULL").drop("tool_calls")
-    links = written(_links(calls, results), "links")
-
-    message = _event("message", F.array(), content=content, role=F.col("role"))
-    said = rows.where("id IS NULL").select("conv_id", place.alias("place"), *message)
+    links = written(_links(calls, results), "links", scratch)
 
     call_place = F.col("call_place")
     is_linked = call_place.isNotNull() & (place == F.col("result_place"))
@@ -99,8 +104,7 @@ def _events(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
         F.when(is_linked, after_call).otherwise(place).alias("place"),
         *_event("tool_result", F.array(problem), call_id=F.col("id"), content=content),
     )
-    tool_events = _checked_calls(calls, links, tools).unionByName(answers)
-    return said.unionByName(written(tool_events, "tool-events"))
+    return _checked_calls(calls, links, tools).unionByName(answers)
 
 
 def _placed(messages: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from meterlens.llm.columns import with_fields
 from meterlens.llm.staging import written
 from meterlens.llm.tasks import broadcast, per_text
+from meterlens.sources.scratch import scratch_space
 
 # The symbol of all words outside the vocabulary, which also stands before a text's first word.
 POOLED = 0
@@ -81,26 +82,12 @@ def train_toxicity(
     which bounds the model by the square of that number. If a class has no rows, nothing tells texts
     apart and all get the smoothed share of toxic rows.
     """
-    spark = labelled.sparkSession
     examples = labelled.select(F.col("toxic").cast("int"), "text")
-    # Written first, so that the shuffle of a join to the labels is gone before the next begins.
-    examples = written(examples.where("toxic IN (0, 1) AND text <> ''"), "labelled")
-    examples = written(examples.distinct(), "examples")
-    vocabulary = _telling_words(examples, max_words, min_ratio)
-
-    shared = broadcast(spark, vocabulary)
-    listed = per_text(
-        lambda texts: _list_pairs(texts, shared.value), "ARRAY<STRUCT<pair: BIGINT, n: BIGINT>>"
-    )
-    by_class = [F.sum(F.col("n") * (F.col("toxic") == label).cast("int")) for label in (0, 1)]
-    counted = examples.select("toxic", F.inline(listed)).groupBy("pair").agg(*by_class)
-    pairs, *counts = (column.to_numpy() for column in counted.toArrow().sort_by("pair").columns)
-    model = ToxicityModel(vocabulary, KneserNey(len(vocabulary) + 1, pairs, np.stack(counts)))
-
-    # Rounding leaves some tens of thousands of distinct log-ratios at most, whatever the corpus.
-    scored = score_toxicity(examples, model).groupBy(F.round("log_ratio", 3), "toxic").count()
-    slope, intercept = _fit_logistic(*(column.to_numpy() for column in scored.toArrow().columns))
-    return replace(model, slope=slope, intercept=intercept)
+    with scratch_space(labelled.sparkSession, "toxicity") as scratch:
+        # Written first, so that the shuffle of a join to the labels is gone before the next begins.
+        examples = written(examples.where("toxic IN (0, 1) AND text <> ''"), "labelled", scratch)
+        examples = written(examples.distinct(), "examples", scratch)
+        return _fit(examples, _telling_words(examples, max_words, min_ratio))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -119,6 +106,23 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_fields(docs, per_text(judge, "score DOUBLE, predicted INT, log_ratio DOUBLE"))
 
 
+def _fit(examples: DataFrame, vocabulary: dict[bytes, int]) -> ToxicityModel:
+    """Count the pairs of each class, then calibrate the scores on the same examples."""
+    shared = broadcast(examples.sparkSession, vocabulary)
+    listed = per_text(
+        lambda texts: _list_pairs(texts, shared.value), "ARRAY<STRUCT<pair: BIGINT, n: BIGINT>>"
+    )
+    by_class = [F.sum(F.col("n") * (F.col("toxic") == label).cast("int")) for label in (0, 1)]
+    counted = examples.select("toxic", F.inline(listed)).groupBy("pair").agg(*by_class)
+    pairs, *counts = (column.to_numpy() for column in counted.toArrow().sort_by("pair").columns)
+    model = ToxicityModel(vocabulary, KneserNey(len(vocabulary) + 1, pairs, np.stack(counts)))
+
+    # Rounding leaves some tens of thousands of distinct log-ratios at most, whatever the corpus.
+    scored = score_toxicity(examples, model).groupBy(F.round("log_ratio", 3), "toxic").count()
+    slope, intercept = _fit_logistic(*(column.to_numpy() for column in scored.toArrow().columns))
+    return replace(model, slope=slope, intercept=intercept)
+
+
 def _words(text: bytes) -> list[bytes]:
     return text.decode(errors="replace").lower().encode().translate(_SPACED).split()
 
