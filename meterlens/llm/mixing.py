@@ -13,6 +13,7 @@ here is built-in Spark.
 
 import math
 from collections.abc import Mapping
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,18 +27,28 @@ OTHERS = None
 # The longest period, which bounds the number of weights and the broadcast schedule.
 MAX_PERIOD = 10_000
 
+# Up to so many uses of a text teach a model almost as much as fresh ones (Muennighoff et al.,
+# "Scaling Data-Constrained Language Models", 2023).
+MAX_EPOCHS = 4
+
 # A source is ranked in ranges of its shuffled order: so many at least, of about so many documents.
 _MIN_RANGES = 256
 _RANGE_DOCS = 20_000
 
 
 def temperature_weights(
-    docs: DataFrame, exponent: float = 0.5, period: int = 1000, max_sources: int = 200
+    docs: DataFrame,
+    exponent: float = 0.5,
+    period: int = 1000,
+    max_sources: int = 200,
+    max_epochs: int = MAX_EPOCHS,
 ) -> dict[str | None, int]:
-    """Weights in proportion to a power of each source's documents, adding up to about ``period``.
+    """Weights in proportion to a power of each source's documents, in whole parts of ``period``.
 
-    An exponent below 1 gives small sources more than their natural share. The ``max_sources``
-    largest are named, and the rest share the weight of ``OTHERS``.
+    An exponent below 1 gives small sources more than their natural share, but no more than they can
+    supply in ``max_epochs``, so that they last through the mix. Only a source that is too small for
+    the least weight, 1, runs out early. The ``max_sources`` largest are named, and the rest share
+    the weight of ``OTHERS``. An empty table has no weights.
     """
     counts = docs.groupBy("source").count()
     largest = counts.where("source IS NOT NULL").orderBy(F.desc("count"), "source")
@@ -45,7 +56,12 @@ def temperature_weights(
     if n_others := docs.count() - sum(sizes.values()):
         sizes[OTHERS] = n_others
     whole = sum(size**exponent for size in sizes.values())
-    return {name: max(round(period * size**exponent / whole), 1) for name, size in sizes.items()}
+    wanted = {name: max(round(period * size**exponent / whole), 1) for name, size in sizes.items()}
+    docs_per_part = max((Fraction(sizes[name], wanted[name]) for name in sizes), default=1)
+    return {
+        name: min(wanted[name], max(max_epochs * size // docs_per_part, 1))
+        for name, size in sizes.items()
+    }
 
 
 def mix_sources(
@@ -53,7 +69,7 @@ def mix_sources(
     weights: Mapping[str | None, int],
     block_docs: int = 8,
     n_slots: int | None = None,
-    max_epochs: int = 4,
+    max_epochs: int = MAX_EPOCHS,
     seed: int = 0,
 ) -> DataFrame:
     """A row for each use of a document in the mix, which is read in the order of ``position``.

@@ -64,6 +64,16 @@ def test_by_default_every_document_is_used_and_small_sources_repeat_up_to_a_limi
     ]
 
 
+def test_default_weights_let_small_sources_last_beside_a_dominant_one(spark):
+    docs = corpus(spark, dominant=10_000, small=100)
+    assert temperature_weights(docs, max_epochs=20) == {"dominant": 909, "small": 91}
+    weights = temperature_weights(docs)
+    assert weights == {"dominant": 909, "small": 36}
+    mixed = mix_sources(docs, weights)
+    blocks = rows(mixed.select("slot", "source", "block", "release", "deadline").distinct())
+    assert blocks == earliest_deadline_first(weights, 1300)
+
+
 def test_the_order_depends_on_the_seed_and_not_on_the_partitions(spark):
     docs, weights = corpus(spark, a=300, b=100), {"a": 3, "b": 1}
     order = rows(mix_sources(docs, weights))
