@@ -13,6 +13,7 @@ from meterlens.llm.near_duplicates import SimHash, drop_near_duplicates
 from meterlens.llm.quality import drop_low_quality
 from meterlens.llm.secrets import redact_secrets
 from meterlens.llm.staging import read, written
+from meterlens.sources.filesystem import Location
 from meterlens.sources.scratch import scratch_folder
 
 
@@ -54,8 +55,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a data set's ``documents``, writing each result to the shared folder."""
-    docs = read(spark, sf_dir)
+    """Apply the stages to a data set's ``documents``, writing each result to the shared folder.
+
+    A result is removed once the next is written, so no more than two of them are there at a time.
+    """
+    docs, previous = read(spark, sf_dir), None
     for name, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir), name)
+        folder = scratch_folder(spark, name)
+        docs = written(stage(spark, docs, sf_dir), name, folder)
+        if previous:
+            Location(spark, previous).delete()
+        previous = folder
     return docs
