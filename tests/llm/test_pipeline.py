@@ -4,6 +4,8 @@ import pickle
 import random
 import subprocess
 import sys
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +18,7 @@ from meterlens.llm.__main__ import main
 from meterlens.llm.decontamination import BenchmarkShard
 from meterlens.llm.staging import written
 from meterlens.llm.tasks import whole_groups
+from meterlens.sources.scratch import shared_folder
 from tests.llm.support import DOCUMENTS, odd_rows, table, with_clashing_columns
 from tests.llm.test_quality import prose
 from tests.support import rows
@@ -85,6 +88,18 @@ def test_the_pipeline_keeps_most_of_the_sample_and_no_secret(spark, data_root):
     assert mixed.where("text RLIKE '[0-9a-f]{16}' OR length(text) <> n_chars").isEmpty()
 
 
+def test_a_stage_finds_only_its_own_input_left(spark, data_root, monkeypatch):
+    shared, left = Path(urlparse(shared_folder(spark)).path), []
+
+    def look_around(spark, docs, sf_dir):
+        left.append([path.stem for path in shared.glob("look*/*.parquet")])
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(f"look{n}", look_around) for n in range(4)])
+    assert corpus_pipeline.run(spark, str(data_root / "sf0.001")).count() == 200
+    assert left == [[], ["look0"], ["look1"], ["look2"]]
+
+
 def test_a_report_is_saved_from_the_command_line(spark, data_root, tmp_path):
     main(["benchmark_contamination", str(data_root / "sf0.001"), "--save", f"{tmp_path}/report"])
     assert spark.read.parquet(f"{tmp_path}/report").count() == 200
