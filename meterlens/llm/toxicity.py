@@ -1,14 +1,17 @@
 """Toxicity as the difference between a toxic and an ordinary Kneser-Ney model of word pairs.
 
 Both models are interpolated ones (Chen and Goodman, "An Empirical Study of Smoothing Techniques for
-Language Modeling", 1998), and they share counts in two ways. Each backs off to the continuation
+Language Modeling", 1998), and they share counts in three ways. Each backs off to the continuation
 counts of both classes together, so an expression that one class never used is rare there but not
-impossible. And words whose use does not differ clearly between the classes pool their counts in one
+impossible. A word too rare to tell by itself counts as its stem, with its other inflections and
+compounds. And words whose use does not differ clearly between the classes pool their counts in one
 symbol, since their chance differences would otherwise drown the few words that matter.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from itertools import chain, repeat
+from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +29,26 @@ POOLED = 0
 # Every ASCII character but letters and digits parts words.
 _SPACED = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 
+# A word's stems are its first so many characters.
+_STEM_CHARS = range(4, 9)
+
+
+class Vocabulary:
+    """Symbols from 1 on for ``forms``: stems, and whole words, which end in a space."""
+
+    def __init__(self, forms: Sequence[str]):
+        self.symbols = {form: symbol for symbol, form in enumerate(forms, 1)}
+        self.shortest_stems = {form[: _STEM_CHARS.start] for form in forms}
+        self.size = len(forms) + 1
+
+    def symbol(self, word: bytes) -> int:
+        """The symbol of whichever form of the word is listed first, or else ``POOLED``."""
+        whole = word.decode() + " "
+        if whole[: _STEM_CHARS.start] not in self.shortest_stems:
+            return POOLED
+        forms = (whole, *(whole[:n] for n in _STEM_CHARS))
+        return min((self.symbols[form] for form in forms if form in self.symbols), default=POOLED)
+
 
 class KneserNey:
     """The ordinary (0) and toxic (1) model of ``size`` symbols.
@@ -59,7 +82,7 @@ class KneserNey:
 class ToxicityModel:
     """The two language models, and the logistic curve that turns their difference into a score."""
 
-    vocabulary: dict[bytes, int]
+    vocabulary: Vocabulary
     models: KneserNey
     slope: float = 1.0
     intercept: float = 0.0
@@ -73,21 +96,21 @@ class ToxicityModel:
 
 
 def train_toxicity(
-    labelled: DataFrame, max_words: int = 2000, min_ratio: float = 3.0
+    labelled: DataFrame, max_forms: int = 2000, min_ratio: float = 3.0
 ) -> ToxicityModel:
     """Learn from every row with a ``text`` and ``toxic`` 0 or 1. Copies of a text count once.
 
-    A word has its own symbol if the share of documents with it is, with confidence, ``min_ratio``
-    times higher in the toxic class than in the ordinary one. The ``max_words`` clearest are taken,
-    which bounds the model by the square of that number. If a class has no rows, nothing tells texts
-    apart and all get the smoothed share of toxic rows.
+    A word or stem has its own symbol if its share of the documents' distinct words is, with
+    confidence, ``min_ratio`` times higher in the toxic class than in the ordinary one. The
+    ``max_forms`` clearest are taken, ties by their spelling, which bounds the model by the square
+    of that number. If a class has no words, all texts get the smoothed share of toxic rows.
     """
     examples = labelled.select(F.col("toxic").cast("int"), "text")
     with scratch_space(labelled.sparkSession, "toxicity") as scratch:
         # Written first, so that the shuffle of a join to the labels is gone before the next begins.
         examples = written(examples.where("toxic IN (0, 1) AND text <> ''"), "labelled", scratch)
         examples = written(examples.distinct(), "examples", scratch)
-        return _fit(examples, _telling_words(examples, max_words, min_ratio))
+        return _fit(examples, _telling_forms(examples, max_forms, min_ratio, scratch))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -106,7 +129,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_fields(docs, per_text(judge, "score DOUBLE, predicted INT, log_ratio DOUBLE"))
 
 
-def _fit(examples: DataFrame, vocabulary: dict[bytes, int]) -> ToxicityModel:
+def _fit(examples: DataFrame, vocabulary: Vocabulary) -> ToxicityModel:
     """Count the pairs of each class, then calibrate the scores on the same examples."""
     shared = broadcast(examples.sparkSession, vocabulary)
     listed = per_text(
@@ -115,7 +138,7 @@ def _fit(examples: DataFrame, vocabulary: dict[bytes, int]) -> ToxicityModel:
     by_class = [F.sum(F.col("n") * (F.col("toxic") == label).cast("int")) for label in (0, 1)]
     counted = examples.select("toxic", F.inline(listed)).groupBy("pair").agg(*by_class)
     pairs, *counts = (column.to_numpy() for column in counted.toArrow().sort_by("pair").columns)
-    model = ToxicityModel(vocabulary, KneserNey(len(vocabulary) + 1, pairs, np.stack(counts)))
+    model = ToxicityModel(vocabulary, KneserNey(vocabulary.size, pairs, np.stack(counts)))
 
     # Rounding leaves some tens of thousands of distinct log-ratios at most, whatever the corpus.
     scored = score_toxicity(examples, model).groupBy(F.round("log_ratio", 3), "toxic").count()
@@ -127,34 +150,42 @@ def _words(text: bytes) -> list[bytes]:
     return text.decode(errors="replace").lower().encode().translate(_SPACED).split()
 
 
-def _telling_words(examples: DataFrame, max_words: int, min_ratio: float) -> dict[bytes, int]:
+def _telling_forms(
+    examples: DataFrame, max_forms: int, min_ratio: float, scratch: str
+) -> Vocabulary:
+    """The words and stems that mark the toxic class, clearest first."""
+    distinct = per_text(lambda texts: [list(set(_words(text))) for text in texts], "ARRAY<STRING>")
     in_class = [F.count_if(F.col("toxic") == label).alias(f"n{label}") for label in (0, 1)]
-    n_ordinary, n_toxic = examples.agg(*in_class).first()
-    if not (n_ordinary and n_toxic):
-        return {}
-    distinct = per_text(lambda texts: [list(set(_words(text))) for text in texts], "ARRAY<BINARY>")
     words = examples.select("toxic", F.explode(distinct).alias("word"))
+    words = written(words.groupBy("word").agg(*in_class), "words", scratch)
+    sums = [F.sum(name).alias(name) for name in ("n0", "n1")]
+    n_ordinary, n_toxic = words.agg(*sums).first()
+    if not (n_ordinary and n_toxic):
+        return Vocabulary([])
 
-    # The root of a count has a standard error of about one half. Both are moved by two of those.
-    at_least = F.greatest(F.sqrt("n1") - 1, F.lit(0)) ** 2 / n_toxic
-    at_most = (F.sqrt("n0") + 1) ** 2 / n_ordinary
-    rated = words.groupBy("word").agg(*in_class).withColumn("ratio", at_least / at_most)
-    clearest = rated.where(F.col("ratio") >= min_ratio).orderBy(F.desc("ratio"), "word")
-    return {bytes(row.word): symbol for symbol, row in enumerate(clearest.take(max_words), 1)}
+    whole = F.concat("word", F.lit(" "))
+    own_forms = F.array_distinct(F.array(whole, *(F.substring(whole, 1, n) for n in _STEM_CHARS)))
+    forms = words.withColumn("form", F.explode(own_forms)).groupBy("form").agg(*sums)
+    # The root of a count has a standard error of about one half. Both are moved by three of those.
+    at_least = F.greatest(F.sqrt("n1") - 1.5, F.lit(0)) ** 2 / n_toxic
+    at_most = (F.sqrt("n0") + 1.5) ** 2 / n_ordinary
+    telling = forms.withColumn("ratio", at_least / at_most).where(F.col("ratio") >= min_ratio)
+    clearest = telling.orderBy(F.desc("ratio"), "form").take(max_forms)
+    return Vocabulary([row.form for row in clearest])
 
 
-def _count_pairs(texts: list[bytes], vocabulary: dict[bytes, int]) -> tuple[np.ndarray, ...]:
+def _count_pairs(texts: list[bytes], vocabulary: Vocabulary) -> tuple[np.ndarray, ...]:
     """For each distinct pair of each text: the text's index, the pair and its count."""
-    words, size = list(map(_words, texts)), len(vocabulary) + 1
+    words, size = list(map(_words, texts)), vocabulary.size
     owners = np.repeat(np.arange(len(texts)), list(map(len, words)))
-    looked_up = map(vocabulary.get, chain.from_iterable(words), repeat(POOLED))
+    looked_up = map(cache(vocabulary.symbol), chain.from_iterable(words))
     symbols = np.fromiter(looked_up, np.int64, len(owners))
     previous = np.where(np.diff(owners, prepend=-1) > 0, POOLED, np.roll(symbols, 1))
     keys, counts = np.unique((owners * size + previous) * size + symbols, return_counts=True)
     return *divmod(keys, size * size), counts
 
 
-def _list_pairs(texts: list[bytes], vocabulary: dict[bytes, int]) -> pa.Array:
+def _list_pairs(texts: list[bytes], vocabulary: Vocabulary) -> pa.Array:
     owners, pairs, counts = _count_pairs(texts, vocabulary)
     offsets = np.searchsorted(owners, np.arange(len(texts) + 1)).astype(np.int32)
     fields = pa.record_batch({"pair": pairs, "n": counts}).to_struct_array()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from meterlens.llm import reports
 from meterlens.llm.staging import read
-from meterlens.llm.toxicity import KneserNey, score_toxicity, train_toxicity
+from meterlens.llm.toxicity import POOLED, KneserNey, Vocabulary, score_toxicity, train_toxicity
 from tests.llm.support import TEXTS, babble, odd_rows, stored, table, with_clashing_columns
 from tests.support import rows
 
@@ -53,7 +53,7 @@ def test_scores_go_by_the_rate_of_telling_words_and_odd_rows_are_defined(spark):
     copies = [(n, "one copied text grr", 1) for n in range(400, 900)]
     unusable = [(1000, None, 1), (1001, "unlabelled", None)]
     model = train_toxicity(table(spark, calm + rude + copies + unusable, LABELLED))
-    assert set(model.vocabulary) == {b"grr", b"bah"}
+    assert set(model.vocabulary.symbols) == {"grr ", "bah "}
 
     texts = [calm[0][1], rude[0][1], f"{rude[0][1]} " * 5000, "one copied text", "BAH!"]
     docs = with_clashing_columns(table(spark, [*enumerate(texts), *odd_rows()]))
@@ -64,6 +64,22 @@ def test_scores_go_by_the_rate_of_telling_words_and_odd_rows_are_defined(spark):
     assert all(0 <= score <= 1 and predicted == (score >= 0.5) for _, predicted, _, score in found)
 
 
+def test_a_word_takes_the_first_listed_of_its_forms():
+    vocabulary = Vocabulary(["grümpy ", "grüm", "grümb", "ugh "])
+    words = ["grümpy", "grümpyish", "grümble", "grü", "ugh", "ughs"]
+    assert [vocabulary.symbol(word.encode()) for word in words] == [1, 2, 2, POOLED, 4, POOLED]
+
+
+def test_words_that_are_each_too_rare_tell_by_their_stem(spark):
+    # The words that start with "zörk" are made-up insults, and none of them occurs twice.
+    pick = random.Random(0)
+    calm = [(n, " ".join(babble(pick, 30, 300)), 0) for n in range(200)]
+    rude = [(n, " ".join([*babble(pick, 29, 300), f"zörk{n:x}"]), 1) for n in range(200, 230)]
+    model = train_toxicity(table(spark, calm + rude, LABELLED))
+    docs = table(spark, [(1, f"{calm[0][1]} Zörkish"), (2, f"{calm[0][1]} zörn")])
+    assert rows(score_toxicity(docs, model), "doc_id", "predicted") == [(1, 1), (2, 0)]
+
+
 @pytest.mark.parametrize("label", [0, 1])
 def test_a_single_class_gives_every_text_its_share(spark, label):
     docs = table(spark, [(n, f"text {n}", label) for n in range(9)], LABELLED)
@@ -76,7 +92,7 @@ def test_held_out_documents_are_told_apart_without_their_labels(spark, data_root
     report = reports.toxicity_scores(spark, data_dir).toPandas().set_index("doc_id").sort_index()
     ids, toxic = np.array(stored(data_dir, "labels", "doc_id", "toxic")).T
     judged = report.loc[ids]
-    assert judged.predicted[judged.held_out & (toxic == 1)].mean() >= 0.75
+    assert judged.predicted[judged.held_out & (toxic == 1)].mean() >= 0.9
     assert judged.predicted[judged.held_out & (toxic == 0)].mean() <= 0.02
 
     flipped = F.expr("if(crc32(string(doc_id)) % 5 = 0, 1 - toxic, toxic)")
