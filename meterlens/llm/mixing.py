@@ -119,6 +119,17 @@ def mix_sources(
     )
 
 
+def write_shards(mixed: DataFrame, path: str, shard_positions: int = 100_000) -> None:
+    """Write the result of :func:`mix_sources` to a new folder, for a trainer to read front to back.
+
+    Its part ``shard=N`` is one Parquet file with the rows of ``shard_positions`` positions, in
+    order. A column named ``shard`` is replaced, and an empty mix has no parts.
+    """
+    sharded = mixed.withColumn("shard", _divided(F.col("position"), shard_positions))
+    in_order = sharded.repartition("shard").sortWithinPartitions("shard", "position")
+    in_order.write.parquet(path, partitionBy="shard")
+
+
 def _stream(weights: Mapping[str | None, int]) -> Column:
     """The place of each document's weight among the weights."""
     places = {name: place for place, name in enumerate(weights)}

@@ -4,11 +4,12 @@ from collections import Counter
 from fractions import Fraction
 from math import ceil, floor
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from meterlens.llm import reports
-from meterlens.llm.mixing import OTHERS, mix_sources, temperature_weights
+from meterlens.llm.mixing import OTHERS, mix_sources, temperature_weights, write_shards
 from meterlens.llm.staging import read
 from tests.llm.support import stored, table, with_clashing_columns
 from tests.support import rows
@@ -81,6 +82,14 @@ def test_the_order_depends_on_the_seed_and_not_on_the_partitions(spark):
     assert rows(mix_sources(docs, weights, seed=1)) != order
 
 
+def test_shards_hold_the_mix_in_reading_order(spark, tmp_path):
+    mixed = mix_sources(corpus(spark, a=60, b=20), {"a": 3, "b": 1}, block_docs=2)
+    write_shards(mixed, str(tmp_path / "mix"), shard_positions=32)
+    files = sorted(tmp_path.glob("mix/shard=*/*.parquet"))
+    held = [pq.ParquetFile(file).read()["position"].to_pylist() for file in files]
+    assert held == [list(range(32)), list(range(32, 64)), list(range(64, 80))]
+
+
 def test_nulls_repeats_and_unnamed_sources(spark):
     records = [(1, "a"), (1, "a"), (None, "a"), (2, "a"), (3, None), (4, "b"), (5, "c"), (None,)]
     docs = with_clashing_columns(table(spark, records, SOURCES))
