@@ -3,37 +3,37 @@
 BPE never merges across pre-tokens, so a text's count is the sum of its pre-tokens' lengths. Those
 of frequent pre-tokens come from a broadcast hash table. Each worker encodes the others once and
 keeps them in a bounded cache. Pre-tokens are never shuffled.
+
+A pre-token ends where a run of letters, of numbers or of other signs does, which NumPy finds for
+many texts at once. Where its end depends on more than two characters (after white space or an
+apostrophe, and in a special token), it is looked up together with the next one.
 """
 
 import json
+import sys
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import cached_property, lru_cache
-from itertools import chain
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from meterlens.llm.columns import with_fields
 from meterlens.llm.staging import bounded_sample
-from meterlens.llm.tasks import broadcast, per_text
+from meterlens.llm.tasks import broadcast, per_text, portions
 from meterlens.sources.filesystem import Location
 
-# The split pattern of byte-level BPE tokenizers.
-_PRE_TOKEN = regex.compile(
-    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-)
-
-_ASCII = bytes(range(128))
+# The kinds of characters, and one character of each kind that forms runs.
+_UNKNOWN, _LETTER, _NUMBER, _SIGN, _SPACE = range(5)
+_SPECIMENS = {_LETTER: "a", _NUMBER: "1", _SIGN: "!"}
 
 # Longer pre-tokens are too rare for the table and the caches, whose memory this bounds.
 _TABLE_BYTES = 15
-_CACHED_CHARS = 64
+_CACHED_BYTES = 96
 
 
 class LengthTable:
@@ -67,37 +67,49 @@ class TokenCounter:
     def __init__(self, definition: str, table: LengthTable, cache_size: int):
         self.definition, self.table, self.cache_size = definition, table, cache_size
         self.specials = _special_strings(json.loads(definition))
-        longest_first = sorted(self.specials, key=len, reverse=True)
-        either = "|".join(map(regex.escape, longest_first)) or "(?!)"
-        self.special_pattern = regex.compile(f"({either})")
 
     def count(self, texts: list[bytes]) -> np.ndarray:
-        pieces = list(map(self.pre_tokens, texts))
-        encoded = pa.array(list(chain.from_iterable(pieces)), pa.binary()).dictionary_encode()
+        pieces, bounds = self.pre_tokens(texts)
+        encoded = pieces.dictionary_encode()
         distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
         lengths = self.table.get(distinct)
-        missed = np.flatnonzero(lengths == 0)
-        lengths[missed] = [self._through_cache(distinct[place].decode()) for place in missed]
+        missed = np.flatnonzero(lengths == 0).tolist()
+        lengths[missed] = [self._through_cache(distinct[place]) for place in missed]
         sums = np.pad(np.cumsum(lengths[encoded.indices.to_numpy()]), (1, 0))
-        return np.diff(sums[np.cumsum([0, *map(len, pieces)])])
-
-    def pre_tokens(self, text: bytes) -> list[str]:
-        """The pieces that are encoded apart. A special token's string is one of them."""
-        unusual = set(text.translate(None, _ASCII).decode(errors="replace"))
-        split = _PRE_TOKEN.findall if all(map(self._is_agreed, unusual)) else self._split_slowly
-        pieces = []
-        for part in self.special_pattern.split(text.decode(errors="replace")):
-            pieces += [part] if part in self.specials else split(part)
-        return pieces
-
-    def encoded_length(self, piece: str) -> int:
-        return len(self._tokenizer.encode(piece, add_special_tokens=False))
-
-    def _through_cache(self, piece: str) -> int:
-        return self._cached(piece) if len(piece) <= _CACHED_CHARS else self.encoded_length(piece)
-
-    def _split_slowly(self, text: str) -> list[str]:
-        return [text[a:b] for _, (a, b) in self._tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+        return np.diff(sums[bounds])
+
+    def pre_tokens(self, texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+        """The pieces of all texts that can be encoded apart, and the texts' bounds among them."""
+        decoded = [text.decode(errors="replace") for text in texts]
+        joined, edges = "".join(decoded), np.cumsum([0, *map(len, decoded)])
+        codes = np.frombuffer(joined.encode("utf-32-le"), "<u4")
+        kinds = self._kinds_of(codes)
+
+        is_cut = np.zeros(len(codes) + 1, bool)
+        is_cut[1:-1] = (kinds[1:] != kinds[:-1]) & (kinds[:-1] != _SPACE) & (codes[:-1] != ord("'"))
+        for special in self.specials:
+            start = -1
+            while (start := joined.find(special, start + 1)) >= 0:
+                is_cut[start + 1 : start + len(special)] = False
+        is_cut[edges] = True
+        cuts = np.flatnonzero(is_cut)
+        return _cut_at(joined, cuts), cuts.searchsorted(edges)
+
+    def encoded_length(self, piece: bytes) -> int:
+        return len(self._tokenizer.encode(piece.decode(), add_special_tokens=False))
+
+    def _through_cache(self, piece: bytes) -> int:
+        return self._cached(piece) if len(piece) <= _CACHED_BYTES else self.encoded_length(piece)
+
+    def _kinds_of(self, codes: np.ndarray) -> np.ndarray:
+        """Each character's kind. The library is asked, as its Unicode version may not be ours."""
+        kinds, split = self._kinds.take(codes), self._tokenizer.pre_tokenizer.pre_tokenize_str
+        is_new = kinds == _UNKNOWN
+        for code in np.unique(codes[is_new]):
+            alike = (kind for kind, one in _SPECIMENS.items() if len(split(one + chr(code))) == 1)
+            self._kinds[code] = next(alike, _SPACE)
+        kinds[is_new] = self._kinds[codes[is_new]]
+        return kinds
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -107,19 +119,12 @@ class TokenCounter:
         return tokenizer
 
     @cached_property
-    def _cached(self) -> Callable[[str], int]:
+    def _cached(self) -> Callable[[bytes], int]:
         return lru_cache(self.cache_size)(self.encoded_length)
 
     @cached_property
-    def _is_agreed(self) -> Callable[[str], bool]:
-        """Whether the pattern's Unicode tables and the library's class a character alike."""
-
-        @lru_cache(self.cache_size)
-        def is_agreed(character: str) -> bool:
-            probe = f"a{character}a1{character}1!{character}!"
-            return _PRE_TOKEN.findall(probe) == self._split_slowly(probe)
-
-        return is_agreed
+    def _kinds(self) -> np.ndarray:
+        return np.full(sys.maxunicode + 1, _UNKNOWN, np.uint8)
 
 
 def count_tokens(
@@ -145,14 +150,15 @@ def count_tokens(
     def most_frequent(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = Counter()
         for batch in batches:
-            for text in batch["text"].cast(pa.large_binary()).to_pylist():
-                counts.update(splitter.value.pre_tokens(text))
-        short = [piece for piece, _ in counts.most_common() if len(piece.encode()) <= _TABLE_BYTES]
-        yield pa.record_batch({"piece": pa.array(short[:table_size], pa.string())})
+            for texts in portions(batch["text"].cast(pa.large_binary()).to_pylist()):
+                pieces, _ = splitter.value.pre_tokens(texts)
+                counts.update(pieces.to_numpy(zero_copy_only=False))
+        short = [piece for piece, _ in counts.most_common() if len(piece) <= _TABLE_BYTES]
+        yield pa.record_batch({"piece": pa.array(short[:table_size], pa.binary())})
 
     sample = bounded_sample(docs, F.lit("any"), sample_bytes)
-    frequent = sample.mapInArrow(most_frequent, "piece STRING").toArrow()["piece"].to_pylist()
-    table = LengthTable({piece.encode(): plain.encoded_length(piece) for piece in frequent})
+    frequent = sample.mapInArrow(most_frequent, "piece BINARY").toArrow()["piece"].to_pylist()
+    table = LengthTable({piece: plain.encoded_length(piece) for piece in frequent})
     counter = broadcast(spark, TokenCounter(definition, table, cache_size))
 
     def measure(texts: list[bytes]) -> list[tuple]:
@@ -161,13 +167,21 @@ def count_tokens(
     return with_fields(docs, per_text(measure, "n_bytes BIGINT, n_tokens BIGINT"))
 
 
+def _cut_at(text: str, cuts: np.ndarray) -> pa.Array:
+    """The UTF-8 of the pieces between ascending positions of characters."""
+    data = (text + " ").encode()
+    first_bytes = np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)
+    buffers = [None, pa.py_buffer(first_bytes[cuts]), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+
+
 def _key(piece: bytes) -> bytes:
     """A byte that UTF-8 never uses marks the end, so that no cut or padded key equals another."""
     return piece + b"\xff"
 
 
 def _special_strings(definition: dict) -> frozenset[str]:
-    """The added tokens of a definition, which must be one that the split pattern is true to."""
+    """The added tokens of a definition, which must split texts as byte-level BPE usually does."""
     splitter, added = definition.get("pre_tokenizer") or {}, definition.get("added_tokens", [])
     is_plain = (
         splitter.get("type") == "ByteLevel"

@@ -1,6 +1,7 @@
 """Token counts against the tokenizer library's own encoding of whole texts."""
 
 import os
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -48,6 +49,21 @@ def test_counts_equal_whole_encodings(counter, encoded_length, batch):
     assert found.tolist() == list(map(encoded_length, batch))
 
 
+def test_pieces_end_with_their_runs_and_their_texts(counter):
+    batch = ["It's 42 thé, ok", "", "go<|endoftext|>\n\non"]
+    pieces, bounds = counter.pre_tokens([text.encode() for text in batch])
+    expected = ["It", "'s", " 42", " thé", ",", " ok", "go", "<|endoftext|>", "\n\non"]
+    assert [piece.decode() for piece in pieces.to_pylist()] == expected
+    assert bounds.tolist() == [0, 6, 6, 9]
+
+
+def test_every_short_sequence_of_fragments_that_decide_a_split(counter, encoded_length):
+    parts = [" ", "\n", "\u00a0", "'", "s", "re", "é", "1", "!", "<|", "endoftext|>"]
+    batch = list(map("".join, product(parts, repeat=4)))
+    found = counter.count([text.encode() for text in batch])
+    assert found.tolist() == list(map(encoded_length, batch))
+
+
 def test_characters_on_which_unicode_versions_differ(counter, encoded_length):
     codes = [*range(0x3100), *range(0xA700, 0xA800), *range(0x10000, 0x33500, 29)]
     batch = [f"a{chr(code)}'s {chr(code)}1  {chr(code)}." for code in codes]
