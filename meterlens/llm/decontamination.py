@@ -75,6 +75,9 @@ def find_contamination(
     item without an id marks words but is not listed, and repeated items count once.
 
     A benchmark of more than ``shard_bytes`` is searched for in several passes over the documents.
+
+    A text of any length is searched whole. Repeated rows each get their result, no documents give
+    no rows, and an empty benchmark no hits. Other columns pass through unless named like a result.
     """
     first, *others = (
         _hits(docs, BenchmarkShard(items, window)) for items in _shards(benchmark, shard_bytes)

@@ -117,6 +117,9 @@ def identify_language(docs: DataFrame, models: LanguageModels) -> DataFrame:
     Only the text is read, and all languages are equally likely beforehand. A tie goes to the name
     that sorts first. A text that is null or has no letter is ``und`` with score 0 and null bits, as
     is every text if no language was learned.
+
+    A text of any length is coded whole. Repeated rows each get their result and an empty table
+    stays empty. Other columns pass through, null or not, unless named like a result.
     """
     shared = broadcast(docs.sparkSession, models)
 

@@ -80,7 +80,8 @@ def mix_sources(
 
     A source without a weight is left out unless ``OTHERS`` has one. Equal deadlines go to the
     weight that is listed first. Repeated rows and null ids are documents like any other; rows of a
-    source with one id take neighbouring turns in either order. Texts are never read.
+    source with one id take neighbouring turns in either order. Texts are never read. An empty table
+    gives an empty mix, and other columns pass through unless named like an added one.
     """
     if min([block_docs, max_epochs, *weights.values()]) < 1:
         raise ValueError("weights, block size and epochs must be positive")

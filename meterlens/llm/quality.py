@@ -63,8 +63,9 @@ def quality_report(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     document's ``lang``, and are null where a minimum is not met. ``base_failed`` marks too few or
     too many repeated words; ``kept`` needs the base rules and both distances to hold.
 
-    A null text has no words and fails. Documents without ``lang`` have a common reference for
-    characters and none for words. Repeated rows each get their result.
+    A null or empty text has no words and fails, and one of any length is measured whole. A value
+    exactly at its limit passes. Documents without ``lang`` have a common reference for characters
+    and none for words. Repeated rows and null ids each get their result, and an empty table none.
     """
     return _judge(docs, rules).select("row.doc_id", "*").drop("row")
 

@@ -87,6 +87,9 @@ def find_secrets(versions: DataFrame, ledger: str, rules: Sequence[Rule] = RULES
     repeated ones and null ids too, with its other columns but without the text. Added are ``blob``
     and ``findings``: ``(kind, start, end)`` in code points from 0, without the end, ordered by
     start and then as the rules are. A null text is empty. The ledger takes one writer at a time.
+
+    A text of any length is scanned whole. An empty table gives no rows and adds nothing to the
+    ledger. Columns named ``blob`` or ``findings`` are replaced.
     """
     if not rules or len({rule.kind for rule in rules}) < len(rules):
         raise ValueError("give at least one rule, and no two of one kind")

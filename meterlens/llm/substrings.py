@@ -56,6 +56,8 @@ def remove_repeated_passages(
 
     A null text is empty, and a text shorter than a window stays whole. Repeats within a document,
     or between rows with one id, stay. A row without an id neither loses words nor causes a loss.
+    A text of any length is searched whole and an empty table stays empty. Other columns pass
+    through, null or not, unless named like a result.
     """
     if window < 1:
         raise ValueError("a window has at least one word")

@@ -134,13 +134,16 @@ def count_tokens(
     sample_bytes: int = 8 << 20,
     cache_size: int = 400_000,
 ) -> DataFrame:
-    """Add ``n_bytes`` (UTF-8) and ``n_tokens`` of each whole text; both are 0 for a null one.
+    """Add ``n_bytes`` (UTF-8) and ``n_tokens`` of each whole text; 0 for a null or empty one.
 
     ``tokenizer_file`` is a byte-level BPE definition in the JSON of the ``tokenizers`` library, and
     any other kind is refused. A special token's string inside a text counts as that one token.
 
     The table holds the ``table_size`` most frequent pre-tokens of a sample of ``sample_bytes``, and
     a worker's cache ``cache_size`` more. All three change the speed, never a count.
+
+    No text is truncated. Repeated rows each get their result and an empty table stays empty. Other
+    columns pass through, null or not, unless named like a result.
     """
     spark = docs.sparkSession
     definition = Location(spark, tokenizer_file).read_bytes().decode()

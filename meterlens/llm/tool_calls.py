@@ -38,7 +38,8 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
 
     Repeated rows count once and other columns are ignored. Null turns come first, and messages of
     one turn go by a hash of their content. Rows without ``conv_id`` are one conversation, a null
-    call id links to nothing, and a null role or text is written as null.
+    call id links to nothing, and a null role or text is written as null. Any other text is written
+    whole, however long, and an empty log has no events.
     """
     return _events(messages, tools).distinct()
 

@@ -118,6 +118,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     ``log_ratio`` is the toxic less the ordinary log-likelihood per word of the whole text, and
     nothing but the text is read. It is 0 for a null text or one without words.
+
+    A text of any length is scored whole. Repeated rows each get their result and an empty table
+    stays empty. Other columns pass through, null or not, unless named like a result.
     """
     shared = broadcast(docs.sparkSession, model)
 
