@@ -80,11 +80,23 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
     """One unchanged row of each group of :func:`near_duplicate_groups`: that with the smallest id.
 
     Of several texts under that id the one with the smallest hash stays, and of repeated rows one.
+    Texts are shuffled only if the keys of the rows to drop are too many to broadcast.
     """
     key = spare_name("row", docs)
-    firsts = written(_grouped(docs, settings).where("row = first").select("row"), "firsts")
-    kept = docs.withColumn(key, row_key()).join(firsts.toDF(key), key, "left_semi")
-    return kept.dropDuplicates([key]).drop(key)
+    verdicts = _grouped(docs, settings).select(
+        F.col("row").alias(key), (F.col("row") == F.col("first")).alias("is_first")
+    )
+    counts = verdicts.groupBy(key, "is_first").agg(F.count("*").alias("n_rows"))
+    surplus = written(counts.where("n_rows > 1 OR NOT is_first"), "surplus")
+
+    def joined(keys: DataFrame, how: str) -> DataFrame:
+        keyed = docs.withColumn(key, row_key())
+        return Lookup.of(keys.select(key), key).join(keyed, how, counts=keys)
+
+    kept, repeated = joined(surplus, "left_anti"), surplus.where("is_first")
+    if not repeated.isEmpty():
+        kept = kept.union(joined(repeated, "left_semi").dropDuplicates([key]))
+    return kept.drop(key)
 
 
 def _grouped(docs: DataFrame, settings: SimHash) -> DataFrame:

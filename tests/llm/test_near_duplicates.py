@@ -16,10 +16,12 @@ from meterlens.llm.near_duplicates import (
     fingerprint,
     near_duplicate_groups,
 )
+from meterlens.llm.staging import written
 from tests.llm.support import (
     babble,
     in_order,
     odd_rows,
+    plan_of,
     stored,
     table,
     with_clashing_columns,
@@ -103,6 +105,20 @@ def test_one_row_of_each_group_stays(spark):
     assert rows(distinct, "doc_id", "text") == kept
 
 
+def test_few_copies_are_dropped_without_shuffling_texts(spark):
+    docs = written(table(spark, [(1, "a b c"), (2, "A B C"), (3, "other words")]), "copies")
+    distinct = drop_near_duplicates(docs)
+    assert "Exchange hashpartitioning" not in plan_of(distinct)
+    assert rows(distinct, "doc_id") == [(1,), (3,)]
+
+
+def test_much_repeated_rows_are_spread_over_tasks(spark, as_if_large):
+    records = [(1, "a b c"), (None, "A B C")] * 1000 + [(2, "other words")]
+    distinct = drop_near_duplicates(table(spark, records))
+    assert "salt" in plan_of(distinct)
+    assert rows(distinct) == [(1, "a b c"), (2, "other words")]
+
+
 def test_the_report_matches_brute_force(spark, sample_data):
     expected = brute_force(stored(sample_data, "documents", "doc_id", "text"))
     report = reports.simhash_groups(spark, sample_data)
