@@ -1,30 +1,41 @@
 """Toxicity as the difference between a toxic and an ordinary Kneser-Ney model of word pairs.
 
 Both models are interpolated ones (Chen and Goodman, "An Empirical Study of Smoothing Techniques for
-Language Modeling", 1998), and they share counts in three ways. Each backs off to the continuation
-counts of both classes together, so an expression that one class never used is rare there but not
-impossible. A word too rare to tell by itself counts as its stem, with its other inflections and
-compounds. And words whose use does not differ clearly between the classes pool their counts in one
-symbol, since their chance differences would otherwise drown the few words that matter.
+Language Modeling", 1998) of all words and pairs, and they share counts in three ways. Each backs
+off to the continuation counts of both classes together, so an expression that one class never used
+is rare there but not impossible. A word too rare to tell by itself counts as its stem if that
+tells. And a pair whose use does not differ clearly between the classes gets the counts of both,
+since chance differences would otherwise drown the few that matter.
+
+The counts stay in Spark tables, where words and pairs go by 64-bit hashes.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
-from meterlens.llm.columns import with_fields
+from meterlens.llm.columns import join_back, row_key, with_fields
 from meterlens.llm.staging import written
 from meterlens.llm.tasks import broadcast, per_text
-from meterlens.sources.scratch import scratch_space
+from meterlens.operators.joins import Lookup, join_lookup, salted_join, side_by_side
+from meterlens.session import broadcast_bytes
+from meterlens.sources.scratch import checkpoint, scratch_space
+
+# The symbol before a text's first word. It is the hash of the empty word, which no text has.
+START = xxh64_intdigest(b"") - 2**64
+
+# The key, of weight 1, under which a task passes on what it has added up itself.
+_SUMMED = 0
 
-# The symbol of all words outside the vocabulary, which also stands before a text's first word.
-POOLED = 0
+# The share of texts from which hot keys are recognised. It decides their route, never the result.
+_PROBE_FRACTION = 0.01
 
 # Every ASCII character but letters and digits parts words.
 _SPACED = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
@@ -32,167 +43,340 @@ _SPACED = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 # A word's stems are its first so many characters.
 _STEM_CHARS = range(4, 9)
 
+_CLASSES = (0, 1)
 
-class Vocabulary:
-    """Symbols from 1 on for ``forms``: stems, and whole words, which end in a space."""
+
+class Stems:
+    """Telling ``forms``, clearest first: stems, and whole words, which end in a space."""
 
     def __init__(self, forms: Sequence[str]):
-        self.symbols = {form: symbol for symbol, form in enumerate(forms, 1)}
-        self.shortest_stems = {form[: _STEM_CHARS.start] for form in forms}
-        self.size = len(forms) + 1
+        self.places = {form: place for place, form in enumerate(forms)}
+        self.roots = {form[: _STEM_CHARS.start] for form in forms}
 
-    def symbol(self, word: bytes) -> int:
-        """The symbol of whichever form of the word is listed first, or else ``POOLED``."""
+    def reduce(self, word: bytes) -> bytes:
+        """The word's first listed form, a stem ending in an ellipsis, or else the word itself."""
         whole = word.decode() + " "
-        if whole[: _STEM_CHARS.start] not in self.shortest_stems:
-            return POOLED
+        if whole[: _STEM_CHARS.start] not in self.roots:
+            return word
         forms = (whole, *(whole[:n] for n in _STEM_CHARS))
-        return min((self.symbols[form] for form in forms if form in self.symbols), default=POOLED)
-
-
-class KneserNey:
-    """The ordinary (0) and toxic (1) model of ``size`` symbols.
-
-    A pair is the integer ``previous * size + next``. ``counts`` has a row per class and a column
-    for each of the ascending ``pairs``.
-    """
-
-    def __init__(self, size: int, pairs: np.ndarray, counts: np.ndarray, discount: float = 0.75):
-        def smoothed(weights: np.ndarray, backoff: np.ndarray | float) -> np.ndarray:
-            seen = np.bincount(pairs % size, weights, size)
-            kept = np.maximum(seen - discount, 0) / max(seen.sum(), 1)
-            return kept + (1 - kept.sum()) * backoff
-
-        shared = smoothed((counts > 0).sum(axis=0), 1 / size)
-        self.continuation = np.stack([smoothed(own > 0, shared) for own in counts])
-        totals = np.stack([np.bincount(pairs // size, own, size) for own in counts])
-        direct = np.maximum(counts - discount, 0) / np.maximum(totals[:, pairs // size], 1)
-        self.backoff = 1 - np.stack([np.bincount(pairs // size, own, size) for own in direct])
-        self.size, self.pairs = size, np.append(pairs, size * size)
-        self.direct = np.pad(direct, ((0, 0), (0, 1)))
-
-    def probabilities(self, pairs: np.ndarray) -> np.ndarray:
-        """Per class (row), the probability of each pair's next symbol after its previous one."""
-        places, (previous, following) = np.searchsorted(self.pairs, pairs), divmod(pairs, self.size)
-        direct = self.direct[:, places] * (self.pairs[places] == pairs)
-        return direct + self.backoff[:, previous] * self.continuation[:, following]
+        first = min(filter(self.places.__contains__, forms), key=self.places.get, default=whole)
+        return word if first == whole else f"{first}…".encode()
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The two language models, and the logistic curve that turns their difference into a score."""
+    """The difference of the two language models, and the logistic curve that makes it a score.
+
+    A text's log-ratio adds up ``unseen`` for each word and the ``weights`` of its words and pairs.
+    """
 
-    vocabulary: Vocabulary
-    models: KneserNey
+    telling: Lookup
+    weights: DataFrame
+    unseen: float
     slope: float = 1.0
     intercept: float = 0.0
 
-    def log_likelihoods(self, texts: list[bytes]) -> np.ndarray:
-        """Per class (row), each text's mean log-probability of a word; 0 without words."""
-        owners, pairs, counts = _count_pairs(texts, self.vocabulary)
-        logs = counts * np.log(self.models.probabilities(pairs))
-        sums = np.stack([np.bincount(owners, own, len(texts)) for own in logs])
-        return sums / np.maximum(np.bincount(owners, counts, len(texts)), 1)
 
-
-def train_toxicity(
-    labelled: DataFrame, max_forms: int = 2000, min_ratio: float = 3.0
-) -> ToxicityModel:
+def train_toxicity(labelled: DataFrame, min_ratio: float = 3.0) -> ToxicityModel:
     """Learn from every row with a ``text`` and ``toxic`` 0 or 1. Copies of a text count once.
 
-    A word or stem has its own symbol if its share of the documents' distinct words is, with
-    confidence, ``min_ratio`` times higher in the toxic class than in the ordinary one. The
-    ``max_forms`` clearest are taken, ties by their spelling, which bounds the model by the square
-    of that number. If a class has no words, all texts get the smoothed share of toxic rows.
+    Every word and pair is counted. The classes keep their counts of a pair apart if its share is,
+    with confidence, ``min_ratio`` times higher in one of them, or that of its second word or a stem
+    of it in the toxic one. If a class has no words, all texts get the smoothed share of toxic rows.
     """
-    examples = labelled.select(F.col("toxic").cast("int"), "text")
-    with scratch_space(labelled.sparkSession, "toxicity") as scratch:
+    spark, examples = labelled.sparkSession, labelled.select(F.col("toxic").cast("int"), "text")
+    with scratch_space(spark, "toxicity") as scratch:
         # Written first, so that the shuffle of a join to the labels is gone before the next begins.
-        examples = written(examples.where("toxic IN (0, 1) AND text <> ''"), "labelled", scratch)
-        examples = written(examples.distinct(), "examples", scratch)
-        return _fit(examples, _telling_forms(examples, max_forms, min_ratio, scratch))
+        with scratch_space(spark, "labelled") as brief:
+            examples = written(examples.where("toxic IN (0, 1) AND text <> ''"), "labelled", brief)
+            examples = written(examples.distinct(), "examples", scratch)
+            telling = _telling_forms(examples, min_ratio, brief)
+        texts = examples.select(F.struct("toxic", F.xxhash64("text")).alias("row"), "text")
+        with scratch_space(spark, "counts") as brief:
+            pairs = _count_pairs(texts, telling, min_ratio, brief)
+            weights, unseen = _weights(*kneser_ney(pairs, brief))
+            weights = written(weights, "weights", scratch)
+        model = ToxicityModel(telling, checkpoint(weights), unseen)
+
+        # Without what only the example itself taught the models, it scores about like a new text.
+        ratios = _log_ratios(texts, replace(model, weights=weights.where("uses > 1")))
+        # Rounding leaves some tens of thousands of distinct log-ratios, whatever the corpus.
+        rounded = ratios.groupBy(F.round("log_ratio", 3).alias("ratio"), "row.toxic").count()
+        scored = written(rounded, "scored", scratch).toArrow()
+        slope, intercept = _fit_logistic(*(column.to_numpy() for column in scored.columns))
+        return replace(model, slope=slope, intercept=intercept)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``log_ratio``, ``score`` (0 to 1) and ``predicted`` (1 from a score of 0.5).
 
     ``log_ratio`` is the toxic less the ordinary log-likelihood per word of the whole text, and
-    nothing but the text is read. It is 0 for a null text or one without words.
+    depends on nothing but the text. It is 0 for a null text or one without words.
 
     A text of any length is scored whole. Repeated rows each get their result and an empty table
     stays empty. Other columns pass through, null or not, unless named like a result.
     """
-    shared = broadcast(docs.sparkSession, model)
+    joined, name = join_back(docs, _log_ratios(docs.select(row_key().alias("row"), "text"), model))
+    score = (1 + F.tanh((model.slope * F.col(name) + model.intercept) / 2)) / 2
+    predicted = (score >= 0.5).cast("int").alias("predicted")
+    result = F.struct(score.alias("score"), predicted, F.col(name).alias("log_ratio"))
+    return with_fields(joined, result).drop(name)
+
+
+def kneser_ney(
+    pairs: DataFrame, scratch: str, size: int | None = None, discount: float = 0.75
+) -> tuple[DataFrame, DataFrame, list[float]]:
+    """The ordinary (0) and toxic (1) model of the counts ``(previous, symbol, n0, n1, uses)``.
+
+    Gives the pairs with their probabilities ``p0`` and ``p1``, the symbols with each class's
+    ``backoff`` and ``continuation``, and the continuations of an unseen symbol. A pair that is not
+    listed has its first symbol's backoff, by default 1, times its second's continuation. There are
+    ``size`` symbols, by default those that were seen and one for all others.
+    """
 
-    def judge(texts: list[bytes]) -> list[tuple]:
-        ordinary, toxic = shared.value.log_likelihoods(texts)
-        scores = _logistic(shared.value.slope * (toxic - ordinary) + shared.value.intercept)
-        return list(zip(scores, (scores >= 0.5).astype(int), toxic - ordinary))
+    def smoothed(n: Column, total: Column, kinds: Column, backoff: Column) -> Column:
+        kept = F.greatest(n - discount, F.lit(0))
+        return F.coalesce(F.try_divide(kept + discount * kinds * backoff, total), backoff)
 
-    return with_fields(docs, per_text(judge, "score DOUBLE, predicted INT, log_ratio DOUBLE"))
+    def continuations(*seen: Column) -> list[Column]:
+        uniform = F.lit(1 / (size or sums[5] + 1))
+        shared = smoothed(seen[0] + seen[1], F.lit(sums[2]), F.lit(sums[5]), uniform)
+        return [smoothed(seen[c], F.lit(sums[c]), F.lit(sums[3 + c]), shared) for c in _CLASSES]
 
+    def after(c: int, n: Column, backoff: Column) -> Column:
+        return smoothed(n, F.col(f"total{c}"), F.col(f"kinds{c}"), backoff)
 
-def _fit(examples: DataFrame, vocabulary: Vocabulary) -> ToxicityModel:
-    """Count the pairs of each class, then calibrate the scores on the same examples."""
-    shared = broadcast(examples.sparkSession, vocabulary)
-    listed = per_text(
-        lambda texts: _list_pairs(texts, shared.value), "ARRAY<STRUCT<pair: BIGINT, n: BIGINT>>"
+    def distinct(name: str) -> list[Column]:
+        return [F.count_if(F.col(f"n{c}") > 0).alias(f"{name}{c}") for c in _CLASSES]
+
+    def joined(rows: DataFrame, on: str, *columns: str) -> DataFrame:
+        named = symbols.select(F.col("symbol").alias(on), *columns)
+        return salted_join(rows, named, [on], named.withColumn("n_rows", F.greatest(*columns[:2])))
+
+    totals = [F.sum(f"n{c}").alias(f"total{c}") for c in _CLASSES]
+    firsts = pairs.groupBy(F.col("previous").alias("symbol")).agg(*totals, *distinct("kinds"))
+    seconds = pairs.groupBy("symbol").agg(*distinct("seen"), F.sum("uses").alias("uses"))
+    symbols = written(side_by_side([firsts, seconds], ["symbol"]).fillna(0), "symbols", scratch)
+    seen = [F.col("seen0"), F.col("seen1"), F.col("seen0") + F.col("seen1")]
+    sums = symbols.agg(*map(F.sum, seen), *(F.count_if(n > 0) for n in seen)).first()
+    sums = [n or 0 for n in sums]
+    unseen = pairs.sparkSession.range(1).select(*continuations(F.lit(0), F.lit(0))).first()
+
+    own = continuations(*seen)
+    pairs = joined(pairs, "previous", "kinds0", "kinds1", "total0", "total1")
+    pairs = joined(written(pairs, "contexts", scratch), "symbol", "seen0", "seen1")
+    parts = {f"backoff{c}": after(c, F.lit(0), F.lit(1.0)) for c in _CLASSES}
+    parts |= {f"continuation{c}": own[c] for c in _CLASSES}
+    whole = {f"p{c}": after(c, F.col(f"n{c}"), own[c]) for c in _CLASSES}
+    return pairs.withColumns(parts | whole), symbols.withColumns(parts), list(unseen)
+
+
+def _weights(pairs: DataFrame, symbols: DataFrame, unseen: list[float]) -> tuple[DataFrame, float]:
+    """``(key, weight, uses)`` of all symbols and pairs, and the log-ratio of an unseen word.
+
+    A symbol weighs as if both its pairs backed off, and a listed pair makes up the difference. The
+    inverted symbol takes back the backoff of a text's last word.
+    """
+    base = float(np.log(unseen[1] / unseen[0]))
+    backoff = F.log(F.col("backoff1") / F.col("backoff0"))
+    continuation = F.log(F.col("continuation1") / F.col("continuation0"))
+    uses = F.when(F.col("symbol") == START, F.col("total0")).otherwise(F.col("uses"))
+    rotated = F.shiftleft("previous", 1).bitwiseOR(F.shiftrightunsigned("previous", 63))
+    gain = F.log(F.col("p1") / F.col("p0")) - backoff - continuation
+    weights = (
+        pairs.select(rotated.bitwiseXOR(F.col("symbol")), gain, "uses")
+        .union(symbols.select("symbol", continuation - base + backoff, uses))
+        .union(symbols.where(backoff != 0).select(F.bitwise_not("symbol"), -backoff, uses))
     )
-    by_class = [F.sum(F.col("n") * (F.col("toxic") == label).cast("int")) for label in (0, 1)]
-    counted = examples.select("toxic", F.inline(listed)).groupBy("pair").agg(*by_class)
-    pairs, *counts = (column.to_numpy() for column in counted.toArrow().sort_by("pair").columns)
-    model = ToxicityModel(vocabulary, KneserNey(vocabulary.size, pairs, np.stack(counts)))
+    return weights.toDF("key", "weight", "uses"), base
+
 
-    # Rounding leaves some tens of thousands of distinct log-ratios at most, whatever the corpus.
-    scored = score_toxicity(examples, model).groupBy(F.round("log_ratio", 3), "toxic").count()
-    slope, intercept = _fit_logistic(*(column.to_numpy() for column in scored.toArrow().columns))
-    return replace(model, slope=slope, intercept=intercept)
+def _log_ratios(texts: DataFrame, model: ToxicityModel) -> DataFrame:
+    """``(row, log_ratio)`` for each distinct ``row`` of ``(row, text)``.
+
+    A task adds up the frequent keys' weights. The others are counted per text and joined.
+    """
+    spark, unseen = texts.sparkSession, model.unseen
+    texts, stems = _with_stems(texts, model.telling)
+    shared = broadcast(spark, (stems, *_frequent(model.weights), _presence(model.weights)))
+    listed = per_text(
+        lambda portion: _list_keys(portion, unseen, *shared.value),
+        "ARRAY<STRUCT<key: BIGINT, n: DOUBLE, n_words: BIGINT>>",
+    )
+    probe = texts.sample(_PROBE_FRACTION, seed=0).select(F.inline(listed))
+    counts = probe.groupBy("key").agg((F.count("*") / _PROBE_FRACTION).alias("n_rows"))
+    weights = model.weights.drop("uses").union(spark.range(1).select(F.lit(_SUMMED), F.lit(1.0)))
+    terms = salted_join(texts.select("row", F.inline(listed)), weights, ["key"], counts, "left")
+    mean = F.sum(F.col("n") * F.col("weight")) / F.greatest(F.sum("n_words"), F.lit(1))
+    return terms.groupBy("row").agg(mean.alias("log_ratio"))
+
+
+def _frequent(weights: DataFrame) -> list[np.ndarray]:
+    """Ascending keys and their weights: the most used, within an eighth of a broadcast."""
+    level, levels = F.floor(F.log2("uses")), []
+    room = broadcast_bytes(weights.sparkSession) // 8
+    for found, n_keys in sorted(weights.groupBy(level).count().collect(), reverse=True):
+        if (room := room - 16 * n_keys) >= 0:
+            levels.append(found)
+    head = weights.where(level.isin(levels)).select("key", "weight").toArrow().sort_by("key")
+    keys, values = (column.to_numpy() for column in head.columns)
+    return [np.append(keys, np.iinfo(np.int64).max), np.append(values, 0.0)]
+
+
+def _presence(weights: DataFrame) -> np.ndarray:
+    """A Bloom filter of an eighth of a broadcast. A key whose bit is unset has no weight."""
+    bits = np.zeros(max(broadcast_bytes(weights.sparkSession) // 64, 1), np.int64)
+    place = F.pmod(F.shiftright("key", 6), F.lit(len(bits))).alias("place")
+    filled = weights.groupBy(place).agg(F.expr("bit_or(shiftleft(1L, int(key & 63)))"))
+    with scratch_space(weights.sparkSession, "presence") as scratch:
+        places, values = written(filled, "bits", scratch).toArrow().columns
+    bits[places.to_numpy()] = values.to_numpy()
+    return bits
 
 
 def _words(text: bytes) -> list[bytes]:
     return text.decode(errors="replace").lower().encode().translate(_SPACED).split()
 
 
-def _telling_forms(
-    examples: DataFrame, max_forms: int, min_ratio: float, scratch: str
-) -> Vocabulary:
-    """The words and stems that mark the toxic class, clearest first."""
+def _ratio(c: int, totals: Sequence[int | None], name: str) -> Column:
+    """How many times higher a share is in class ``c`` at least; 0 if a class is empty."""
+    if not all(totals):
+        return F.lit(0.0)
+    # The root of a count has a standard error of about one half. Both are moved by three of those.
+    at_least = F.greatest(F.sqrt(f"{name}{c}") - 1.5, F.lit(0)) ** 2 / totals[c]
+    return at_least / ((F.sqrt(f"{name}{1 - c}") + 1.5) ** 2 / totals[1 - c])
+
+
+def _telling_forms(examples: DataFrame, min_ratio: float, scratch: str) -> Lookup:
+    """``(root, forms)``: all words and stems that mark the toxic class, by their shortest stem."""
     distinct = per_text(lambda texts: [list(set(_words(text))) for text in texts], "ARRAY<STRING>")
     in_class = [F.count_if(F.col("toxic") == label).alias(f"n{label}") for label in (0, 1)]
     words = examples.select("toxic", F.explode(distinct).alias("word"))
     words = written(words.groupBy("word").agg(*in_class), "words", scratch)
     sums = [F.sum(name).alias(name) for name in ("n0", "n1")]
-    n_ordinary, n_toxic = words.agg(*sums).first()
-    if not (n_ordinary and n_toxic):
-        return Vocabulary([])
+    ratio = _ratio(1, words.agg(*sums).first(), "n")
 
     whole = F.concat("word", F.lit(" "))
     own_forms = F.array_distinct(F.array(whole, *(F.substring(whole, 1, n) for n in _STEM_CHARS)))
     forms = words.withColumn("form", F.explode(own_forms)).groupBy("form").agg(*sums)
-    # The root of a count has a standard error of about one half. Both are moved by three of those.
-    at_least = F.greatest(F.sqrt("n1") - 1.5, F.lit(0)) ** 2 / n_toxic
-    at_most = (F.sqrt("n0") + 1.5) ** 2 / n_ordinary
-    telling = forms.withColumn("ratio", at_least / at_most).where(F.col("ratio") >= min_ratio)
-    clearest = telling.orderBy(F.desc("ratio"), "form").take(max_forms)
-    return Vocabulary([row.form for row in clearest])
+    root = F.substring("form", 1, _STEM_CHARS.start).alias("root")
+    listed = F.collect_list(F.struct((-ratio).alias("order"), "form")).alias("forms")
+    telling = forms.where(ratio >= min_ratio).groupBy(root).agg(listed)
+    return Lookup.of(written(telling, "telling", scratch), "root")
+
+
+def _with_stems(texts: DataFrame, telling: Lookup) -> tuple[DataFrame, Stems]:
+    """The texts and the stems still to apply. Too many to broadcast are applied by a join."""
+    if telling.n_bytes <= broadcast_bytes(texts.sparkSession):
+        forms = sorted(telling.table.select(F.inline("forms")).collect())
+        return texts, Stems([row.form for row in forms])
+
+    def roots(text: bytes) -> list[str]:
+        return list({f"{word.decode()} "[: _STEM_CHARS.start] for word in _words(text)})
+
+    def reduced(held: pa.Array, forms: pa.Array) -> pa.Array:
+        each = zip(held.to_pylist(), forms.to_pylist())
+        words = (map(Stems(own or []).reduce, _words(text or b"")) for text, own in each)
+        return pa.array([b" ".join(own) for own in words], pa.binary())
+
+    listed = per_text(lambda portion: list(map(roots, portion)), "ARRAY<STRING>")
+    texts = texts.distinct()
+    found = telling.join(texts.select("row", F.explode(listed).alias("root")))
+    found = found.groupBy("row").agg(F.sort_array(F.flatten(F.collect_list("forms"))).alias("own"))
+    text = F.arrow_udf(reduced, "binary")(F.col("text").cast("binary"), F.col("own.form"))
+    return checkpoint(texts.join(found, "row", "left").select("row", text.alias("text"))), Stems([])
+
+
+def _count_pairs(texts: DataFrame, telling: Lookup, min_ratio: float, scratch: str) -> DataFrame:
+    """``(previous, symbol, n0, n1, uses)``: each model's count of each pair, and its texts."""
+    texts, stems = _with_stems(texts, telling)
+    shared = broadcast(texts.sparkSession, stems)
+    listed = per_text(
+        lambda portion: _list_pairs(portion, shared.value),
+        "ARRAY<STRUCT<previous: BIGINT, symbol: BIGINT, n: BIGINT>>",
+    )
+    counts = [
+        F.sum(value * (F.col("toxic") == c).cast("int")).alias(f"{name}{c}")
+        for name, value in (("n", F.col("n")), ("uses", 1))
+        for c in _CLASSES
+    ]
+    pairs = texts.select("row.toxic", F.inline(listed)).groupBy("previous", "symbol").agg(*counts)
+    pairs = written(pairs, "pairs", scratch)
+    totals = pairs.agg(F.sum("uses0"), F.sum("uses1")).first()
+
+    spelled = F.expr("if(endswith(form, ' '), rtrim(form), form || '…')").alias("text")
+    forms = telling.table.select(F.inline("forms")).select(spelled)
+    hashed = per_text(lambda words: _hashes(map(xxh64_intdigest, words)), "BIGINT")
+    marks = forms.select(hashed.alias("symbol"), F.lit(True).alias("tells")).distinct()
+    differs = F.greatest(*(_ratio(c, totals, "uses") for c in _CLASSES)) >= min_ratio
+    apart, both = F.coalesce("tells", differs), F.col("n0") + F.col("n1")
+    return join_lookup(pairs, marks, "symbol", "left").select(
+        "previous",
+        "symbol",
+        *(F.when(apart, F.col(f"n{c}")).otherwise(both).alias(f"n{c}") for c in _CLASSES),
+        (F.col("uses0") + F.col("uses1")).alias("uses"),
+    )
+
 
+def _hashes(digests: Iterable[int]) -> np.ndarray:
+    return np.fromiter(digests, np.uint64).view(np.int64)
 
-def _count_pairs(texts: list[bytes], vocabulary: Vocabulary) -> tuple[np.ndarray, ...]:
-    """For each distinct pair of each text: the text's index, the pair and its count."""
-    words, size = list(map(_words, texts)), vocabulary.size
+
+def _read(texts: list[bytes], stems: Stems) -> tuple[np.ndarray, ...]:
+    """For each word of each text: the text's index, the previous symbol, its own, and their key."""
+    words = list(map(_words, texts))
     owners = np.repeat(np.arange(len(texts)), list(map(len, words)))
-    looked_up = map(cache(vocabulary.symbol), chain.from_iterable(words))
-    symbols = np.fromiter(looked_up, np.int64, len(owners))
-    previous = np.where(np.diff(owners, prepend=-1) > 0, POOLED, np.roll(symbols, 1))
-    keys, counts = np.unique((owners * size + previous) * size + symbols, return_counts=True)
-    return *divmod(keys, size * size), counts
-
-
-def _list_pairs(texts: list[bytes], vocabulary: Vocabulary) -> pa.Array:
-    owners, pairs, counts = _count_pairs(texts, vocabulary)
-    offsets = np.searchsorted(owners, np.arange(len(texts) + 1)).astype(np.int32)
-    fields = pa.record_batch({"pair": pairs, "n": counts}).to_struct_array()
-    return pa.ListArray.from_arrays(offsets, fields)
+    hashed = cache(lambda word: xxh64_intdigest(stems.reduce(word)))
+    symbols = _hashes(map(hashed, chain.from_iterable(words)))
+    previous = np.where(np.diff(owners, prepend=-1) > 0, START, np.roll(symbols, 1))
+    return owners, previous, symbols, (previous << 1 | (previous < 0)) ^ symbols
+
+
+def _tally(owners: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A place and the count of each distinct key of each text. The keys must be hashes."""
+    return np.unique(keys + owners, return_index=True, return_counts=True)[1:]
+
+
+def _lists(n_texts: int, owners: np.ndarray, **fields: np.ndarray) -> pa.Array:
+    order = np.argsort(owners, kind="stable")
+    offsets = np.searchsorted(owners[order], np.arange(n_texts + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.record_batch(fields).take(order).to_struct_array())
+
+
+def _list_pairs(texts: list[bytes], stems: Stems) -> pa.Array:
+    owners, previous, symbols, pairs = _read(texts, stems)
+    at, counts = _tally(owners, pairs)
+    return _lists(len(texts), owners[at], previous=previous[at], symbol=symbols[at], n=counts)
+
+
+def _list_keys(
+    texts: list[bytes],
+    unseen: float,
+    stems: Stems,
+    frequent: np.ndarray,
+    weights: np.ndarray,
+    presence: np.ndarray,
+) -> pa.Array:
+    """Per text: the sum of its frequent keys with its length, and the counts of those to join."""
+    owners, _, symbols, pairs = _read(texts, stems)
+    n_words = np.bincount(owners, minlength=len(texts))
+    last = np.flatnonzero(np.diff(owners, append=len(texts)))
+    keys = np.concatenate([symbols, pairs, ~symbols[last], np.full(len(last), START)])
+    owners = np.concatenate([owners, owners, owners[last], owners[last]])
+    at, counts = _tally(owners, keys)
+    owners, keys = owners[at], keys[at]
+
+    places = np.searchsorted(frequent, keys)
+    is_frequent = frequent[places] == keys
+    sums = np.bincount(owners, counts * weights[places] * is_frequent, len(texts))
+    rest = ~is_frequent & (presence[(keys >> 6) % len(presence)] >> (keys & 63) & 1 == 1)
+    return _lists(
+        len(texts),
+        np.append(np.arange(len(texts)), owners[rest]),
+        key=np.append(np.full(len(texts), _SUMMED), keys[rest]),
+        n=np.append(sums + unseen * n_words, counts[rest]),
+        n_words=np.pad(n_words, (0, rest.sum())),
+    )
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 
 from meterlens.llm import reports
 from meterlens.llm.staging import read
-from meterlens.llm.toxicity import POOLED, KneserNey, Vocabulary, score_toxicity, train_toxicity
+from meterlens.llm.toxicity import Stems, kneser_ney, score_toxicity, train_toxicity
+from meterlens.sources.scratch import scratch_space
 from tests.llm.support import TEXTS, babble, odd_rows, stored, table, with_clashing_columns
 from tests.support import rows
 
@@ -27,22 +29,71 @@ def discounted(counts: Counter, symbol: int, backoff: float) -> float:
     return (max(counts[symbol] - DISCOUNT, 0) + DISCOUNT * len(counts) * backoff) / counts.total()
 
 
+def probability(own: Counter, other: Counter, previous, symbol, size: int = SIZE) -> float:
+    shared = discounted(Counter(b for _, b in [*own, *other]), symbol, 1 / size)
+    continuation = discounted(Counter(b for _, b in own), symbol, shared)
+    followers = Counter({b: n for (a, b), n in own.items() if a == previous})
+    return discounted(followers, symbol, continuation)
+
+
 @settings(deadline=None)
 @given(pair_counts, pair_counts)
-def test_probabilities_follow_the_formula_and_add_up_to_one(ordinary, toxic):
-    def probability(own: Counter, previous: int, symbol: int) -> float:
-        shared = discounted(Counter(b for _, b in [*ordinary, *toxic]), symbol, 1 / SIZE)
-        continuation = discounted(Counter(b for _, b in own), symbol, shared)
-        followers = Counter({b: n for (a, b), n in own.items() if a == previous})
-        return discounted(followers, symbol, continuation)
-
-    seen = sorted(ordinary + toxic)
-    pairs = np.array([a * SIZE + b for a, b in seen], np.int64)
-    counts = np.array([[own[pair] for pair in seen] for own in (ordinary, toxic)])
-    found = KneserNey(SIZE, pairs, counts).probabilities(np.arange(SIZE * SIZE))
-    for own, of_class in zip((ordinary, toxic), found):
-        assert of_class == pytest.approx([probability(own, *p) for p in np.ndindex(SIZE, SIZE)])
-        assert of_class.reshape(SIZE, SIZE).sum(axis=1) == pytest.approx(1)
+def test_probabilities_follow_the_formula_and_add_up_to_one(spark, ordinary, toxic):
+    records = [(*pair, ordinary[pair], toxic[pair], 1) for pair in ordinary + toxic]
+    counts = table(spark, records, "previous BIGINT, symbol BIGINT, n0 INT, n1 INT, uses INT")
+    with scratch_space(spark, "models") as scratch:
+        pairs, symbols, unseen = kneser_ney(counts, scratch, SIZE)
+        pairs, symbols = pairs.collect(), symbols.collect()
+    for c, own in enumerate([(ordinary, toxic), (toxic, ordinary)]):
+        parts = np.array([[1, unseen[c]]] * SIZE)
+        for row in symbols:
+            parts[row.symbol] = row[f"backoff{c}"], row[f"continuation{c}"]
+        found = np.outer(*parts.T)
+        for row in pairs:
+            found[row.previous, row.symbol] = row[f"p{c}"]
+        expected = [probability(*own, *pair) for pair in np.ndindex(SIZE, SIZE)]
+        assert found.ravel() == pytest.approx(expected)
+        assert found.sum(axis=1) == pytest.approx(1)
+
+
+def test_thousands_of_insults_are_all_learned(spark):
+    # The four-digit words are made-up insults.
+    pick, insults = random.Random(0), [f"{n:04}" for n in range(2500)]
+    calm = [(n, " ".join(babble(pick, 500, 300)), 0) for n in range(300)]
+    rude = [(0, " ".join(pick.sample(insults[n % 50 :: 50], 50)), 1) for n in range(1200)]
+    model = train_toxicity(table(spark, calm + rude, LABELLED))
+    docs = table(spark, [*((1, f"{insult} " * 20) for insult in insults), (0, calm[0][1])])
+    found = score_toxicity(docs, model).groupBy("doc_id", "predicted").count()
+    assert rows(found) == [(0, 0, 1), (1, 1, 2500)]
+
+
+@pytest.mark.parametrize("is_large", [False, True])
+def test_a_pair_of_harmless_words_tells_as_the_formula_says(spark, request, is_large):
+    if is_large:
+        request.getfixturevalue("as_if_large")
+    # "Go away" and the words that start with "zörk" are made-up insults.
+    calm = [f"away w{n} go w{n % 7} w{n % 5}" for n in range(80)]
+    rude = [f"w{n} go away w{n % 7} zörk{chr(0x4E00 + n)}" for n in range(40)]
+    records = [(0, text, c) for c, texts in enumerate([calm, rude]) for text in texts]
+    model = train_toxicity(table(spark, records, LABELLED))
+
+    def pairs_in(text: str) -> list[tuple]:
+        return list(pairwise(["", *(word[:4] for word in text.split())]))
+
+    toxic = Counter(pair for text in calm + rude for pair in pairs_in(text))
+    ordinary = Counter({p: n for p, n in toxic.items() if p != ("go", "away") and p[1] != "zörk"})
+    size = len({symbol for _, symbol in toxic}) + 1
+    del toxic["", "away"]
+
+    def log_ratio(pair: tuple) -> float:
+        above = probability(toxic, ordinary, *pair, size)
+        return np.log(above / probability(ordinary, toxic, *pair, size))
+
+    texts = ["w1 go away", "w1 away go", "new zörks w3 w3 w3 go", calm[3], rude[3]]
+    found = rows(score_toxicity(table(spark, list(enumerate(texts))), model), "doc_id", "log_ratio")
+    expected = [np.mean([log_ratio(pair) for pair in pairs_in(text)]) for text in texts]
+    assert [ratio for _, ratio in found] == pytest.approx(expected)
+    assert expected[0] > 1 > expected[1]
 
 
 def test_scores_go_by_the_rate_of_telling_words_and_odd_rows_are_defined(spark):
@@ -53,7 +104,7 @@ def test_scores_go_by_the_rate_of_telling_words_and_odd_rows_are_defined(spark):
     copies = [(n, "one copied text grr", 1) for n in range(400, 900)]
     unusable = [(1000, None, 1), (1001, "unlabelled", None)]
     model = train_toxicity(table(spark, calm + rude + copies + unusable, LABELLED))
-    assert set(model.vocabulary.symbols) == {"grr ", "bah "}
+    assert rows(model.telling.table, F.explode("forms.form")) == [("bah ",), ("grr ",)]
 
     texts = [calm[0][1], rude[0][1], f"{rude[0][1]} " * 5000, "one copied text", "BAH!"]
     docs = with_clashing_columns(table(spark, [*enumerate(texts), *odd_rows()]))
@@ -65,9 +116,10 @@ def test_scores_go_by_the_rate_of_telling_words_and_odd_rows_are_defined(spark):
 
 
 def test_a_word_takes_the_first_listed_of_its_forms():
-    vocabulary = Vocabulary(["grümpy ", "grüm", "grümb", "ugh "])
+    stems = Stems(["grümpy ", "grüm", "grümb", "ugh "])
     words = ["grümpy", "grümpyish", "grümble", "grü", "ugh", "ughs"]
-    assert [vocabulary.symbol(word.encode()) for word in words] == [1, 2, 2, POOLED, 4, POOLED]
+    reduced = [stems.reduce(word.encode()).decode() for word in words]
+    assert reduced == ["grümpy", "grüm…", "grüm…", "grü", "ugh", "ughs"]
 
 
 def test_words_that_are_each_too_rare_tell_by_their_stem(spark):
