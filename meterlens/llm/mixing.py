@@ -7,26 +7,36 @@ number of slots every source is less than one block from its share (Baruah et al
 Progress: A Notion of Fairness in Resource Allocation", 1996).
 
 With whole-number weights the schedule repeats after as many slots as they add up to. Only that
-period is worked out slot by slot; every block then finds its own slot by arithmetic. Everything
-here is built-in Spark.
+period is worked out, with sources of equal weight taking turns as one group, so that the work does
+not depend on how many they are. Every block then finds its own slot from that period. Documents and
+sources are handled by built-in Spark throughout.
 """
 
+import heapq
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from fractions import Fraction
+from itertools import accumulate, groupby
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from meterlens.llm.columns import once, positions
+from meterlens.llm.columns import positions
 from meterlens.llm.staging import written
+from meterlens.operators.joins import join_lookup
 
-# As a key of the weights: all sources that have no weight of their own, null ones included.
+# As a key of a mapping of weights: all sources without a weight of their own, null ones included.
 OTHERS = None
 
-# The longest period, which bounds the number of weights and the broadcast schedule.
+# The longest period of a mapping of weights. A table of weights has no such limit.
 MAX_PERIOD = 10_000
 
+# The least mean weight of a source, so that rounding keeps the proportions of any number of them.
+_PARTS_PER_SOURCE = 50
+
 # Up to so many uses of a text teach a model almost as much as fresh ones (Muennighoff et al.,
 # "Scaling Data-Constrained Language Models", 2023).
 MAX_EPOCHS = 4
@@ -37,36 +47,28 @@ _RANGE_DOCS = 20_000
 
 
 def temperature_weights(
-    docs: DataFrame,
-    exponent: float = 0.5,
-    period: int = 1000,
-    max_sources: int = 200,
-    max_epochs: int = MAX_EPOCHS,
-) -> dict[str | None, int]:
-    """Weights in proportion to a power of each source's documents, in whole parts of ``period``.
+    docs: DataFrame, exponent: float = 0.5, period: int = 1000, max_epochs: int = MAX_EPOCHS
+) -> DataFrame:
+    """``(source, weight)`` of every source, in proportion to a power of its documents.
 
-    An exponent below 1 gives small sources more than their natural share, but no more than they can
-    supply in ``max_epochs``, so that they last through the mix. Only a source that is too small for
-    the least weight, 1, runs out early. The ``max_sources`` largest are named, and the rest share
-    the weight of ``OTHERS``. An empty table has no weights.
+    Weights are whole parts of ``period``, which is lengthened for many sources. An exponent below 1
+    gives small sources more than their natural share, but no more than they can supply in
+    ``max_epochs``, so that they last through the mix. Only a source that is too small for the least
+    weight, 1, runs out early. Null is a source like any other. An empty table has no weights.
     """
-    counts = docs.groupBy("source").count()
-    largest = counts.where("source IS NOT NULL").orderBy(F.desc("count"), "source")
-    sizes = dict(largest.take(max_sources))
-    if n_others := docs.count() - sum(sizes.values()):
-        sizes[OTHERS] = n_others
-    whole = sum(size**exponent for size in sizes.values())
-    wanted = {name: max(round(period * size**exponent / whole), 1) for name, size in sizes.items()}
-    docs_per_part = max((Fraction(sizes[name], wanted[name]) for name in sizes), default=1)
-    return {
-        name: min(wanted[name], max(max_epochs * size // docs_per_part, 1))
-        for name, size in sizes.items()
-    }
+    sizes, size = written(docs.groupBy("source").count(), "sources"), F.col("count")
+    n_sources, whole = sizes.agg(F.count("*"), F.sum(size**exponent)).first()
+    parts = max(period, _PARTS_PER_SOURCE * n_sources) * size**exponent / (whole or 1)
+    wanted = F.greatest(F.rint(parts).cast("bigint"), F.lit(1))
+    largest = sizes.groupBy(wanted).agg(F.max(size)).collect()
+    docs_per_part = max((Fraction(n, weight) for weight, n in largest), default=Fraction(1))
+    supplied = _divided(max_epochs * size * docs_per_part.denominator, docs_per_part.numerator)
+    return sizes.select("source", F.least(wanted, F.greatest(supplied, F.lit(1))).alias("weight"))
 
 
 def mix_sources(
     docs: DataFrame,
-    weights: Mapping[str | None, int],
+    weights: DataFrame | Mapping[str | None, int],
     block_docs: int = 8,
     n_slots: int | None = None,
     max_epochs: int = MAX_EPOCHS,
@@ -78,37 +80,49 @@ def mix_sources(
     and ``slot``. The mix lasts ``n_slots``, by default until every document has been used. A source
     that runs out starts again, and after ``max_epochs`` its positions stay empty.
 
-    A source without a weight is left out unless ``OTHERS`` has one. Equal deadlines go to the
-    weight that is listed first. Repeated rows and null ids are documents like any other; rows of a
-    source with one id take neighbouring turns in either order. Texts are never read. An empty table
-    gives an empty mix, and other columns pass through unless named like an added one.
-    """
-    if min([block_docs, max_epochs, *weights.values()]) < 1:
-        raise ValueError("weights, block size and epochs must be positive")
-    divisor = math.gcd(*weights.values())
-    shares = [weight // divisor for weight in weights.values()]
-    if (period := sum(shares)) > MAX_PERIOD:
-        raise ValueError(f"the weights must not add up to more than {MAX_PERIOD}")
+    ``weights`` is a table with one ``(source, weight)`` per source, or a mapping. A source without
+    a weight is left out unless a mapping has one for ``OTHERS``. Equal deadlines go to the weight
+    that a mapping lists first; in a table to the larger weight, the larger source, the first name.
 
+    Repeated rows and null ids are documents like any other; rows of a source with one id take
+    neighbouring turns in either order. Texts are never read. An empty table gives an empty mix, and
+    other columns pass through unless named like an added one.
+    """
+    spark, source = docs.sparkSession, F.col("source")
+    if isinstance(weights, Mapping):
+        source = F.when(source.isin(list(weights)), source)
     added = ("epoch", "block", "release", "deadline", "slot", "position")
     drawn = docs.drop(*added).select(
-        F.struct("*").alias("doc"),
-        _stream(weights).alias("stream"),
-        F.xxhash64(F.lit(seed), "doc_id").alias("draw"),
+        F.struct("*").alias("doc"), _stream(source), F.xxhash64(F.lit(seed), "doc_id").alias("draw")
     )
-    ranked, sizes = _ranked(drawn.where("stream IS NOT NULL"))
+    ranged, ranges = _ranges(drawn)
+    streams = _streams(weights, ranges)
+    extents = F.max("weight"), F.count("*").alias("size"), F.max("n_docs")
+    groups = sorted(streams.groupBy("group").agg(*extents).collect())
+
+    if min([block_docs, max_epochs, *(group[1] for group in groups)]) < 1:
+        raise ValueError("weights, block size and epochs must be positive")
+    divisor = math.gcd(*(group[1] for group in groups))
+    shares = [(weight // divisor, size) for _, weight, size, _ in groups]
+    *firsts, period = accumulate((share * size for share, size in shares), initial=0)
+    if isinstance(weights, Mapping) and period > MAX_PERIOD:
+        raise ValueError(f"weights that add up to more than {MAX_PERIOD} must be given as a table")
     if n_slots is None:
-        blocks = ((-(-size // block_docs), shares[stream]) for stream, size in sizes.items())
-        n_slots = max((-(-n * period // share) for n, share in blocks), default=0)
+        blocks = (-(-n_docs // block_docs) for *_, n_docs in groups)
+        n_slots = max((-(-n * period // own[0]) for n, own in zip(blocks, shares)), default=0)
 
-    schedule = _schedule(docs.sparkSession, shares or [1])
-    n_docs = F.lit([sizes.get(stream, 0) for stream in range(len(shares))]).cast("array<bigint>")
-    uses = ranked.join(F.broadcast(schedule), "stream").select(
-        "*", F.explode(positions(F.lit(0), F.lit(max_epochs))).alias("epoch")
-    )
-    turn = F.col("rank") + F.col("epoch") * F.get(n_docs, "stream")
-    block, share = _divided(turn, block_docs), F.size("slots")
-    slot = _divided(block, share) * period + F.col("slots")[(block % share).cast("int")]
+    layout = [(group[0], *own, first) for group, own, first in zip(groups, shares, firsts)]
+    layout = _table(spark, layout, "group BIGINT, share BIGINT, size BIGINT, first BIGINT")
+    ranges = ranges.join(streams.join(F.broadcast(layout), "group"), "stream")
+    within = F.row_number().over(Window.partitionBy("stream", "range").orderBy("draw"))
+    ranked = ranged.join(ranges, ["stream", "range"]).withColumn("rank", F.col("offset") + within)
+    uses = ranked.withColumn("epoch", F.explode(positions(F.lit(0), F.lit(max_epochs))))
+
+    turn = F.col("rank") - 1 + F.col("epoch") * F.col("n_docs")
+    block, share = _divided(turn, block_docs), F.col("share")
+    entry = F.col("first") + block % share * F.col("size") + F.col("member")
+    uses = join_lookup(uses.withColumn("entry", entry), _schedule(spark, shares), "entry")
+    slot = _divided(block, share) * period + F.col("place")
     return uses.where(slot < n_slots).select(
         "doc.*",
         "epoch",
@@ -131,16 +145,34 @@ def write_shards(mixed: DataFrame, path: str, shard_positions: int = 100_000) ->
     in_order.write.parquet(path, partitionBy="shard")
 
 
-def _stream(weights: Mapping[str | None, int]) -> Column:
-    """The place of each document's weight among the weights."""
-    places = {name: place for place, name in enumerate(weights)}
-    others = F.lit(places.pop(OTHERS, None)).cast("int")
-    named = F.create_map(*(F.lit(item) for entry in places.items() for item in entry))
-    return F.coalesce(named[F.col("source")], others) if places else others
+def _stream(source: Column) -> Column:
+    """A key on which a null source joins too."""
+    return F.struct(source.cast("string").alias("source")).alias("stream")
+
 
+def _streams(weights: DataFrame | Mapping[str | None, int], ranges: DataFrame) -> DataFrame:
+    """``(stream, weight, n_docs, group, member)``; ties go to the first group's first member."""
+    sizes = ranges.groupBy("stream").agg(F.sum("count").alias("n_docs"))
 
-def _ranked(drawn: DataFrame) -> tuple[DataFrame, dict[int, int]]:
-    """Number each stream's documents from 0 in the order of their draws, and count them.
+    def sized(named: DataFrame, *others: str) -> DataFrame:
+        keyed = named.select(_stream(F.col("source")), "weight", *others)
+        return keyed.join(sizes, "stream", "left").fillna(0)
+
+    if isinstance(weights, DataFrame):
+        order = Window.partitionBy("weight").orderBy(F.desc("n_docs"), "stream")
+        places = {"group": -F.col("weight"), "member": F.row_number().over(order) - 1}
+        return written(sized(weights).withColumns(places), "streams")
+    listed = [
+        (name, weight, group, member)
+        for group, (weight, names) in enumerate(groupby(weights, weights.get))
+        for member, name in enumerate(names)
+    ]
+    schema = "source STRING, weight BIGINT, group BIGINT, member BIGINT"
+    return sized(_table(ranges.sparkSession, listed, schema), "group", "member")
+
+
+def _ranges(drawn: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents with the ``range`` of their draw, and ``(stream, range, count, offset)``.
 
     Ranges of draws are numbered apart and then offset by the sizes of the ranges before them, so a
     large source never meets in one task.
@@ -149,37 +181,38 @@ def _ranked(drawn: DataFrame) -> tuple[DataFrame, dict[int, int]]:
     ranged = drawn.withColumn("range", F.shiftright("draw", 64 - (n_ranges - 1).bit_length()))
     counts = written(ranged.groupBy("stream", "range").count(), "ranges")
     so_far = F.sum("count").over(Window.partitionBy("stream").orderBy("range"))
-    offsets = counts.select("stream", "range", (so_far - F.col("count")).alias("offset"))
-    within = F.row_number().over(Window.partitionBy("stream", "range").orderBy("draw"))
-    ranked = ranged.join(offsets, ["stream", "range"])
-    sizes = dict(counts.groupBy("stream").sum("count").collect())
-    return ranked.withColumn("rank", F.col("offset") + within - 1), sizes
-
-
-def _schedule(spark: SparkSession, shares: list[int]) -> DataFrame:
-    """``(stream, slots)``: each stream's slots in one period of earliest-deadline-first."""
-    period = sum(shares)
-
-    def fill(state: Column, slot: Column) -> Column:
-        def deadline_if_released(n_done: Column, share: Column) -> Column:
-            is_released = _divided(n_done * period, share) <= slot
-            return F.when(is_released, _divided((n_done + 1) * period + share - 1, share))
-
-        def advance(chosen: Column) -> Column:
-            done = F.transform(state.done, lambda n, stream: n + (stream == chosen).cast("int"))
-            return F.struct(done.alias("done"), F.array_append(state.taken, chosen).alias("taken"))
-
-        deadlines = F.zip_with(state.done, F.lit(shares), deadline_if_released)
-        earliest = once(deadlines, lambda due: F.array_position(due, F.array_min(due)) - 1)
-        return once(earliest.cast("int"), advance)
-
-    start = F.struct(
-        F.array_repeat(F.lit(0), len(shares)).alias("done"),
-        F.array().cast("array<int>").alias("taken"),
-    )
-    taken = F.aggregate(F.sequence(F.lit(0), F.lit(period - 1)), start, fill).taken
-    slots = spark.range(1, numPartitions=1).select(F.posexplode(taken).alias("slot", "stream"))
-    return slots.groupBy("stream").agg(F.sort_array(F.collect_list("slot")).alias("slots"))
+    return ranged, counts.withColumn("offset", so_far - F.col("count"))
+
+
+def _schedule(spark: SparkSession, shares: list[tuple[int, int]]) -> DataFrame:
+    """``(entry, place)``: the slot of each block of a period, numbered by group, block, member."""
+    runs = _table(spark, list(_runs(shares)), "entry BIGINT, place BIGINT, length BIGINT")
+    steps = runs.withColumn("step", F.explode(positions(F.lit(0), F.col("length"))))
+    return steps.select(*((F.col(name) + F.col("step")).alias(name) for name in ("entry", "place")))
+
+
+def _runs(shares: list[tuple[int, int]]) -> Iterator[tuple[int, int, int]]:
+    """Earliest-deadline-first for ``(share, members)`` groups, as ``(entry, slot, length)``."""
+    *firsts, period = accumulate((share * size for share, size in shares), initial=0)
+    waiting, released = [(0, group) for group in range(len(shares))], []
+    slot, done = 0, [0] * len(shares)
+    while slot < period:
+        while waiting and waiting[0][0] <= slot:
+            _, group = heapq.heappop(waiting)
+            share, size = shares[group]
+            heapq.heappush(released, (-(-(done[group] // size + 1) * period // share), group))
+        _, group = heapq.heappop(released)
+        share, size = shares[group]
+        length = min(size - done[group] % size, (waiting[0][0] if waiting else period) - slot)
+        yield firsts[group] + done[group], slot, length
+        slot, done[group] = slot + length, done[group] + length
+        heapq.heappush(waiting, (done[group] // size * period // share, group))
+
+
+def _table(spark: SparkSession, records: list[tuple], schema: str) -> DataFrame:
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    columns = [[record[place] for record in records] for place in range(len(fields))]
+    return spark.createDataFrame(pa.table(columns, schema=fields))
 
 
 def _divided(dividend: Column, divisor: Column | int) -> Column:

@@ -21,6 +21,12 @@ def corpus(spark, **sizes: int):
     return table(spark, list(enumerate(Counter(sizes).elements())), SOURCES)
 
 
+def listed(weights, docs) -> dict:
+    """A table of weights in the order in which its sources win ties."""
+    sizes = Counter(source for (source,) in rows(docs, "source"))
+    return dict(sorted(rows(weights), key=lambda row: (-row[1], -sizes[row[0]], row[0] or "")))
+
+
 def earliest_deadline_first(weights: dict, n_slots: int) -> list[tuple]:
     """``(slot, source, block, release, deadline)``, checking the deviation after every slot."""
     shares = {name: Fraction(weight, sum(weights.values())) for name, weight in weights.items()}
@@ -67,12 +73,28 @@ def test_by_default_every_document_is_used_and_small_sources_repeat_up_to_a_limi
 
 def test_default_weights_let_small_sources_last_beside_a_dominant_one(spark):
     docs = corpus(spark, dominant=10_000, small=100)
-    assert temperature_weights(docs, max_epochs=20) == {"dominant": 909, "small": 91}
+    assert listed(temperature_weights(docs, max_epochs=20), docs) == {"dominant": 909, "small": 91}
     weights = temperature_weights(docs)
-    assert weights == {"dominant": 909, "small": 36}
+    assert listed(weights, docs) == {"dominant": 909, "small": 36}
     mixed = mix_sources(docs, weights)
     blocks = rows(mixed.select("slot", "source", "block", "release", "deadline").distinct())
-    assert blocks == earliest_deadline_first(weights, 1300)
+    assert blocks == earliest_deadline_first(listed(weights, docs), 1300)
+
+
+def test_a_thousand_equal_sources_are_each_used_once(spark):
+    docs = corpus(spark, **{f"s{n}": 3 for n in range(1000)})
+    mixed = mix_sources(docs, temperature_weights(docs), block_docs=1)
+    names = sorted(f"s{n}" for n in range(1000))
+    assert rows(mixed, "slot", "source", "epoch") == [(n, names[n % 1000], 0) for n in range(3000)]
+
+
+def test_hundreds_of_unequal_sources_keep_their_proportions_and_deadlines(spark):
+    docs = corpus(spark, **{f"s{n}": (n % 4 + 1) ** 2 for n in range(240)})
+    weights = temperature_weights(docs)
+    assert listed(weights, docs) == {f"s{n}": 20 * (n % 4 + 1) for n in range(240)}
+    mixed = mix_sources(docs, weights, block_docs=1, n_slots=700)
+    blocks = rows(mixed, "slot", "source", "block", "release", "deadline")
+    assert blocks == earliest_deadline_first(listed(weights, docs), 700)
 
 
 def test_the_order_depends_on_the_seed_and_not_on_the_partitions(spark):
@@ -93,9 +115,9 @@ def test_shards_hold_the_mix_in_reading_order(spark, tmp_path):
 def test_nulls_repeats_and_unnamed_sources(spark):
     records = [(1, "a"), (1, "a"), (None, "a"), (2, "a"), (3, None), (4, "b"), (5, "c"), (None,)]
     docs = with_clashing_columns(table(spark, records, SOURCES))
-    weights = temperature_weights(docs, period=10, max_sources=1)
-    assert weights == {"a": 5, OTHERS: 5}
-    mixed = mix_sources(docs, weights, block_docs=2)
+    assert listed(temperature_weights(docs), docs) == {"a": 369, None: 261, "b": 185, "c": 185}
+    assert mix_sources(docs, temperature_weights(docs)).where("epoch = 0").count() == len(records)
+    mixed = mix_sources(docs, {"a": 5, OTHERS: 5}, block_docs=2)
     assert rows(mixed, "position", "slot", F.col("source").eqNullSafe("a"), "`a.b`") == [
         (position, position // 2, position % 4 < 2, "own") for position in range(8)
     ]
@@ -113,5 +135,6 @@ def test_the_report_uses_every_document_in_proportion(spark, sample_data):
         stored(sample_data, "documents", "doc_id", "source")
     )
     blocks = rows(mixed.select("slot", "source", "block", "release", "deadline").distinct())
-    weights = temperature_weights(read(spark, sample_data))
+    docs = read(spark, sample_data)
+    weights = listed(temperature_weights(docs), docs)
     assert blocks == earliest_deadline_first(weights, len(blocks))
