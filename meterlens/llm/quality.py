@@ -123,8 +123,8 @@ def _judge(docs: DataFrame, rules: QualityRules) -> DataFrame:
         can_judge = (total(counts) >= max(fewest, 1)) & reference.isNotNull()
         distance = F.when(can_judge, F.round(jensen_shannon_distance(counts, reference), 9))
         judged = judged.withColumn(f"{name}_distance", distance)
-        # The divergence to be expected of as many draws from the reference as the text has words.
-        noise = F.try_divide(F.size(counts) - 1, 8 * math.log(2) * F.col("n_words"))
+        # The expected divergence of as many draws from the reference as the histogram counts.
+        noise = F.try_divide(F.size(counts) - 1, 8 * math.log(2) * total(counts))
         kept &= F.coalesce(F.col(f"{name}_distance") ** 2 <= limit**2 + noise, F.lit(True))
     return judged.withColumn("kept", kept).drop(
         "lang", "char_counts", "char_reference", "word_counts", "word_reference"

@@ -99,6 +99,19 @@ def test_junk_goes_even_if_its_copies_outnumber_the_prose(spark):
     assert rows(kept, "doc_id", "text", "lang") == in_order(clean)
 
 
+def test_the_allowance_for_characters_goes_by_their_number(spark):
+    # The menu is made-up junk. Its characters are a little too far off, and its words not judged.
+    pick = random.Random(2)
+    clean = [(n, " ".join(prose(pick, 200))) for n in range(30)]
+    menu = " | ".join(" ".join(prose(pick, 2)) for _ in range(32)) + " |||"
+    report = quality_report(table(spark, [*clean, (30, menu)], DOCUMENTS))
+    *others, (_, kept, distance, n_words) = rows(
+        report, "doc_id", "kept", "char_distance", "n_words"
+    )
+    assert 0.2**2 < distance**2 < 0.2**2 + 5 / (8 * math.log(2) * n_words)
+    assert not kept and all(row[1] for row in others)
+
+
 def test_the_report_matches_plain_python_and_the_labels(spark, sample_data):
     report = reports.quality_divergence(spark, sample_data).toPandas().set_index("doc_id")
     for doc_id, text in stored(sample_data, "documents", "doc_id", "text"):
