@@ -1,11 +1,12 @@
 """Each customer's peers: those with the most similar daily load shape.
 
 Equal shapes are first reduced to one point. A random draw of points serves as the centres of cells,
-which makes cells small where customers are dense. A point is compared only with those in the cells
-of its nearest centres, so the work grows with the customers and not with their square.
+which makes cells small where customers are dense. A point is first compared with those in the cells
+of its nearest centres, and then with those in every cell that could still hold a nearer one. The
+fewer clusters the shapes form, the fewer cells are ruled out; at worst all pairs are compared.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,8 @@ def similar_customers(
 ) -> DataFrame:
     """``(id, place, peer_id, distance, daily_kwh, peer_daily_kwh)`` for ``k`` peers of each shape.
 
-    Distances are exact. A nearer peer is missed only if it lies outside the ``n_probes`` nearest
-    cells. Every cell holds its own centre, so a customer always gets ``k`` peers if there are any.
+    Peers and distances are exact, and ties go to the smaller id. ``cell_size`` and ``n_probes``,
+    the number of cells that are searched first, change only the work.
     """
     first_ids = F.row_number().over(Window.partitionBy("shape").orderBy("id")) <= k + 1
     members = F.collect_list(F.struct(F.col("id").alias("peer_id"), "daily_kwh")).alias("members")
@@ -52,15 +53,18 @@ def similar_customers(
 
 
 def _near_points(points: DataFrame, k: int, cell_size: int, n_probes: int) -> DataFrame:
-    """``(point, other, distance)``: the ``k`` nearest that each point finds, itself among them."""
+    """``(point, other, distance)``: the ``k`` nearest of each point, itself among them."""
 
     def matrix(rows: pa.Table) -> np.ndarray:
         return np.array(rows["shape"].to_pylist())
 
+    def squared(queries: np.ndarray, held: np.ndarray) -> np.ndarray:
+        return sum(np.subtract.outer(a, b) ** 2 for a, b in zip(queries.T, held.T))
+
     def nearest(queries: np.ndarray, held: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
         places, distances = [], []
         for block in np.split(queries, range(_BLOCK, len(queries), _BLOCK)):
-            squares = sum(np.subtract.outer(a, b) ** 2 for a, b in zip(block.T, held.T))
+            squares = squared(block, held)
             places.append(np.argsort(squares, axis=1, kind="stable")[:, :n].copy())
             distances.append(np.sqrt(np.take_along_axis(squares, places[-1], axis=1)))
         return np.concatenate(places), np.concatenate(distances)
@@ -70,6 +74,19 @@ def _near_points(points: DataFrame, k: int, cell_size: int, n_probes: int) -> Da
             cells, _ = nearest(matrix(batch), centres.value, n_probes)
             yield batch.append_column("cells", pa.array(cells.tolist(), pa.list_(pa.int64())))
 
+    def route_further(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), _BLOCK):
+                block, held = batch.slice(start, _BLOCK), centres.value
+                cells, apart = nearest(matrix(block), held, len(held))
+                between = np.take_along_axis(squared(held[cells[:, 0]], held), cells, axis=1) ** 0.5
+                # A cell lies beyond the plane halfway between its centre and the point's own.
+                reach = block["reach"].to_numpy()[:, None]
+                is_open = apart**2 <= (apart[:, :1] ** 2 + 2 * between * reach) * (1 + 1e-9)
+                is_open[:, 1:n_probes] = False
+                listed = pa.array(map(np.compress, is_open, cells), pa.list_(pa.int64()))
+                yield block.select(["shape", "point"]).append_column("cells", listed)
+
     def compare(visitors: pa.Table) -> pa.Table:
         residents = visitors.filter(visitors["probe"].to_numpy() == 0).sort_by("point")
         places, distances = nearest(matrix(visitors), matrix(residents), k)
@@ -81,14 +98,25 @@ def _near_points(points: DataFrame, k: int, cell_size: int, n_probes: int) -> Da
             }
         )
 
+    def search(rows: DataFrame, router: Callable) -> DataFrame:
+        return (
+            rows.mapInArrow(router, "shape ARRAY<DOUBLE>, point BIGINT, cells ARRAY<BIGINT>")
+            .select("shape", "point", F.posexplode("cells").alias("probe", "cell"))
+            .groupBy("cell")
+            .applyInArrow(compare, "point BIGINT, other BIGINT, distance DOUBLE")
+        )
+
+    def best(found: DataFrame) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy("point").orderBy("distance", "other"))
+        return found.withColumn("place", place).where(F.col("place") <= k).drop("place")
+
     n_cells = min(points.count() // cell_size + 1, _MAX_CELLS)
     drawn = points.orderBy(F.xxhash64("point")).limit(n_cells).toArrow()
     centres = points.sparkSession.sparkContext.broadcast(matrix(drawn))
-    found = (
-        points.mapInArrow(route, "shape ARRAY<DOUBLE>, point BIGINT, cells ARRAY<BIGINT>")
-        .select("shape", "point", F.posexplode("cells").alias("probe", "cell"))
-        .groupBy("cell")
-        .applyInArrow(compare, "point BIGINT, other BIGINT, distance DOUBLE")
-    )
-    place = F.row_number().over(Window.partitionBy("point").orderBy("distance", "other"))
-    return found.withColumn("place", place).where(F.col("place") <= k).drop("place")
+    found = best(search(points, route))
+    if n_cells <= n_probes:
+        return found
+    found = checkpoint(found)
+    reaches = found.groupBy("point").agg(F.max("distance").alias("reach"))
+    further = best(search(points.join(reaches, "point"), route_further))
+    return best(found.union(further).distinct())

@@ -401,6 +401,15 @@ def test_peers_are_nearly_the_nearest_when_most_cells_are_left_out(spark):
     assert np.mean(apart <= 1.1 * best + 1e-9) >= 0.99
 
 
+def test_peers_beyond_the_nearest_cells_are_found(spark):
+    shapes = np.random.default_rng(0).dirichlet(np.ones(24), 1000)
+    records = [(n, shape, 1.0) for n, shape in enumerate(shapes.tolist())]
+    table = spark.createDataFrame(records, "id BIGINT, shape ARRAY<DOUBLE>, daily_kwh DOUBLE")
+    found = rows(peers.similar_customers(table, cell_size=4), "id", "place", "peer_id")
+    best = [np.argsort(np.linalg.norm(shapes - shape, axis=1))[1:11] for shape in shapes]
+    assert np.mean([peer for *_, peer in found] == np.ravel(best)) == 1
+
+
 def test_few_customers_are_all_each_others_peers(spark, empty_data):
     records = [(T0 + 3600 * hour, one, 0.25 * one) for hour in range(24) for one in (1, 2)]
     shapes = load_shapes(spark.createDataFrame([*records, (T0, 3, 0.5)], HOUSEHOLD_FILE))
