@@ -14,6 +14,7 @@ from meterlens.functions.clock import day_start, local_date, local_hour, month_n
 from meterlens.functions.units import kwh_to_watts
 from meterlens.models.ridge import Ridge, rmse
 from meterlens.operators.joins import Lookup, union_all
+from meterlens.operators.layout import spread
 from meterlens.operators.outliers import cap_filter
 from meterlens.operators.steps import step_values
 from meterlens.sources.tables import scratch_table, table_path, write_tables
@@ -34,7 +35,8 @@ def train(readings: DataFrame, output: str, start: date = BACKTEST_START) -> Dat
     The baseline is the load 24 hours earlier; hours without one are not scored.
     """
     day_before = Window.partitionBy("id").orderBy("hour_start").rangeBetween(-DAY, -DAY)
-    hours = _hourly_load(readings).withColumn("baseline_w", F.max("actual_w").over(day_before))
+    hours = spread(_hourly_load(readings), "id", n_rows=readings.count())
+    hours = hours.withColumn("baseline_w", F.max("actual_w").over(day_before))
     examples = _with_history(hours).withColumn("month", month_number("local_date"))
     examples = scratch_table(examples, "forecast")
 
@@ -64,7 +66,8 @@ def apply(readings: DataFrame, trained: str, day: date) -> DataFrame:
     history = _hourly_load(recent)
     hours = F.explode(F.sequence(midnight, end - HOUR, F.lit(HOUR))).alias("hour_start")
     wanted = history.select("id").distinct().select("id", hours)
-    examples = _with_history(union_all([history, wanted])).where(F.col("local_date") == day)
+    known_and_wanted = spread(union_all([history, wanted]), "id", n_rows=recent.count())
+    examples = _with_history(known_and_wanted).where(F.col("local_date") == day)
     model = Lookup.of(readings.sparkSession.read.parquet(table_path(trained, "model")), "month")
     scored = model.join(examples.withColumn("month", F.lit(_FUTURE)), "left")
     return scored.select("id", "hour_start", _forecast())

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.meterlens.broadcastBytes"
 GROUP_ROWS = "spark.meterlens.groupRows"
+TASK_ROWS = "spark.meterlens.taskRows"
 
 
 def build_session(
@@ -40,6 +41,11 @@ def group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS, "500000"))
 
 
+def task_rows(spark: SparkSession) -> int:
+    """About how many readings one task sorts or groups."""
+    return int(spark.conf.get(TASK_ROWS, "1000000"))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at once and return their results in order.
 
