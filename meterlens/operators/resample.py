@@ -36,11 +36,11 @@ def resample_entities(
     its own first and last step and can be completed without looking at any other. Rows with each
     series' first and last instant, given as ``ends``, spare a second scan of the readings.
     """
+    spans = checkpoint(_spans(readings if ends is None else ends, step, [key]))
     dates = F.sequence(local_date("first", tz), local_date("last", tz))
     midnight = F.col("midnight")
     day_edges = (
-        _spans(readings if ends is None else ends, step, [key])
-        .withColumn("date", F.explode(dates))
+        spans.withColumn("date", F.explode(dates))
         .withColumn("midnight", ceil_to(day_start("date", tz), step))
         .where(midnight > F.col("first"))
         .select(key, F.explode(F.array(midnight - step, midnight)).alias("datetime"))
@@ -52,7 +52,7 @@ def resample_entities(
     kinds = F.when(F.col("n_empty") > 0, F.lit([False, True])).otherwise(F.lit([False]))
     empty = F.col("empty")
     return (
-        step_values_by_day(rows, measures, step, combine, key, tz)
+        step_values_by_day(rows, measures, step, combine, key, tz, _n_steps(spans, step))
         .withColumn("n_empty", n_empty)
         .withColumn("empty", F.explode(kinds))
         .select(
@@ -143,6 +143,10 @@ def _spans(readings: DataFrame, step: int, by: Sequence[str]) -> DataFrame:
     )
 
 
+def _n_steps(spans: DataFrame, step: int) -> int:
+    return spans.agg(F.sum(whole_steps(F.col("last") - F.col("first"), step) + 1)).first()[0] or 0
+
+
 def _clip(spans: DataFrame, first: Column, last: Column) -> DataFrame:
     clipped = spans.withColumns(
         {"first": F.greatest("first", first), "last": F.least("last", last)}

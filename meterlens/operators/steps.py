@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from meterlens.constants import TIME_ZONE
 from meterlens.functions.clock import floor_to, local_date, whole_steps
+from meterlens.operators.layout import spread
 
 Aggregate = Callable[[Column], Column]
 
@@ -36,11 +37,22 @@ def step_values_by_day(
     combine: Aggregate = F.avg,
     key: str = "id",
     tz: str = TIME_ZONE,
+    n_steps: int | None = None,
 ) -> DataFrame:
-    """:func:`step_values` with ``local_date``, partitioned for windows over a series' day."""
-    day = [key, "local_date"]
-    dated = readings.withColumn("local_date", local_date(floor_to("datetime", step), tz))
-    return _unpack(_pack(dated, measures, step, combine, day).repartition(*day), step, day)
+    """:func:`step_values` with ``local_date``, partitioned for windows over a series' day.
+
+    One shuffle of the readings, without packs, serves both. It has as many tasks as ``n_steps``
+    results need; without that estimate the readings are counted.
+    """
+    start = floor_to("datetime", step)
+    dated = readings.where(start.isNotNull()).select(
+        key, local_date(start, tz).alias("local_date"), start.alias("datetime"), *measures
+    )
+    return (
+        spread(dated, key, "local_date", n_rows=n_steps)
+        .groupBy(key, "local_date", "datetime")
+        .agg(*(combine(F.col(name)).alias(name) for name in measures))
+    )
 
 
 def _pack(

@@ -3,9 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlens.models import forecast
+from meterlens.operators import resample
 from meterlens.session import TASK_ROWS
 from tests.support import T0, recorded_work
 
@@ -36,3 +38,13 @@ def test_forecast_windows_get_tasks_by_their_readings(spark, readings, tmp_path)
     with recorded_work(spark) as work:
         forecast.train(readings, str(tmp_path))
     assert tasks_by(work, "id") == {N_ROWS // LIMIT}
+
+
+def assert_small_tasks(result: DataFrame) -> None:
+    sizes = [n for _, n in result.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == N_ROWS
+    assert max(sizes) <= 2.5 * LIMIT
+
+
+def test_a_grid_is_built_in_small_tasks(readings):
+    assert_small_tasks(resample.resample_entities(readings, ["value"], 900))
