@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from meterlens.constants import DAY
 from meterlens.functions.clock import month_number, whole_steps
+from meterlens.operators.layout import spread
 
 _NEIGHBOUR_BLOCK = 7 * DAY
 
@@ -18,11 +19,17 @@ def flag_and_zero_fill(grid: DataFrame, measures: Sequence[str]) -> DataFrame:
     return grid.withColumn("reconstructed", lacking).fillna(0, list(measures))
 
 
-def fill_with_mean(grid: DataFrame, measure: str, key: str = "id") -> DataFrame:
-    """Add ``filled``: on reconstructed steps the series' mean for the month, zeros included."""
-    month = Window.partitionBy(key, month_number("local_date"))
+def fill_with_mean(
+    grid: DataFrame, measure: str, key: str = "id", size: int | None = None
+) -> DataFrame:
+    """Add ``filled``: on reconstructed steps the series' mean for the month, zeros included.
+
+    The grid's number of steps, given as ``size``, spares counting its rows.
+    """
+    monthly = grid.withColumn("month", month_number("local_date"))
+    month = Window.partitionBy(key, "month")
     mean = F.sum(F.col(measure) * F.col("n_steps")).over(month) / F.sum("n_steps").over(month)
-    return _fill(grid, measure, mean)
+    return _fill(spread(monthly, key, "month", n_rows=size), measure, mean).drop("month")
 
 
 def fill_with_nominal(grid: DataFrame, measure: str, key: str = "id") -> DataFrame:
@@ -31,10 +38,13 @@ def fill_with_nominal(grid: DataFrame, measure: str, key: str = "id") -> DataFra
     return _fill(grid, measure, F.avg(F.when(F.col(measure) > 0, F.col(measure))).over(day))
 
 
-def gap_neighbourhood(grid: DataFrame, step: int, key: str = "id") -> DataFrame:
+def gap_neighbourhood(
+    grid: DataFrame, step: int, key: str = "id", size: int | None = None
+) -> DataFrame:
     """Add ``near_gap``: whether the step, or the one before or after it, is reconstructed.
 
     Series are handled a week at a time. A row at a week's edge is lent to the adjacent week.
+    ``size`` is as for :func:`fill_with_mean`.
     """
     start = F.col("datetime")
     before, own, after = (
@@ -44,8 +54,9 @@ def gap_neighbourhood(grid: DataFrame, step: int, key: str = "id") -> DataFrame:
     block = Window.partitionBy(key, "block").orderBy("datetime")
     flag = F.col("reconstructed")
     near_gap = flag | F.lag(flag, 1, False).over(block) | F.lead(flag, 1, False).over(block)
+    lent = grid.withColumn("block", F.explode(F.sequence(before, after)))
     return (
-        grid.withColumn("block", F.explode(F.sequence(before, after)))
+        spread(lent, key, "block", n_rows=size)
         .withColumn("near_gap", near_gap)
         .where(F.col("block") == own)
         .drop("block")

@@ -65,6 +65,11 @@ def resample_entities(
     )
 
 
+def grid_size(ends: DataFrame, step: int, key: str = "id") -> int:
+    """The number of steps in a grid, from rows that include each series' first and last instant."""
+    return _n_steps(_spans(ends, step, [key]), step)
+
+
 def expand_grid(grid: DataFrame, step: int) -> DataFrame:
     """One row per step of a grid."""
     last = F.col("datetime") + (F.col("n_steps") - 1) * step

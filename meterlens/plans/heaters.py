@@ -15,7 +15,7 @@ from meterlens.operators.devices import with_holder
 from meterlens.operators.gaps import gap_summary
 from meterlens.operators.joins import keep_members
 from meterlens.operators.outliers import Cleaning
-from meterlens.operators.resample import expand_grid, zero_filled_totals
+from meterlens.operators.resample import expand_grid, grid_size, zero_filled_totals
 from meterlens.operators.selection import slice_series
 from meterlens.sources.dataset import load_table
 from meterlens.sources.scratch import checkpoint
@@ -80,8 +80,10 @@ def heater_most_complete_days(
 
 def heater_nominal_fill(spark: SparkSession, data_dir: str, ids: Ids = None) -> DataFrame:
     """The heaters' minutes with gaps refilled by the day's nominal power, and those near a gap."""
-    filled = refill.fill_with_nominal(_grid(spark, data_dir, ids), "power")
-    return expand_grid(refill.gap_neighbourhood(filled, MINUTE), MINUTE).select(
+    trimmed = _trimmed(spark, data_dir, ids)
+    grid = heaters.heater_grid(trimmed.readings, ends=trimmed.ends())
+    filled, size = refill.fill_with_nominal(grid, "power"), grid_size(trimmed.ends(), MINUTE)
+    return expand_grid(refill.gap_neighbourhood(filled, MINUTE, size=size), MINUTE).select(
         "id",
         F.col("datetime").alias("minute_start"),
         "power",
@@ -94,9 +96,11 @@ def heater_nominal_fill(spark: SparkSession, data_dir: str, ids: Ids = None) ->
 def household_mean_fill(spark: SparkSession, data_dir: str, ids: Ids = None) -> DataFrame:
     """The heater customers' quarter-hours with gaps refilled by zero and by the monthly mean."""
     chosen = slice_series(_cohort(spark, data_dir), ids)
-    grid = heaters.household_grid(heaters.trim_households(chosen))
-    filled = refill.gap_neighbourhood(refill.fill_with_mean(grid, "value"), QUARTER_HOUR)
-    return expand_grid(filled, QUARTER_HOUR).select(
+    trimmed = heaters.trim_households(chosen)
+    size = grid_size(trimmed, QUARTER_HOUR)
+    filled = refill.fill_with_mean(heaters.household_grid(trimmed), "value", size=size)
+    marked = refill.gap_neighbourhood(filled, QUARTER_HOUR, size=size)
+    return expand_grid(marked, QUARTER_HOUR).select(
         "id",
         F.col("datetime").alias("slot_start"),
         "value",
@@ -166,8 +170,12 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "heater_readings")
 
 
+def _trimmed(spark: SparkSession, data_dir: str, ids: Ids) -> Cleaning:
+    return Cleaning.trimmed(slice_series(_readings(spark, data_dir), ids), "power")
+
+
 def _grid(spark: SparkSession, data_dir: str, ids: Ids = None) -> DataFrame:
-    trimmed = Cleaning.trimmed(slice_series(_readings(spark, data_dir), ids), "power")
+    trimmed = _trimmed(spark, data_dir, ids)
     return heaters.heater_grid(trimmed.readings, ends=trimmed.ends())
 
 

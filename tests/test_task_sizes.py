@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlens.models import forecast
-from meterlens.operators import resample
+from meterlens.operators import refill, resample
 from meterlens.session import TASK_ROWS
 from tests.support import T0, recorded_work
 
@@ -48,3 +48,11 @@ def assert_small_tasks(result: DataFrame) -> None:
 
 def test_a_grid_is_built_in_small_tasks(readings):
     assert_small_tasks(resample.resample_entities(readings, ["value"], 900))
+
+
+def test_a_grid_is_refilled_and_marked_in_small_tasks(readings):
+    grid = resample.resample_entities(readings, ["value"], 900)
+    grid = refill.flag_and_zero_fill(grid, ["value"])
+    assert resample.grid_size(readings, 900) == N_ROWS
+    assert_small_tasks(refill.gap_neighbourhood(grid, 900).where("NOT near_gap"))
+    assert_small_tasks(refill.fill_with_mean(grid, "value").where("filled = 0.25"))
