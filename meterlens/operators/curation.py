@@ -1,7 +1,5 @@
 """From raw exports to consistent tables: households only, known customers only, no repeats."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +12,7 @@ from meterlens.constants import (
 from meterlens.functions.clock import floor_to
 from meterlens.functions.parsing import normalize_id
 from meterlens.operators.joins import HOT_KEYS, join_lookup, keep_members, membership
+from meterlens.operators.layout import spread_files
 from meterlens.operators.steps import step_values
 from meterlens.sources.scratch import checkpoint
 
@@ -102,28 +101,18 @@ def drop_short_series(
 def distinct_by_file(readings: DataFrame, file: str = "file_month") -> DataFrame:
     """One copy of each row, in one shuffle that also lays the rows out for a partitioned write.
 
-    Each monthly file is dealt to as many tasks as its size needs, so the write makes about two
-    parts per task instead of one per task and month. Sizes come from a sample. So do the most
+    Each monthly file is dealt to as many tasks as its size needs, so the write makes about one
+    part per task instead of one per task and month. Sizes come from a sample. So do the most
     repeated rows, whose copies are dropped where they are read and never meet in one task.
     """
     row = F.struct(*readings.columns)
     probe = checkpoint(readings.sample(_PROBE_FRACTION, seed=0).groupBy(row.alias("row")).count())
-    sizes = dict(probe.groupBy(f"row.{file}").sum("count").dropna().collect())
+    sizes = dict(probe.groupBy(f"row.{file}").agg(F.sum("count") / _PROBE_FRACTION).collect())
     hot = probe.where("count > 2").orderBy(F.desc("count"), "row").limit(HOT_KEYS)
 
-    n_parts = 2 * int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parts = F.lit(1)
-    for month, size in sizes.items():
-        share = math.ceil(n_parts * size / sum(sizes.values()))
-        parts = F.when(F.col(file) == month, share).otherwise(parts) if share > 1 else parts
-    return (
-        readings.join(F.broadcast(hot), row == hot["row"], "left_anti")
-        .union(hot.select("row.*"))
-        .withColumn("part", F.pmod(F.xxhash64(row), parts))
-        .repartition(file, "part")
-        .distinct()
-        .drop("part")
-    )
+    others = readings.join(F.broadcast(hot), row == hot["row"], "left_anti")
+    parted = spread_files(others.union(hot.select("row.*")), file, sizes, F.xxhash64(row))
+    return parted.distinct().drop("part")
 
 
 def distinct_long_series(readings: DataFrame, min_records: int = MINUTES_PER_DAY) -> DataFrame:

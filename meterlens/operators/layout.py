@@ -4,9 +4,11 @@ Spark sizes a shuffle by a fixed setting and by compressed bytes. Readings compr
 task of ordinary size then sorts or groups gigabytes of them.
 """
 
+from collections.abc import Mapping
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterlens.session import task_rows
 
@@ -28,3 +30,31 @@ def spread(rows: DataFrame, *keys: Column | str, n_rows: int | None = None) -> D
     n_rows = rows.count() if n_rows is None else n_rows
     # Spark would forget the keys of a single partition.
     return rows.repartition(max(tasks_for(rows.sparkSession, n_rows), 2), *keys)
+
+
+def spread_files(rows: DataFrame, file: str, sizes: Mapping, choice: Column) -> DataFrame:
+    """Partition by a new column ``part``, so that a write by ``file`` makes few and even parts.
+
+    ``sizes`` has about each file's number of rows. A large file gets tasks of its own, among which
+    the integer ``choice`` picks. Small and unlisted files share the rest. The session's shuffle
+    partitions can raise the number of tasks, but not lower it.
+    """
+    spark, n_rows = rows.sparkSession, sum(sizes.values())
+    wanted = max(tasks_for(spark, n_rows), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    per_task = max(n_rows / wanted, 1)
+    n_tasks = max(ceil(sum(size for size in sizes.values() if size <= per_task / 2) / per_task), 1)
+    shared, own = F.pmod(F.xxhash64(file), F.lit(n_tasks)), []
+    for name, size in sizes.items():
+        if size > per_task / 2:
+            share = ceil(size / per_task)
+            own.append(F.when(F.col(file).eqNullSafe(name), F.pmod(choice, F.lit(share)) + n_tasks))
+            n_tasks += share
+    parted = rows.withColumn("part", F.coalesce(*own, shared).cast("int"))
+    return parted.repartitionById(n_tasks, F.col("part"))
+
+
+def by_file(rows: DataFrame, file: str = "file_month") -> DataFrame:
+    """All rows, repeats included, laid out for a write that is partitioned by ``file``."""
+    sizes = dict(rows.groupBy(file).count().collect())
+    choice = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    return spread_files(rows, file, sizes, choice).drop("part")

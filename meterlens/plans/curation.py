@@ -7,6 +7,7 @@ from meterlens.jobs import curation, household_store
 from meterlens.jobs.prepare_dataset import prepare_dataset
 from meterlens.jobs.publication import analyse_published, publish_dataset
 from meterlens.operators.joins import labelled_union, overlap_counts
+from meterlens.operators.layout import by_file
 from meterlens.operators.statistics import series_extents
 from meterlens.sources.dataset import load_table
 from meterlens.sources.scratch import scratch_folder
@@ -60,7 +61,8 @@ def sample_reduced_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_monthly_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly household files of a working copy, rewritten without their repeated rows."""
     working_copy = f"{scratch_folder(spark, 'working-copy')}/readings"
-    write_parquet(load_table(spark, data_dir, "household_readings"), working_copy, ["file_month"])
+    readings = load_table(spark, data_dir, "household_readings")
+    write_parquet(by_file(readings), working_copy, ["file_month"])
     rewritten = household_store.dedupe_in_place(spark, working_copy)
     return rewritten.select("file_month", "datetime", "id", "value")
 

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlens.models import forecast
-from meterlens.operators import refill, resample
+from meterlens.operators import curation, refill, resample
+from meterlens.plans.curation import dedupe_monthly_files
 from meterlens.session import TASK_ROWS
 from tests.support import T0, recorded_work
 
@@ -56,3 +57,17 @@ def test_a_grid_is_refilled_and_marked_in_small_tasks(readings):
     assert resample.grid_size(readings, 900) == N_ROWS
     assert_small_tasks(refill.gap_neighbourhood(grid, 900).where("NOT near_gap"))
     assert_small_tasks(refill.fill_with_mean(grid, "value").where("filled = 0.25"))
+
+
+def test_monthly_files_lose_their_repeats_in_small_tasks(readings):
+    assert_small_tasks(curation.distinct_by_file(readings.union(readings)))
+
+
+def test_a_working_copy_and_its_rewrite_take_one_sized_shuffle_each(spark, readings, tmp_path):
+    readings.write.parquet(str(tmp_path / "household_readings.parquet"))
+    with recorded_work(spark) as work:
+        rewritten = dedupe_monthly_files(spark, str(tmp_path))
+    assert rewritten.count() == N_ROWS
+    shuffles = [node for node in work.nodes if node.startswith("Exchange") and "part#" in node]
+    tasks = [int(re.search(r", (\d+)\)", node)[1]) for node in shuffles]
+    assert tasks == pytest.approx([N_ROWS / LIMIT] * 2, rel=0.3)
