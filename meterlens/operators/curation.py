@@ -5,16 +5,18 @@ from pyspark.sql import functions as F
 
 from meterlens.constants import (
     COHORT_MONTHS,
+    DAY,
     HOUSEHOLD_POWER_LIMIT_W,
     MINUTES_PER_DAY,
     QUARTER_HOUR,
 )
-from meterlens.functions.clock import floor_to
+from meterlens.functions.clock import floor_to, whole_steps
 from meterlens.functions.parsing import normalize_id
 from meterlens.operators.joins import HOT_KEYS, join_lookup, keep_members, membership
-from meterlens.operators.layout import spread_files
+from meterlens.operators.layout import spread, spread_files
 from meterlens.operators.steps import step_values
 from meterlens.sources.scratch import checkpoint
+from meterlens.sources.tables import scratch_table
 
 PUBLISHED_CUSTOMER_COLUMNS = (
     "customer_id",
@@ -118,11 +120,11 @@ def distinct_by_file(readings: DataFrame, file: str = "file_month") -> DataFrame
 def distinct_long_series(readings: DataFrame, min_records: int = MINUTES_PER_DAY) -> DataFrame:
     """One copy of each row of the series that then still have enough rows.
 
-    Counting and filtering read the same shuffle, so the rows are not written in between.
+    The rows are shuffled once, by series and week. Counting and filtering read a scratch table.
     """
-    distinct = readings.where(F.col("id").isNotNull()).distinct()
-    short = record_counts(distinct).where(F.col("n_records") < min_records)
-    return distinct.join(short, "id", "left_anti").select(*readings.columns)
+    weekly = readings.withColumn("week", whole_steps("datetime", 7 * DAY))
+    distinct = spread(weekly.where(F.col("id").isNotNull()), "id", "week").distinct().drop("week")
+    return drop_short_series(scratch_table(distinct, "distinct"), min_records)
 
 
 def conflicting_instants(readings: DataFrame) -> DataFrame:

@@ -71,3 +71,12 @@ def test_a_working_copy_and_its_rewrite_take_one_sized_shuffle_each(spark, readi
     shuffles = [node for node in work.nodes if node.startswith("Exchange") and "part#" in node]
     tasks = [int(re.search(r", (\d+)\)", node)[1]) for node in shuffles]
     assert tasks == pytest.approx([N_ROWS / LIMIT] * 2, rel=0.3)
+
+
+def test_long_series_lose_their_repeats_by_the_week(spark, readings):
+    short = readings.where(f"id = 0 AND datetime > {T0}").withColumn("id", F.lit(-1))
+    repeated = readings.union(short).union(short)
+    with recorded_work(spark) as work:
+        kept = curation.distinct_long_series(repeated, N_STEPS)
+    assert tuple(kept.agg(F.count("*"), F.min("id")).first()) == (N_ROWS, 0)
+    assert tasks_by(work, "id", "week") == {N_ROWS // LIMIT + 1}
