@@ -7,9 +7,11 @@ from meterlens.constants import TIME_ZONE
 from meterlens.functions.clock import floor_to, local_date
 from meterlens.functions.units import as_precise_as, percent
 from meterlens.operators.joins import join_lookup
+from meterlens.operators.layout import spread
 from meterlens.operators.quantiles import Distribution
 from meterlens.operators.resample import expand_grid, resample_entities
 from meterlens.sources.scratch import checkpoint
+from meterlens.sources.tables import scratch_table
 
 
 def worst_days(marked: DataFrame, key: str = "id", tz: str = TIME_ZONE) -> DataFrame:
@@ -27,14 +29,16 @@ def before_and_after(
 
     ``cleaned`` is the aggregate that gives a step's value after cleaning; it is 0 without one.
     """
-    steps = marked.groupBy(key, floor_to("datetime", step).alias("datetime")).agg(
+    shown = scratch_table(marked.withColumn("datetime", floor_to("datetime", step)), "shown")
+    by_step = spread(shown, key, "datetime").groupBy(key, "datetime")
+    steps = by_step.agg(
         F.count(measure).alias("n_values"),
         F.count_if("is_outlier").alias("n_outliers"),
         F.max(measure).cast("double").alias("raw_max"),
         cleaned.alias("cleaned"),
     )
     figures = steps.columns[2:]
-    grid = resample_entities(checkpoint(steps), figures, step, F.max, key)
+    grid = resample_entities(steps, figures, step, F.max, key, ends=shown)
     filled = expand_grid(grid.fillna(0, ["n_values", "n_outliers", "cleaned"]), step)
     return filled.select(key, F.col("datetime").alias("step_start"), *figures)
 

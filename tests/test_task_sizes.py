@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlens.models import forecast
-from meterlens.operators import curation, refill, resample
+from meterlens.operators import curation, inspection, refill, resample
 from meterlens.plans.curation import dedupe_monthly_files
 from meterlens.session import TASK_ROWS
-from tests.support import T0, recorded_work
+from tests.support import T0, recorded_work, rows
 
 LIMIT, N_SERIES, N_STEPS = 2000, 500, 200
 N_ROWS = N_SERIES * N_STEPS
@@ -80,3 +80,13 @@ def test_long_series_lose_their_repeats_by_the_week(spark, readings):
         kept = curation.distinct_long_series(repeated, N_STEPS)
     assert tuple(kept.agg(F.count("*"), F.min("id")).first()) == (N_ROWS, 0)
     assert tasks_by(work, "id", "week") == {N_ROWS // LIMIT + 1}
+
+
+def test_inspected_steps_are_grouped_in_small_tasks(spark, readings):
+    marked = readings.withColumn("is_outlier", F.lit(False))
+    with recorded_work(spark) as work:
+        steps = inspection.before_and_after(marked, "value", 900, F.avg("value"))
+        found = rows(steps.groupBy("n_values", "n_outliers", "raw_max", "cleaned").count())
+    assert found == [(1, 0, 0.25, 0.25, N_ROWS)]
+    assert tasks_by(work, "id", "datetime") == {N_ROWS // LIMIT}
+    assert tasks_by(work, "id", "local_date") == {N_ROWS // LIMIT}
