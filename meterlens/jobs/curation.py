@@ -117,11 +117,11 @@ def extract_heater_cohort(
     return write_cohort(cohort, output)
 
 
-def write_cohort(cohort: DataFrame, output: str) -> DataFrame:
+def write_cohort(cohort: DataFrame, output: str, compression: str | None = None) -> DataFrame:
     """Write household readings as the folder ``heater_cohort`` and return them as written."""
     rows = cohort.select("datetime", "id", "value", "file_month")
-    extracts = write_csv(rows, f"{output}/heater_cohort", header=False, partition_by=["file_month"])
-    return extracts.drop("file_month")
+    options = {"header": False, "partition_by": ["file_month"], "compression": compression}
+    return write_csv(rows, f"{output}/heater_cohort", **options).drop("file_month")
 
 
 def sample_dataset(

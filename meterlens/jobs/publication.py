@@ -30,22 +30,28 @@ from meterlens.sources.scratch import checkpoint, scratch_space
 from meterlens.sources.tables import write_parquet, write_tables
 
 
-def publish_dataset(spark: SparkSession, raw: str, published: str) -> dict[str, DataFrame]:
+def publish_dataset(
+    spark: SparkSession, raw: str, published: str, compression: str | None = None
+) -> dict[str, DataFrame]:
     """Write the curated readings, the appliances and the customers as CSV files with headers.
 
     Household readings lose their repeats and stay in their monthly files, from which the heater
     cohort's extracts are taken. Heaters also lose their short series, and plug readings get epoch
     times. Customers are the households that have any of those readings, in eight columns.
+
+    ``compression``, such as ``gzip``, applies to the readings and their extracts, whose plain text
+    is about ten times as large as their Parquet files.
     """
     require_apart(spark, raw, published)
 
     def publish(name: str, curate=lambda rows: rows, **options) -> DataFrame:
         return write_csv(curate(load_table(spark, raw, name)), f"{published}/{name}.csv", **options)
 
+    packed = {"compression": compression}
     writes = {
-        "household_readings": {"curate": distinct_by_file, "partition_by": ["file_month"]},
-        "heater_readings": {"curate": distinct_long_series},
-        "appliance_readings": {"curate": readable},
+        "household_readings": packed | {"curate": distinct_by_file, "partition_by": ["file_month"]},
+        "heater_readings": packed | {"curate": distinct_long_series},
+        "appliance_readings": packed | {"curate": readable},
         "appliances": {},
     }
     written = run_together(spark, *(partial(publish, name, **how) for name, how in writes.items()))
@@ -56,7 +62,7 @@ def publish_dataset(spark: SparkSession, raw: str, published: str) -> dict[str,
     export = clean_customers(load_table(spark, raw, "customer_export"))
     tables["heater_cohort"], tables["customers"] = run_together(
         spark,
-        lambda: write_cohort(readings_for_cohort(households, heaters), published),
+        lambda: write_cohort(readings_for_cohort(households, heaters), published, compression),
         lambda: write_csv(
             customers_with_readings(export, households, heaters), f"{published}/customers.csv"
         ),

@@ -22,7 +22,7 @@ def prepare_dataset_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def published_dataset_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer across the three subsets, once the data set is published and analysed."""
     folder = scratch_folder(spark, "published")
-    publish_dataset(spark, data_dir, f"{folder}/files")
+    publish_dataset(spark, data_dir, f"{folder}/files", compression="gzip")
     return analyse_published(spark, f"{folder}/files", f"{folder}/results")["customer_summary"]
 
 

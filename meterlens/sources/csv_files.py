@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 # Quotes are doubled, as in RFC 4180, and spaces belong to the field.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# One task reads a compressed part whole, so parts stay short. Higher levels save little on digits.
+_COMPRESSED = {"maxRecordsPerFile": 2_000_000, "zlib.compress.level": "FOUR"}
+
 
 def read_csv(
     spark: SparkSession,
@@ -60,10 +63,12 @@ def write_csv(
     header: bool = True,
     decimals: int | None = None,
     partition_by: Sequence[str] = (),
+    compression: str | None = None,
 ) -> DataFrame:
     """Write a folder of CSV parts in place of an earlier output and return the table as written.
 
-    ``decimals`` fixes the number of decimals in floating-point columns.
+    ``decimals`` fixes the number of decimals in floating-point columns. ``compression`` names a
+    codec such as ``gzip``; readers recognise it by the parts' names.
     """
     schema = ", ".join(f"`{name}` {kind}" for name, kind in df.dtypes)
     has_text = any(kind == "string" for _, kind in df.dtypes)
@@ -73,6 +78,8 @@ def write_csv(
             {name: F.bround(name, decimals).try_cast(fixed) for name, _ in _fractions(df)}
         )
     writer = df.write.mode("overwrite").options(**_DIALECT, partitionOverwriteMode="static")
+    if compression:
+        writer = writer.options(**_COMPRESSED, compression=compression)
     writer.partitionBy(*partition_by).csv(path, header=header, lineSep="\n")
     return read_csv(df.sparkSession, path, schema, header, has_text, "\n").select(*df.columns)
 

@@ -1,5 +1,7 @@
 """The library reads what it publishes: prepared data sets, CSV files and converted stores."""
 
+import gzip
+
 import pytest
 
 from meterlens.jobs import curation, household_store
@@ -20,7 +22,15 @@ from meterlens.plans import (
 )
 from meterlens.sources.dataset import load_table
 from meterlens.sources.tables import write_parquet
-from tests.support import T0, assert_matches_sql, csv_lines, rows, run_sql, write_table
+from tests.support import (
+    T0,
+    assert_matches_sql,
+    csv_lines,
+    rows,
+    run_sql,
+    write_dataset,
+    write_table,
+)
 
 # What curation leaves of the tables that the analyses below read.
 CURATED = {
@@ -85,6 +95,27 @@ def test_published_files_alone_give_the_reports(spark, raw, curated, tmp_path):
     assert tables["households/slot_profile"].count() == 96
 
 
+def test_compressed_readings_are_csv_with_headers_and_read_back_whole(spark, tmp_path):
+    instants = range(T0, T0 + 60 * 1500, 60)
+    tables = {
+        "household_readings": [(instant, 7, 0.25, 201908) for instant in instants],
+        "heater_readings": [(instant, 7, 1500.0, None) for instant in instants],
+    }
+    plugs = [("2019-08-01 03:00:00Z", "A", 2.0)] * 1500
+    raw = write_dataset(tmp_path / "raw", **tables, appliance_readings=plugs)
+    files = tmp_path / "files"
+    published = publish_dataset(spark, raw, str(files), compression="gzip")
+
+    for name, records in (tables | {"appliance_readings": [(T0, "A", 2.0)] * 1500}).items():
+        assert rows(load_table(spark, str(files), name)) == records
+        parts = [part.read_bytes() for part in (files / f"{name}.csv").rglob("part-*")]
+        texts = list(map(gzip.decompress, parts))
+        assert all(text.startswith(b"datetime,") for text in texts)
+        assert 3 * sum(map(len, parts)) < sum(map(len, texts))
+    assert published["heater_cohort"].count() == 1500
+    assert {part.suffix for part in (files / "heater_cohort").rglob("part-*")} == {".gz"}
+
+
 def test_converted_plug_times_give_the_same_reports_as_their_text(spark, awkward_data, tmp_path):
     curation.convert_appliance_times(spark, awkward_data, str(tmp_path))
     (tmp_path / "appliance_readings.csv").symlink_to(tmp_path / "appliance_readings_epoch.csv")
