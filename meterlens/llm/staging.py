@@ -18,7 +18,9 @@ def read(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFra
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def written(df: DataFrame, name: str, scratch: str | None = None) -> DataFrame:
+def written(
+    df: DataFrame, name: str, scratch: str | None = None, compression: str = "snappy"
+) -> DataFrame:
     """Write ``df`` to the shared folder and free the shuffle files that it took.
 
     Nothing reads those files again, but Spark would keep them until its next garbage collection,
@@ -30,7 +32,7 @@ def written(df: DataFrame, name: str, scratch: str | None = None) -> DataFrame:
         before = conf.get(_DROP_SHUFFLES)
         conf.set(_DROP_SHUFFLES, "true")
         try:
-            return write_parquet(df, table_path(folder, name))
+            return write_parquet(df, table_path(folder, name), compression=compression)
         finally:
             conf.set(_DROP_SHUFFLES, before)
 

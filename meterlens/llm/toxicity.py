@@ -7,32 +7,40 @@ is rare there but not impossible. A word too rare to tell by itself counts as it
 tells. And a pair whose use does not differ clearly between the classes gets the counts of both,
 since chance differences would otherwise drown the few that matter.
 
-The counts stay in Spark tables, where words and pairs go by 64-bit hashes.
+The counts stay in Spark tables, where words and pairs go by 64-bit hashes. They are counted,
+weighed and looked up one range of hashes at a time, so only that range's shuffles are on disk.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import cache
-from itertools import chain
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from meterlens.llm.columns import join_back, row_key, with_fields
+from meterlens.llm.columns import with_fields
+from meterlens.llm.hashed_keys import HashRange, hash_ranges, in_shards, unlisted, written_in_turn
 from meterlens.llm.staging import written
-from meterlens.llm.tasks import broadcast, per_text
-from meterlens.operators.joins import Lookup, join_lookup, salted_join, side_by_side
+from meterlens.llm.tasks import broadcast, per_text, portions
+from meterlens.operators.joins import HOT_KEYS, Lookup, side_by_side, spare_name
+from meterlens.operators.layout import tasks_for
 from meterlens.session import broadcast_bytes
-from meterlens.sources.scratch import checkpoint, scratch_space
+from meterlens.sources.scratch import checkpoint, scratch_folder, scratch_space
 
 # The symbol before a text's first word. It is the hash of the empty word, which no text has.
 START = xxh64_intdigest(b"") - 2**64
 
-# The key, of weight 1, under which a task passes on what it has added up itself.
-_SUMMED = 0
+# A text, known by a tag and its hash, has a key ``n`` times. Where ``n_words`` is not 0, it is the
+# text's length, and ``n`` is the weight that its task has added up itself.
+_TERM = {"tag": "INT", "version": "BIGINT", "key": "BIGINT", "n": "DOUBLE", "n_words": "BIGINT"}
+_WEIGHT = {"key": "BIGINT", "weight": "DOUBLE"}
+
+# The text to expect for each key that is looked up. It sizes the tasks, never the result.
+_BYTES_PER_TERM = 8
 
 # The share of texts from which hot keys are recognised. It decides their route, never the result.
 _PROBE_FRACTION = 0.01
@@ -45,6 +53,12 @@ _STEM_CHARS = range(4, 9)
 
 _CLASSES = (0, 1)
 
+# The masks that keep the first so many of eight bytes.
+_FIRST_BYTES = np.array([256**n - 1 for n in range(9)], np.uint64)
+
+# Words of up to this many bytes are hashed together, eight bytes a step, and longer ones singly.
+_SHORT_BYTES = 32
+
 
 class Stems:
     """Telling ``forms``, clearest first: stems, and whole words, which end in a space."""
@@ -52,6 +66,7 @@ class Stems:
     def __init__(self, forms: Sequence[str]):
         self.places = {form: place for place, form in enumerate(forms)}
         self.roots = {form[: _STEM_CHARS.start] for form in forms}
+        self.leads = np.array([root.encode().rstrip() for root in self.roots], "S4").view("<u4")
 
     def reduce(self, word: bytes) -> bytes:
         """The word's first listed form, a stem ending in an ellipsis, or else the word itself."""
@@ -62,6 +77,12 @@ class Stems:
         first = min(filter(self.places.__contains__, forms), key=self.places.get, default=whole)
         return word if first == whole else f"{first}…".encode()
 
+    def may_reduce(self, leads: np.ndarray) -> np.ndarray:
+        """Marks, by their first four bytes, all words with a listed root and a few others."""
+        listed = np.zeros(2**18, bool)
+        listed[self.leads * np.uint32(0x9E3779B1) >> 14] = True
+        return listed.take(leads * np.uint32(0x9E3779B1) >> 14)
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -89,19 +110,19 @@ def train_toxicity(labelled: DataFrame, min_ratio: float = 3.0) -> ToxicityModel
         # Written first, so that the shuffle of a join to the labels is gone before the next begins.
         with scratch_space(spark, "labelled") as brief:
             examples = written(examples.where("toxic IN (0, 1) AND text <> ''"), "labelled", brief)
-            examples = written(examples.distinct(), "examples", scratch)
+            examples = written(examples.distinct(), "examples", scratch, "zstd")
             telling = _telling_forms(examples, min_ratio, brief)
-        texts = examples.select(F.struct("toxic", F.xxhash64("text")).alias("row"), "text")
+        texts = examples.select(_row(F.col("toxic")).alias("row"), "text")
         with scratch_space(spark, "counts") as brief:
-            pairs = _count_pairs(texts, telling, min_ratio, brief)
-            weights, unseen = _weights(*kneser_ney(pairs, brief))
-            weights = written(weights, "weights", scratch)
-        model = ToxicityModel(telling, checkpoint(weights), unseen)
+            ranges = hash_ranges(_text_bytes(texts))
+            pairs = _count_pairs(texts, telling, min_ratio, ranges, brief)
+            model = ToxicityModel(telling, *_weights(*kneser_ney(pairs, brief), ranges))
 
         # Without what only the example itself taught the models, it scores about like a new text.
-        ratios = _log_ratios(texts, replace(model, weights=weights.where("uses > 1")))
+        repeated = replace(model, weights=model.weights.where("uses > 1"))
+        ratios = _log_ratios(texts, repeated, scratch)
         # Rounding leaves some tens of thousands of distinct log-ratios, whatever the corpus.
-        rounded = ratios.groupBy(F.round("log_ratio", 3).alias("ratio"), "row.toxic").count()
+        rounded = ratios.groupBy(F.round("log_ratio", 3).alias("ratio"), "row.tag").count()
         scored = written(rounded, "scored", scratch).toArrow()
         slope, intercept = _fit_logistic(*(column.to_numpy() for column in scored.columns))
         return replace(model, slope=slope, intercept=intercept)
@@ -116,11 +137,15 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A text of any length is scored whole. Repeated rows each get their result and an empty table
     stays empty. Other columns pass through, null or not, unless named like a result.
     """
-    joined, name = join_back(docs, _log_ratios(docs.select(row_key().alias("row"), "text"), model))
+    row, key, name = _row(F.hash("doc_id")), spare_name("row", docs), spare_name("joined", docs)
+    with scratch_space(docs.sparkSession, "toxicity") as scratch:
+        ratios = _log_ratios(docs.select(row.alias("row"), "text"), model, scratch)
+        ratios = written(ratios, "log-ratios")
+    joined = docs.withColumn(key, row).join(ratios.toDF(key, name), key, "left")
     score = (1 + F.tanh((model.slope * F.col(name) + model.intercept) / 2)) / 2
     predicted = (score >= 0.5).cast("int").alias("predicted")
     result = F.struct(score.alias("score"), predicted, F.col(name).alias("log_ratio"))
-    return with_fields(joined, result).drop(name)
+    return with_fields(joined, result).drop(key, name)
 
 
 def kneser_ney(
@@ -151,7 +176,12 @@ def kneser_ney(
 
     def joined(rows: DataFrame, on: str, *columns: str) -> DataFrame:
         named = symbols.select(F.col("symbol").alias(on), *columns)
-        return salted_join(rows, named, [on], named.withColumn("n_rows", F.greatest(*columns[:2])))
+        n_common = max(broadcast_bytes(rows.sparkSession) // 512, HOT_KEYS)
+        is_common, _ = _most_used(named, F.greatest(*columns[:2]), n_common)
+        # Only the pairs of rare symbols are shuffled, and none of those can crowd a task.
+        common = F.broadcast(named.where(is_common))
+        rare = rows.join(common, on, "left_anti").join(named, on)
+        return rows.join(common, on).union(rare)
 
     totals = [F.sum(f"n{c}").alias(f"total{c}") for c in _CLASSES]
     firsts = pairs.groupBy(F.col("previous").alias("symbol")).agg(*totals, *distinct("kinds"))
@@ -164,18 +194,21 @@ def kneser_ney(
 
     own = continuations(*seen)
     pairs = joined(pairs, "previous", "kinds0", "kinds1", "total0", "total1")
-    pairs = joined(written(pairs, "contexts", scratch), "symbol", "seen0", "seen1")
+    pairs = joined(pairs, "symbol", "seen0", "seen1")
     parts = {f"backoff{c}": after(c, F.lit(0), F.lit(1.0)) for c in _CLASSES}
     parts |= {f"continuation{c}": own[c] for c in _CLASSES}
     whole = {f"p{c}": after(c, F.col(f"n{c}"), own[c]) for c in _CLASSES}
     return pairs.withColumns(parts | whole), symbols.withColumns(parts), list(unseen)
 
 
-def _weights(pairs: DataFrame, symbols: DataFrame, unseen: list[float]) -> tuple[DataFrame, float]:
+def _weights(
+    pairs: DataFrame, symbols: DataFrame, unseen: list[float], ranges: list[HashRange]
+) -> tuple[DataFrame, float]:
     """``(key, weight, uses)`` of all symbols and pairs, and the log-ratio of an unseen word.
 
     A symbol weighs as if both its pairs backed off, and a listed pair makes up the difference. The
-    inverted symbol takes back the backoff of a text's last word.
+    inverted symbol takes back the backoff of a text's last word. The table stays in the shared
+    folder until the application ends.
     """
     base = float(np.log(unseen[1] / unseen[0]))
     backoff = F.log(F.col("backoff1") / F.col("backoff0"))
@@ -183,59 +216,117 @@ def _weights(pairs: DataFrame, symbols: DataFrame, unseen: list[float]) -> tuple
     uses = F.when(F.col("symbol") == START, F.col("total0")).otherwise(F.col("uses"))
     rotated = F.shiftleft("previous", 1).bitwiseOR(F.shiftrightunsigned("previous", 63))
     gain = F.log(F.col("p1") / F.col("p0")) - backoff - continuation
-    weights = (
-        pairs.select(rotated.bitwiseXOR(F.col("symbol")), gain, "uses")
-        .union(symbols.select("symbol", continuation - base + backoff, uses))
-        .union(symbols.where(backoff != 0).select(F.bitwise_not("symbol"), -backoff, uses))
-    )
-    return weights.toDF("key", "weight", "uses"), base
 
+    def within(part: HashRange) -> DataFrame:
+        listed = pairs.where(part.holds(F.col("previous")))
+        own = symbols.where(part.holds(F.col("symbol")))
+        return (
+            listed.select(rotated.bitwiseXOR(F.col("symbol")), gain, "uses")
+            .union(own.select("symbol", continuation - base + backoff, uses))
+            .union(own.where(backoff != 0).select(F.bitwise_not("symbol"), -backoff, uses))
+            .toDF("key", "weight", "uses")
+        )
+
+    folder = scratch_folder(pairs.sparkSession, "toxicity-model")
+    return written_in_turn(map(within, ranges), f"{folder}/weights"), base
+
+
+def _row(tag: Column) -> Column:
+    """What a text is known by on its way: an integer ``tag`` and its hash."""
+    return F.struct(tag.alias("tag"), F.xxhash64("text").alias("version"))
 
-def _log_ratios(texts: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``(row, log_ratio)`` for each distinct ``row`` of ``(row, text)``.
 
-    A task adds up the frequent keys' weights. The others are counted per text and joined.
+def _text_bytes(texts: DataFrame) -> int:
+    return texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+
+def _log_ratios(texts: DataFrame, model: ToxicityModel, scratch: str) -> DataFrame:
+    """``(row, log_ratio)`` for each distinct :func:`_row` of ``(row, text)``.
+
+    A task adds up the weights of the keys that are frequent in the model or in these texts. The
+    others are counted per text and meet their weights in shards, one range of keys at a time.
     """
-    spark, unseen = texts.sparkSession, model.unseen
+    spark, weights = texts.sparkSession, model.weights
     texts, stems = _with_stems(texts, model.telling)
-    shared = broadcast(spark, (stems, *_frequent(model.weights), _presence(model.weights)))
-    listed = per_text(
-        lambda portion: _list_keys(portion, unseen, *shared.value),
-        "ARRAY<STRUCT<key: BIGINT, n: DOUBLE, n_words: BIGINT>>",
-    )
-    probe = texts.sample(_PROBE_FRACTION, seed=0).select(F.inline(listed))
-    counts = probe.groupBy("key").agg((F.count("*") / _PROBE_FRACTION).alias("n_rows"))
-    weights = model.weights.drop("uses").union(spark.range(1).select(F.lit(_SUMMED), F.lit(1.0)))
-    terms = salted_join(texts.select("row", F.inline(listed)), weights, ["key"], counts, "left")
-    mean = F.sum(F.col("n") * F.col("weight")) / F.greatest(F.sum("n_words"), F.lit(1))
-    return terms.groupBy("row").agg(mean.alias("log_ratio"))
-
-
-def _frequent(weights: DataFrame) -> list[np.ndarray]:
-    """Ascending keys and their weights: the most used, within an eighth of a broadcast."""
-    level, levels = F.floor(F.log2("uses")), []
-    room = broadcast_bytes(weights.sparkSession) // 8
-    for found, n_keys in sorted(weights.groupBy(level).count().collect(), reverse=True):
-        if (room := room - 16 * n_keys) >= 0:
+    texts = texts.select("row.*", F.col("text").cast("binary"))
+    is_frequent, n_rare = _most_used(weights, F.col("uses"), broadcast_bytes(spark) // 128)
+    heads = [broadcast(spark, _ascending(weights.where(is_frequent).select(*_WEIGHT).toArrow()))]
+    shared, unseen = broadcast(spark, stems), model.unseen
+
+    def terms(part: HashRange, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        known = [head.value for head in heads]
+        for portion in portions(text.as_py() or b"" for text in batch["text"]):
+            rows, batch = batch[: len(portion)], batch[len(portion) :]
+            found = _list_terms(rows, _read(portion, shared.value), part, unseen, known)
+            yield found if n_rare else found.filter(pc.field("n_words") > 0)
+
+    if n_rare:
+        heads.append(broadcast(spark, _hot(texts, partial(terms, HashRange()), weights)))
+    n_bytes = _text_bytes(texts)
+    ranges = hash_ranges(n_bytes if n_rare else 0)
+    n_shards = tasks_for(spark, (n_rare + n_bytes / _BYTES_PER_TERM) / len(ranges))
+
+    def within(part: HashRange) -> DataFrame:
+        rare = weights.where(~is_frequent & part.holds(F.col("key"))).select(*_WEIGHT)
+        asked = in_shards(texts, _TERM, n_shards, partial(terms, part))
+        sums = asked.cogroup(in_shards(rare, _WEIGHT, n_shards)).applyInArrow(
+            _add_up, "tag INT, version BIGINT, weight_sum DOUBLE, n_words_sum BIGINT"
+        )
+        mean = F.sum("weight_sum") / F.sum("n_words_sum")
+        return sums.groupBy("tag", "version").agg(mean.alias("share"))
+
+    shares = written_in_turn(map(within, ranges), f"{scratch}/shares")
+    ratios = shares.groupBy("tag", "version").agg(F.sum("share").alias("log_ratio"))
+    return ratios.select(F.struct("tag", "version").alias("row"), "log_ratio")
+
+
+def _most_used(table: DataFrame, uses: Column, room: int) -> tuple[Column, int]:
+    """What marks the most used rows, at most ``room`` of them, and how many others there are."""
+    level, levels, n_others = F.floor(F.log2(F.greatest(uses, F.lit(1)))), [], 0
+    for found, n_rows in sorted(table.groupBy(level).count().collect(), reverse=True):
+        if (room := room - n_rows) >= 0:
             levels.append(found)
-    head = weights.where(level.isin(levels)).select("key", "weight").toArrow().sort_by("key")
-    keys, values = (column.to_numpy() for column in head.columns)
-    return [np.append(keys, np.iinfo(np.int64).max), np.append(values, 0.0)]
+        else:
+            n_others += n_rows
+    return level.isin(levels), n_others
+
+
+def _hot(texts: DataFrame, terms: Callable, weights: DataFrame) -> list[np.ndarray]:
+    """The keys that so many texts ask for that they would crowd a shard, weighing 0 if unknown."""
+
+    def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (found.select(["key", "n_words"]) for batch in batches for found in terms(batch))
 
+    probe = texts.sample(_PROBE_FRACTION, seed=0).mapInArrow(asked, "key BIGINT, n_words BIGINT")
+    counts = probe.where("n_words = 0").groupBy("key").count().where("count > 2")
+    keys = checkpoint(counts.orderBy(F.desc("count")).limit(HOT_KEYS).select("key"))
+    found = weights.select(*_WEIGHT).join(F.broadcast(keys), "key", "left_semi")
+    return _ascending(found.union(keys.withColumn("weight", F.lit(0.0))).toArrow())
 
-def _presence(weights: DataFrame) -> np.ndarray:
-    """A Bloom filter of an eighth of a broadcast. A key whose bit is unset has no weight."""
-    bits = np.zeros(max(broadcast_bytes(weights.sparkSession) // 64, 1), np.int64)
-    place = F.pmod(F.shiftright("key", 6), F.lit(len(bits))).alias("place")
-    filled = weights.groupBy(place).agg(F.expr("bit_or(shiftleft(1L, int(key & 63)))"))
-    with scratch_space(weights.sparkSession, "presence") as scratch:
-        places, values = written(filled, "bits", scratch).toArrow().columns
-    bits[places.to_numpy()] = values.to_numpy()
-    return bits
+
+def _ascending(weights: pa.Table) -> list[np.ndarray]:
+    """Distinct ascending keys, which end with the largest possible, and their summed weights."""
+    keys = np.append(weights["key"].to_numpy(), np.iinfo(np.int64).max)
+    keys, places = np.unique(keys, return_inverse=True)
+    return [keys, np.bincount(places, np.append(weights["weight"].to_numpy(), 0.0))]
+
+
+def _add_up(terms: pa.Table, weights: pa.Table) -> pa.Table:
+    """What one shard adds to the weight and the length of each text."""
+    terms, (known, values) = unlisted(terms), _ascending(unlisted(weights))
+    keys, counts, n_words = (terms[name].to_numpy() for name in ("key", "n", "n_words"))
+    places = np.searchsorted(known, keys)
+    each = np.where(n_words > 0, 1.0, values[places] * (known[places] == keys))
+    by_text = terms.append_column("weight", [counts * each]).group_by(["tag", "version"], False)
+    return by_text.aggregate([("weight", "sum"), ("n_words", "sum")])
+
+
+def _spaced(text: bytes) -> bytes:
+    return text.decode(errors="replace").lower().encode().translate(_SPACED)
 
 
 def _words(text: bytes) -> list[bytes]:
-    return text.decode(errors="replace").lower().encode().translate(_SPACED).split()
+    return _spaced(text).split()
 
 
 def _ratio(c: int, totals: Sequence[int | None], name: str) -> Column:
@@ -287,30 +378,37 @@ def _with_stems(texts: DataFrame, telling: Lookup) -> tuple[DataFrame, Stems]:
     return checkpoint(texts.join(found, "row", "left").select("row", text.alias("text"))), Stems([])
 
 
-def _count_pairs(texts: DataFrame, telling: Lookup, min_ratio: float, scratch: str) -> DataFrame:
+def _count_pairs(
+    texts: DataFrame, telling: Lookup, min_ratio: float, ranges: list[HashRange], scratch: str
+) -> DataFrame:
     """``(previous, symbol, n0, n1, uses)``: each model's count of each pair, and its texts."""
     texts, stems = _with_stems(texts, telling)
     shared = broadcast(texts.sparkSession, stems)
-    listed = per_text(
-        lambda portion: _list_pairs(portion, shared.value),
-        "ARRAY<STRUCT<previous: BIGINT, symbol: BIGINT, n: BIGINT>>",
-    )
     counts = [
         F.sum(value * (F.col("toxic") == c).cast("int")).alias(f"{name}{c}")
         for name, value in (("n", F.col("n")), ("uses", 1))
         for c in _CLASSES
     ]
-    pairs = texts.select("row.toxic", F.inline(listed)).groupBy("previous", "symbol").agg(*counts)
-    pairs = written(pairs, "pairs", scratch)
-    totals = pairs.agg(F.sum("uses0"), F.sum("uses1")).first()
+
+    def within(part: HashRange) -> DataFrame:
+        listed = per_text(
+            lambda portion: _list_pairs(portion, shared.value, part),
+            "ARRAY<STRUCT<previous: BIGINT, symbol: BIGINT, n: BIGINT>>",
+        )
+        found = texts.select(F.col("row.tag").alias("toxic"), F.inline(listed))
+        return marks.join(found.groupBy("previous", "symbol").agg(*counts), "left")
 
     spelled = F.expr("if(endswith(form, ' '), rtrim(form), form || '…')").alias("text")
     forms = telling.table.select(F.inline("forms")).select(spelled)
-    hashed = per_text(lambda words: _hashes(map(xxh64_intdigest, words)), "BIGINT")
+    hashed = per_text(_symbols, "BIGINT")
     marks = forms.select(hashed.alias("symbol"), F.lit(True).alias("tells")).distinct()
+    marks = Lookup.of(marks, "symbol")
+
+    pairs = written_in_turn(map(within, ranges), f"{scratch}/pairs")
+    totals = pairs.agg(F.sum("uses0"), F.sum("uses1")).first()
     differs = F.greatest(*(_ratio(c, totals, "uses") for c in _CLASSES)) >= min_ratio
     apart, both = F.coalesce("tells", differs), F.col("n0") + F.col("n1")
-    return join_lookup(pairs, marks, "symbol", "left").select(
+    return pairs.select(
         "previous",
         "symbol",
         *(F.when(apart, F.col(f"n{c}")).otherwise(both).alias(f"n{c}") for c in _CLASSES),
@@ -318,23 +416,60 @@ def _count_pairs(texts: DataFrame, telling: Lookup, min_ratio: float, scratch: s
     )
 
 
-def _hashes(digests: Iterable[int]) -> np.ndarray:
-    return np.fromiter(digests, np.uint64).view(np.int64)
+def _mixed(values: np.ndarray) -> np.ndarray:
+    """Scramble in place by SplitMix64's last step, which never makes two values equal."""
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        values ^= values >> shift
+        values *= np.uint64(factor)
+    values ^= values >> 31
+    return values
+
+
+def _hash_words(texts: list[bytes]) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
+    """The spaced texts in one, and each word's span there, its first four bytes and its hash."""
+    joined = b" ".join([b"", *texts, b" " * 8])
+    is_space = np.frombuffer(joined, np.uint8) == ord(" ")
+    spans = (np.flatnonzero(is_space[1:] != is_space[:-1]) + 1).reshape(-1, 2)
+    starts, sizes = spans[:, 0], spans[:, 1] - spans[:, 0]
+    eights = np.ndarray(len(joined) - 7, "<u8", joined, strides=1)
+    firsts = eights[starts] & _FIRST_BYTES.take(sizes, mode="clip")
+    leads, hashes = firsts.astype(np.uint32), _mixed(firsts)
+    longer = np.flatnonzero(sizes > 8)
+    for done in range(8, _SHORT_BYTES, 8):
+        left = sizes[longer] - done
+        following = eights[starts[longer] + done] & _FIRST_BYTES.take(left, mode="clip")
+        hashes[longer] = _mixed(hashes[longer] ^ following)
+        longer = longer[left > 8]
+    hashes[longer] = [xxh64_intdigest(joined[start:end]) for start, end in spans[longer].tolist()]
+    return joined, spans, leads, hashes.view(np.int64)
+
+
+def _symbols(words: list[bytes]) -> np.ndarray:
+    return _hash_words(words)[-1]
 
 
 def _read(texts: list[bytes], stems: Stems) -> tuple[np.ndarray, ...]:
     """For each word of each text: the text's index, the previous symbol, its own, and their key."""
-    words = list(map(_words, texts))
-    owners = np.repeat(np.arange(len(texts)), list(map(len, words)))
-    hashed = cache(lambda word: xxh64_intdigest(stems.reduce(word)))
-    symbols = _hashes(map(hashed, chain.from_iterable(words)))
-    previous = np.where(np.diff(owners, prepend=-1) > 0, START, np.roll(symbols, 1))
+    texts = list(map(_spaced, texts))
+    joined, spans, leads, symbols = _hash_words(texts)
+    at = np.flatnonzero(stems.may_reduce(leads))
+    _, distinct, same = np.unique(symbols[at], return_index=True, return_inverse=True)
+    reduced = [stems.reduce(joined[start:end]) for start, end in spans[at[distinct]].tolist()]
+    symbols[at] = _symbols(reduced)[same]
+
+    bounds = np.searchsorted(spans.ravel(), np.cumsum([1, *(len(text) + 1 for text in texts)])) // 2
+    n_words, previous = np.diff(bounds), np.roll(symbols, 1)
+    previous[bounds[:-1][n_words > 0]] = START
+    owners = np.repeat(np.arange(len(texts)), n_words)
     return owners, previous, symbols, (previous << 1 | (previous < 0)) ^ symbols
 
 
 def _tally(owners: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A place and the count of each distinct key of each text. The keys must be hashes."""
-    return np.unique(keys + owners, return_index=True, return_counts=True)[1:]
+    order = np.argsort(mixed := keys + owners)
+    mixed = mixed[order]
+    firsts = np.flatnonzero(np.diff(mixed, prepend=~mixed[:1]))
+    return order[firsts], np.diff(firsts, append=len(order))
 
 
 def _lists(n_texts: int, owners: np.ndarray, **fields: np.ndarray) -> pa.Array:
@@ -343,40 +478,54 @@ def _lists(n_texts: int, owners: np.ndarray, **fields: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, pa.record_batch(fields).take(order).to_struct_array())
 
 
-def _list_pairs(texts: list[bytes], stems: Stems) -> pa.Array:
+def _list_pairs(texts: list[bytes], stems: Stems, part: HashRange) -> pa.Array:
+    """Per text: the counts of its pairs whose first symbol is in ``part``."""
     owners, previous, symbols, pairs = _read(texts, stems)
-    at, counts = _tally(owners, pairs)
+    inside = np.flatnonzero(part.holds(previous))
+    at, counts = _tally(owners[inside], pairs[inside])
+    at = inside[at]
     return _lists(len(texts), owners[at], previous=previous[at], symbol=symbols[at], n=counts)
 
 
-def _list_keys(
-    texts: list[bytes],
+def _list_terms(
+    rows: pa.RecordBatch,
+    words: tuple[np.ndarray, ...],
+    part: HashRange,
     unseen: float,
-    stems: Stems,
-    frequent: np.ndarray,
-    weights: np.ndarray,
-    presence: np.ndarray,
-) -> pa.Array:
-    """Per text: the sum of its frequent keys with its length, and the counts of those to join."""
-    owners, _, symbols, pairs = _read(texts, stems)
-    n_words = np.bincount(owners, minlength=len(texts))
-    last = np.flatnonzero(np.diff(owners, append=len(texts)))
-    keys = np.concatenate([symbols, pairs, ~symbols[last], np.full(len(last), START)])
-    owners = np.concatenate([owners, owners, owners[last], owners[last]])
+    heads: list[list[np.ndarray]],
+) -> pa.RecordBatch:
+    """Of each text's keys in ``part``: the weight of those in ``heads``, and the others' counts."""
+    owners, _, symbols, pairs = words
+    bounds = np.searchsorted(owners, np.arange(len(rows) + 1))
+    n_words = np.diff(bounds)
+    last = bounds[1:][n_words > 0] - 1
+    kinds = [symbols, pairs, ~symbols[last], np.full(len(last), START)]
+    inside = [np.flatnonzero(part.holds(keys)) for keys in kinds]
+    keys = np.concatenate([keys[at] for keys, at in zip(kinds, inside)])
+    owners = owners[np.concatenate([*inside[:2], *(last[at] for at in inside[2:])])]
+
+    # Repeated rows add up as one text, so that they cannot crowd a shard.
+    tags, versions = rows["tag"].to_numpy(), rows["version"].to_numpy()
+    ids, firsts, same = np.unique(versions ^ tags, return_index=True, return_inverse=True)
+    owners, n_words = same[owners], np.bincount(same, n_words).astype(np.int64)
     at, counts = _tally(owners, keys)
     owners, keys = owners[at], keys[at]
 
-    places = np.searchsorted(frequent, keys)
-    is_frequent = frequent[places] == keys
-    sums = np.bincount(owners, counts * weights[places] * is_frequent, len(texts))
-    rest = ~is_frequent & (presence[(keys >> 6) % len(presence)] >> (keys & 63) & 1 == 1)
-    return _lists(
-        len(texts),
-        np.append(np.arange(len(texts)), owners[rest]),
-        key=np.append(np.full(len(texts), _SUMMED), keys[rest]),
-        n=np.append(sums + unseen * n_words, counts[rest]),
-        n_words=np.pad(n_words, (0, rest.sum())),
-    )
+    # Of all ranges, only the one with START adds what every word weighs.
+    sums = unseen * n_words * part.holds(START)
+    for known, weights in heads:
+        places = np.searchsorted(known, keys)
+        is_known = known[places] == keys
+        sums += np.bincount(owners, counts * weights[places] * is_known, len(ids))
+        rest = np.flatnonzero(~is_known)
+        owners, keys, counts = owners[rest], keys[rest], counts[rest]
+
+    # A text's terms stay together, where its tag and hash compress well.
+    order = np.argsort(owners.astype(np.min_scalar_type(len(ids))), kind="stable")
+    at = np.append(firsts, firsts[owners[order]])
+    keys, counts = np.append(ids, keys[order]), np.append(sums, counts[order])
+    lengths = np.pad(np.maximum(n_words, 1), (0, len(order)))
+    return pa.record_batch([tags[at], versions[at], keys, counts, lengths], list(_TERM))
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:

@@ -35,12 +35,16 @@ def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def write_parquet(
-    df: DataFrame, path: str, partition_by: Sequence[str] = (), mark_complete: bool = True
+    df: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    mark_complete: bool = True,
+    compression: str = "snappy",
 ) -> DataFrame:
-    """Write Snappy Parquet in place of an earlier output and return the table as written."""
+    """Write Parquet in place of an earlier output and return the table as written."""
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", mark_complete)
-    writer.parquet(path, partitionBy=list(partition_by) or None, compression="snappy")
+    writer.parquet(path, partitionBy=list(partition_by) or None, compression=compression)
     written = df.sparkSession.read.schema(df.schema).parquet(path)
     return written.select(*df.columns) if partition_by else written
 

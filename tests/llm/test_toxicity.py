@@ -3,8 +3,11 @@
 import random
 from collections import Counter
 from itertools import pairwise
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,7 +16,8 @@ from pyspark.sql import functions as F
 from meterlens.llm import reports
 from meterlens.llm.staging import read
 from meterlens.llm.toxicity import Stems, kneser_ney, score_toxicity, train_toxicity
-from meterlens.sources.scratch import scratch_space
+from meterlens.session import BROADCAST_BYTES
+from meterlens.sources.scratch import scratch_space, shared_folder
 from tests.llm.support import TEXTS, babble, odd_rows, stored, table, with_clashing_columns
 from tests.support import rows
 
@@ -96,6 +100,56 @@ def test_a_pair_of_harmless_words_tells_as_the_formula_says(spark, request, is_l
     assert expected[0] > 1 > expected[1]
 
 
+def test_a_model_keeps_only_its_weights_in_few_bytes_each(spark):
+    shared, pick = Path(urlparse(shared_folder(spark)).path), random.Random(0)
+    before = set(shared.rglob("*"))
+    records = [(n, " ".join(babble(pick, 500)), n % 2) for n in range(200)]
+    model = train_toxicity(table(spark, records, LABELLED))
+    kept = [path for path in set(shared.rglob("*")) - before if path.is_file()]
+    n_bytes = sum(path.stat().st_size for path in kept)
+
+    pairs = {pair for _, text, _ in records for pair in pairwise(text.split())}
+    assert model.weights.count() > len(pairs)
+    assert n_bytes < 20 * len(pairs)
+    columns = {tuple(pq.read_schema(path).names) for path in kept if path.suffix == ".parquet"}
+    assert columns == {("key", "weight", "uses")}
+
+
+def test_several_passes_over_rare_and_hot_pairs_give_what_the_formula_says(
+    spark, monkeypatch, request
+):
+    monkeypatch.setattr("meterlens.llm.hashed_keys.PASS_BYTES", 200_000)
+    spark.conf.set(BROADCAST_BYTES, "10000")
+    request.addfinalizer(lambda: spark.conf.unset(BROADCAST_BYTES))
+    # "Grr" is a made-up insult. The other words differ late, and are too many to be broadcast.
+    pick = random.Random(0)
+    words = [f"{'é' * (n % 18)}{n}" for n in range(30_000)]
+    calm = [" ".join(pick.choices(words, k=100)) for _ in range(160)]
+    rude = [f"{text} grr" for text in calm[:40]]
+    records = [(0, text, c) for c, texts in enumerate([calm, rude]) for text in texts]
+    model = train_toxicity(table(spark, records, LABELLED))
+    assert len({Path(file).parent for file in model.weights.inputFiles()}) == 3
+
+    def pairs_in(text: str) -> list[tuple]:
+        return list(pairwise(["", *text.split()]))
+
+    toxic = Counter(pair for text in calm + rude for pair in pairs_in(text))
+    ordinary = Counter({pair: n for pair, n in toxic.items() if pair[1] != "grr"})
+    size = len({symbol for _, symbol in toxic}) + 1
+
+    def log_ratio(pair: tuple) -> float:
+        above = probability(toxic, ordinary, *pair, size)
+        return np.log(above / probability(ordinary, toxic, *pair, size))
+
+    copied = " ".join(["new", *rude[1].split()[-5:], "new"])
+    texts = [copied, rude[0], f" {calm[50][:300]}  grr grr grr "]
+    ratios = {text: np.mean([log_ratio(pair) for pair in pairs_in(text)]) for text in texts}
+    docs = [(0, texts[2]), (0, texts[2]), *enumerate([*texts, None, *[copied] * 3000], 1)]
+    found = rows(score_toxicity(table(spark, docs), model), "doc_id", "log_ratio")
+    expected = [ratios.get(text, 0) for _, text in docs]
+    assert [ratio for _, ratio in found] == pytest.approx(expected, rel=1e-9)
+
+
 def test_scores_go_by_the_rate_of_telling_words_and_odd_rows_are_defined(spark):
     # "Grr" and "bah" are made-up insults.
     pick = random.Random(0)
