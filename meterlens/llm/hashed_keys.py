@@ -1,22 +1,27 @@
 """Shuffling about as many 64-bit hashes as a corpus has words, on less disk than the corpus takes.
 
 A row for each hash outweighs the compressed texts several times. So the hashes are worked off one
-range at a time, and can travel in lists, which spares each the overhead of a row.
+range at a time, and travel in packed lists, which spares each the overhead of a row.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain, pairwise
+from itertools import accumulate, chain, pairwise
 from math import ceil
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from meterlens.llm.staging import written
 from meterlens.llm.tasks import portions
+from meterlens.operators.layout import tasks_for
 from meterlens.sources.tables import table_path
 
 # Less text than this is not worth a pass of its own.
@@ -28,6 +33,9 @@ MAX_PASSES = 5
 # A task gathers this many entries before it deals them to the shards.
 _GATHERED = 1 << 19
 
+# A task that holds one block or portion at a time takes on the entries of this many shards.
+_STREAMED_SHARDS = 8
+
 
 @dataclass(frozen=True)
 class HashRange:
@@ -40,6 +48,35 @@ class HashRange:
         return (hashes >= self.low) & (hashes <= self.high)
 
 
+class Weights:
+    """The weights of a bounded number of hashes. Those of a repeated hash add up."""
+
+    def __init__(self, keys: np.ndarray, weights: np.ndarray):
+        self.keys, self.weights = pd.Index(keys), weights
+        if not self.keys.is_unique:
+            places, self.keys = self.keys.factorize()
+            self.weights = np.bincount(places, weights)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The places of the known keys, their weights, and the places of the others."""
+        places = self.keys.get_indexer(keys)
+        known = np.flatnonzero(places >= 0)
+        return known, self.weights[places[known]], np.flatnonzero(places < 0)
+
+
+@dataclass(frozen=True)
+class Terms:
+    """Rows with a ``weight`` so far. Row ``owners[i]`` lacks ``counts[i]`` times ``keys[i]``."""
+
+    rows: pa.RecordBatch
+    owners: np.ndarray
+    keys: np.ndarray
+    counts: np.ndarray
+
+    def __len__(self) -> int:
+        return len(self.rows) + len(self.keys)
+
+
 def hash_ranges(n_bytes: int) -> list[HashRange]:
     """Equal ranges that hold every hash once, one for each pass over ``n_bytes`` of text."""
     n_passes = min(max(ceil(n_bytes / PASS_BYTES), 1), MAX_PASSES)
@@ -54,32 +91,145 @@ def written_in_turn(parts: Iterable[DataFrame], folder: str) -> DataFrame:
     return tables[0].sparkSession.read.schema(tables[0].schema).parquet(*paths)
 
 
-def in_shards(
+def sum_by_hashes(
     rows: DataFrame,
-    fields: dict[str, str],
+    entries: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]],
+    returns: str,
+    hashes: Sequence[str],
     n_shards: int,
-    entries: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]] = lambda batch: [batch],
-) -> GroupedData:
-    """Group the rows, or the ``entries`` made of them, into a shard per task by their hash ``key``.
+) -> DataFrame:
+    """The sums of the other columns for each distinct ``hashes`` of the rows' ``entries``.
 
-    ``fields`` names their columns and types. A group holds lists, which :func:`unlisted` undoes.
+    Both have the schema ``returns``, the hashes first. Tasks add up what they gather, so frequent
+    hashes crowd no shard.
     """
+    kinds = {field.name: field.type.to_pandas_dtype() for field in _arrow_schema(returns)}
+    names, counts = list(kinds), list(kinds)[len(hashes) :]
+
+    def summed(held: pa.Table) -> pa.Table:
+        sums = held.group_by(hashes, use_threads=False).aggregate([(n, "sum") for n in counts])
+        return sums.select([*hashes, *(f"{n}_sum" for n in counts)]).rename_columns(names)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in portions(chain.from_iterable(map(entries, batches)), limit=_GATHERED):
-            held = pa.concat_batches(portion)
-            shards = (held["key"].to_numpy() % n_shards).astype(np.min_scalar_type(n_shards))
-            held, sizes = held.take(np.argsort(shards, kind="stable")), np.bincount(shards)
-            filled = np.flatnonzero(sizes).astype(np.int32)
-            offsets = np.append(0, np.cumsum(sizes[filled])).astype(np.int32)
-            lists = {name: pa.ListArray.from_arrays(offsets, held[name]) for name in fields}
-            yield pa.record_batch({"shard": filled, **lists})
-
-    lists = ", ".join(f"{name} ARRAY<{kind}>" for name, kind in fields.items())
-    dealt = rows.mapInArrow(deal, f"shard INT, {lists}")
+            held = summed(pa.Table.from_batches(portion))
+            fields = {name: held[name].to_numpy() for name in names}
+            route = sum(fields[name] >> n for n, name in enumerate(hashes))
+            yield pa.record_batch(_dealt(route, n_shards, **fields))
+
+    def add_up(shard: pa.Table) -> pa.Table:
+        sums = summed(pa.table({name: _unpacked(shard[name], kinds[name]) for name in names}))
+        # Rows of one first hash come together, which helps compression and later joins on it.
+        return sums.take(np.argsort(sums[0].to_numpy().astype(np.uint16), kind="stable"))
+
+    dealt = rows.mapInArrow(deal, ", ".join(["shard INT", *(f"{n} BINARY" for n in names)]))
+    return _in_shards(dealt, n_shards).applyInArrow(add_up, returns)
+
+
+def add_weights(
+    rows: DataFrame,
+    terms: Callable[[pa.RecordBatch], Iterable[Terms]],
+    weights: DataFrame,
+    n_entries: float,
+) -> DataFrame:
+    """``(held, n_rows)``: the rows of all ``terms`` with their keys' weights added, in blocks.
+
+    A task gathers terms into blocks and sends each shard of ``(key, weight)`` a list of a block's
+    keys. The shard answers it with one list of the weights that it has, and the block's answers are
+    added up together. So no more comes back than was asked for, however many shards there are.
+    ``n_entries``, about the number of keys and weights, sizes the tasks. See :func:`read_block`.
+    """
+    n_shards = tasks_for(rows.sparkSession, n_entries)
+    n_streams = tasks_for(rows.sparkSession, n_entries / _STREAMED_SHARDS)
+    question = "shard INT, block BIGINT, held BINARY, owner BINARY, key BINARY, n BINARY"
+    question_schema = _arrow_schema(question)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get().partitionId()
+        blocks = portions(chain.from_iterable(map(terms, batches)), limit=_GATHERED)
+        for number, parts in enumerate(blocks):
+            # The block's rows only pass through a shard, to meet the answers behind it.
+            block, home = task << 32 | number, (task + number) % n_shards
+            held = _serialized(pa.concat_batches([part.rows for part in parts]))
+            own = {"shard": home, "block": block, "held": held}
+            yield pa.RecordBatch.from_pylist([own], question_schema)
+
+            starts = accumulate((len(part.rows) for part in parts), initial=0)
+            owners = np.concatenate([part.owners + start for part, start in zip(parts, starts)])
+            keys = np.concatenate([part.keys for part in parts])
+            counts = np.concatenate([part.counts for part in parts]).astype(np.uint32)
+            lists = _dealt(keys, n_shards, owner=owners.astype(np.uint32), key=keys, n=counts)
+            if n_lists := len(lists["shard"]):
+                lists |= {"block": np.full(n_lists, block), "held": pa.nulls(n_lists, pa.binary())}
+                yield pa.record_batch(lists, schema=question_schema)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for portion in portions(batches, limit=_GATHERED):
+            keys, values = (column.to_numpy() for column in pa.concat_batches(portion).columns)
+            yield pa.record_batch(_dealt(keys, n_shards, key=keys, weight=values))
+
+    def add_up(answers: pa.Table) -> pa.Table:
+        held = read_block(answers["held"].drop_null()[0])
+        owners, values = _unpacked(answers["owner"], np.uint32), _unpacked(answers["weight"], float)
+        sums = held["weight"].to_numpy() + np.bincount(owners, values, len(held))
+        held = held.set_column(held.schema.get_field_index("weight"), "weight", pa.array(sums))
+        return pa.table({"held": [_serialized(held)], "n_rows": [len(held)]})
+
+    # Sorted, so that a task that is run again makes the same blocks.
+    asked = _in_shards(rows.sortWithinPartitions(*rows.columns).mapInArrow(ask, question), n_shards)
+    known = weights.select("key", "weight").coalesce(n_streams)
+    known = known.mapInArrow(deal, "shard INT, key BINARY, weight BINARY")
+    answers = asked.cogroup(_in_shards(known, n_shards)).applyInArrow(
+        _answer, "block BIGINT, held BINARY, owner BINARY, weight BINARY"
+    )
+    blocks = answers.repartition(n_streams, "block").groupBy("block")
+    return blocks.applyInArrow(add_up, "held BINARY, n_rows BIGINT")
+
+
+def read_block(held: pa.BinaryScalar) -> pa.RecordBatch:
+    """The rows of one block of :func:`add_weights`."""
+    return pa.ipc.open_stream(held.as_py()).read_next_batch()
+
+
+def _serialized(rows: pa.RecordBatch) -> bytes:
+    return rows.schema.serialize().to_pybytes() + rows.serialize().to_pybytes()
+
+
+def _arrow_schema(columns: str) -> pa.Schema:
+    return to_arrow_schema(StructType.fromDDL(columns))
+
+
+def _answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+    """For each list of keys: the owners of those that have a weight, and what each adds."""
+    weights = Weights(_unpacked(known["key"], np.int64), _unpacked(known["weight"], float))
+    found, values, _ = weights.find(_unpacked(asked["key"], np.int64))
+    owners, counts = (_unpacked(asked[name], np.uint32)[found] for name in ("owner", "n"))
+    sizes = pc.binary_length(asked["key"]).fill_null(0).to_numpy() // 8
+    bounds = np.searchsorted(found, np.append(0, np.cumsum(sizes)))
+    lists = {"owner": _packed(owners, bounds), "weight": _packed(counts * values, bounds)}
+    return pa.table({"block": asked["block"], "held": asked["held"], **lists})
+
+
+def _in_shards(dealt: DataFrame, n_shards: int) -> GroupedData:
     return dealt.repartitionById(n_shards, F.col("shard")).groupBy("shard")
 
 
-def unlisted(shard: pa.Table) -> pa.Table:
-    """A row for each entry of a group of :func:`in_shards`."""
-    return pa.table({name: pc.list_flatten(shard[name]) for name in shard.column_names[1:]})
+def _dealt(hashes: np.ndarray, n_shards: int, **fields: np.ndarray) -> dict[str, pa.Array]:
+    """Each ``shard`` that any of the hashes go to, and its packed list of each field."""
+    shards = (hashes % n_shards).astype(np.min_scalar_type(n_shards))
+    order, sizes = np.argsort(shards, kind="stable"), np.bincount(shards)
+    filled = np.flatnonzero(sizes)
+    bounds = np.append(0, np.cumsum(sizes[filled]))
+    lists = {name: _packed(values[order], bounds) for name, values in fields.items()}
+    return {"shard": pa.array(filled, pa.int32()), **lists}
+
+
+def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of the values between each two bounds. Spark copies those in one go."""
+    offsets = pa.array(bounds * values.itemsize, pa.int32()).buffers()[1]
+    buffers = [None, offsets, pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def _unpacked(lists: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(lists.drop_null().to_pylist()), kind)

@@ -13,7 +13,8 @@ weighed and looked up one range of hashes at a time, so only that range's shuffl
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,16 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from meterlens.llm.columns import with_fields
-from meterlens.llm.hashed_keys import HashRange, hash_ranges, in_shards, unlisted, written_in_turn
+from meterlens.llm.hashed_keys import (
+    HashRange,
+    Terms,
+    Weights,
+    add_weights,
+    hash_ranges,
+    read_block,
+    sum_by_hashes,
+    written_in_turn,
+)
 from meterlens.llm.staging import written
 from meterlens.llm.tasks import broadcast, per_text, portions
 from meterlens.operators.joins import HOT_KEYS, Lookup, side_by_side, spare_name
@@ -34,19 +44,31 @@ from meterlens.sources.scratch import checkpoint, scratch_folder, scratch_space
 # The symbol before a text's first word. It is the hash of the empty word, which no text has.
 START = xxh64_intdigest(b"") - 2**64
 
-# A text, known by a tag and its hash, has a key ``n`` times. Where ``n_words`` is not 0, it is the
-# text's length, and ``n`` is the weight that its task has added up itself.
-_TERM = {"tag": "INT", "version": "BIGINT", "key": "BIGINT", "n": "DOUBLE", "n_words": "BIGINT"}
-_WEIGHT = {"key": "BIGINT", "weight": "DOUBLE"}
+# How often each class has a pair, and in how many of its texts.
+_COUNTED = "previous BIGINT, symbol BIGINT, n0 BIGINT, n1 BIGINT, uses0 BIGINT, uses1 BIGINT"
 
 # The text to expect for each key that is looked up. It sizes the tasks, never the result.
 _BYTES_PER_TERM = 8
 
+# The same for each pair that is counted, which takes more room than a key.
+_BYTES_PER_PAIR = 4
+
+# This much text is hashed at a time, since the arrays of its words take many times its size.
+_HASHED_BYTES = 1 << 19
+
+# The words of this much text are counted together before Spark adds up their counts.
+_COUNTED_BYTES = 1 << 22
+
 # The share of texts from which hot keys are recognised. It decides their route, never the result.
 _PROBE_FRACTION = 0.01
 
-# Every ASCII character but letters and digits parts words.
-_SPACED = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
+# Every ASCII character but letters and digits parts words, and ASCII letters become small.
+_SPACED = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
+
+# The small form of each character below U+0800 as two UTF-8 bytes, or 0 if it has no such form.
+# That of a sigma depends on its place in the word.
+_SMALL = [b"" if code == ord("Σ") else chr(code).lower().encode() for code in range(0x800)]
+_SMALL = np.array([int.from_bytes(small, "big") * (len(small) == 2) for small in _SMALL])
 
 # A word's stems are its first so many characters.
 _STEM_CHARS = range(4, 9)
@@ -59,6 +81,9 @@ _FIRST_BYTES = np.array([256**n - 1 for n in range(9)], np.uint64)
 # Words of up to this many bytes are hashed together, eight bytes a step, and longer ones singly.
 _SHORT_BYTES = 32
 
+# The bytes of a UTF-8 character, by its first. A space has none, so that steps end with the word.
+_CHAR_BYTES = np.array([(b != 32) + (b >= 0xC0) + (b >= 0xE0) + (b >= 0xF0) for b in range(256)])
+
 
 class Stems:
     """Telling ``forms``, clearest first: stems, and whole words, which end in a space."""
@@ -66,7 +91,6 @@ class Stems:
     def __init__(self, forms: Sequence[str]):
         self.places = {form: place for place, form in enumerate(forms)}
         self.roots = {form[: _STEM_CHARS.start] for form in forms}
-        self.leads = np.array([root.encode().rstrip() for root in self.roots], "S4").view("<u4")
 
     def reduce(self, word: bytes) -> bytes:
         """The word's first listed form, a stem ending in an ellipsis, or else the word itself."""
@@ -77,11 +101,65 @@ class Stems:
         first = min(filter(self.places.__contains__, forms), key=self.places.get, default=whole)
         return word if first == whole else f"{first}…".encode()
 
-    def may_reduce(self, leads: np.ndarray) -> np.ndarray:
-        """Marks, by their first four bytes, all words with a listed root and a few others."""
-        listed = np.zeros(2**18, bool)
-        listed[self.leads * np.uint32(0x9E3779B1) >> 14] = True
-        return listed.take(leads * np.uint32(0x9E3779B1) >> 14)
+
+class HashedStems:
+    """What :class:`Stems` does to one word, done to the hashes of many words at once."""
+
+    def __init__(self, forms: Sequence[str]):
+        places = Stems(forms).places
+
+        def by_hash(listed: list[str]) -> Weights:
+            hashes, at = np.unique(_symbols([form.encode() for form in listed]), return_index=True)
+            return Weights(hashes, np.array([places.get(listed[n], len(forms)) for n in at], int))
+
+        self.words = by_hash([form for form in forms if form.endswith(" ")])
+        self.beginnings = by_hash([*{form[:n].rstrip(" ") for form in forms for n in _STEM_CHARS}])
+        self.symbols = _symbols([f"{form}…".removesuffix(" …").encode() for form in forms])
+        leads = np.array([form.encode().rstrip() for form in forms], "S4").view("<u4")
+        self.has_lead = np.zeros(2**18, bool)
+        self.has_lead[self._slots(leads)] = True
+
+    @staticmethod
+    def _slots(leads: np.ndarray) -> np.ndarray:
+        return leads * np.uint32(0x9E3779B1) >> 14
+
+    @cached_property
+    def _recent(self) -> np.ndarray:
+        """By a hash's last bits: the latest such word that a worker reduced, and the outcome."""
+        return np.zeros(2**17, [("word", np.int64), ("symbol", np.int64)])
+
+    def hash_words(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's span in the joined spaced texts, and the hash of what it is reduced to."""
+        joined, spans, leads, symbols = _hash_words(texts)
+        at = np.flatnonzero(self.has_lead.take(self._slots(leads)))
+        words = symbols.take(at)
+        slots = words & len(self._recent) - 1
+        found = self._recent.take(slots)
+        new = np.flatnonzero(found["word"] != words)
+        found["word"][new] = words[new]
+        found["symbol"][new] = self._reduce(joined, spans[at[new], 0], words[new])
+        self._recent.put(slots[new], found.take(new))
+        symbols[at] = found["symbol"]
+        return spans, symbols
+
+    def _reduce(self, joined: bytes, starts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        first = np.full(len(symbols), len(self.symbols))
+        known, places, _ = self.words.find(symbols)
+        first[known] = places
+
+        # A word is followed, a character a step, as long as some form begins like it.
+        followed, ends, characters = np.arange(len(first)), starts, np.frombuffer(joined, np.uint8)
+        for n_chars in range(1, _STEM_CHARS.stop):
+            ends = ends + _CHAR_BYTES.take(characters.take(ends))
+            if n_chars in _STEM_CHARS:
+                _, hashes = _hash_spans(joined, starts, ends - starts)
+                known, places, _ = self.beginnings.find(hashes)
+                followed, starts, ends = followed[known], starts[known], ends[known]
+                first[followed] = np.minimum(first[followed], places)
+
+        listed = np.flatnonzero(first < len(self.symbols))
+        symbols[listed] = self.symbols[first[listed]]
+        return symbols
 
 
 @dataclass(frozen=True)
@@ -114,9 +192,9 @@ def train_toxicity(labelled: DataFrame, min_ratio: float = 3.0) -> ToxicityModel
             telling = _telling_forms(examples, min_ratio, brief)
         texts = examples.select(_row(F.col("toxic")).alias("row"), "text")
         with scratch_space(spark, "counts") as brief:
-            ranges = hash_ranges(_text_bytes(texts))
-            pairs = _count_pairs(texts, telling, min_ratio, ranges, brief)
-            model = ToxicityModel(telling, *_weights(*kneser_ney(pairs, brief), ranges))
+            n_bytes = _text_bytes(texts)
+            models = kneser_ney(_count_pairs(texts, telling, min_ratio, n_bytes, brief), brief)
+            model = ToxicityModel(telling, *_weights(*models, hash_ranges(n_bytes)))
 
         # Without what only the example itself taught the models, it scores about like a new text.
         repeated = replace(model, weights=model.weights.where("uses > 1"))
@@ -192,12 +270,12 @@ def kneser_ney(
     sums = [n or 0 for n in sums]
     unseen = pairs.sparkSession.range(1).select(*continuations(F.lit(0), F.lit(0))).first()
 
-    own = continuations(*seen)
+    own = [f"continuation{c}" for c in _CLASSES]
+    symbols = symbols.withColumns(dict(zip(own, continuations(*seen))))
     pairs = joined(pairs, "previous", "kinds0", "kinds1", "total0", "total1")
-    pairs = joined(pairs, "symbol", "seen0", "seen1")
+    pairs = joined(pairs, "symbol", "seen0", "seen1", *own)
     parts = {f"backoff{c}": after(c, F.lit(0), F.lit(1.0)) for c in _CLASSES}
-    parts |= {f"continuation{c}": own[c] for c in _CLASSES}
-    whole = {f"p{c}": after(c, F.col(f"n{c}"), own[c]) for c in _CLASSES}
+    whole = {f"p{c}": after(c, F.col(f"n{c}"), F.col(own[c])) for c in _CLASSES}
     return pairs.withColumns(parts | whole), symbols.withColumns(parts), list(unseen)
 
 
@@ -211,11 +289,10 @@ def _weights(
     folder until the application ends.
     """
     base = float(np.log(unseen[1] / unseen[0]))
-    backoff = F.log(F.col("backoff1") / F.col("backoff0"))
-    continuation = F.log(F.col("continuation1") / F.col("continuation0"))
+    ratios = [F.col(f"{name}1") / F.col(f"{name}0") for name in ("p", "backoff", "continuation")]
+    gain, backoff, continuation = map(F.log, [ratios[0] / (ratios[1] * ratios[2]), *ratios[1:]])
     uses = F.when(F.col("symbol") == START, F.col("total0")).otherwise(F.col("uses"))
     rotated = F.shiftleft("previous", 1).bitwiseOR(F.shiftrightunsigned("previous", 63))
-    gain = F.log(F.col("p1") / F.col("p0")) - backoff - continuation
 
     def within(part: HashRange) -> DataFrame:
         listed = pairs.where(part.holds(F.col("previous")))
@@ -248,36 +325,52 @@ def _log_ratios(texts: DataFrame, model: ToxicityModel, scratch: str) -> DataFra
     """
     spark, weights = texts.sparkSession, model.weights
     texts, stems = _with_stems(texts, model.telling)
-    texts = texts.select("row.*", F.col("text").cast("binary"))
+    texts = texts.select("row.version", "row.tag", F.col("text").cast("binary"))
     is_frequent, n_rare = _most_used(weights, F.col("uses"), broadcast_bytes(spark) // 128)
-    heads = [broadcast(spark, _ascending(weights.where(is_frequent).select(*_WEIGHT).toArrow()))]
+    frequent = weights.where(is_frequent).select("key", "weight").toArrow()
     shared, unseen = broadcast(spark, stems), model.unseen
 
-    def terms(part: HashRange, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        known = [head.value for head in heads]
-        for portion in portions(text.as_py() or b"" for text in batch["text"]):
-            rows, batch = batch[: len(portion)], batch[len(portion) :]
-            found = _list_terms(rows, _read(portion, shared.value), part, unseen, known)
-            yield found if n_rare else found.filter(pc.field("n_words") > 0)
+    def terms(part: HashRange, known: pa.Table) -> Callable[[pa.RecordBatch], Iterator[Terms]]:
+        keys, values = (column.to_numpy() for column in known.columns)
+        head = broadcast(spark, Weights(keys[part.holds(keys)], values[part.holds(keys)]))
+
+        def of_batch(batch: pa.RecordBatch) -> Iterator[Terms]:
+            for rows, portion in _in_portions(_without_repeats(batch), _HASHED_BYTES):
+                words = _read(portion, shared.value)
+                yield _list_terms(rows, words, part, unseen, head.value, n_rare > 0)
+
+        return of_batch
 
     if n_rare:
-        heads.append(broadcast(spark, _hot(texts, partial(terms, HashRange()), weights)))
+        hot = _hot(texts, terms(HashRange(), frequent), weights)
+        frequent = pa.concat_tables([frequent, hot.cast(frequent.schema)])
     n_bytes = _text_bytes(texts)
     ranges = hash_ranges(n_bytes if n_rare else 0)
-    n_shards = tasks_for(spark, (n_rare + n_bytes / _BYTES_PER_TERM) / len(ranges))
+    n_entries = (n_rare + n_bytes / _BYTES_PER_TERM) / len(ranges)
 
     def within(part: HashRange) -> DataFrame:
-        rare = weights.where(~is_frequent & part.holds(F.col("key"))).select(*_WEIGHT)
-        asked = in_shards(texts, _TERM, n_shards, partial(terms, part))
-        sums = asked.cogroup(in_shards(rare, _WEIGHT, n_shards)).applyInArrow(
-            _add_up, "tag INT, version BIGINT, weight_sum DOUBLE, n_words_sum BIGINT"
-        )
-        mean = F.sum("weight_sum") / F.sum("n_words_sum")
-        return sums.groupBy("tag", "version").agg(mean.alias("share"))
+        rare = weights.where(part.holds(F.col("key")) & ~is_frequent)
+        blocks = add_weights(texts, terms(part, frequent), rare, n_entries)
+        return blocks.withColumn("part", F.lit(ranges.index(part)))
 
-    shares = written_in_turn(map(within, ranges), f"{scratch}/shares")
-    ratios = shares.groupBy("tag", "version").agg(F.sum("share").alias("log_ratio"))
-    return ratios.select(F.struct("tag", "version").alias("row"), "log_ratio")
+    return _add_ranges(written_in_turn(map(within, ranges), f"{scratch}/shares"), len(ranges))
+
+
+def _add_ranges(blocks: DataFrame, n_ranges: int) -> DataFrame:
+    """``(row, log_ratio)``: each text's weight per word, summed over the blocks of all ranges."""
+    sums = [(name, n) for name in ("weight", "n_words") for n in range(n_ranges)]
+
+    def entries(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for rows, part in zip(map(read_block, batch["held"]), batch["part"].to_pylist()):
+            own = {f"{name}{n}": rows[name].to_numpy() * float(n == part) for name, n in sums}
+            yield pa.record_batch({"version": rows["version"], "tag": rows["tag"], **own})
+
+    n_entries = blocks.agg(F.sum("n_rows")).first()[0] or 0
+    n_shards = tasks_for(blocks.sparkSession, n_entries * n_ranges)
+    returns = ", ".join(["version BIGINT, tag INT", *(f"{name}{n} DOUBLE" for name, n in sums)])
+    texts = sum_by_hashes(blocks, entries, returns, ["version", "tag"], n_shards)
+    ratio = sum(F.col(f"weight{n}") / F.greatest(f"n_words{n}", F.lit(1)) for n in range(n_ranges))
+    return texts.select(F.struct("tag", "version").alias("row"), ratio.alias("log_ratio"))
 
 
 def _most_used(table: DataFrame, uses: Column, room: int) -> tuple[Column, int]:
@@ -288,43 +381,59 @@ def _most_used(table: DataFrame, uses: Column, room: int) -> tuple[Column, int]:
             levels.append(found)
         else:
             n_others += n_rows
-    return level.isin(levels), n_others
+    return F.greatest(uses, F.lit(1)) >= 2.0 ** min(levels, default=64), n_others
 
 
-def _hot(texts: DataFrame, terms: Callable, weights: DataFrame) -> list[np.ndarray]:
+def _hot(texts: DataFrame, terms: Callable, weights: DataFrame) -> pa.Table:
     """The keys that so many texts ask for that they would crowd a shard, weighing 0 if unknown."""
 
     def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (found.select(["key", "n_words"]) for batch in batches for found in terms(batch))
+        return (pa.record_batch({"key": found.keys}) for batch in batches for found in terms(batch))
 
-    probe = texts.sample(_PROBE_FRACTION, seed=0).mapInArrow(asked, "key BIGINT, n_words BIGINT")
-    counts = probe.where("n_words = 0").groupBy("key").count().where("count > 2")
+    probe = texts.sample(_PROBE_FRACTION, seed=0).mapInArrow(asked, "key BIGINT")
+    counts = probe.groupBy("key").count().where("count > 2")
     keys = checkpoint(counts.orderBy(F.desc("count")).limit(HOT_KEYS).select("key"))
-    found = weights.select(*_WEIGHT).join(F.broadcast(keys), "key", "left_semi")
-    return _ascending(found.union(keys.withColumn("weight", F.lit(0.0))).toArrow())
+    found = weights.select("key", "weight").join(F.broadcast(keys), "key", "left_semi")
+    return found.union(keys.withColumn("weight", F.lit(0.0))).toArrow()
 
 
-def _ascending(weights: pa.Table) -> list[np.ndarray]:
-    """Distinct ascending keys, which end with the largest possible, and their summed weights."""
-    keys = np.append(weights["key"].to_numpy(), np.iinfo(np.int64).max)
-    keys, places = np.unique(keys, return_inverse=True)
-    return [keys, np.bincount(places, np.append(weights["weight"].to_numpy(), 0.0))]
+def _without_repeats(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """One row of each run of equal ones, so that repeated rows cannot crowd a shard."""
+    versions, tags = batch["version"].to_numpy(), batch["tag"].to_numpy()
+    differs = (versions[1:] != versions[:-1]) | (tags[1:] != tags[:-1])
+    return batch if differs.all() else batch.filter(np.append(True, differs))
 
 
-def _add_up(terms: pa.Table, weights: pa.Table) -> pa.Table:
-    """What one shard adds to the weight and the length of each text."""
-    terms, (known, values) = unlisted(terms), _ascending(unlisted(weights))
-    keys, counts, n_words = (terms[name].to_numpy() for name in ("key", "n", "n_words"))
-    places = np.searchsorted(known, keys)
-    each = np.where(n_words > 0, 1.0, values[places] * (known[places] == keys))
-    by_text = terms.append_column("weight", [counts * each]).group_by(["tag", "version"], False)
-    return by_text.aggregate([("weight", "sum"), ("n_words", "sum")])
+def _in_portions(batch: pa.RecordBatch, limit: int) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Consecutive rows with about ``limit`` bytes of text, and their whole texts."""
+    for portion in portions((text.as_py() or b"" for text in batch["text"]), limit=limit):
+        yield batch[: len(portion)], portion
+        batch = batch[len(portion) :]
 
 
 def _spaced(text: bytes) -> bytes:
     return text.decode(errors="replace").lower().encode().translate(_SPACED)
 
 
+def _all_spaced(texts: list[bytes]) -> list[bytes]:
+    """:func:`_spaced` of each text, by tables for those with characters of one or two bytes."""
+    joined = bytearray(b" ").join([*texts, b""]).translate(_SPACED)
+    codes = np.frombuffer(joined, np.uint8)
+    at = np.flatnonzero(codes > 127)
+    first, second = codes.take(at).astype(np.int32), codes.take(at + 1)
+    small = _SMALL.take((first & 31) << 6 | second & 63)
+    begins = (first >= 0xC2) & (first < 0xE0) & (second >> 6 == 2) & (small > 0)
+    places, small = at.compress(begins), small.compress(begins)
+    codes[places], codes[places + 1] = small >> 8, small & 255
+
+    bounds = list(accumulate((len(text) + 1 for text in texts), initial=0))
+    spaced = [codes[start : end - 1].tobytes() for start, end in pairwise(bounds)]
+    left = at.compress(~(begins | np.roll(begins, 1)))
+    for n in np.flatnonzero(np.diff(np.searchsorted(left, bounds))):
+        spaced[n] = _spaced(texts[n])
+    return spaced
+
+
 def _words(text: bytes) -> list[bytes]:
     return _spaced(text).split()
 
@@ -335,16 +444,30 @@ def _ratio(c: int, totals: Sequence[int | None], name: str) -> Column:
         return F.lit(0.0)
     # The root of a count has a standard error of about one half. Both are moved by three of those.
     at_least = F.greatest(F.sqrt(f"{name}{c}") - 1.5, F.lit(0)) ** 2 / totals[c]
-    return at_least / ((F.sqrt(f"{name}{1 - c}") + 1.5) ** 2 / totals[1 - c])
+    at_most = (F.sqrt(f"{name}{1 - c}") + 1.5) ** 2 / totals[1 - c]
+    # Most counts are so small that this leaves nothing, and need no arithmetic.
+    return F.when(F.col(f"{name}{c}") > 1.5**2, at_least / at_most).otherwise(0.0)
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each word of a portion of ``(toxic, text)``: how many texts of each class have it."""
+    parts = (part for batch in batches for part in _in_portions(batch, _COUNTED_BYTES))
+    for rows, portion in parts:
+        lists = pc.ascii_split_whitespace(pa.array(_all_spaced(portion), pa.string()))
+        words = lists.flatten().dictionary_encode()
+        uses = np.sort(lists.value_parent_indices().to_numpy() << 32 | words.indices.to_numpy())
+        uses = uses[np.diff(uses, prepend=-1) != 0]
+        places = 2 * (uses & 0xFFFFFFFF) + rows["toxic"].to_numpy()[uses >> 32]
+        counts = np.bincount(places, minlength=2 * len(words.dictionary))
+        yield pa.record_batch({"word": words.dictionary, "n0": counts[::2], "n1": counts[1::2]})
 
 
 def _telling_forms(examples: DataFrame, min_ratio: float, scratch: str) -> Lookup:
     """``(root, forms)``: all words and stems that mark the toxic class, by their shortest stem."""
-    distinct = per_text(lambda texts: [list(set(_words(text))) for text in texts], "ARRAY<STRING>")
-    in_class = [F.count_if(F.col("toxic") == label).alias(f"n{label}") for label in (0, 1)]
-    words = examples.select("toxic", F.explode(distinct).alias("word"))
-    words = written(words.groupBy("word").agg(*in_class), "words", scratch)
     sums = [F.sum(name).alias(name) for name in ("n0", "n1")]
+    texts = examples.select("toxic", F.col("text").cast("binary"))
+    words = texts.mapInArrow(_count_words, "word STRING, n0 BIGINT, n1 BIGINT").where("word <> ''")
+    words = written(words.groupBy("word").agg(*sums), "words", scratch)
     ratio = _ratio(1, words.agg(*sums).first(), "n")
 
     whole = F.concat("word", F.lit(" "))
@@ -356,11 +479,11 @@ def _telling_forms(examples: DataFrame, min_ratio: float, scratch: str) -> Looku
     return Lookup.of(written(telling, "telling", scratch), "root")
 
 
-def _with_stems(texts: DataFrame, telling: Lookup) -> tuple[DataFrame, Stems]:
+def _with_stems(texts: DataFrame, telling: Lookup) -> tuple[DataFrame, HashedStems]:
     """The texts and the stems still to apply. Too many to broadcast are applied by a join."""
     if telling.n_bytes <= broadcast_bytes(texts.sparkSession):
         forms = sorted(telling.table.select(F.inline("forms")).collect())
-        return texts, Stems([row.form for row in forms])
+        return texts, HashedStems([row.form for row in forms])
 
     def roots(text: bytes) -> list[str]:
         return list({f"{word.decode()} "[: _STEM_CHARS.start] for word in _words(text)})
@@ -375,28 +498,27 @@ def _with_stems(texts: DataFrame, telling: Lookup) -> tuple[DataFrame, Stems]:
     found = telling.join(texts.select("row", F.explode(listed).alias("root")))
     found = found.groupBy("row").agg(F.sort_array(F.flatten(F.collect_list("forms"))).alias("own"))
     text = F.arrow_udf(reduced, "binary")(F.col("text").cast("binary"), F.col("own.form"))
-    return checkpoint(texts.join(found, "row", "left").select("row", text.alias("text"))), Stems([])
+    texts = checkpoint(texts.join(found, "row", "left").select("row", text.alias("text")))
+    return texts, HashedStems([])
 
 
 def _count_pairs(
-    texts: DataFrame, telling: Lookup, min_ratio: float, ranges: list[HashRange], scratch: str
+    texts: DataFrame, telling: Lookup, min_ratio: float, n_bytes: int, scratch: str
 ) -> DataFrame:
     """``(previous, symbol, n0, n1, uses)``: each model's count of each pair, and its texts."""
     texts, stems = _with_stems(texts, telling)
-    shared = broadcast(texts.sparkSession, stems)
-    counts = [
-        F.sum(value * (F.col("toxic") == c).cast("int")).alias(f"{name}{c}")
-        for name, value in (("n", F.col("n")), ("uses", 1))
-        for c in _CLASSES
-    ]
+    texts = texts.select(F.col("row.tag").alias("toxic"), F.col("text").cast("binary"))
+    shared, ranges = broadcast(texts.sparkSession, stems), hash_ranges(n_bytes)
+    n_shards = tasks_for(texts.sparkSession, n_bytes / _BYTES_PER_PAIR / len(ranges))
+
+    def listed(part: HashRange, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for rows, portion in _in_portions(batch, _HASHED_BYTES):
+            yield _list_pairs(rows["toxic"].to_numpy(), _read(portion, shared.value), part)
 
     def within(part: HashRange) -> DataFrame:
-        listed = per_text(
-            lambda portion: _list_pairs(portion, shared.value, part),
-            "ARRAY<STRUCT<previous: BIGINT, symbol: BIGINT, n: BIGINT>>",
-        )
-        found = texts.select(F.col("row.tag").alias("toxic"), F.inline(listed))
-        return marks.join(found.groupBy("previous", "symbol").agg(*counts), "left")
+        pair = ["previous", "symbol"]
+        found = sum_by_hashes(texts, partial(listed, part), _COUNTED, pair, n_shards)
+        return marks.join(found, "left")
 
     spelled = F.expr("if(endswith(form, ' '), rtrim(form), form || '…')").alias("text")
     forms = telling.table.select(F.inline("forms")).select(spelled)
@@ -425,38 +547,40 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def _hash_words(texts: list[bytes]) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
-    """The spaced texts in one, and each word's span there, its first four bytes and its hash."""
-    joined = b" ".join([b"", *texts, b" " * 8])
-    is_space = np.frombuffer(joined, np.uint8) == ord(" ")
-    spans = (np.flatnonzero(is_space[1:] != is_space[:-1]) + 1).reshape(-1, 2)
-    starts, sizes = spans[:, 0], spans[:, 1] - spans[:, 0]
+def _hash_spans(joined: bytes, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each span's first four bytes and its hash. Eight bytes must follow the last span."""
     eights = np.ndarray(len(joined) - 7, "<u8", joined, strides=1)
     firsts = eights[starts] & _FIRST_BYTES.take(sizes, mode="clip")
     leads, hashes = firsts.astype(np.uint32), _mixed(firsts)
     longer = np.flatnonzero(sizes > 8)
     for done in range(8, _SHORT_BYTES, 8):
+        if not len(longer):
+            break
         left = sizes[longer] - done
         following = eights[starts[longer] + done] & _FIRST_BYTES.take(left, mode="clip")
         hashes[longer] = _mixed(hashes[longer] ^ following)
         longer = longer[left > 8]
-    hashes[longer] = [xxh64_intdigest(joined[start:end]) for start, end in spans[longer].tolist()]
-    return joined, spans, leads, hashes.view(np.int64)
+    longest = zip(starts[longer].tolist(), sizes[longer].tolist())
+    hashes[longer] = [xxh64_intdigest(joined[start : start + size]) for start, size in longest]
+    return leads, hashes.view(np.int64)
+
+
+def _hash_words(texts: list[bytes]) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
+    """The spaced texts in one, and each word's span there, its first four bytes and its hash."""
+    joined = b" ".join([b"", *texts, b" " * 8])
+    is_space = np.frombuffer(joined, np.uint8) == ord(" ")
+    spans = (np.flatnonzero(is_space[1:] != is_space[:-1]) + 1).reshape(-1, 2)
+    return joined, spans, *_hash_spans(joined, spans[:, 0], spans[:, 1] - spans[:, 0])
 
 
 def _symbols(words: list[bytes]) -> np.ndarray:
     return _hash_words(words)[-1]
 
 
-def _read(texts: list[bytes], stems: Stems) -> tuple[np.ndarray, ...]:
+def _read(texts: list[bytes], stems: HashedStems) -> tuple[np.ndarray, ...]:
     """For each word of each text: the text's index, the previous symbol, its own, and their key."""
-    texts = list(map(_spaced, texts))
-    joined, spans, leads, symbols = _hash_words(texts)
-    at = np.flatnonzero(stems.may_reduce(leads))
-    _, distinct, same = np.unique(symbols[at], return_index=True, return_inverse=True)
-    reduced = [stems.reduce(joined[start:end]) for start, end in spans[at[distinct]].tolist()]
-    symbols[at] = _symbols(reduced)[same]
-
+    texts = _all_spaced(texts)
+    spans, symbols = stems.hash_words(texts)
     bounds = np.searchsorted(spans.ravel(), np.cumsum([1, *(len(text) + 1 for text in texts)])) // 2
     n_words, previous = np.diff(bounds), np.roll(symbols, 1)
     previous[bounds[:-1][n_words > 0]] = START
@@ -465,26 +589,26 @@ def _read(texts: list[bytes], stems: Stems) -> tuple[np.ndarray, ...]:
 
 
 def _tally(owners: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A place and the count of each distinct key of each text. The keys must be hashes."""
+    """Ascending places and the counts of each text's distinct keys. The keys must be hashes."""
     order = np.argsort(mixed := keys + owners)
     mixed = mixed[order]
     firsts = np.flatnonzero(np.diff(mixed, prepend=~mixed[:1]))
-    return order[firsts], np.diff(firsts, append=len(order))
-
+    counts = np.zeros(len(order), np.int64)
+    counts[order[firsts]] = np.diff(firsts, append=len(order))
+    places = np.flatnonzero(counts > 0)
+    return places, counts[places]
 
-def _lists(n_texts: int, owners: np.ndarray, **fields: np.ndarray) -> pa.Array:
-    order = np.argsort(owners, kind="stable")
-    offsets = np.searchsorted(owners[order], np.arange(n_texts + 1)).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, pa.record_batch(fields).take(order).to_struct_array())
 
-
-def _list_pairs(texts: list[bytes], stems: Stems, part: HashRange) -> pa.Array:
-    """Per text: the counts of its pairs whose first symbol is in ``part``."""
-    owners, previous, symbols, pairs = _read(texts, stems)
+def _list_pairs(toxic: np.ndarray, words: Sequence[np.ndarray], part: HashRange) -> pa.RecordBatch:
+    """What each text adds to its class's counts of the pairs whose first symbol is in ``part``."""
+    owners, previous, symbols, pairs = words
     inside = np.flatnonzero(part.holds(previous))
     at, counts = _tally(owners[inside], pairs[inside])
     at = inside[at]
-    return _lists(len(texts), owners[at], previous=previous[at], symbol=symbols[at], n=counts)
+    uses1 = toxic[owners[at]].astype(np.int64)
+    uses0 = 1 - uses1
+    added = {"n0": counts * uses0, "n1": counts * uses1, "uses0": uses0, "uses1": uses1}
+    return pa.record_batch({"previous": previous[at], "symbol": symbols[at], **added})
 
 
 def _list_terms(
@@ -492,9 +616,13 @@ def _list_terms(
     words: tuple[np.ndarray, ...],
     part: HashRange,
     unseen: float,
-    heads: list[list[np.ndarray]],
-) -> pa.RecordBatch:
-    """Of each text's keys in ``part``: the weight of those in ``heads``, and the others' counts."""
+    head: Weights,
+    has_rest: bool,
+) -> Terms:
+    """Of each text's keys in ``part``: the weight of those in ``head``, and the others' counts.
+
+    The others are listed only if the model ``has_rest`` beyond its head.
+    """
     owners, _, symbols, pairs = words
     bounds = np.searchsorted(owners, np.arange(len(rows) + 1))
     n_words = np.diff(bounds)
@@ -504,28 +632,14 @@ def _list_terms(
     keys = np.concatenate([keys[at] for keys, at in zip(kinds, inside)])
     owners = owners[np.concatenate([*inside[:2], *(last[at] for at in inside[2:])])]
 
-    # Repeated rows add up as one text, so that they cannot crowd a shard.
-    tags, versions = rows["tag"].to_numpy(), rows["version"].to_numpy()
-    ids, firsts, same = np.unique(versions ^ tags, return_index=True, return_inverse=True)
-    owners, n_words = same[owners], np.bincount(same, n_words).astype(np.int64)
-    at, counts = _tally(owners, keys)
-    owners, keys = owners[at], keys[at]
-
     # Of all ranges, only the one with START adds what every word weighs.
-    sums = unseen * n_words * part.holds(START)
-    for known, weights in heads:
-        places = np.searchsorted(known, keys)
-        is_known = known[places] == keys
-        sums += np.bincount(owners, counts * weights[places] * is_known, len(ids))
-        rest = np.flatnonzero(~is_known)
-        owners, keys, counts = owners[rest], keys[rest], counts[rest]
-
-    # A text's terms stay together, where its tag and hash compress well.
-    order = np.argsort(owners.astype(np.min_scalar_type(len(ids))), kind="stable")
-    at = np.append(firsts, firsts[owners[order]])
-    keys, counts = np.append(ids, keys[order]), np.append(sums, counts[order])
-    lengths = np.pad(np.maximum(n_words, 1), (0, len(order)))
-    return pa.record_batch([tags[at], versions[at], keys, counts, lengths], list(_TERM))
+    known, weights, rest = head.find(keys)
+    sums = unseen * n_words * part.holds(START) + np.bincount(owners[known], weights, len(rows))
+    weighed = {"version": rows["version"], "tag": rows["tag"], "n_words": n_words, "weight": sums}
+
+    rest = rest if has_rest else rest[:0]
+    at, counts = _tally(owners[rest], keys[rest])
+    return Terms(pa.record_batch(weighed), owners[rest[at]], keys[rest[at]], counts)
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:

@@ -11,12 +11,13 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import PandasCogroupedOps
 from pyspark.sql import functions as F
 
-from meterlens.llm import reports
+from meterlens.llm import reports, toxicity
 from meterlens.llm.staging import read
-from meterlens.llm.toxicity import Stems, kneser_ney, score_toxicity, train_toxicity
-from meterlens.session import BROADCAST_BYTES
+from meterlens.llm.toxicity import HashedStems, Stems, kneser_ney, score_toxicity, train_toxicity
+from meterlens.session import BROADCAST_BYTES, TASK_ROWS
 from meterlens.sources.scratch import scratch_space, shared_folder
 from tests.llm.support import TEXTS, babble, odd_rows, stored, table, with_clashing_columns
 from tests.support import rows
@@ -150,6 +151,40 @@ def test_several_passes_over_rare_and_hot_pairs_give_what_the_formula_says(
     assert [ratio for _, ratio in found] == pytest.approx(expected, rel=1e-9)
 
 
+def test_what_the_shards_give_back_does_not_grow_with_their_number(spark, monkeypatch, request):
+    # "Grr" is a made-up insult.
+    pick = random.Random(0)
+    texts = [" ".join(babble(pick, 100) + ["grr"] * (n % 2)) for n in range(1000)]
+    docs = table(spark, [(n, text, n % 2) for n, text in enumerate(texts)], LABELLED)
+    model = train_toxicity(docs)
+    expected = rows(score_toxicity(docs, model), "doc_id", "log_ratio")
+
+    n_rows, n_bytes = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    apply = PandasCogroupedOps.applyInArrow
+
+    def apply_and_measure(shards, function, schema):
+        def measured(asked, known):
+            answers = function(asked, known)
+            n_rows.add(len(answers))
+            n_bytes.add(answers.nbytes)
+            return answers
+
+        return apply(shards, measured, schema)
+
+    monkeypatch.setattr(PandasCogroupedOps, "applyInArrow", apply_and_measure)
+    request.addfinalizer(lambda: [spark.conf.unset(name) for name in (BROADCAST_BYTES, TASK_ROWS)])
+    spark.conf.set(BROADCAST_BYTES, "10000")
+    sizes = []
+    for task_rows in (40_000, 5000):
+        spark.conf.set(TASK_ROWS, str(task_rows))
+        n_rows.value = n_bytes.value = 0
+        found = rows(score_toxicity(docs, model), "doc_id", "log_ratio")
+        np.testing.assert_allclose(found, expected, rtol=0, atol=1e-12)
+        assert 0 < n_rows.value < len(texts)
+        sizes.append(n_bytes.value)
+    assert sizes[1] < 1.05 * sizes[0]
+
+
 def test_scores_go_by_the_rate_of_telling_words_and_odd_rows_are_defined(spark):
     # "Grr" and "bah" are made-up insults.
     pick = random.Random(0)
@@ -176,6 +211,27 @@ def test_a_word_takes_the_first_listed_of_its_forms():
     assert reduced == ["grümpy", "grüm…", "grüm…", "grü", "ugh", "ughs"]
 
 
+@settings(deadline=None)
+@given(st.lists(st.text("aü世😀…\u00a0", min_size=1, max_size=12)), st.randoms())
+def test_words_reduced_together_get_the_hashes_of_words_reduced_singly(words, pick):
+    words += [word[:5] + other for word, other in pairwise(words)]
+    forms = sorted({f"{word} "[:n] for word in words for n in (4, 5, 6, 7, 8, None)})
+    forms, words = pick.sample(forms, len(forms) // 3), [word.encode() for word in words]
+    _, expected = HashedStems([]).hash_words(list(map(Stems(forms).reduce, words)))
+    stems = HashedStems(forms)
+    for n_words in (len(words) // 2, len(words), len(words)):
+        assert stems.hash_words(words[:n_words])[1].tolist() == expected[:n_words].tolist()
+
+
+@settings(deadline=None)
+@given(st.lists(st.binary() | st.text().map(str.encode)))
+def test_texts_lowered_together_equal_texts_lowered_singly(texts):
+    # The texts that are not valid UTF-8 are made up.
+    texts += [b"\xc3", b"\x89", b"\xc3\xc3\x89\x89", b"\xc1\x81", "ΟΔΟΣ ΣΟΣ.Α".encode()]
+    texts += [f"A{chr(code)}".encode() for code in range(0x900)]
+    assert toxicity._all_spaced(texts) == list(map(toxicity._spaced, texts))
+
+
 def test_words_that_are_each_too_rare_tell_by_their_stem(spark):
     # The words that start with "zörk" are made-up insults, and none of them occurs twice.
     pick = random.Random(0)
